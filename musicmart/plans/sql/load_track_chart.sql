@@ -1,0 +1,5 @@
+SELECT row_number() OVER in_order AS id, *
+FROM {track_chart}
+WINDOW in_order AS (
+    ORDER BY chart_date, region, track_id, now_rank, peak_rank, previous_rank, total_days_on_chart, stream_count
+)

@@ -63,7 +63,8 @@ class OwnFolder:
     """A folder with a new random name. Since no one else can have made it, it is the only kind that may be removed."""
 
     def __init__(self, parent: Location, label: str):
-        self.location = parent / f"{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.location = parent / self.name
 
     def remove(self) -> None:
         file_system, path = self.location._resolve()

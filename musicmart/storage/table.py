@@ -18,6 +18,7 @@ from musicmart.storage.scratch import checkpoint
 
 ID = "id"
 BUCKET = "bucket"
+_PENDING = "_pending"
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,7 @@ class Table:
     """A table with a declared schema, optionally partitioned by one date column.
 
     A ``numbered`` table gives the rows it receives a surrogate ``id``, going on after the last one it gave out.
+    With ``sort_by`` rows are numbered and stored in that order, so a rebuild repeats its ids and readers can skip files.
     """
 
     def __init__(
@@ -54,6 +56,7 @@ class Table:
         schema: str,
         *,
         partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
         numbered: bool = False,
         file_format: FileFormat = PARQUET,
     ):
@@ -62,6 +65,7 @@ class Table:
         self.columns = StructType.fromDDL(self.schema).names
         self.stored_schema = self.schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self.numbered = numbered
         self.file_format = file_format
         self._properties_file = location / "_table.json"
@@ -123,11 +127,12 @@ class Table:
         """
         if not self.exists():
             self.replace(rows)
-        elif partitions:
-            self._finish_rewrite()
-            copy = OwnFolder(self.location / "_pending", "rows")
+            return
+        self._finish_rewrite()
+        if partitions:
+            copy = OwnFolder(self.location / _PENDING, "rows")
             self._stored_columns(self._clustered(rows)).write.parquet(copy.location.uri)
-            self._set_properties(pending={"partitions": [str(value) for value in partitions], "rows": copy.location.uri})
+            self._set_properties(pending={"partitions": [str(value) for value in partitions], "rows": copy.name})
             self._finish_rewrite()
             copy.remove()
 
@@ -161,6 +166,8 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Spark splits large partitions again, so files get an even size."""
+        if self.sort_by:
+            return rows.orderBy(*self.sort_by)
         if self.partition_by is None:
             return rows
         return self._with_partition(rows).hint("rebalance", self.partition_by)
@@ -170,7 +177,8 @@ class Table:
         return F.array_contains(names, F.col(self.partition_by).cast("string"))
 
     def _pending_rows(self, pending: dict) -> DataFrame:
-        return self.location.spark.read.schema(self.stored_schema).parquet(pending["rows"])
+        copy = self.location / _PENDING / pending["rows"]
+        return self.location.spark.read.schema(self.stored_schema).parquet(copy.uri)
 
     def _stored_columns(self, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self.stored_schema)
@@ -223,9 +231,10 @@ class KeyedTable(Table):
         """Replace all rows of ``keys`` by ``rows``. A key that has none among them is deleted."""
         if not self.exists():
             self.replace(rows)
-        elif touched := self.partitions_of(keys):
-            kept = self.read(touched).join(keys.select(*self.key), self.key, "left_anti")
-            self.rewrite_partitions(touched, kept.unionByName(self._numbered(rows).select(*self.columns)))
+            return
+        touched = self.partitions_of(keys)
+        kept = self.read(touched).join(keys.select(*self.key), self.key, "left_anti")
+        self.rewrite_partitions(touched, kept.unionByName(self._numbered(rows).select(*self.columns)))
 
     def replace_unless_newer(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Write ``rows``, one per key, except where the table holds a greater ``version``, and return those written.

@@ -21,8 +21,10 @@ class Warehouse:
         location = self.location / spec.name
         if spec is REVIEWS:
             return KeyedTable(location, spec.schema, ["track_id"], numbered=True)
-        partition_by = "chart_date" if spec is TRACK_CHART else None
-        return Table(location, spec.schema, partition_by=partition_by, numbered=spec.numbered)
+        if spec is TRACK_CHART:
+            order = list(dict.fromkeys(["chart_date", "region", *spec.columns]))
+            return Table(location, spec.schema, partition_by="chart_date", sort_by=order, numbered=True)
+        return Table(location, spec.schema, sort_by=spec.columns, numbered=spec.numbered)
 
     def rebuild(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Create or replace a table, numbering its rows from 1, and return what was written."""
