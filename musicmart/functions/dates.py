@@ -26,5 +26,9 @@ def minute_text(moment: Column) -> Column:
 
 
 def is_one_of(day: Column, dates: Collection[date]) -> Column:
-    """Whether a date is among the given ones, as a filter that reaches the file scan."""
-    return day.isin([F.expr(f"DATE'{value.isoformat()}'") for value in dates])
+    """Whether a date is among the given ones. Their range is stated too, since that is what file statistics can use."""
+    if not dates:
+        return F.lit(False)
+    first, last = min(dates), max(dates)
+    in_range = day.between(first, last)
+    return in_range if len(set(dates)) > (last - first).days else in_range & day.isin(*dates)

@@ -95,4 +95,5 @@ def _end_of_element(markup: str, name: str, start: int) -> int:
 
 
 def _is_open(markup: str, name: str, position: int) -> bool:
-    return sum(-1 if closing else 1 for closing, other in _TAG.findall(markup, 0, position) if other.lower() == name) > 0
+    steps = (-1 if closing else 1 for closing, other in _TAG.findall(markup, 0, position) if other.lower() == name)
+    return sum(steps) > 0

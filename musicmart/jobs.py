@@ -53,6 +53,7 @@ SECTIONS: dict[str, list[Job]] = {
         fetch_planning.plan_chart_downloads,
         fetch_planning.plan_track_requests,
         fetch_planning.plan_album_artist_requests,
+        fetch_planning.plan_refetch_requests,
         fetch_planning.plan_track_pages,
         fetch_planning.plan_review_pages,
     ],
@@ -85,6 +86,8 @@ SECTIONS: dict[str, list[Job]] = {
         quality.primary_key_violations,
         quality.referential_gaps,
         quality.chart_counter_audit,
+        quality.chart_rank_audit,
+        quality.catalog_coverage,
         quality.length_mismatches,
         quality.tracks_sharing_a_page,
     ],
@@ -122,6 +125,7 @@ SECTIONS: dict[str, list[Job]] = {
         genres.region_top_tags,
         genres.tag_cooccurrence,
         regions.similar_regions,
+        regions.trendsetting_regions,
         reviews.weekly_reviews_and_streams,
         reviews.top_reviews_per_track,
         reviews.review_words_by_tag,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musicmart.models.linear import fit_linear
-from musicmart.operators.frames import overall
 from musicmart.sources.tables import Tables
 from musicmart.storage.scratch import checkpoint
 
@@ -24,7 +23,7 @@ def forecast_next_day_streams(spark: SparkSession, folder: str, test_days: int =
     changes. It is fitted on the days before the test period, and a forecast sees only rows of earlier days.
     """
     by_date = Window.partitionBy("region", "track_id").orderBy("chart_date")
-    history = _entries(spark, folder, test_days).withColumns(
+    history = _entries(spark, folder).withColumns(
         {
             "previous_streams": F.lag("streams").over(by_date),
             "previous_level": F.lag("level").over(by_date),
@@ -32,7 +31,7 @@ def forecast_next_day_streams(spark: SparkSession, folder: str, test_days: int =
             **{f"change_{days}": F.lag("change", days).over(by_date) for days in _PAST_CHANGES},
         }
     )
-    examples = checkpoint(history.where(F.isnotnull("change")))
+    examples = _mark_test_period(history, test_days).dropna(subset="change")
     features = [
         *_WEEKDAYS,
         "1 / previous_age",
@@ -40,7 +39,8 @@ def forecast_next_day_streams(spark: SparkSession, folder: str, test_days: int =
         *(f"coalesce(change_{days}, 0)" for days in _PAST_CHANGES),
         *(f"change_{days} IS NULL" for days in _PAST_CHANGES),
     ]
-    change = fit_linear(LinearRegression(solver="normal", regParam=1e-4), examples.where("NOT is_test"), features, "change")
+    estimator = LinearRegression(solver="normal", regParam=1e-4)
+    change = fit_linear(estimator, examples.where("NOT is_test"), features, "change")
     bounded = F.greatest(F.least(change, F.lit(_LARGEST_LOG_CHANGE)), F.lit(-_LARGEST_LOG_CHANGE))
     return examples.where("is_test").select(
         "region",
@@ -58,11 +58,15 @@ def predict_chart_exit(spark: SparkSession, folder: str, test_days: int = TEST_D
     A logistic regression weighs how close an entry is to the foot of its chart and how it moved against the rest of it.
     It learns only from entries whose outcome, too, lies before the test period.
     """
-    entries = checkpoint(_entries(spark, folder, test_days))
+    entries = _mark_test_period(_entries(spark, folder), test_days)
     by_date = Window.partitionBy("region").orderBy("chart_date")
     charts = (
         entries.groupBy("region", "chart_date", "is_test")
-        .agg(F.max("rank").alias("last_rank"), F.min("level").alias("lowest_level"), F.avg("change").alias("mean_change"))
+        .agg(
+            F.max("rank").alias("last_rank"),
+            F.min("level").alias("lowest_level"),
+            F.avg("change").alias("mean_change"),
+        )
         .withColumn("next_chart", F.lead(F.struct("chart_date", "is_test")).over(by_date))
         .where("datediff(next_chart.chart_date, chart_date) = 1")
     )
@@ -88,11 +92,11 @@ def predict_chart_exit(spark: SparkSession, folder: str, test_days: int = TEST_D
     )
 
 
-def _entries(spark: SparkSession, folder: str, test_days: int) -> DataFrame:
+def _entries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per region, track and day. ``level`` is its log streams and ``change`` the step from the day before."""
     entries = (
         Tables(spark, folder)
-        .track_chart.groupBy("region", "track_id", "chart_date")
+        .chart_with_repeats.groupBy("region", "track_id", "chart_date")
         .agg(
             F.max("stream_count").alias("streams"),
             F.expr("ln(1D + greatest(max(stream_count), 0)) AS level"),
@@ -107,4 +111,10 @@ def _entries(spark: SparkSession, folder: str, test_days: int) -> DataFrame:
             "change": F.when(listed_day_before, F.col("level") - F.lag("level").over(by_date)),
             "gone_next_day": ~F.equal_null(F.lead("chart_date").over(by_date), F.date_add("chart_date", 1)),
         }
-    ).withColumn("is_test", F.datediff(overall(entries, F.max("chart_date")), "chart_date") < test_days)
+    )
+
+
+def _mark_test_period(entries: DataFrame, test_days: int) -> DataFrame:
+    entries = checkpoint(entries)
+    latest = entries.agg(F.max("chart_date")).first()[0]
+    return entries.withColumn("is_test", F.datediff(F.lit(latest), "chart_date") < test_days)

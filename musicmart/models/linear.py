@@ -18,4 +18,5 @@ def fit_linear(
     inputs = [F.expr(f"double({feature})") for feature in features]
     examples = training.select(array_to_vector(F.array(*inputs)).alias("features"), F.expr(f"double({label}) AS label"))
     model = estimator.fit(examples)
-    return sum((value * float(weight) for value, weight in zip(inputs, model.coefficients.toArray())), F.lit(model.intercept))
+    terms = (value * weight for value, weight in zip(inputs, model.coefficients.toArray().tolist()))
+    return sum(terms, F.lit(model.intercept))

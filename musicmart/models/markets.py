@@ -46,7 +46,7 @@ def cluster_regions_by_taste(spark: SparkSession, folder: str, markets: int = 6,
 def _assign_clusters(shares: DataFrame, markets: int, seed: int) -> DataFrame:
     """Each region's ``cluster_no``.
 
-    Every leading tag has a dimension of its own. Beyond ``MAX_DIMENSIONS`` the faint ones share them, which keeps vectors
+    Every leading tag has a dimension of its own. Past ``MAX_DIMENSIONS`` the faint ones share, which keeps vectors
     and centres bounded however many tags there are.
     """
     by_weight = shares.groupBy("tag").agg(F.max(F.abs("share")).alias("weight")).orderBy(F.desc("weight"), "tag")
@@ -70,6 +70,10 @@ def _assign_clusters(shares: DataFrame, markets: int, seed: int) -> DataFrame:
 def _sparse_vector(cells: Column, size: int) -> Column:
     """An ML vector from ordered ``index`` and ``value`` pairs. JSON is the one way to make it without a Python UDF."""
     stored_form = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), cells["index"].alias("indices"), cells["value"].alias("values")
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        cells["index"].alias("indices"),
+        cells["value"].alias("values"),
     )
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema)["vector"]

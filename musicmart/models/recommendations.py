@@ -12,6 +12,7 @@ from musicmart.operators.batching import count_up
 from musicmart.operators.frames import overall
 from musicmart.operators.numbering import number_rows
 from musicmart.operators.selection import top_per_group
+from musicmart.plans.measures import first_entries
 from musicmart.sources.tables import Tables
 from musicmart.storage.scratch import checkpoint
 
@@ -32,7 +33,7 @@ def recommend_tracks_for_regions(spark: SparkSession, folder: str, size: int = 1
     trend everywhere, so every region gets a full list. With ``hold_out``, each region's newest track is hidden from the
     model, to see whether it gets recommended; turn it off to use the result.
     """
-    pairs = checkpoint(Tables(spark, folder).track_chart.groupBy(*PAIR).agg(F.min("chart_date").alias("entered")))
+    pairs = checkpoint(first_entries(Tables(spark, folder)))
     if hold_out:
         pairs = pairs.join(newest_tracks(pairs), PAIR, "left_anti")
     days_ago = F.datediff(overall(pairs, F.max("entered")), "entered")
@@ -47,7 +48,8 @@ def recommend_tracks_for_regions(spark: SparkSession, folder: str, size: int = 1
         .agg(F.max("score").alias("score"))
         .join(known, PAIR, "left_anti")
     )
-    return top_per_group(scores, ["region"], [F.desc("score"), "track_id"], size).select("region", "place", "track_id", "score")
+    best = top_per_group(scores, ["region"], [F.desc("score"), "track_id"], size)
+    return best.select("region", "place", "track_id", "score")
 
 
 def newest_tracks(pairs: DataFrame) -> DataFrame:
@@ -71,11 +73,12 @@ def _neighbourhood_scores(known: DataFrame, tracks: DataFrame) -> DataFrame:
     sizes = members.groupBy("neighbourhood").agg((F.count("*") + SHRINKAGE).alias("size"))
     trends = known.join(members, "region").groupBy("neighbourhood", "track_id").agg(F.sum("recency").alias("trend"))
     trending = top_per_group(trends, ["neighbourhood"], [F.desc("trend"), "track_id"], TRENDING_PER_NEIGHBOURHOOD)
-    lists = checkpoint(trending.join(sizes, "neighbourhood").selectExpr("neighbourhood", "track_id", "trend / size AS vote"))
+    lists = checkpoint(trending.join(sizes, "neighbourhood").withColumn("vote", F.expr("trend / size")))
     return members.join(lists, "neighbourhood").groupBy(*PAIR).agg(F.sum("vote").alias("score"))
 
 
 def _worldwide_scores(known: DataFrame, tracks: DataFrame, size: int) -> DataFrame:
-    """A region that knows ``n`` tracks finds its best ``size`` unknown ones within the first ``n + size`` of the world."""
+    """A region that knows ``n`` tracks finds its best ``size`` unknown ones among the world's first ``n + size``."""
     depths = known.groupBy("region").agg((F.count("*") + size).alias("depth"))
-    return count_up(depths, "depth", "trend_rank").join(tracks, "trend_rank").selectExpr(*PAIR, "double(-trend_rank) AS score")
+    leading = count_up(depths, "depth", "trend_rank").join(tracks, "trend_rank")
+    return leading.selectExpr(*PAIR, "double(-trend_rank) AS score")

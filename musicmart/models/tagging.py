@@ -18,19 +18,21 @@ def predict_missing_tags(spark: SparkSession, folder: str, label_count: int = 12
     """Choose one of the commonest tags for every untagged track that has an introduction or a review.
 
     Tagged tracks whose id starts with a digit are held out of training and predicted too, to measure the accuracy. The
-    model is naive Bayes on the words a track's texts contain, kept as a table and applied by a join, so that neither the
+    model is naive Bayes on the words in a track's texts, kept as a table and applied by a join, so that neither the
     vocabulary nor one track's texts need fit in one place.
     """
     tables = Tables(spark, folder)
     tags = checkpoint(tables.tags.withColumn("held_out", F.col("track_id").rlike("^[0-9]")))
     commonest = tags.where("NOT held_out").groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(label_count)
     labels = dict(commonest.collect())
-    roles = tags.groupBy("track_id", "held_out").agg(F.collect_set(F.when(F.col("tag").isin(*labels), F.col("tag"))).alias("labels"))
+    label = F.when(F.col("tag").isin(*labels), F.col("tag"))
+    roles = tags.groupBy("track_id", "held_out").agg(F.collect_set(label).alias("labels"))
 
     texts = tables.information.selectExpr("track_id", "introduction AS text").dropna()
     texts = texts.unionByName(tables.reviews.selectExpr("track_id", "review AS text"))
     # A text without letters gives one null word, which keeps its track in the result.
-    track_words = texts.select("track_id", F.explode_outer(F.array_distinct(words(F.col("text")))).alias("word")).distinct()
+    word = F.explode_outer(F.array_distinct(words(F.col("text"))))
+    track_words = texts.select("track_id", word.alias("word")).distinct()
     examples = checkpoint(salted_join(track_words, roles, ["track_id"], "left"))
     targets = examples.where("held_out IS NOT FALSE").selectExpr("track_id", "held_out IS TRUE AS held_out", "word")
     if not labels:
@@ -59,4 +61,5 @@ def _word_evidence(training: DataFrame, labels: Sequence[str]) -> DataFrame:
         F.log((F.col(f"count_{n}") / frequency + SMOOTHING_WORDS) / (total + SMOOTHING_WORDS))
         for n, total in enumerate(label_words)
     )
-    return training.groupBy("word").agg(F.count("*").alias("count"), *counts).select("word", F.array(*evidence).alias("evidence"))
+    per_word = training.groupBy("word").agg(F.count("*").alias("count"), *counts)
+    return per_word.select("word", F.array(*evidence).alias("evidence"))

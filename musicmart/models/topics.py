@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from musicmart.functions.dates import month_text
 from musicmart.functions.text import words
-from musicmart.operators.frames import small_table
+from musicmart.operators.frames import small_table, spread_evenly
 from musicmart.sources.tables import Tables
 from musicmart.storage.scratch import checkpoint
 
-TOPICS_SCHEMA = "tag string, review_month string, topic_no int, top_words array<string>, weight double, review_count bigint"
+TOPICS_SCHEMA = (
+    "tag string, review_month string, topic_no int, top_words array<string>, weight double, review_count bigint"
+)
 VOCABULARY_SIZE = 20_000
 WORDS_PER_TOPIC = 8
 # A word in more than this share of all reviews says nothing about a theme, whatever its language.
 STOP_WORD_SHARE = 0.2
-# Online LDA learns from this many random batches of reviews, and then judges every review.
+# Online LDA goes through the reviews in this many batches. Few reviews are gone through more than once.
 TRAINING_STEPS = 20
-REVIEWS_PER_STEP = 20_000
+SMALLEST_BATCH = 2_000
 
 
 def review_topics(spark: SparkSession, folder: str, topics: int = 10, seed: int = 1) -> DataFrame:
@@ -30,7 +32,7 @@ def review_topics(spark: SparkSession, folder: str, topics: int = 10, seed: int
     """
     tables = Tables(spark, folder)
     reviews = checkpoint(
-        tables.reviews.select(
+        spread_evenly(tables.reviews, *tables.reviews.columns).select(
             "track_id", month_text(F.col("review_date")).alias("review_month"), words(F.col("review")).alias("words")
         )
     )
@@ -44,7 +46,7 @@ def review_topics(spark: SparkSession, folder: str, topics: int = 10, seed: int
         k=topics,
         seed=seed,
         maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, REVIEWS_PER_STEP / review_count),
+        subsamplingRate=min(1.0, max(1 / TRAINING_STEPS, SMALLEST_BATCH / review_count)),
         learningOffset=1.0,
     ).fit(counted)
     described = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
@@ -52,14 +54,17 @@ def review_topics(spark: SparkSession, folder: str, topics: int = 10, seed: int
 
     judged = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
     sums = (F.expr(f"sum(if(array_max(mix) > 0, mix[{n}], 1 / {topics:d}))") for n in range(topics))
-    per_track = judged.groupBy("track_id", "review_month").agg(F.count("*").alias("reviews"), F.array(*sums).alias("sums"))
+    per_track = judged.groupBy("track_id", "review_month").agg(
+        F.count("*").alias("reviews"), F.array(*sums).alias("sums")
+    )
     weights = F.array(*(F.expr(f"sum(sums[{n}]) / sum(reviews)") for n in range(topics)))
     return (
         per_track.join(tables.tags, "track_id", "left")
         .groupBy("tag", "review_month")
         .agg(F.sum("reviews").alias("review_count"), weights.alias("weights"))
         .select("tag", "review_month", "review_count", F.posexplode("weights").alias("topic_no", "weight"))
-        .select("tag", "review_month", "topic_no", F.get(top_words, "topic_no").alias("top_words"), "weight", "review_count")
+        .withColumn("top_words", F.get(top_words, "topic_no"))
+        .select("tag", "review_month", "topic_no", "top_words", "weight", "review_count")
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musicmart.operators.frames import spread_evenly
 from musicmart.operators.numbering import rank_within
 
 NUMBERS_PER_TASK = 100_000
@@ -35,7 +36,7 @@ def pack_ids(ids: DataFrame, id_column: str, slices: int, batch_size: int, group
 
 def count_up(rows: DataFrame, last: str, name: str, numbers_per_task: int = NUMBERS_PER_TASK) -> DataFrame:
     """One copy of each row for every number from 1 to its ``last`` column. Long runs are shared among tasks."""
-    starts = rows.where(F.col(last) >= 1).withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(numbers_per_task))))
+    start = F.explode(F.sequence(F.lit(1), last, F.lit(numbers_per_task)))
+    pieces = spread_evenly(rows.where(F.col(last) >= 1).withColumn("_start", start), *rows.columns, "_start")
     stop = F.col("_start") + F.least(F.col(last) - F.col("_start"), F.lit(numbers_per_task - 1))
-    spread = starts.repartition(rows.sparkSession.sparkContext.defaultParallelism, *starts.columns)
-    return spread.select(*rows.columns, F.explode(F.sequence("_start", stop)).alias(name))
+    return pieces.select(*rows.columns, F.explode(F.sequence("_start", stop)).alias(name))

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from musicmart.session import parallelism
+
+LARGEST_BROADCAST_BYTES = 32 << 20
+
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows, such as a job's counts, as a local relation: no Python worker starts, and its size is known."""
@@ -38,6 +42,29 @@ def select_once(rows: DataFrame, carry: Iterable[str], computed: dict[str, Colum
     return rows.select(*carry, F.inline(F.array(values)))
 
 
+def shared_distinct(rows: DataFrame) -> DataFrame:
+    """The distinct rows, computed once for all the branches of a query that read them.
+
+    Spark drops a plain ``distinct`` from the branches that can do without. Those no longer share its shuffle with the
+    others, and each scans and parses the input again. A count that is looked at keeps the step in all of them.
+    """
+    return rows.groupBy(*rows.columns).count().where("count > 0").drop("count")
+
+
+def spread_evenly(rows: DataFrame, *by: str) -> DataFrame:
+    """Repartition ahead of a step whose work far exceeds its input, where Spark would merge tasks by input size."""
+    return rows.repartition(parallelism(rows.sparkSession), *by)
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure ``keys`` and mark them for broadcast if they fit; otherwise they are joined by a shuffle as usual.
+
+    Spark would find out too, but only after it has begun to shuffle the large table on the other side.
+    """
+    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct(*keys.columns))))).first()[0] or 0
+    return F.broadcast(keys) if size <= LARGEST_BROADCAST_BYTES else keys
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all ``rows``, as a value that any row can use without a join or a single-task window."""
     return rows.agg(aggregate).scalar()

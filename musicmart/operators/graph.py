@@ -63,10 +63,11 @@ def page_rank(members: DataFrame, iterations: int, damping: float, rows_per_salt
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
+    """Each node picks the one with the least hash among itself and its neighbours, and follows that one's pick on."""
     node, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in edges.columns)
     ends = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(node, other).alias("choice"))
-    return ends.groupBy("node").agg(F.min("choice")["id"].alias("leader"))
+    picks = checkpoint(ends.groupBy("node").agg(F.min("choice")["id"].alias("leader")))
+    return _follow(_follow(picks, "leader", picks), "leader", picks)
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def _routes(linked: DataFrame, nodes: DataFrame, rows_per_salt: int) -> DataFram
     hub that takes those parts away again.
     """
     shared = linked.join(nodes, "node").withColumns({"hub": F.concat(F.lit("shared:"), "hub"), "to_node": F.lit(1)})
-    private = nodes.withColumns({"hub": F.concat(F.lit("own:"), "node"), "to_node": -F.col("hubs"), "hub_size": F.lit(1)})
+    private = nodes.selectExpr("*", "concat('own:', node) AS hub", "-hubs AS to_node", "1 AS hub_size")
     hub_salts = salt_count(F.col("hub_size"), rows_per_salt)
     return shared.unionByName(private).select(
         "node",

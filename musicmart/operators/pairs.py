@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musicmart.operators.frames import spread_evenly
 from musicmart.operators.skew import every_salt, one_salt, salt_count
 
 MEMBERS_PER_BLOCK = 1_000
@@ -21,8 +22,6 @@ def member_pairs(members: DataFrame, group: str, member: str, block_size: int =
         *members.columns, one_salt(blocks, member).alias("_own"), every_salt(blocks).alias("_other")
     )
     tile = [group, "_own", "_other"]
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A fixed number of tasks, since Spark would merge them by the size of the input and not of the output.
-    lesser = tiles.withColumnRenamed(member, "lesser").repartition(tasks, *tile)
+    lesser = spread_evenly(tiles.withColumnRenamed(member, "lesser"), *tile)
     greater = tiles.selectExpr(group, "_other AS _own", "_own AS _other", f"{member} AS greater")
     return lesser.join(greater, tile).where("lesser < greater").drop("_own", "_other")

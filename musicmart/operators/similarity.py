@@ -8,7 +8,7 @@ from musicmart.operators.skew import salted_join
 
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of sets with a Jaccard similarity of at least ``threshold``, from distinct ``set_id`` and ``item`` rows.
+    """The pairs of sets whose Jaccard similarity reaches ``threshold``, from distinct ``set_id`` and ``item`` rows.
 
     With every set's items ordered from rare to common, two similar sets must have their first common item early in
     both. Only such items are joined on, so one that nearly every set holds pairs up nothing (Xiao, Wang, Lin and Yu,

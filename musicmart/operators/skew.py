@@ -38,14 +38,17 @@ def salted_join(
     aggregate on the join key, which is the usual case here. Equal fact rows stay together, so aggregate them first.
     """
     key = list(key)
+    # Floating-point sums may differ in their last digits when a task runs again, so they have no say in the salt.
+    row_hash = F.xxhash64(*(name for name, kind in facts.dtypes if "double" not in kind and "float" not in kind))
+    # Counting by way of the hash reads the same columns as the join does, which lets both share the work before them.
     hot_keys = F.broadcast(
         facts.groupBy(*key)
-        .agg(salt_count(F.count("*"), rows_per_salt).alias("_salts"))
+        .agg(salt_count(F.count_if(row_hash != 0), rows_per_salt).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *key)
         .limit(MAX_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot_keys, key, "left").select(*facts.columns, one_salt(salts, *facts.columns).alias("_salt"))
+    spread = facts.join(hot_keys, key, "left").select(*facts.columns, one_salt(salts, row_hash).alias("_salt"))
     copied = lookup.join(hot_keys, key, "left").select(*lookup.columns, every_salt(salts).alias("_salt"))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")

@@ -4,6 +4,7 @@ A record has one string column per field of the table, whether it comes from a d
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from musicmart.operators.frames import select_once
 from musicmart.schemas import Field, TableSpec
 
 
+@cache
 def typed_value(field: Field) -> Column:
     """The value of a record's field in its declared type; null if it is empty or not written in that form."""
     text = F.col(field.name)
@@ -27,7 +29,7 @@ def typed_value(field: Field) -> Column:
 
 def accepted_rows(records: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
     """The typed rows of the records in which every required field is filled and every filled field is valid."""
-    all_valid = " AND ".join(_validity(spec.fields).values())
+    all_valid = " AND ".join(map(_is_valid, spec.fields))
     return _typed(records, spec, carry).where(all_valid).select(*carry, *spec.columns)
 
 
@@ -35,7 +37,7 @@ def checked_rows(
     records: DataFrame, spec: TableSpec, carry: Sequence[str] = (), check_first: Sequence[str] = ()
 ) -> DataFrame:
     """The typed rows of all records, with ``bad_field`` naming the first field at fault, or null if there is none."""
-    validity = _validity(spec.fields)
+    validity = {field.name: _is_valid(field) for field in spec.fields}
     names = [*check_first, *(name for name in validity if name not in check_first)]
     bad_field = F.coalesce(*(F.when(F.expr(f"NOT {validity[name]}"), name) for name in names))
     return _typed(records, spec, carry).select(*carry, *spec.columns, bad_field.alias("bad_field"))
@@ -59,8 +61,7 @@ def _typed(records: DataFrame, spec: TableSpec, carry: Sequence[str]) -> DataFra
     return select_once(records, carry, typed | absent)
 
 
-def _validity(fields: Sequence[Field]) -> dict[str, str]:
-    return {
-        field.name: f"({field.name} IS NOT NULL)" if field.required else f"({field.name} IS NOT NULL OR _no_{field.name})"
-        for field in fields
-    }
+def _is_valid(field: Field) -> str:
+    """A SQL condition on the result of :func:`_typed`."""
+    has_value = f"{field.name} IS NOT NULL"
+    return f"({has_value})" if field.required else f"({has_value} OR _no_{field.name})"

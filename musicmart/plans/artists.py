@@ -53,7 +53,8 @@ def artist_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def artist_collaborations(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of artists credited together, with their shared tracks and the streams of these."""
     tables = Tables(spark, folder)
-    credits = salted_join(tables.track_artist, measures.streams_per(tables.track_chart, "track_id"), ["track_id"], "left")
+    streams = measures.streams_per(tables.track_chart, "track_id")
+    credits = salted_join(tables.track_artist, streams, ["track_id"], "left")
     return (
         member_pairs(checkpoint(credits), "track_id", "artist_id")
         .groupBy(F.col("lesser").alias("artist_a"), F.col("greater").alias("artist_b"))

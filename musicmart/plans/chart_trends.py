@@ -61,7 +61,7 @@ def chart_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def chart_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """For every daily chart, how many tracks stayed, came for the first time, came back and dropped out."""
-    entries = Tables(spark, folder).track_chart.select("region", "track_id", "chart_date").distinct()
+    entries = Tables(spark, folder).chart_with_repeats.select("region", "track_id", "chart_date").distinct()
     last_listed = F.lag("chart_date").over(Window.partitionBy("region", "track_id").orderBy("chart_date"))
     cohorts = entries.withColumn("last_listed", last_listed).groupBy("region", "chart_date", "last_listed").count()
     # Only the tracks that were listed most recently can have been in the previous chart, so no join is needed.
@@ -73,7 +73,8 @@ def chart_turnover(spark: SparkSession, folder: str) -> DataFrame:
     )
     by_date = Window.partitionBy("region").orderBy("chart_date")
     return (
-        charts.withColumns({"previous_date": F.lag("chart_date").over(by_date), "previous_size": F.lag("size").over(by_date)})
+        charts.withColumn("previous_date", F.lag("chart_date").over(by_date))
+        .withColumn("previous_size", F.lag("size").over(by_date))
         .withColumn("stayed", F.expr("if(recent_date = previous_date, recent_tracks, 0)"))
         .selectExpr(
             "region",
@@ -91,7 +92,7 @@ def daily_top_climbers(spark: SparkSession, folder: str, size: int = 10) -> Data
     """The biggest rank climbs of each day across all regions, as the charts report them. New entries are no climbs."""
     climbs = (
         Tables(spark, folder)
-        .track_chart.where("now_rank >= 1 AND previous_rank > now_rank")
+        .chart_with_repeats.where("now_rank >= 1 AND previous_rank > now_rank")
         .select("chart_date", "region", "track_id", "previous_rank", "now_rank")
         .distinct()
         .withColumn("places_gained", F.expr("previous_rank - now_rank"))

@@ -22,7 +22,9 @@ CREDITS_QUERY = """
 """
 
 
-def query_warehouse(spark: SparkSession, folder: str, query: str, args: Mapping[str, object] | None = None) -> DataFrame:
+def query_warehouse(
+    spark: SparkSession, folder: str, query: str, args: Mapping[str, object] | None = None
+) -> DataFrame:
     """Run SQL over the eight tables by name. Values go into ``args``, for the ``:name`` markers in the query."""
     Tables(spark, folder).create_views()
     return spark.sql(query, args and dict(args))

@@ -4,8 +4,10 @@ Every step can be repeated, so the cycle needs to remember just one thing: which
 written last. After a stop at any point, the next run takes up the same dates again.
 """
 
+import operator
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from musicmart.session import run_together
 from musicmart.sources.feeds import Feeds, run_date_of
 from musicmart.storage.location import Location
 from musicmart.storage.run_log import record_counts
-from musicmart.storage.scratch import output_folder
+from musicmart.storage.scratch import checkpoint, output_folder
 from musicmart.storage.stage import stage_set
 from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
@@ -48,9 +50,10 @@ def daily_cycle(
     warehouse = Warehouse(root)
     _create_missing_tables(root, warehouse)
 
-    landed = _input_rows_by_date(feeds, run_dates)
-    loaded = _read_progress(root)
-    due = sorted(day for day, rows in landed.items() if run_dates is not None or loaded.get(day) != rows)
+    landed, loaded = feeds.rows_by_run_date(), _read_progress(root)
+    if run_dates is None:
+        run_dates = [day for day, rows in landed.items() if loaded.get(day) != rows]
+    due = sorted(landed.keys() & set(run_dates))
     step = dates_per_pass or max(len(due), 1)
     for start in range(0, len(due), step):
         dates = due[start : start + step]
@@ -81,18 +84,20 @@ def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run_pass(feeds: Feeds, root: Location, dates: Sequence[date]) -> None:
     """Stage and load the music tables, then the page tables, and set aside what could not be loaded."""
-    staged = {}
+    rejects = []
     for specs in (schemas.MUSIC_TABLES, schemas.PAGE_TABLES):
-        staged |= zip(specs, run_together(feeds.spark, lambda spec: _stage_and_load(feeds, root, spec, dates), specs))
-    rejects = [_rejected_input(feeds, feed, dates) for feed in FEEDS]
-    # A good document may still list single credits or reviews that are bad.
-    for spec in (schemas.TRACK_ARTIST, schemas.REVIEWS):
-        rejects.append(rejected_records(staged[spec], spec, ["run_date"]).withColumn("source", F.lit(spec.name)))
-    Table(root / "quarantine" / JOB, QUARANTINE_SCHEMA, partition_by="run_date").replace_partitions(union_all(rejects))
+        steps = [partial(_stage_and_load, feeds, root, spec, dates) for spec in specs]
+        steps += [partial(_rejected_input, feeds, feed, dates) for feed in {spec.feed for spec in specs}]
+        rejects += run_together(feeds.spark, operator.call, steps)
+    quarantine = Table(root / "quarantine" / JOB, QUARANTINE_SCHEMA, partition_by="run_date")
+    quarantine.replace_partitions(union_all(rows for rows in rejects if rows is not None))
 
 
-def _stage_and_load(feeds: Feeds, root: Location, spec: TableSpec, dates: Sequence[date]) -> DataFrame:
-    """Load one table's records of the dates by way of the stage, and return the staged records."""
+def _stage_and_load(feeds: Feeds, root: Location, spec: TableSpec, dates: Sequence[date]) -> DataFrame | None:
+    """Load one table's records of the dates by way of the stage.
+
+    A good document may still list bad credits or reviews. For these two tables, the records skipped are returned.
+    """
     warehouse = Warehouse(root)
     if spec is schemas.REVIEWS:
         tracks = stage_reviews(feeds, root, dates)
@@ -104,18 +109,17 @@ def _stage_and_load(feeds: Feeds, root: Location, spec: TableSpec, dates: Sequen
         records = stage_set(root, spec).read(dates)
         loaded = warehouse.add_unseen(spec, accepted_rows(records, spec), dates)
     record_counts(root, JOB, spec.name, {"records_staged": records.count(), "rows_loaded": loaded.count()})
-    return records
+    if spec not in (schemas.TRACK_ARTIST, schemas.REVIEWS):
+        return None
+    return checkpoint(rejected_records(records, spec, ["run_date"]).withColumn("source", F.lit(spec.name)))
 
 
 def _rejected_input(feeds: Feeds, feed: str, dates: Sequence[date]) -> DataFrame:
+    """The chart lines or whole documents of the dates that are of no use."""
     raw = feeds.read(feed, dates)
     rejected = rejected_chart_lines(raw) if feed == "chart_rows" else rejected_documents(raw, feed)
-    return rejected.select(
-        F.lit(feed).alias("source"),
-        F.to_json(F.struct(*raw.columns)).alias("record"),
-        "reason",
-        run_date_of(feed).alias("run_date"),
-    )
+    described = {"source": F.lit(feed), "record": F.to_json(F.struct(*raw.columns)), "run_date": run_date_of(feed)}
+    return checkpoint(rejected.withColumns(described).select("reason", *described))
 
 
 def _create_missing_tables(root: Location, warehouse: Warehouse) -> None:
@@ -126,14 +130,6 @@ def _create_missing_tables(root: Location, warehouse: Warehouse) -> None:
         run_together(root.spark, Table.create_if_missing, missing)
 
 
-def _input_rows_by_date(feeds: Feeds, run_dates: Collection[date] | None) -> dict[date, int]:
-    """How many chart lines and documents each run date has: one number per calendar day."""
-    dated = union_all(
-        feeds.read(feed, run_dates, for_parsing=False).select(run_date_of(feed).alias("run_date")) for feed in FEEDS
-    )
-    return {day: rows for day, rows in dated.groupBy("run_date").count().collect() if day is not None}
-
-
 def _read_progress(root: Location) -> dict[date, int]:
     progress = (root / PROGRESS_FILE).read_json() or {"input_rows": {}}
     return {date.fromisoformat(day): rows for day, rows in progress["input_rows"].items()}

@@ -11,7 +11,7 @@ from musicmart.operators.selection import top_overall, top_per_group
 from musicmart.operators.skew import salted_join
 from musicmart.plans import measures
 from musicmart.sources.tables import Tables
-from musicmart.storage.scratch import output_folder
+from musicmart.storage.scratch import checkpoint, output_folder
 from musicmart.storage.table import Table
 
 EXTRACT_SCHEMA = (
@@ -84,7 +84,7 @@ def top_artists_by_month(spark: SparkSession, folder: str, size: int = 10) -> Da
     """The most streamed artists of every month, with their streams in the calendar month before."""
     tables = Tables(spark, folder)
     month = F.trunc("chart_date", "month").alias("month")
-    per_month = measures.streams_through(tables.track_chart, tables.track_artist, "artist_id", month)
+    per_month = checkpoint(measures.streams_through(tables.track_chart, tables.track_artist, "artist_id", month))
     month_before = per_month.select(
         F.add_months("month", 1).alias("month"), "artist_id", F.col("streams").alias("previous_streams")
     )

@@ -28,13 +28,14 @@ def approx_distinct_tracks(
     The given dates, or all, are merged into HyperLogLog sketches saved under ``marts/track_sketches``. Earlier dates
     need not be read again, and merging a date twice counts nothing twice.
     """
-    chart = Tables(spark, input_dir).track_chart
+    chart = Tables(spark, input_dir).chart_with_repeats
     if run_dates is not None:
         chart = chart.where(is_one_of(F.col("chart_date"), run_dates))
     new_sketches = (
         chart.groupBy("region", measures.chart_week())
         .agg(F.hll_sketch_agg("track_id", HLL_PRECISION).alias("sketch"))
-        .selectExpr("stack(3, 'week', string(week_start), 'region', region, 'total', 'ALL') AS (grain, group_key)", "sketch")
+        .selectExpr("stack(3, 'week', string(week_start), 'region', region, 'total', 'ALL')", "sketch")
+        .toDF("grain", "group_key", "sketch")
     )
     key = ["grain", "group_key"]
     location = output_folder(spark, output_dir) / "marts/track_sketches"

@@ -8,9 +8,9 @@ from musicmart.functions.json_values import string_value
 from musicmart.operators.batching import count_up, pack_ids
 from musicmart.operators.frames import overall, union_all
 from musicmart.plans.credits import named_credits
-from musicmart.plans.raw_store import new_entries, stored_entities
+from musicmart.plans.raw_store import ENTITY, new_entries, stored_entities
 from musicmart.plans.staging import snapshot_rows, snapshot_table
-from musicmart.schemas import TRACK
+from musicmart.schemas import CATALOG_KINDS, TRACK
 from musicmart.sources import documents, pages, responses
 from musicmart.sources.feeds import Feeds
 from musicmart.sources.tables import Tables
@@ -27,7 +27,7 @@ IDS_PER_REQUEST = 20
 def plan_chart_downloads(spark: SparkSession, folder: str, site: str = urls.CHART_SITE) -> DataFrame:
     """The charts to download: the next run date of every configured region, and each earlier day that it lacks."""
     tables = Tables(spark, folder)
-    loaded = tables.track_chart.select("region", "chart_date").distinct()
+    loaded = checkpoint(tables.chart_with_repeats.select("region", "chart_date").distinct())
     days = overall(loaded, F.sequence(F.min("chart_date"), F.date_add(F.max("chart_date"), 1)))
     regions = tables.feeds.read("chart_regions").select(F.col("region_code").alias("region")).distinct()
     wanted = regions.withColumn("days", days).select(
@@ -81,12 +81,29 @@ def plan_album_artist_requests(
         lambda artist: F.struct(F.lit("artists").alias("kind"), string_value(artist["id"]).alias("entity_id")),
     )
     named = tracks.select(F.inline(F.array_append(artists, album))).dropna().distinct()
-    wanted = checkpoint(named.join(stored_entities(feeds, ["albums", "artists"]), ["kind", "entity_id"], "left_anti"))
+    wanted = checkpoint(named.join(stored_entities(feeds, ["albums", "artists"]), ENTITY, "left_anti"))
     counts = wanted.agg(*(F.count_if(F.col("kind") == kind).alias(f"new_{kind}") for kind in ("albums", "artists")))
     record_counts(root, "plan_album_artist_requests", "plan", counts.first().asDict())
     return pack_ids(wanted, "entity_id", workers, ids_per_request, group=["kind"])
 
 
+def plan_refetch_requests(
+    spark: SparkSession, folder: str, workers: int = WORKERS, ids_per_request: int = IDS_PER_REQUEST
+) -> DataFrame:
+    """Pack into catalogue requests the tracks, albums and artists that have a stored file but no usable document.
+
+    The other plans take any file for a finished fetch and would never ask for these again. The answers reach the
+    current tables through :func:`musicmart.plans.merging.merge_catalog`.
+    """
+    tables = Tables(spark, folder)
+    loaded = union_all(
+        tables.rows(spec).select(F.lit(kind).alias("kind"), F.col(spec.entity_id).alias("entity_id"))
+        for kind, spec in CATALOG_KINDS.items()
+    )
+    broken = stored_entities(tables.feeds, CATALOG_KINDS).join(loaded.distinct(), ENTITY, "left_anti")
+    return pack_ids(broken, "entity_id", workers, ids_per_request, group=["kind"])
+
+
 def plan_track_pages(
     spark: SparkSession,
     input_dir: str,
@@ -100,7 +117,7 @@ def plan_track_pages(
     tracks that :func:`plan_track_requests` last saved in ``output_dir``, and the charts are not read.
     """
     tables, root = Tables(spark, input_dir), output_folder(spark, output_dir)
-    charted = new_tracks_table(root).read() if only_requested else tables.track_chart.select("track_id").distinct()
+    charted = new_tracks_table(root).read() if only_requested else tables.chart_with_repeats
     scraped = union_all(
         [
             tables.feeds.stored_ids("info_docs", "track_id"),
@@ -111,7 +128,8 @@ def plan_track_pages(
         named_credits(tables)
         .groupBy("track_id")
         .agg(F.min(F.struct("artist", "track")).alias("names"), F.count("*").alias("matches"))
-        .join(charted.join(scraped, "track_id", "left_anti"), "track_id", "left_semi")
+        .join(charted.select("track_id").distinct(), "track_id", "left_semi")
+        .join(scraped, "track_id", "left_anti")
     )
     counts = tracks.agg(F.zeroifnull(F.sum("matches")).alias("rows_before"), F.count("*").alias("rows_after"))
     record_counts(root, "plan_track_pages", "one row per track", counts.first().asDict())

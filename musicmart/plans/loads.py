@@ -13,17 +13,24 @@ from musicmart.schemas import TableSpec
 from musicmart.session import run_together
 from musicmart.sources.feeds import Feeds
 from musicmart.sources.staged import staged_paths, staged_records
-from musicmart.sources.tables import table_rows
+from musicmart.sources.tables import valid_rows
+from musicmart.storage.location import Location
 from musicmart.storage.scratch import output_folder
+from musicmart.storage.stage import stage_set
 from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
 
-LOAD_REPORT_SCHEMA = "table_name string, file_count bigint, records_read bigint, records_rejected bigint, rows_loaded bigint"
+LOAD_REPORT_SCHEMA = (
+    "table_name string, file_count bigint, records_read bigint, records_rejected bigint, rows_loaded bigint"
+)
 
 
 def load_table(spark: SparkSession, spec: TableSpec, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace a table by the rows that the whole history of its feed gives, and return it."""
-    rows = table_rows(Feeds(spark, input_dir).read(spec.feed), spec)
+    feeds = Feeds(spark, input_dir)
+    if not feeds.holds(spec.feed):
+        raise FileNotFoundError(f"{input_dir} holds no {spec.feed} feed, so rebuilding would empty the table.")
+    rows = valid_rows(feeds.read(spec.feed), spec).distinct()
     return Warehouse(output_folder(spark, output_dir)).rebuild(spec, rows)
 
 
@@ -72,8 +79,8 @@ def copy_staged(spark: SparkSession, spec: TableSpec, input_dir: str, output_dir
 
     Equal rows load once, except in reviews, where two listeners may well have written the same thing.
     """
-    rows = accepted_rows(staged_records(Feeds(spark, input_dir), spec), spec)
-    return Warehouse(output_folder(spark, output_dir)).rebuild(spec, rows if spec is schemas.REVIEWS else rows.distinct())
+    records = staged_records(_staged_feeds(spark, input_dir), spec)
+    return _copy_records(records, spec, output_folder(spark, output_dir))
 
 
 def copy_staged_track_chart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,14 +103,26 @@ def rebuild_warehouse_from_stage(spark: SparkSession, input_dir: str, output_dir
 
     Records that cannot be loaded are kept under ``quarantine/staged/TABLE`` with the name of their first bad field.
     """
-    feeds, root = Feeds(spark, input_dir), output_folder(spark, output_dir)
+    feeds, root = _staged_feeds(spark, input_dir), output_folder(spark, output_dir)
 
     def rebuild(spec: TableSpec) -> tuple:
-        loaded = copy_staged(spark, spec, input_dir, root.uri)
         records = staged_records(feeds, spec)
+        loaded = _copy_records(records, spec, root)
         quarantine = Table(root / "quarantine/staged" / spec.name, "record string, reason string")
         quarantine.replace(rejected_records(records, spec))
         counted = (staged_paths(feeds, spec), records, quarantine.read(), loaded)
         return spec.name, *(rows.count() for rows in counted)
 
     return small_table(spark, run_together(spark, rebuild, schemas.ALL_TABLES), LOAD_REPORT_SCHEMA)
+
+
+def _copy_records(records: DataFrame, spec: TableSpec, root: Location) -> DataFrame:
+    rows = accepted_rows(records, spec)
+    return Warehouse(root).rebuild(spec, rows if spec is schemas.REVIEWS else rows.distinct())
+
+
+def _staged_feeds(spark: SparkSession, input_dir: str) -> Feeds:
+    feeds = Feeds(spark, input_dir)
+    if not feeds.holds("stage_files") and not any(stage_set(feeds.root, spec).exists() for spec in schemas.ALL_TABLES):
+        raise FileNotFoundError(f"{input_dir} holds no staged files, so rebuilding would empty the tables.")
+    return feeds

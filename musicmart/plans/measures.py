@@ -31,6 +31,11 @@ def streams_through(chart: DataFrame, links: DataFrame, target: str, *keys: Colu
     return per_track.join(links, "track_id").groupBy(*key_names, target).agg(F.sum("streams").alias("streams"))
 
 
+def first_entries(tables: Tables) -> DataFrame:
+    """The date on which each track first ``entered`` each region's chart."""
+    return tables.chart_with_repeats.groupBy("region", "track_id").agg(F.min("chart_date").alias("entered"))
+
+
 def track_names(tables: Tables) -> DataFrame:
     """One ``track_name`` per track: the least, if it was renamed."""
     return tables.track.groupBy("track_id").agg(F.min("name").alias("track_name"))

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from musicmart.operators.frames import select_once, union_all
 from musicmart.operators.selection import latest_per_key
-from musicmart.operators.skew import salted_join
 from musicmart.operators.validation import accepted_rows
 from musicmart.schemas import CATALOG_KINDS, TRACK, TRACK_CHART, TableSpec
 from musicmart.session import run_together
 from musicmart.sources import charts, documents, responses
 from musicmart.sources.feeds import Feeds
 from musicmart.storage.location import Location
-from musicmart.storage.scratch import checkpoint, output_folder
+from musicmart.storage.scratch import ScratchTables, checkpoint, output_folder
 from musicmart.storage.table import ID, KeyedTable, Table
 
 CHART = ["region", "chart_date"]
@@ -34,13 +33,15 @@ def replace_chart_partitions(spark: SparkSession, input_dir: str, output_dir: st
     """Keep ``current/track_chart`` at the newest delivered file of every region and date, and return it.
 
     The first delivery of each chart is published before corrections are applied, which then rewrite only their dates.
+    Rows remember their file, so files may come in any order, over several runs, or twice.
     """
     table = current_chart_table(output_folder(spark, output_dir))
-    lines = _distinct_lines(charts.accepted_lines(Feeds(spark, input_dir).read("chart_rows"), carry=DELIVERY))
-    first_files = lines.groupBy(*CHART).agg(F.min(F.struct(*DELIVERY))["file_path"].alias("first_file"))
-    lines = checkpoint(salted_join(lines, first_files, CHART))
-    apply_chart_files(table, lines.where("file_path = first_file"))
-    apply_chart_files(table, lines.where("file_path != first_file"))
+    with ScratchTables(spark) as scratch:
+        lines = scratch.save(charts.accepted_lines(Feeds(spark, input_dir).read("chart_rows"), carry=DELIVERY))
+        files = scratch.save(_delivered_files(lines))
+        first = files.groupBy(*CHART).agg(F.min(F.struct(*DELIVERY)).alias("first")).select(*CHART, "first.*")
+        for chosen in (first, latest_per_key(files, CHART, DELIVERY)):
+            _apply_files(table, scratch.save(_not_outdated(table, chosen)), lines)
     return table.read().select(*TRACK_CHART.columns)
 
 
@@ -75,27 +76,24 @@ def current_chart_table(root: Location) -> Table:
     return Table(root / "current" / TRACK_CHART.name, schema, partition_by="chart_date")
 
 
-def apply_chart_files(table: Table, lines: DataFrame) -> None:
-    """Let the accepted lines of whole files replace their charts, unless a newer file is in the table.
-
-    Rows remember their file, so files may come in any order or twice. Only dates that get a new file are rewritten.
-    """
-    lines = lines.select(*table.columns)
-    candidates, dates = lines, []
-    if table.exists():
-        known = _newest_files(table.read(table.partitions_of(lines))).withColumnRenamed("newest", "known")
-        dates = table.partitions_of(_newest_files(lines).join(known, CHART, "left").where("known IS NULL OR newest > known"))
-        candidates = _distinct_lines(table.read(dates).unionByName(lines))
-    current = _newest_files(candidates).select(*CHART, "newest.file_path")
-    table.rewrite_partitions(dates, salted_join(candidates, current, [*CHART, "file_path"], "left_semi"))
+def _delivered_files(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*CHART, "file_path").agg(F.max("landed_at").alias("landed_at"))
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*TRACK_CHART.columns, "file_path").agg(F.max("landed_at").alias("landed_at"))
+def _not_outdated(table: Table, files: DataFrame) -> DataFrame:
+    """The files that are newer than the one which the table holds for their chart, if any."""
+    if not table.exists():
+        return files
+    held = _delivered_files(table.read(table.partitions_of(files))).select(*CHART, F.struct(*DELIVERY).alias("held"))
+    return files.join(held, CHART, "left").where(F.isnull("held") | (F.struct(*DELIVERY) > F.col("held"))).drop("held")
 
 
-def _newest_files(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*CHART).agg(F.max(F.struct(*DELIVERY)).alias("newest"))
+def _apply_files(table: Table, files: DataFrame, lines: DataFrame) -> None:
+    """Let the lines of ``files``, one file per chart, replace their charts."""
+    dates = table.partitions_of(files)
+    kept = table.read(dates).join(files, CHART, "left_anti")
+    delivered = lines.drop("landed_at").join(files.select(*DELIVERY), "file_path").distinct()
+    table.rewrite_partitions(dates, kept.unionByName(delivered))
 
 
 def _merge_kind(feeds: Feeds, root: Location, kind: str) -> DataFrame:

@@ -1,12 +1,40 @@
 """Comparing regions by what they play."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from musicmart.operators.frames import overall
 from musicmart.operators.similarity import similar_sets
+from musicmart.operators.skew import salted_join
+from musicmart.plans.measures import first_entries
 from musicmart.sources.tables import Tables
+from musicmart.storage.scratch import checkpoint
 
 
 def similar_regions(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """All pairs of regions for which at least ``threshold`` of the tracks that charted in either charted in both."""
-    members = Tables(spark, folder).track_chart.selectExpr("region AS set_id", "track_id AS item").distinct()
+    members = Tables(spark, folder).chart_with_repeats.selectExpr("region AS set_id", "track_id AS item").distinct()
     return similar_sets(members, threshold).toDF("region_a", "region_b", "shared_tracks", "similarity")
+
+
+def trendsetting_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """How early each region takes up the tracks that spread: how often it is first, and by how many days it trails.
+
+    Only tracks that reached several regions count, and only if they were first seen after the charts' first day, since
+    for the others it is unknown where they began.
+    """
+    entries = checkpoint(first_entries(Tables(spark, folder)))
+    debuts = (
+        entries.groupBy("track_id")
+        .agg(F.min("entered").alias("debut"), F.count("*").alias("regions"))
+        .where((F.col("regions") > 1) & (F.col("debut") > overall(entries, F.min("entered"))))
+    )
+    return (
+        salted_join(entries, debuts, ["track_id"])
+        .groupBy("region")
+        .agg(
+            F.count("*").alias("track_count"),
+            F.expr("count_if(entered = debut) AS times_first"),
+            F.avg(F.datediff("entered", "debut")).alias("mean_days_behind"),
+        )
+    )

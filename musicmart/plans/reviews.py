@@ -49,7 +49,8 @@ def review_words_by_tag(spark: SparkSession, folder: str, size: int = 20) -> Dat
         .count()
     )
     tag_words = track_words.join(tags, "track_id").groupBy("tag", "word").agg(F.sum("count").alias("review_count"))
-    per_tag = reviews.groupBy("track_id").count().join(tags, "track_id").groupBy("tag").agg(F.sum("count").alias("of_tag"))
+    track_reviews = reviews.groupBy("track_id").count()
+    per_tag = track_reviews.join(tags, "track_id").groupBy("tag").agg(F.sum("count").alias("of_tag"))
     per_word = track_words.groupBy("word").agg(F.sum("count").alias("with_word"))
     top = top_per_group(tag_words, ["tag"], [F.desc("review_count"), "word"], size).join(per_tag, "tag")
     lift = F.expr("review_count / of_tag") / (F.col("with_word") / overall(reviews, F.count("*")))

@@ -52,7 +52,7 @@ def merge_review_documents(spark: SparkSession, input_dir: str, output_dir: str
         .join(fresh.alias("fresh"), "track_id", "full")
         .selectExpr(
             "track_id AS entity_id",
-            "CASE WHEN fresh.body IS NULL THEN 'kept' WHEN stored.body IS NULL THEN 'inserted' ELSE 'replaced' END action",
+            "if(fresh.body IS NULL, 'kept', if(stored.body IS NULL, 'inserted', 'replaced')) AS action",
             "fresh.fetched_at",
             # The fresh list must be the one that loads pick, even if the stored one claims a later run.
             "greatest(fresh.run_date, stored.run_date) AS run_date",
@@ -79,7 +79,8 @@ def new_reviews_since_load(spark: SparkSession, input_dir: str, output_dir: str
     if not table.exists():
         load_reviews(spark, input_dir, root.uri)
     scraped = extract_reviews(spark, input_dir).where("review != ''").select(*REVIEWS.columns).distinct()
-    newer = salted_join(scraped, review_marks(table.read()), ["track_id"], "left").where("mark IS NULL OR review_date > mark")
+    marked = salted_join(scraped, review_marks(table.read()), ["track_id"], "left")
+    newer = marked.where("mark IS NULL OR review_date > mark")
     return table.append(newer.drop("mark")).select(*REVIEWS.columns)
 
 

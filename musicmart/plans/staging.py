@@ -113,7 +113,9 @@ def _stage_and_count(
         else:
             stage_dates(feeds, root, spec, run_dates)
         written = stage_set(root, spec).read()
-        return written.select(F.lit(spec.name).alias("table_name"), "run_date", F.col(spec.entity_id).alias("entity_id"))
+        return written.withColumns({"table_name": F.lit(spec.name), "entity_id": F.col(spec.entity_id)}).select(
+            "table_name", "run_date", "entity_id"
+        )
 
     staged = union_all(run_together(spark, stage, specs))
     if run_dates is not None:

@@ -29,6 +29,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may not have all its executors yet, so its settings count too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``work`` for a handful of items at once, so that small tables do not wait for a large one."""
     items = list(items)

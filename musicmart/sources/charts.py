@@ -38,9 +38,10 @@ def with_chart_fields(lines: DataFrame) -> DataFrame:
 
 
 def chart_records(lines: DataFrame) -> DataFrame:
-    """The lines of finished files that have a region and a date, which is their ``run_date``, however bad their fields."""
+    """The lines of finished files that have a region and a date, their ``run_date``, however bad their fields."""
     records = with_chart_fields(lines.where(is_chart_file()))
-    return select_once(records, records.columns, {"run_date": folder_date()}).where("run_date IS NOT NULL AND region != ''")
+    dated = select_once(records, records.columns, {"run_date": folder_date()})
+    return dated.where("run_date IS NOT NULL AND region != ''")
 
 
 def accepted_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -33,7 +33,9 @@ def _object_of(*keys: str) -> str:
 
 DOCUMENT_SCHEMAS = {
     "track_docs": _object_of("id", "name", "duration_ms", "album", "artists", "error"),
-    "album_docs": _object_of("id", "name", "total_tracks", "album_type", "release_date", "release_date_precision", "error"),
+    "album_docs": _object_of(
+        "id", "name", "total_tracks", "album_type", "release_date", "release_date_precision", "error"
+    ),
     "artist_docs": _object_of("id", "name", "type", "error"),
     "info_docs": _object_of("listeners", "length", "genres", "page_url", "introduction", "error"),
     "review_docs": "struct<_first_key: string, _first_list: array<variant>, error: variant>",

@@ -1,18 +1,20 @@
 """The raw feeds of an input folder, whichever way they are laid out."""
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from musicmart.functions import paths
+from musicmart.functions import paths, values
 from musicmart.functions.dates import is_one_of
 from musicmart.operators.frames import small_table, union_all
 from musicmart.schemas import CHART_FOLDER, DOCUMENT_FOLDERS, FEED_SCHEMAS, STAGE_FOLDER
 from musicmart.sources import charts, files
-from musicmart.storage.document_store import document_store
+from musicmart.storage.document_store import STORE_FOLDER, document_store
 from musicmart.storage.location import Location
 
 _LOOSE_FILES = {
@@ -47,16 +49,30 @@ class Feeds:
         if not self.root.exists():
             raise FileNotFoundError(f"The input folder {folder} does not exist.")
 
+    def holds(self, feed: str) -> bool:
+        places = [f"{feed}.parquet", f"{STORE_FOLDER}/{feed}", *_LOOSE_FILES.get(feed, ())[:1]]
+        return any((self.root / place).exists() for place in places)
+
     def read(self, feed: str, run_dates: Collection[date] | None = None, *, for_parsing: bool = True) -> DataFrame:
         """The rows of a feed, or of some of its run dates. Pass ``for_parsing=False`` if little is done per row."""
         parts = self._loose_files(feed, self.spark.read)
         if (packed := self.root / f"{feed}.parquet").exists():
             rows = self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(packed.uri)
             parts.append(self._spread_small_file(rows, packed) if for_parsing else rows)
-        if feed in DOCUMENT_FOLDERS and (self.root / "store").exists():
+        if (self.root / STORE_FOLDER / feed).exists():
             parts.append(document_store(self.root, feed).read().select("file_path", "run_date", "body"))
         rows = union_all(parts) if parts else small_table(self.spark, [], FEED_SCHEMAS[feed])
-        return rows if run_dates is None else rows.where(is_one_of(run_date_of(feed), run_dates))
+        if run_dates is None:
+            return rows
+        if feed == "chart_rows":
+            rows = rows.where(self._in_path_range(run_dates))
+        return rows.where(is_one_of(run_date_of(feed), run_dates))
+
+    def rows_by_run_date(self) -> dict[date, int]:
+        """How many chart lines and documents each run date has."""
+        documents = union_all(self.read(feed, for_parsing=False).select("run_date") for feed in DOCUMENT_FOLDERS)
+        counts = Counter(dict(documents.groupBy("run_date").count().collect()))
+        return dict(counts + Counter({day: folder.lines for day, folder in self._chart_folders.items()}))
 
     def stream(self, feed: str, max_bytes_per_batch: int) -> DataFrame:
         """The feed's packed and loose files as they land. The document store changes in place and is left out."""
@@ -78,6 +94,23 @@ class Feeds:
         ids = self.read(feed, for_parsing=False).select(paths.document_id(F.col("file_path")).alias(name))
         return ids.dropna().distinct()
 
+    @cached_property
+    def _chart_folders(self) -> dict[date, Row]:
+        """The number of lines and the first and last path of each date: one row per calendar day, from paths alone."""
+        folders = (
+            self.read("chart_rows", for_parsing=False)
+            .groupBy(paths.folder_name(F.col("file_path")).alias("name"))
+            .agg(F.count("*").alias("lines"), F.min("file_path").alias("first"), F.max("file_path").alias("last"))
+        )
+        return {row.day: row for row in folders.withColumn("day", values.to_date(F.col("name"))).dropna().collect()}
+
+    def _in_path_range(self, run_dates: Collection[date]) -> Column:
+        """A chart line's date hides in its path. By a range of paths, Parquet statistics can skip the other dates."""
+        folders = [self._chart_folders[day] for day in run_dates if day in self._chart_folders]
+        if not folders:
+            return F.lit(False)
+        return F.col("file_path").between(min(row.first for row in folders), max(row.last for row in folders))
+
     def _loose_files(self, feed: str, reader: DataFrameReader | DataStreamReader) -> list[DataFrame]:
         folder, to_rows = _LOOSE_FILES.get(feed, (None, None))
         if folder is None or not (self.root / folder).exists():

@@ -24,12 +24,15 @@ CHART_HEADERS = {
 
 
 def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per non-empty file under ``folder``. No file is opened unless its ``body`` is used."""
+    """One row per non-empty file under ``folder``.
+
+    No file is opened unless its ``body`` is used. The path comes from Spark's file metadata, so a filter on it drops
+    files from the listing.
+    """
     files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(folder)
     return files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("written_at"),
-        F.col("length").alias("size_bytes"),
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 

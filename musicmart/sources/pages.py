@@ -65,7 +65,7 @@ def page_halves(pages: DataFrame) -> DataFrame:
 
 def pair_latest_pages(halves: DataFrame) -> DataFrame:
     """Per track, its latest track page beside its latest wiki page. Pairs can be paired again with further halves."""
-    return halves.groupBy("track_id").agg(F.max("track_page").alias("track_page"), F.max("wiki_page").alias("wiki_page"))
+    return halves.groupBy("track_id").agg(*(F.max(half).alias(half) for half in ("track_page", "wiki_page")))
 
 
 def track_information(pairs: DataFrame) -> DataFrame:
@@ -102,6 +102,8 @@ def page_reviews(pages: DataFrame) -> DataFrame:
 def review_page_counts(pages: DataFrame) -> DataFrame:
     """Per track, the ``url`` of its latest first review page and the ``page_count`` announced there; 1 if none is."""
     last_link = F.try_element_at(markup.all_texts(F.col("html"), PAGE_LINK), F.lit(-1))
-    first_pages = fetched(pages, "reviews").where("page_no = 1").select("track_id", "url", *VERSION, last_link.alias("link"))
+    first_pages = (
+        fetched(pages, "reviews").where("page_no = 1").select("track_id", "url", *VERSION, last_link.alias("link"))
+    )
     page_count = F.coalesce(to_integer(strip(F.col("link")), "int"), F.lit(1))
     return latest_per_key(first_pages, ["track_id"], VERSION).select("track_id", "url", page_count.alias("page_count"))

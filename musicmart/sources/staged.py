@@ -15,7 +15,8 @@ def staged_records(feeds: Feeds, spec: TableSpec) -> DataFrame:
 
     Headers are skipped unread. Extra fields are ignored, and missing or empty ones are null.
     """
-    lines = _uploaded_files(feeds, spec).select(F.posexplode(csv_text.split_records(F.col("body"))).alias("line", "text"))
+    line = F.posexplode(csv_text.split_records(F.col("body")))
+    lines = _uploaded_files(feeds, spec).select(line.alias("line", "text"))
     split = lines.where("line > 0").select(csv_text.split_fields(F.col("text")).alias("fields"))
     records = split.select(*(csv_text.field_at(F.col("fields"), n).alias(name) for n, name in enumerate(spec.columns)))
     own = stage_set(feeds.root, spec)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musicmart import schemas
+from musicmart.operators.frames import shared_distinct
 from musicmart.operators.validation import accepted_rows
 from musicmart.schemas import TableSpec
 from musicmart.sources import charts, documents
@@ -27,10 +28,9 @@ def flatten(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return documents.entity_records(raw, spec)
 
 
-def table_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The distinct valid rows that a table's feed gives."""
-    rows = charts.accepted_lines(raw) if spec is schemas.TRACK_CHART else accepted_rows(flatten(raw, spec), spec)
-    return rows.distinct()
+def valid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The typed rows that a table's feed gives, repeats included."""
+    return charts.accepted_lines(raw) if spec is schemas.TRACK_CHART else accepted_rows(flatten(raw, spec), spec)
 
 
 def _table(spec: TableSpec) -> property:
@@ -59,11 +59,14 @@ class Tables:
 
     def rows(self, spec: TableSpec) -> DataFrame:
         if spec not in self._opened:
-            loaded = Warehouse(self.feeds.root).table(spec)
-            rows = loaded.read() if loaded.exists() else table_rows(self.feeds.read(spec.feed), spec)
-            self._opened[spec] = rows.select(*spec.columns)
+            self._opened[spec] = self._open(spec, distinct=True)
         return self._opened[spec]
 
+    @property
+    def chart_with_repeats(self) -> DataFrame:
+        """The chart rows, some perhaps more than once. Saves a shuffle where repeats cannot change the result."""
+        return self._open(schemas.TRACK_CHART, distinct=False)
+
     def chart_between(self, first_date: date | None, last_date: date | None) -> DataFrame:
         """The chart rows of a period, both ends included and each optional. A loaded table reads only those dates."""
         chart = self.track_chart
@@ -77,3 +80,10 @@ class Tables:
         """Let the session's SQL use the tables by name."""
         for spec in specs:
             self.rows(spec).createOrReplaceTempView(spec.name)
+
+    def _open(self, spec: TableSpec, distinct: bool) -> DataFrame:
+        loaded = Warehouse(self.feeds.root).table(spec)
+        if loaded.exists():
+            return loaded.read().select(*spec.columns)
+        rows = valid_rows(self.feeds.read(spec.feed), spec)
+        return shared_distinct(rows) if distinct else rows

@@ -4,10 +4,13 @@ from musicmart.schemas import DOCUMENT_FILE
 from musicmart.storage.location import Location
 from musicmart.storage.table import KeyedTable
 
+STORE_FOLDER = "store"
+
 
 def document_store(root: Location, feed: str) -> KeyedTable:
     """The current document of every entity of a feed: one row each, since a file each would not scale.
 
     ``fetched_at`` is when the newest response or page behind the document was fetched, if that is known.
     """
-    return KeyedTable(root / "store" / feed, f"entity_id string, fetched_at timestamp_ntz, {DOCUMENT_FILE}", ["entity_id"])
+    schema = f"entity_id string, fetched_at timestamp_ntz, {DOCUMENT_FILE}"
+    return KeyedTable(root / STORE_FOLDER / feed, schema, ["entity_id"])

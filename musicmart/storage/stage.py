@@ -8,7 +8,7 @@ from musicmart.storage.table import CSV, KeyedTable, Table
 def stage_set(root: Location, spec: TableSpec) -> Table:
     """The staged text records of a table, in one folder per run date.
 
-    Reviews are replaced by track and not by date. They are bucketed by track instead, with the run date as a last field.
+    Reviews are replaced by track and not by date, so they are bucketed by track, with the run date as a last field.
     """
     location, schema = root / "stage" / spec.name, f"{spec.text_schema}, run_date date"
     if spec is REVIEWS:
@@ -21,4 +21,5 @@ def review_versions(root: Location) -> KeyedTable:
 
     The reviews themselves cannot tell: an empty list leaves none, and must still keep an older list out.
     """
-    return KeyedTable(root / "control/review_versions", "track_id string, run_date date, file_path string", ["track_id"])
+    schema = "track_id string, run_date date, file_path string"
+    return KeyedTable(root / "control/review_versions", schema, ["track_id"])

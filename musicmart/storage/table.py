@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musicmart.operators.frames import small_table
+from musicmart.operators.frames import broadcast_if_small, small_table
 from musicmart.operators.numbering import number_rows
+from musicmart.session import parallelism
 from musicmart.storage.location import Location, OwnFolder
 from musicmart.storage.scratch import checkpoint
 
@@ -47,7 +48,7 @@ class Table:
     """A table with a declared schema, optionally partitioned by one date column.
 
     A ``numbered`` table gives the rows it receives a surrogate ``id``, going on after the last one it gave out.
-    With ``sort_by`` rows are numbered and stored in that order, so a rebuild repeats its ids and readers can skip files.
+    With ``sort_by`` they are numbered and stored in that order, so a rebuild repeats its ids and readers skip files.
     """
 
     def __init__(
@@ -203,7 +204,7 @@ class Table:
 class KeyedTable(Table):
     """A table partitioned by a hash of its key, so that a change reads and rewrites only the buckets of its keys.
 
-    The number of buckets is fixed when the table is first written and defaults to the cluster's number of cores.
+    The number of buckets is fixed when the table is first written and defaults to the session's parallelism.
     """
 
     def __init__(
@@ -220,12 +221,12 @@ class KeyedTable(Table):
         self.stored_schema = f"{self.schema}, {BUCKET} int"
         self.key = list(key)
         stored = self._properties_file.read_json() or {}
-        self.buckets = stored.get("buckets") or buckets or location.spark.sparkContext.defaultParallelism
+        self.buckets = stored.get("buckets") or buckets or parallelism(location.spark)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the given keys."""
         keys = keys.select(*self.key)
-        return self.read(self.partitions_of(keys)).join(keys, self.key, "left_semi")
+        return self.read(self.partitions_of(keys)).join(broadcast_if_small(keys), self.key, "left_semi")
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of ``keys`` by ``rows``. A key that has none among them is deleted."""
@@ -233,7 +234,7 @@ class KeyedTable(Table):
             self.replace(rows)
             return
         touched = self.partitions_of(keys)
-        kept = self.read(touched).join(keys.select(*self.key), self.key, "left_anti")
+        kept = self.read(touched).join(broadcast_if_small(keys.select(*self.key)), self.key, "left_anti")
         self.rewrite_partitions(touched, kept.unionByName(self._numbered(rows).select(*self.columns)))
 
     def replace_unless_newer(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
@@ -242,11 +243,11 @@ class KeyedTable(Table):
         Further columns of ``rows`` are returned too. So is a row that comes again, which lets a stopped job repeat the
         steps that depend on it.
         """
-        if self.exists():
-            same_key = " AND ".join(f"stored.{name} = new.{name}" for name in self.key)
-            stored, new = (F.struct(*(f"{side}.{name}" for name in version)) for side in ("stored", "new"))
-            rows = rows.alias("new").join(self.read().alias("stored"), F.expr(same_key) & (stored > new), "left_anti")
         rows = checkpoint(rows)
+        if self.exists():
+            stored = self.lookup(rows).select(*self.key, F.struct(*version).alias("_stored"))
+            is_current = F.isnull("_stored") | (F.struct(*version) >= F.col("_stored"))
+            rows = checkpoint(rows.join(stored, self.key, "left").where(is_current).select(*rows.columns))
         self.replace_keys(rows, rows.select(*self.columns))
         return rows
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from musicmart.operators.frames import without
+from musicmart.operators.frames import broadcast_if_small, without
 from musicmart.schemas import ALL_TABLES, REVIEWS, TRACK_CHART, TableSpec
 from musicmart.storage.location import Location
 from musicmart.storage.table import KeyedTable, Table
@@ -35,10 +35,15 @@ class Warehouse:
     def add_unseen(self, spec: TableSpec, rows: DataFrame, chart_dates: Collection[date] | None = None) -> DataFrame:
         """Append and return those of ``rows`` that the table lacks, once each. Doing it again adds nothing.
 
-        ``chart_dates`` are the dates that chart rows may have; the chart table's other dates are then not read.
+        Only stored rows that could match are shuffled: the chart's rows of ``chart_dates``, which must cover ``rows``,
+        or any other table's rows about the same entities.
         """
         table = self.table(spec)
-        return table.append(without(rows.distinct(), table.read(chart_dates if spec is TRACK_CHART else None)))
+        known = table.read(chart_dates if spec is TRACK_CHART else None)
+        if spec is not TRACK_CHART and known.inputFiles():
+            entities = broadcast_if_small(rows.select(spec.entity_id).distinct())
+            known = known.join(entities, spec.entity_id, "left_semi")
+        return table.append(without(rows.distinct(), known))
 
     def register(self, database: str) -> None:
         """Declare the tables in the session's catalog, for SQL users and dashboards. Call it again after a load."""

@@ -47,7 +47,8 @@ def stream_new_tracks(
         return rows.groupBy("track_id").agg(*(F.min(name).alias(name) for name in queue.columns[1:]))
 
     def merge_batch(sightings: DataFrame, _: int) -> None:
-        queue.upsert(earliest(sightings).join(feeds.stored_ids("track_docs", "track_id"), "track_id", "left_anti"), earliest)
+        stored = feeds.stored_ids("track_docs", "track_id")
+        queue.upsert(earliest(sightings).join(stored, "track_id", "left_anti"), earliest)
 
     records = charts.chart_records(feeds.stream("chart_rows", bytes_per_batch)).where("track_id != ''")
     drain(records.select("track_id", "landed_at", "run_date").toDF(*queue.columns), root, "new_tracks", merge_batch)
@@ -118,7 +119,8 @@ class RunningTotals:
 
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
             this_batch = F.lit(batch_id).cast("bigint")
-            additions = self._combine(contributions(self._uncounted(batch, this_batch)).withColumn("batch_id", this_batch))
+            new_lines = self._uncounted(batch, this_batch)
+            additions = self._combine(contributions(new_lines).withColumn("batch_id", this_batch))
             added_already = self.totals.read().where(F.col("batch_id") == this_batch)
             self.totals.upsert(additions.join(added_already, self.key, "left_anti"), self._combine)
 
@@ -131,7 +133,8 @@ class RunningTotals:
         return self.ledger.append(without(lines.distinct(), counted).withColumn("batch_id", this_batch))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(*(aggregate(name).alias(name) for name, aggregate in self.aggregates.items()))
+        totals = (aggregate(name).alias(name) for name, aggregate in self.aggregates.items())
+        return rows.groupBy(*self.key).agg(*totals)
 
 
 def _landing_lines(feeds: Feeds, bytes_per_batch: int) -> DataFrame:

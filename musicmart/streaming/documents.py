@@ -50,7 +50,7 @@ def stream_track_information(
 ) -> DataFrame:
     """Keep each track's information current while its pages are fetched.
 
-    The table has one slot for a track's latest track page and one for its latest wiki page, so either may come first and
+    The table has a slot for a track's latest track page and one for its latest wiki page, so either may come first and
     wait for the other as long as it takes.
     """
     root = output_folder(spark, output_dir)

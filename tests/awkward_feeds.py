@@ -26,7 +26,8 @@ from tests.builders import (
     wiki_page,
 )
 
-TEXTS = [" padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "NA", "null", "한국 노래", "🔥", "ｚ", "AC/DC+*~"]
+TEXTS = [" padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "NA", "null"]
+TEXTS += ["한국 노래", "🔥", "ｚ", "AC/DC+*~"]
 NUMBERS = [None, "", " 7", "7 ", "7\n", "+7", "7.0", "1e3", "1,000", "٧", "-", "007", "-0", "2147483648", "9" * 20]
 TRACKS = ["t1", "T1", "t2", "t3", "t4", "t5", "t6", "7x", "8x", "unknown"]
 
@@ -73,7 +74,8 @@ def _chart_rows() -> list[dict]:
 
 def _broken_files(feed: str, good: dict) -> list[dict]:
     text = json.dumps(good)
-    bodies = [None, "", text[:-3], text + " x", text + text, f"[{text}]", text.replace('"', "'"), "null", "7", '""', "{}"]
+    garbled = [text[:-3], text + " x", text + text, f"[{text}]", text.replace('"', "'")]
+    bodies = [None, "", *garbled, "null", "7", '""', "{}"]
     errors = [{"error": {"status": 429}}, {"error": None}, good | {"error": "partial"}]
     files = [document(feed, f"broken{number}", 2, body) for number, body in enumerate(bodies + errors)]
     odd_names = [("half", ".json.tmp"), ("", ""), ("", ".json")]
@@ -143,10 +145,12 @@ def _info_docs() -> list[dict]:
 
 
 def _review_docs() -> list[dict]:
-    times = [None, "", "2024-03-10 02:30", "2024-02-30 10:00", "2024-01-02 24:00", "2024-01-02 10:00:00", "2024-1-2 1:00"]
+    bad_times = ["2024-02-30 10:00", "2024-01-02 24:00", "2024-01-02 10:00:00", "2024-1-2 1:00"]
+    times = [None, "", "2024-03-10 02:30", *bad_times]
+    repeated = [review(text, likes=len(str(text))) for text in [*TEXTS, *TEXTS, "", None, 5]]
     return [
         review_doc("t1", 1, [review("superseded")]),
-        review_doc("t1", 3, [review(text, likes=len(str(text))) for text in [*TEXTS, *TEXTS, "", None, 5]] + [None, "x", []]),
+        review_doc("t1", 3, [*repeated, None, "x", []]),
         review_doc("t1", 5, ""),
         review_doc("T1", 1, [review("Same same SAME song", written) for written in times]),
         review_doc("t2", 1, [review("withdrawn")]),
@@ -165,7 +169,9 @@ def _responses() -> list[dict]:
         response(1, "tracks", [track("new1", name="late", artists=("a1", "an1"), album={"id": "bn1"}), None], 41),
         response(2, "tracks", [track("new1", name="early"), {"error": {}}, track("t1", duration_ms=1), "x", {"id": 3}]),
         response(3, "tracks", [track("new2", name="first"), track("new2", name="", artists=None, album={"id": "bn2"})]),
-        response(4, "tracks", [track("T1", name="SONG T1"), track("broken0"), {"id": "new3", "artists": [{"id": "an2"}]}]),
+        response(
+            4, "tracks", [track("T1", name="SONG T1"), track("broken0"), {"id": "new3", "artists": [{"id": "an2"}]}]
+        ),
         response(5, "albums", [album("b1"), album("bn1", release_date="2024"), album("r0", release_date="2024-01")]),
         response(6, "artists", [artist("a4", name="NA"), artist("t1"), artist("an1", name=None)]),
         response(7, "artists", json.dumps({"tracks": [track("wrong-kind")]})),
@@ -178,14 +184,16 @@ def _responses() -> list[dict]:
 
 def _pages() -> list[dict]:
     counters = ["32.3K", "1.1M", "12,345", "987", "", "5d", "K", "1,5K", "&nbsp;7&nbsp;", "9" * 30]
-    times = ["03 MAR 2024, 12:00am", "29 Feb 1:00pm", "31 Nov 2023, 3:22am", "10 Mar 2:30am", "2 hours ago", "1 Jan 13:00pm"]
+    times = ["03 MAR 2024, 12:00am", "29 Feb 1:00pm", "31 Nov 2023, 3:22am", "10 Mar 2:30am", "2 hours ago"]
+    dated = [shout("when?", text, "1,204 likes") for text in [*times, "1 Jan 13:00pm"]]
+    wiki = wiki_page("\xa0<p>caf&#233;</p><div>inner <!-- </div> --></div> tail &lt;b&gt;\n")
     reply = f"<ul><li>{shout('a reply', likes='1 like')}</li></ul>"
     return [
         fetch(1, "t1", "track", track_page("1", tags=("old",)), on_day=91),
         fetch(3, "t1", "track", track_page("2", "12:34", (" R&amp;B ", "", "<b>pop</b>", "pop"))),
         fetch(2, "t1", "track", track_page("3")),
         fetch(4, "t1", "track", None, on_day=95),
-        fetch(5, "t1", "wiki", wiki_page("\xa0<p>caf&#233;</p><div>inner <!-- </div> --></div> tail &lt;b&gt;\n"), on_day=80),
+        fetch(5, "t1", "wiki", wiki, on_day=80),
         fetch(6, "t3", "track", "<h1>Not found"),
         fetch(7, "t4", "wiki", wiki_page("no track page")),
         *(fetch(10 + n, f"c{n}", "track", track_page(text, "0:07", ())) for n, text in enumerate(counters)),
@@ -194,7 +202,7 @@ def _pages() -> list[dict]:
         fetch(32, "t1", "reviews", review_page(shout(" a\r\nb "), shout("old", "1 Jan 2020, 1:00am")), page_no=3),
         fetch(33, "t1", "reviews", None, page_no=2),
         fetch(34, "t3", "reviews", '<p class="no-data-message">Nobody has shouted.</p>'),
-        fetch(35, "fresh", "reviews", review_page(*(shout("when?", text, "1,204 likes") for text in times), last_page="…")),
+        fetch(35, "fresh", "reviews", review_page(*dated, last_page="…")),
         fetch(36, "t4", "reviews", review_page('<div class="shout"></div>', last_page=7), page_no=2),
         fetch(37, "T1", "reviews", review_page(shout("at the mark", "10 Mar 2024, 2:30am"), last_page="0")),
     ]
@@ -203,14 +211,22 @@ def _pages() -> list[dict]:
 def _stage_files() -> list[dict]:
     bom = "\ufeff"
     return [
-        stage_file("track/2023-10-01/a.csv", f'{bom}a,b,c,d\nt1,b1,"x, ""q""",1\nt1,b1,"x, ""q""",01\nt2,b1,,5\nt3,b1\n'),
+        stage_file(
+            "track/2023-10-01/a.csv", f'{bom}a,b,c,d\nt1,b1,"x, ""q""",1\nt1,b1,"x, ""q""",01\nt2,b1,,5\nt3,b1\n'
+        ),
         stage_file("track/2023-10-02/empty.csv", ""),
         stage_file("track/not-a-date/header.csv", f"{bom}a,b,c,d"),
         stage_file("album/2023-10-01/a.csv", "h\nb1,N,3,album,2020,year,extra\n\nb2,N,3,album,2020-02-30,day"),
         stage_file("track_artist/2023-10-01/a.csv", '"two\nline header"\r\nt1,a1\r\n\r\n"t1","a1"\r\n,\r\n""\r\n \r\n'),
         stage_file("track_chart/2023-10-01/a.csv", "h\nt1,1,1,-1,1,9,kr,2023-10-01\nt1,1,1,-1,1,9,kr,2023-10\n"),
-        stage_file("information/2023-10-01/a.csv", 'h\r\nt1,,,u,"a\r\nb\nc"\r\nt1,"",,u,"a\r\nb\nc"\r\nt2,x,,u\r\nt3,1,2,u\r\n'),
-        stage_file("reviews/t1.csv", f'{bom}h\nt1,"end\\",,\nt1,"end\\",,\nt1, 5" disc ,2024-03-10 02:30,-1\nt1,x,soon,1\nt1,"",,\n'),
+        stage_file(
+            "information/2023-10-01/a.csv",
+            'h\r\nt1,,,u,"a\r\nb\nc"\r\nt1,"",,u,"a\r\nb\nc"\r\nt2,x,,u\r\nt3,1,2,u\r\n',
+        ),
+        stage_file(
+            "reviews/t1.csv",
+            f'{bom}h\nt1,"end\\",,\nt1,"end\\",,\nt1, 5" disc ,2024-03-10 02:30,-1\nt1,x,soon,1\nt1,"",,\n',
+        ),
         stage_file("other/2023-10-01/a.csv", "h\nt1,pop\n"),
         {**stage_file("", "h\nt1,pop\n"), "file_path": "loose.csv"},
     ]

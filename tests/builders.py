@@ -67,7 +67,8 @@ def document(feed, entity_id, on_day, body, suffix=".json") -> dict:
 
 def track(track_id, artists=("a1",), **fields) -> dict:
     listed = [{"id": artist} for artist in artists] if isinstance(artists, tuple) else artists
-    return {"id": track_id, "name": f"Song {track_id}", "duration_ms": 200_000, "album": {"id": "b1"}, "artists": listed} | fields
+    described = {"name": f"Song {track_id}", "duration_ms": 200_000, "album": {"id": "b1"}}
+    return {"id": track_id, **described, "artists": listed} | fields
 
 
 def album(album_id, **fields) -> dict:

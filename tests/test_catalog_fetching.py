@@ -33,7 +33,8 @@ def test_from_a_new_chart_entry_to_its_page_address(spark, tmp_path):
         ("artists", 0, 0, "a1,a2", 2),
     ]
 
-    land(folder, api_responses=[response(2, "albums", [album("b1")]), response(3, "artists", [artist("a1"), artist("a2")])])
+    land(folder, api_responses=[response(2, "albums", [album("b1")])])
+    land(folder, api_responses=[response(3, "artists", [artist("a1"), artist("a2")])])
     raw_store.store_api_documents(spark, folder, folder)
     assert rows_of(loads.load_track(spark, folder, folder).select("track_id")) == [("known",), ("new",)]
     pages = fetch_planning.plan_track_pages(spark, folder, folder, only_requested=True)

@@ -18,12 +18,15 @@ def test_distinct_tracks_are_within_five_percent(spark, large_feeds):
             tracks[group].add(row["track_id"])
     found = rows_of(estimates.approx_distinct_tracks(spark, large_feeds))
     assert [row[:2] for row in found] == sorted(tracks)
-    assert all(abs(estimate - len(tracks[grain, key])) <= 0.05 * len(tracks[grain, key]) for grain, key, estimate in found)
+    for grain, key, estimate in found:
+        assert abs(estimate - len(tracks[grain, key])) <= 0.05 * len(tracks[grain, key])
 
 
 def test_days_merge_into_the_saved_sketches(spark, tmp_path, out):
-    estimates.approx_distinct_tracks(spark, land(tmp_path / "past", chart_rows=chart_file("kr", 1, {"a": 1, "b": 1})), out)
-    today = land(tmp_path / "today", chart_rows=chart_file("kr", 8, {"b": 1, "B": 1}) + chart_file("kr", 9, {"later": 1}))
+    past = land(tmp_path / "past", chart_rows=chart_file("kr", 1, {"a": 1, "b": 1}))
+    estimates.approx_distinct_tracks(spark, past, out)
+    lines = chart_file("kr", 8, {"b": 1, "B": 1}) + chart_file("kr", 9, {"later": 1})
+    today = land(tmp_path / "today", chart_rows=lines)
     for _ in range(2):
         assert rows_of(estimates.approx_distinct_tracks(spark, today, out, [day(8)])) == [
             ("region", "kr", 3),

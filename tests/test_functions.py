@@ -46,7 +46,14 @@ EXAMPLES = {
     urls.spaces_to_plus: {"a b+c\xa0": "a+b+c\xa0"},
     text.strip: {"\xa0\u2003 a  b\t\n": "a  b", " \n": ""},
     text.words: {"L'été 2024, 한국_X": ["l", "été", "한국", "x"], "🔥": []},
-    page_values.parse_listeners: {"1.1M": 1_100_000, "432.7K": 432_700, "32.3K": 32_299, "12,345": 12_345, "5d": 0, None: 0},
+    page_values.parse_listeners: {
+        "1.1M": 1_100_000,
+        "432.7K": 432_700,
+        "32.3K": 32_299,
+        "12,345": 12_345,
+        "5d": 0,
+        None: 0,
+    },
     page_values.parse_length: {"3:45": 225, " 0:07\n": 7, "12:34": None, "1:02:03": None, "": None, None: None},
     page_values.parse_likes: {"Like\n 12 likes\n": 12, "1 like": 0, "1,204 likes": 0, "": 0, None: 0},
     page_values.clean_review: {" a\r\nb\t": "a  b", None: ""},
@@ -93,7 +100,8 @@ def test_calendar_labels_ignore_daylight_saving(spark):
 def test_only_one_well_formed_object_parses(spark):
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     # Broken on purpose.
-    bad = [None, "", '{"a": 1} x', "{}{}", "{},{}", "{}]}", "[{}]", "{'a': 1}", '{"a": NaN}', '{"b": [tru], "a": 1}', "null"]
+    bad = [None, "", '{"a": 1} x', "{}{}", "{},{}", "{}]}", "[{}]", "null"]
+    bad += ["{'a': 1}", '{"a": NaN}', '{"b": [tru], "a": 1}']
     parsed = apply(spark, lambda body: F.isnotnull(json_values.parse_object(body, "struct<a: variant>")), good + bad)
     assert parsed == [True] * len(good) + [False] * len(bad)
 
@@ -104,11 +112,13 @@ def test_json_values_keep_their_kind(spark):
         return F.array(json_values.string_value(value), json_values.text_value(value))
 
     bodies = [json.dumps({"a": value}) for value in ("7", 7, 7.0, "", None, True)]
-    assert apply(spark, read, bodies) == [["7", "7"], [None, "7"], [None, "7.0"], [None, None], [None, None], [None, "true"]]
+    expected = [["7", "7"], [None, "7"], [None, "7.0"], [None, None], [None, None], [None, "true"]]
+    assert apply(spark, read, bodies) == expected
 
 
 def parse_csv(body):
-    return F.transform(csv_text.split_records(body), lambda line: F.transform(csv_text.split_fields(line), csv_text.unquote))
+    records = csv_text.split_records(body)
+    return F.transform(records, lambda record: F.transform(csv_text.split_fields(record), csv_text.unquote))
 
 
 def test_csv_text_reads_back_what_the_standard_library_writes(spark):

@@ -35,8 +35,9 @@ def plain_value(text, field):
 def plain_load(folder, spec):
     """A table's line in the load report, and its rows, by the standard library's CSV reader."""
     files = pq.read_table(Path(folder) / "stage_files.parquet").to_pylist()
-    bodies = [row["body"].removeprefix("\ufeff") for row in files if row["file_path"].startswith(f"transform/{spec.name}/")]
-    records = [record for body in bodies for record in list(filter(None, csv.reader(io.StringIO(body, newline=""))))[1:]]
+    own_files = (row for row in files if row["file_path"].startswith(f"transform/{spec.name}/"))
+    bodies = [io.StringIO(row["body"].removeprefix("\ufeff"), newline="") for row in own_files]
+    records = [record for body in bodies for record in list(filter(None, csv.reader(body)))[1:]]
     good = []
     for record in records:
         try:
@@ -90,6 +91,13 @@ def test_a_rebuild_replaces_the_table(spark, tmp_path, out):
         assert rows_of(loads.load_track(spark, other, out)) == [(1, "t3", "b1", "Song t3", 200_000)]
 
 
+@pytest.mark.parametrize("job", [loads.load_album, loads.copy_staged_reviews, loads.rebuild_warehouse_from_stage])
+def test_a_folder_without_the_input_does_not_empty_a_table(spark, tmp_path, out, job):
+    with pytest.raises(FileNotFoundError):
+        job(spark, land(tmp_path / "in", track_docs=[track_doc("t1")]), out)
+    assert not Path(out).exists()
+
+
 def test_a_snapshot_rerun_replaces_only_its_dates(spark, tmp_path, out):
     folder = land(tmp_path / "in", chart_rows=chart_file("kr", 1, {"a": 1}) + chart_file("kr", 2, {"a": 2}))
     staging.chart_snapshot(spark, folder, out)

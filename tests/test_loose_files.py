@@ -31,7 +31,8 @@ def write_chart(folder, region, text, suffix=".csv", on_day=2):
 
 def test_each_chart_file_is_read_by_its_own_header(spark, tmp_path):
     write_chart(tmp_path, "kr", f'\ufeff{HEADER}\r\n1,m:t:a,"x, ""y""\r\nz",1,-1,3,50\r\n2,m:t:b,,2,1,4,many\r\n')
-    write_chart(tmp_path, "us", "streams,extra,days_on_chart,previous_rank,peak_rank,uri,rank\n9,x,8,7,6,c,5", " (1).csv")
+    reordered = "streams,extra,days_on_chart,previous_rank,peak_rank,uri,rank"
+    write_chart(tmp_path, "us", f"{reordered}\n9,x,8,7,6,c,5", " (1) 5%+.csv")
     write_chart(tmp_path, "de", f"{HEADER}\n1,m:t:a,x,1,1,1,1\n", ".csv.tmp")
     land(tmp_path, chart_rows=chart_file("jp", 1, {"packed": 2}))
 
@@ -60,7 +61,8 @@ def test_documents_take_their_run_date_from_the_file(spark, tmp_path):
 def test_uploaded_csv_files_are_listed_and_copied(spark, tmp_path):
     write(tmp_path, "transform/tags/2023-10-01/a.csv", "\ufeffh\nt1,pop\n")
     write(tmp_path, "transform/tags/2023-10-02/a.csv", "h\nt1,pop\nt1,rock\nt2,\n")
-    assert rows_of(staging.stage_listing(spark, tmp_path).select("table_name", "size_bytes")) == [("tags", 12), ("tags", 21)]
+    listing = staging.stage_listing(spark, tmp_path)
+    assert rows_of(listing.select("table_name", "size_bytes")) == [("tags", 12), ("tags", 21)]
     assert rows_of(loads.copy_staged(spark, schemas.TAGS, tmp_path)) == [(1, "t1", "pop"), (2, "t1", "rock")]
 
 

@@ -117,7 +117,9 @@ def test_recommendations_beat_popularity(spark, large_feeds):
     lists = recommended(spark, large_feeds, known)
     regions = Counter(track for tracks in known.values() for track in tracks)
     popular = sorted(regions, key=lambda track: (-regions[track], track))
-    by_popularity = sum(track in [x for x in popular if x not in known[region]][:10] for region, track in hidden.items())
+    by_popularity = sum(
+        track in [x for x in popular if x not in known[region]][:10] for region, track in hidden.items()
+    )
     by_model = sum(track in lists[region] for region, track in hidden.items())
     assert by_model > max(by_popularity, 0.15 * len(hidden))
 
@@ -155,7 +157,9 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     chance = random.Random(1)
     themes = {tag: [tag + a + b for a in "abcdef" for b in "abcde"] for tag in ("jazz", "punk")}
     documents = [
-        review_doc(tag, 1, [review("the " + " ".join(chance.sample(words, 6))) for _ in range(150)] + [review("🔥", None)])
+        review_doc(
+            tag, 1, [*(review("the " + " ".join(chance.sample(words, 6))) for _ in range(150)), review("🔥", None)]
+        )
         for tag, words in themes.items()
     ]
     folder = land(tmp_path, review_docs=documents, info_docs=[info_doc(tag, genres=[tag]) for tag in themes])

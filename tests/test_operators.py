@@ -19,7 +19,8 @@ from tests.comparing import assert_same_rows, rows_of, sql_result
 
 def skewed_rows(spark, size=3000):
     """Rows of which a third hold the key 0."""
-    return spark.range(size, numPartitions=5).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key", "hash(id) % 7 AS score")
+    ids = spark.range(size, numPartitions=5)
+    return ids.selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key", "hash(id) % 7 AS score")
 
 
 def test_numbers_have_no_gaps_across_empty_partitions(spark):
@@ -94,7 +95,7 @@ def plain_page_rank(members, iterations):
     ranks = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(iterations):
         ranks = {
-            node: 0.15 / len(ranks) + 0.85 * sum(ranks[other] * n / weights[other].total() for other, n in links.items())
+            node: 0.15 / len(ranks) + 0.85 * sum(ranks[peer] * n / weights[peer].total() for peer, n in links.items())
             for node, links in weights.items()
         }
     return [(node, len(weights[node]), rank) for node, rank in ranks.items()]
@@ -119,5 +120,5 @@ def test_similar_sets_are_exactly_those_of_comparing_all(spark, threshold):
     sets = {f"s{n:02}": {0, *chance.sample(range(14), chance.randint(0, 8))} for n in range(70)}
     sets |= {"rare": {0, 100, 101}, "own": {200}, "twin1": {300, 301}, "twin2": {300, 301}}
     members = small_table(spark, [(name, x) for name, items in sets.items() for x in items], "set_id string, item int")
-    compared = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
+    compared = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sorted(sets.items()), 2)]
     assert_same_rows(similar_sets(members, threshold), [pair for pair in compared if pair[3] >= threshold])

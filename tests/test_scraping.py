@@ -21,7 +21,8 @@ def test_information_equals_plain_extraction(spark, feeds, out):
     expected = [row[:6] for row in plain_pages.information(feeds)]
     result = scraping.extract_track_information(spark, feeds, out)
     assert_same_rows(result, expected)
-    assert stored_bodies(spark, out, "info_docs") == {row[0]: dict(zip(result.columns[1:], row[1:])) for row in expected}
+    documents = {row[0]: dict(zip(result.columns[1:], row[1:])) for row in expected}
+    assert stored_bodies(spark, out, "info_docs") == documents
 
 
 def test_reviews_equal_plain_extraction(spark, feeds):
@@ -40,7 +41,9 @@ def test_fresh_review_lists_replace_stored_ones(spark, feeds, out):
     merged = stored | fresh
     actions = dict.fromkeys(stored, "kept") | {name: "replaced" if name in stored else "inserted" for name in fresh}
 
-    expected = [(name, actions[name], len(items), items[0]["review"] if items else None) for name, items in merged.items()]
+    expected = [
+        (name, actions[name], len(items), items[0]["review"] if items else None) for name, items in merged.items()
+    ]
     assert_same_rows(scraping.merge_review_documents(spark, feeds, out), expected)
     first_store = stored_bodies(spark, out, "review_docs")
     assert {name: body[name] for name, body in first_store.items()} == merged
@@ -85,6 +88,7 @@ def test_scraped_documents_reach_the_loads(spark, tmp_path):
     )
     scraping.extract_track_information(spark, folder, folder)
     scraping.merge_review_documents(spark, folder, folder)
-    assert rows_of(loads.load_information(spark, folder)) == [(1, "t1", 1500, None, "https://pages.example/t1", introduction)]
+    information = loads.load_information(spark, folder)
+    assert rows_of(information) == [(1, "t1", 1500, None, "https://pages.example/t1", introduction)]
     assert rows_of(loads.load_tags(spark, folder).select("tag")) == [("pop",), ("rock",)]
     assert rows_of(loads.load_reviews(spark, folder).select("review", "likes")) == [("new", 12)]

@@ -65,7 +65,8 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, place):
     KeyedTable(place, SCHEMA, ["key"], buckets=6).replace(small_table(spark, [(f"k{n}", 1) for n in range(60)], SCHEMA))
     before = data_files(place.uri)
     table = KeyedTable(place, SCHEMA, ["key"], buckets=99)
-    table.upsert(small_table(spark, [("k7", 3), ("k7", 2)], SCHEMA), lambda rows: latest_per_key(rows, ["key"], ["value"]))
+    changes = small_table(spark, [("k7", 3), ("k7", 2)], SCHEMA)
+    table.upsert(changes, lambda rows: latest_per_key(rows, ["key"], ["value"]))
     assert rows_of(table.read()) == rows_of((f"k{n}", 3 if n == 7 else 1) for n in range(60))
     assert (len(before), len(before & data_files(place.uri))) == (6, 5)
 
@@ -80,7 +81,8 @@ def test_deleting_the_last_key_empties_its_bucket(spark, place):
 def test_older_versions_are_turned_away(spark, place):
     table = KeyedTable(place, SCHEMA, ["key"])
     table.replace(small_table(spark, [("a", 5), ("b", 5), ("c", 5)], SCHEMA))
-    written = table.replace_unless_newer(small_table(spark, [("a", 4), ("b", 5), ("c", 6), ("d", 1)], SCHEMA), ["value"])
+    changes = small_table(spark, [("a", 4), ("b", 5), ("c", 6), ("d", 1)], SCHEMA)
+    written = table.replace_unless_newer(changes, ["value"])
     assert rows_of(written) == [("b", 5), ("c", 6), ("d", 1)]
     assert rows_of(table.read()) == [("a", 5), ("b", 5), ("c", 6), ("d", 1)]
 

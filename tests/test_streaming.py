@@ -29,7 +29,9 @@ def feed_rows(folder, feed):
 
 
 def expected_table(job, folder):
-    return plain_pages.information(folder) if job is documents.stream_track_information else sql_result(job.__name__, folder)
+    if job is documents.stream_track_information:
+        return plain_pages.information(folder)
+    return sql_result(job.__name__, folder)
 
 
 def forget_that_the_last_batch_finished(out):
