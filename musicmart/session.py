@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     # A nested JSON object that repeats a key keeps the last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The loads of one daily cycle generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -47,8 +47,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
-    actual, expected = result.toArrow(), sql_result(name, folder)
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, folder: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = sql_result(name, folder)
     assert actual.column_names == expected.column_names, f"{actual.column_names} are not {expected.column_names}"
     assert _types(actual) == _types(expected), f"{_types(actual)} are not {_types(expected)}"
     assert expected.num_rows > 0, "The input gives this statement nothing to check."

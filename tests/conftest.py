@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from musicmart.jobs import JOBS
 from musicmart.session import build_session
 from tests.awkward_feeds import write_awkward_feeds
 
@@ -16,6 +18,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # The tests run thousands of tiny tasks on a local disk.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -59,6 +64,20 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture(scope="module")
+def start_jobs(request, spark):
+    """Start the job of each selected test in the module, a few at a time, since one small job leaves cores idle."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+
+    def run(name, folder):
+        return JOBS[name](spark, folder).toArrow()
+
+    yield lambda folder: {name: pool.submit(run, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

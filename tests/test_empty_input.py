@@ -11,11 +11,11 @@ COUNTS_PER_TABLE = {"daily_cycle": 2, "rebuild_warehouse_from_stage": 4}
 
 
 @pytest.fixture(scope="module")
-def empty_feeds(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(FEED_SCHEMAS, []))
+def jobs(start_jobs, tmp_path_factory):
+    return start_jobs(land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(FEED_SCHEMAS, [])))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_input(spark, empty_feeds, name):
+def test_no_input(jobs, name):
     expected = [(spec.name, *[0] * COUNTS_PER_TABLE[name]) for spec in ALL_TABLES if name in COUNTS_PER_TABLE]
-    assert rows_of(JOBS[name](spark, empty_feeds)) == rows_of(expected)
+    assert rows_of(jobs[name].result()) == rows_of(expected)
