@@ -7,8 +7,9 @@ expressions in :mod:`musicmart.functions.page_values`.
 
 import re
 import sys
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from html import unescape
 
 import pyarrow as pa
@@ -20,80 +21,89 @@ from pyspark.sql.pandas.types import from_arrow_type
 # The helpers travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>=]++|=)*+"""
-_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/<>]*+){_ATTRIBUTES}>")
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\Z)|[!?][^<>]*+>)", re.S | re.I)
 
 
-def first_text(html: Column, selector: str) -> Column:
+class _Page:
+    """A page cut at its tags. An element is the span ``[first, past the last]`` of the texts between them."""
+
+    def __init__(self, html: str, known_classes: dict[str, set[str]]):
+        parts = _TAG.split(_INVISIBLE.sub("", html))
+        self._texts, self._spans = parts[::4], defaultdict(list)
+        open_spans, open_count = [], defaultdict(int)
+        tags = zip(parts[1::4], map(str.lower, parts[2::4]), parts[3::4])
+        for position, (closing, name, attributes) in enumerate(tags, start=1):
+            if not closing:
+                span = [position, position if attributes.endswith("/") else len(self._texts)]
+                if attributes not in known_classes:
+                    known_classes[attributes] = _classes(attributes)
+                for one_class in known_classes[attributes]:
+                    self._spans[f"{name}.{one_class}"].append(span)
+                if span[1] > position:
+                    open_count[name] += 1
+                    open_spans.append((name, span))
+            elif open_count[name]:
+                # An end tag also ends whatever was left open inside its element.
+                ended = None
+                while ended != name:
+                    ended, span = open_spans.pop()
+                    span[1] = position
+                    open_count[ended] -= 1
+
+    def find(self, selector: str, within: list[int] | None = None) -> list[list[int]]:
+        spans = self._spans[selector]
+        return spans[bisect_left(spans, [within[0] + 1]) : bisect_left(spans, [within[1]])] if within else spans
+
+    def text(self, span: list[int]) -> str:
+        return "".join(map(unescape, self._texts[span[0] : span[1]]))
+
+    def first_text(self, selector: str, within: list[int] | None = None) -> str | None:
+        return next(map(self.text, self.find(selector, within)), None)
+
+
+# What to take from a page, and the type of the result.
+Pick = tuple[Callable[[_Page], object], pa.DataType]
+
+
+def first_text(selector: str) -> Pick:
     """The untrimmed text of the first matching element, nested elements included; null if there is none."""
-    return _map_pages(html, lambda page: _first_text(page, selector), pa.string())
+    return lambda page: page.first_text(selector), pa.string()
 
 
-def all_texts(html: Column, selector: str, within: str | None = None) -> Column:
+def all_texts(selector: str, within: str | None = None) -> Pick:
     """The untrimmed texts of all matching elements in page order, optionally only inside the first ``within``."""
 
-    def pick(page: str) -> list[str]:
-        scope = next(_select(page, within), "") if within else page
-        return [_text(content) for content in _select(scope, selector)]
+    def take(page: _Page) -> list[str]:
+        scopes = page.find(within)[:1] if within else [None]
+        return [page.text(span) for scope in scopes for span in page.find(selector, scope)]
 
-    return _map_pages(html, pick, pa.list_(pa.string()))
+    return take, pa.list_(pa.string())
 
 
-def all_records(html: Column, selector: str, fields: Mapping[str, str]) -> Column:
+def all_records(selector: str, fields: Mapping[str, str]) -> Pick:
     """One struct per matching element in page order, holding the first text inside it for each field's selector."""
 
-    def pick(page: str) -> list[dict]:
-        return [{name: _first_text(item, inner) for name, inner in fields.items()} for item in _select(page, selector)]
+    def take(page: _Page) -> list[dict]:
+        return [{name: page.first_text(inner, span) for name, inner in fields.items()} for span in page.find(selector)]
 
-    return _map_pages(html, pick, pa.list_(pa.struct([(name, pa.string()) for name in fields])))
+    return take, pa.list_(pa.struct([(name, pa.string()) for name in fields]))
 
 
-def _map_pages(html: Column, pick: Callable[[str], object], result_type: pa.DataType) -> Column:
-    @F.arrow_udf(from_arrow_type(result_type))
-    def select_from_page(pages: pa.Array) -> pa.Array:
-        return pa.array([pick(_INVISIBLE.sub("", page.as_py() or "")) for page in pages], result_type)
-
-    return select_from_page(html)
-
-
-def _first_text(markup: str, selector: str) -> str | None:
-    return next(map(_text, _select(markup, selector)), None)
-
-
-def _text(markup: str) -> str:
-    between_tags = _TAG.split(markup)[:: _TAG.groups + 1]
-    return "".join(map(unescape, between_tags))
+def read_page(html: Column, **picks: Pick) -> Column:
+    """A struct with one field per pick, from a single pass over the page. Broken markup never raises."""
+    result_type = pa.struct([(name, kind) for name, (_, kind) in picks.items()])
 
+    @F.arrow_udf(from_arrow_type(result_type))
+    def read_pages(batch: pa.Array) -> pa.Array:
+        known_classes = {}
+        pages = (_Page(value.as_py() or "", known_classes) for value in batch)
+        return pa.array([{name: take(page) for name, (take, _) in picks.items()} for page in pages], result_type)
 
-def _select(markup: str, selector: str) -> Iterator[str]:
-    """The markup inside each matching element."""
-    name, wanted_class = selector.split(".")
-    for tag in re.finditer(rf"<{name}(\s{_ATTRIBUTES})>", markup, re.I):
-        if wanted_class in tag[1] and wanted_class in _classes(tag[1]):
-            yield "" if tag[0].endswith("/>") else markup[tag.end() : _end_of_element(markup, name, tag.end())]
+    return read_pages(html)
 
 
-def _classes(attributes: str) -> list[str]:
+def _classes(attributes: str) -> set[str]:
     values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "class")
-    return next(values, "").split()
-
-
-def _end_of_element(markup: str, name: str, start: int) -> int:
-    """Where an element ends: at its own end tag, else at that of an element around it, else with the markup."""
-    open_inside = Counter()
-    for tag in _TAG.finditer(markup, start):
-        other = tag[2].lower()
-        if not tag[1]:
-            open_inside[other] += not tag[0].endswith("/>")
-        elif open_inside[other]:
-            open_inside[other] -= 1
-        elif other == name or _is_open(markup, other, start):
-            return tag.start()
-    return len(markup)
-
-
-def _is_open(markup: str, name: str, position: int) -> bool:
-    steps = (-1 if closing else 1 for closing, other in _TAG.findall(markup, 0, position) if other.lower() == name)
-    return sum(steps) > 0
+    return set(next(values, "").split())

@@ -21,9 +21,9 @@ def document_id(path: Column) -> Column:
 
 
 def chart_region(path: Column) -> Column:
-    """The ``REGION`` of ``regional-REGION-daily-DATE.csv``; null if the name has no second piece."""
-    name = file_name(path)
-    return F.when(F.contains(name, F.lit("-")), F.substring_index(F.substring_index(name, "-", 2), "-", -1))
+    """The ``REGION`` of ``regional-REGION-daily-DATE.csv``; empty if the name has no second piece."""
+    first_two_pieces = F.substring_index(F.concat(file_name(path), F.lit("-")), "-", 2)
+    return F.substring_index(first_two_pieces, "-", -1)
 
 
 def object_key(path: Column) -> Column:

@@ -1,6 +1,7 @@
 """The themes of reviews."""
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from musicmart.functions.dates import month_text
 from musicmart.functions.text import words
 from musicmart.operators.frames import small_table, spread_evenly
+from musicmart.operators.skew import one_salt, salt_count, salted_join
 from musicmart.sources.tables import Tables
 from musicmart.storage.scratch import checkpoint
 
@@ -17,11 +19,13 @@ TOPICS_SCHEMA = (
 )
 VOCABULARY_SIZE = 20_000
 WORDS_PER_TOPIC = 8
-# A word in more than this share of all reviews says nothing about a theme, whatever its language.
-STOP_WORD_SHARE = 0.2
-# Online LDA goes through the reviews in this many batches. Few reviews are gone through more than once.
+# Stop words, in whatever language: those in over a fifth of all reviews, and the commonest hundredth of the rest.
+STOP_WORD_REVIEW_SHARE = 0.2
+STOP_WORD_VOCABULARY_SHARE = 0.01
+REVIEWS_PER_POOL = 30
+# Online LDA goes through the pools in this many batches. Few pools are gone through more than once.
 TRAINING_STEPS = 20
-SMALLEST_BATCH = 2_000
+SMALLEST_BATCH = 1_000
 
 
 def review_topics(spark: SparkSession, folder: str, topics: int = 10, seed: int = 1) -> DataFrame:
@@ -33,43 +37,60 @@ def review_topics(spark: SparkSession, folder: str, topics: int = 10, seed: int
     tables = Tables(spark, folder)
     reviews = checkpoint(
         spread_evenly(tables.reviews, *tables.reviews.columns).select(
-            "track_id", month_text(F.col("review_date")).alias("review_month"), words(F.col("review")).alias("words")
+            "track_id",
+            month_text(F.col("review_date")).alias("review_month"),
+            F.array_distinct(words(F.col("review"))).alias("words"),
         )
     )
-    review_count = reviews.count()
-    vocabulary = _vocabulary(reviews, review_count)
+    vocabulary = _vocabulary(reviews)
     if not vocabulary:
         return small_table(spark, [], TOPICS_SCHEMA)
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(reviews)
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, max(1 / TRAINING_STEPS, SMALLEST_BATCH / review_count)),
-        learningOffset=1.0,
-    ).fit(counted)
-    described = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    top_words = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in described])
-
-    judged = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    sums = (F.expr(f"sum(if(array_max(mix) > 0, mix[{n}], 1 / {topics:d}))") for n in range(topics))
-    per_track = judged.groupBy("track_id", "review_month").agg(
-        F.count("*").alias("reviews"), F.array(*sums).alias("sums")
-    )
-    weights = F.array(*(F.expr(f"sum(sums[{n}]) / sum(reviews)") for n in range(topics)))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    pools = checkpoint(counter.transform(_pools(reviews)).select("features"))
+    batch_share = min(1.0, max(1 / TRAINING_STEPS, SMALLEST_BATCH / pools.count()))
+    model = LDA(k=topics, seed=seed, maxIter=TRAINING_STEPS, subsamplingRate=batch_share, learningOffset=1.0).fit(pools)
+
+    mixes = model.transform(counter.transform(reviews)).withColumn("mix", vector_to_array("topicDistribution"))
     return (
-        per_track.join(tables.tags, "track_id", "left")
-        .groupBy("tag", "review_month")
-        .agg(F.sum("reviews").alias("review_count"), weights.alias("weights"))
-        .select("tag", "review_month", "review_count", F.posexplode("weights").alias("topic_no", "weight"))
-        .withColumn("top_words", F.get(top_words, "topic_no"))
+        _mean_weights(mixes, tables.tags, topics)
+        .withColumn("top_words", F.get(F.lit(_telling_words(model, vocabulary)), "topic_no"))
         .select("tag", "review_month", "topic_no", "top_words", "weight", "review_count")
     )
 
 
-def _vocabulary(reviews: DataFrame, review_count: int) -> list[str]:
+def _vocabulary(reviews: DataFrame) -> list[str]:
     """The commonest words that are in at least two reviews and are no stop words."""
-    frequencies = reviews.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    useful = frequencies.where(F.col("count").between(2, max(2, STOP_WORD_SHARE * review_count)))
-    return [row.word for row in useful.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+    frequencies = reviews.select(F.explode("words").alias("word")).groupBy("word").count()
+    useful = frequencies.where(F.col("count").between(2, max(2, STOP_WORD_REVIEW_SHARE * reviews.count())))
+    commonest = [row.word for row in useful.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+    return commonest[int(STOP_WORD_VOCABULARY_SHARE * len(commonest)) :]
+
+
+def _pools(reviews: DataFrame) -> DataFrame:
+    """One review is too short to show which words go together, so the model learns from a track's reviews in lots."""
+    texts = reviews.select("track_id", "words").distinct()
+    sizes = texts.groupBy("track_id").agg(salt_count(F.count("*"), REVIEWS_PER_POOL).alias("pools"))
+    pooled = salted_join(texts, sizes, ["track_id"]).withColumn("pool", one_salt(F.col("pools"), "words"))
+    key = ["track_id", "pool"]
+    return spread_evenly(pooled, *key).groupBy(*key).agg(F.flatten(F.collect_list("words")).alias("words"))
+
+
+def _telling_words(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
+    """For each topic, the words that are both frequent in it and rare in the others."""
+    weights = model.topicsMatrix().toArray()
+    telling = weights * weights / weights.sum(axis=1, keepdims=True)
+    return [[vocabulary[index] for index in np.argsort(-topic)[:WORDS_PER_TOPIC]] for topic in telling.T]
+
+
+def _mean_weights(mixes: DataFrame, tags: DataFrame, topics: int) -> DataFrame:
+    sums = F.array(*(F.expr(f"sum(if(array_max(mix) > 0, mix[{n}], 1 / {topics:d}))") for n in range(topics)))
+    means = F.array(*(F.expr(f"sum(sums[{n}]) / sum(reviews)") for n in range(topics)))
+    return (
+        mixes.groupBy("track_id", "review_month")
+        .agg(F.count("*").alias("reviews"), sums.alias("sums"))
+        .join(tags, "track_id", "left")
+        .groupBy("tag", "review_month")
+        .agg(F.sum("reviews").alias("review_count"), means.alias("means"))
+        .select("tag", "review_month", "review_count", F.posexplode("means").alias("topic_no", "weight"))
+    )

@@ -1,6 +1,6 @@
 """Small conveniences over DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -70,7 +70,7 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def without(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``rows`` that ``known`` does not hold, comparing all their columns, with nulls equal."""
-    same = " AND ".join(f"fresh.{name} <=> known.{name}" for name in rows.columns)
+def without(rows: DataFrame, known: DataFrame, nullable: Collection[str] = ()) -> DataFrame:
+    """The ``rows`` that ``known`` does not hold, comparing all their columns. Nulls are equal in ``nullable`` ones."""
+    same = " AND ".join(f"fresh.{name} {'<=>' if name in nullable else '='} known.{name}" for name in rows.columns)
     return rows.alias("fresh").join(known.alias("known"), F.expr(same), "left_anti")

@@ -30,7 +30,6 @@ from musicmart.storage.warehouse import Warehouse
 JOB = "daily_cycle"
 PROGRESS_FILE = "control/daily_cycle.json"
 QUARANTINE_SCHEMA = "source string, record string, reason string, run_date date"
-FEEDS = tuple(dict.fromkeys(spec.feed for spec in schemas.ALL_TABLES))
 
 
 def daily_cycle(
@@ -44,7 +43,7 @@ def daily_cycle(
 
     Without ``run_dates`` the cycle catches up every date after the stored run date, and every earlier date for which
     more input has landed since it was loaded. All of them are handled in one pass; on a long backlog, set
-    ``dates_per_pass`` to save progress more often.
+    ``dates_per_pass`` to save progress more often. Name a date in ``run_dates`` if its files were changed in place.
     """
     feeds, root = Feeds(spark, input_dir), output_folder(spark, output_dir)
     warehouse = Warehouse(root)

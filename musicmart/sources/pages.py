@@ -41,26 +41,24 @@ def fetched(pages: DataFrame, kind: str) -> DataFrame:
 
 def page_halves(pages: DataFrame) -> DataFrame:
     """One row of ``PAGE_PAIR_SCHEMA`` per track page and per wiki page, with the other half null."""
-    html = F.col("html")
+    track_texts = markup.read_page(
+        F.col("html"),
+        listeners=markup.first_text(LISTENERS),
+        length=markup.first_text(LENGTH),
+        genres=markup.all_texts(TAG, within=TAG_LIST),
+    )
     track_page = F.struct(
         *VERSION,
-        page_values.parse_listeners(F.col("listeners")).alias("listeners"),
-        page_values.parse_length(F.col("length")).alias("length"),
-        "genres",
+        page_values.parse_listeners(F.col("texts.listeners")).alias("listeners"),
+        page_values.parse_length(F.col("texts.length")).alias("length"),
+        "texts.genres",
         F.col("url").alias("page_url"),
     )
-    wiki_page = F.struct(*VERSION, F.coalesce(strip(F.col("introduction")), F.lit("")).alias("introduction"))
-    track_texts = fetched(pages, "track").withColumns(
-        {
-            "listeners": markup.first_text(html, LISTENERS),
-            "length": markup.first_text(html, LENGTH),
-            "genres": markup.all_texts(html, TAG, within=TAG_LIST),
-        }
-    )
-    wiki_texts = fetched(pages, "wiki").withColumn("introduction", markup.first_text(html, INTRODUCTION))
-    return track_texts.select("track_id", track_page.alias("track_page")).unionByName(
-        wiki_texts.select("track_id", wiki_page.alias("wiki_page")), allowMissingColumns=True
-    )
+    wiki_texts = markup.read_page(F.col("html"), introduction=markup.first_text(INTRODUCTION))
+    wiki_page = F.struct(*VERSION, strip(wiki_texts["introduction"]).alias("introduction"))
+    tracks = fetched(pages, "track").withColumn("texts", track_texts).select("track_id", track_page.alias("track_page"))
+    wikis = fetched(pages, "wiki").select("track_id", wiki_page.alias("wiki_page"))
+    return tracks.unionByName(wikis, allowMissingColumns=True)
 
 
 def pair_latest_pages(halves: DataFrame) -> DataFrame:
@@ -82,9 +80,8 @@ def track_information(pairs: DataFrame) -> DataFrame:
 
 def page_reviews(pages: DataFrame) -> DataFrame:
     """Every review and reply on the latest fetch of each review page, numbered in page order."""
-    listed = fetched(pages, "reviews").select(
-        "track_id", "page_no", *VERSION, markup.all_records(F.col("html"), REVIEW, REVIEW_PARTS).alias("items")
-    )
+    texts = markup.read_page(F.col("html"), items=markup.all_records(REVIEW, REVIEW_PARTS))
+    listed = fetched(pages, "reviews").select("track_id", "page_no", *VERSION, texts["items"].alias("items"))
     items = latest_per_key(listed, ["track_id", "page_no"], VERSION).select(
         "track_id", "page_no", "fetched_at", F.posexplode("items").alias("position", "item")
     )
@@ -101,7 +98,8 @@ def page_reviews(pages: DataFrame) -> DataFrame:
 
 def review_page_counts(pages: DataFrame) -> DataFrame:
     """Per track, the ``url`` of its latest first review page and the ``page_count`` announced there; 1 if none is."""
-    last_link = F.try_element_at(markup.all_texts(F.col("html"), PAGE_LINK), F.lit(-1))
+    links = markup.read_page(F.col("html"), links=markup.all_texts(PAGE_LINK))["links"]
+    last_link = F.try_element_at(links, F.lit(-1))
     first_pages = (
         fetched(pages, "reviews").where("page_no = 1").select("track_id", "url", *VERSION, last_link.alias("link"))
     )

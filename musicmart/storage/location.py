@@ -21,6 +21,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def make_folder(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def file_size(self) -> int | None:
         """The size in bytes of a single file, or None for a folder."""
         file_system, path = self._resolve()

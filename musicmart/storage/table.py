@@ -1,7 +1,8 @@
 """Folders of plain Parquet or CSV files that can be written again and again with the same outcome.
 
-A table has one writer at a time. Beside its data lies ``_table.json``, written last, which marks the table as complete
-and holds its schema, its last surrogate id and its number of buckets.
+A table has one writer at a time. Beside its folder lies ``NAME.table.json``, which holds its schema, its last surrogate
+id and its number of buckets, and says whether it was written to the end. A folder without that file is somebody else's,
+and is never written to.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -69,20 +70,21 @@ class Table:
         self.sort_by = sort_by
         self.numbered = numbered
         self.file_format = file_format
-        self._properties_file = location / "_table.json"
+        self._properties_file = Location(location.spark, f"{location.uri}.table.json")
 
     def exists(self) -> bool:
-        return self._properties_file.exists()
+        return self._properties() is not None
 
     def create_if_missing(self) -> None:
         if not self.location.exists():
             self._properties_file.write_json(self._new_properties())
+            self.location.make_folder()
         elif not self.exists():
             self.replace(small_table(self.location.spark, [], self.schema))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the table or of some of its partitions; none if it was never written."""
-        properties = self._properties_file.read_json()
+        properties = self._properties()
         if properties is None:
             return small_table(self.location.spark, [], self.schema)
         reader = self.location.spark.read.schema(self.stored_schema).options(**self.file_format.options)
@@ -99,10 +101,13 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` must not be read from it."""
+        if self.location.exists() and not self._properties_file.exists():
+            raise FileExistsError(f"{self.location.uri} was not written by this library and is left as it is.")
         properties = self._new_properties()
         rows = self._clustered(rows)
         if self._needs_ids(rows):
             rows, properties["last_id"] = number_rows(rows, ID)
+        self._properties_file.write_json({**properties, "complete": False})
         self._write(rows, "overwrite")
         self._properties_file.write_json(properties)
 
@@ -140,7 +145,7 @@ class Table:
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
         """Reserve the next surrogate ids for ``rows``. A stop may leave a gap, but never gives an id out twice."""
         self.create_if_missing()
-        last_id = self._properties_file.read_json()["last_id"]
+        last_id = self._properties()["last_id"]
         rows, count = number_rows(rows, ID, after=last_id)
         self._set_properties(last_id=last_id + count)
         return rows
@@ -150,7 +155,7 @@ class Table:
         self._finish_rewrite()
 
     def _finish_rewrite(self) -> None:
-        pending = self._properties_file.read_json().get("pending")
+        pending = self._properties().get("pending")
         if not pending:
             return
         rows = self._pending_rows(pending)
@@ -194,11 +199,16 @@ class Table:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _properties(self) -> dict | None:
+        """None unless the table is there and was written to the end."""
+        properties = self._properties_file.read_json()
+        return properties if properties and properties["complete"] and self.location.exists() else None
+
     def _new_properties(self) -> dict:
-        return {"schema": self.schema, "last_id": 0}
+        return {"schema": self.schema, "last_id": 0, "complete": True}
 
     def _set_properties(self, **changes) -> None:
-        self._properties_file.write_json({**self._properties_file.read_json(), **changes})
+        self._properties_file.write_json({**self._properties(), **changes})
 
 
 class KeyedTable(Table):
@@ -220,7 +230,7 @@ class KeyedTable(Table):
         super().__init__(location, schema, partition_by=BUCKET, numbered=numbered, file_format=file_format)
         self.stored_schema = f"{self.schema}, {BUCKET} int"
         self.key = list(key)
-        stored = self._properties_file.read_json() or {}
+        stored = self._properties() or {}
         self.buckets = stored.get("buckets") or buckets or parallelism(location.spark)
 
     def lookup(self, keys: DataFrame) -> DataFrame:

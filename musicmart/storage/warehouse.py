@@ -43,7 +43,8 @@ class Warehouse:
         if spec is not TRACK_CHART and known.inputFiles():
             entities = broadcast_if_small(rows.select(spec.entity_id).distinct())
             known = known.join(entities, spec.entity_id, "left_semi")
-        return table.append(without(rows.distinct(), known))
+        optional = [field.name for field in spec.fields if not field.required]
+        return table.append(without(rows.distinct(), known, optional))
 
     def register(self, database: str) -> None:
         """Declare the tables in the session's catalog, for SQL users and dashboards. Call it again after a load."""

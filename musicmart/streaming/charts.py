@@ -1,6 +1,7 @@
 """Jobs that follow the chart files."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ def stream_chart_ingest(
     warehouse = Warehouse(root)
     table = warehouse.table(TRACK_CHART)
 
-    def merge_batch(lines: DataFrame, _: int) -> None:
-        lines = checkpoint(lines)
-        warehouse.add_unseen(TRACK_CHART, lines, table.partitions_of(lines))
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        lines, dates = _with_dates_to_compare(batch, table)
+        warehouse.add_unseen(TRACK_CHART, lines, dates)
 
     drain(_landing_lines(Feeds(spark, input_dir), bytes_per_batch), root, "chart_ingest", merge_batch)
     return table.read().select(*TRACK_CHART.columns)
@@ -128,8 +129,8 @@ class RunningTotals:
         return self.totals.read().drop("batch_id")
 
     def _uncounted(self, batch: DataFrame, this_batch: Column) -> DataFrame:
-        lines = checkpoint(batch)
-        counted = self.ledger.read(self.ledger.partitions_of(lines)).where(F.col("batch_id") < this_batch)
+        lines, dates = _with_dates_to_compare(batch, self.ledger)
+        counted = self.ledger.read(dates).where(F.col("batch_id") < this_batch)
         return self.ledger.append(without(lines.distinct(), counted).withColumn("batch_id", this_batch))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
@@ -139,3 +140,11 @@ class RunningTotals:
 
 def _landing_lines(feeds: Feeds, bytes_per_batch: int) -> DataFrame:
     return charts.accepted_lines(feeds.stream("chart_rows", bytes_per_batch))
+
+
+def _with_dates_to_compare(batch: DataFrame, table: Table) -> tuple[DataFrame, list[date]]:
+    """A batch's lines, parsed only once, and the dates under which the table might hold some of them already."""
+    if not table.exists():
+        return batch, []
+    lines = checkpoint(batch)
+    return lines, table.partitions_of(lines)

@@ -39,7 +39,7 @@ EXAMPLES = {
     },
     values.to_minute: {"2024-03-10 02:30": datetime(2024, 3, 10, 2, 30), "2024-03-10 24:00": None, "2024-03-10": None},
     paths.uri_id: {"music:track:abc": "abc", "abc": "abc", "music:track:": ""},
-    paths.chart_region: {"/a-b/regional-kr-daily-2024-03-01.csv": "kr", "/a-b/export.csv": None, "r--x.csv": ""},
+    paths.chart_region: {"/a-b/regional-kr-daily-2024-03-01.csv": "kr", "/a-b/export.csv": "", "r--x.csv": ""},
     paths.folder_name: {"/a/b/c.csv": "b", "b/c.csv": "b", "c.csv": None},
     paths.document_id: {"/a/X1.json": "X1", "/a/X1.json.tmp": None, "/a.json/": None, "/a/.json": None},
     paths.object_key: {"/srv/downloads/a/downloads/b": "downloads/a/downloads/b", "/srv/a": "/srv/a"},
@@ -139,6 +139,10 @@ def test_csv_text_takes_a_very_long_field(spark):
     assert apply(spark, parse_csv, ['a,"' + field.replace('"', '""') + '"\nb']) == [[["a", field], ["b"]]]
 
 
+def picking(pick):
+    return lambda html: markup.read_page(html, value=pick)["value"]
+
+
 def test_markup_selection_agrees_with_a_full_parser(spark):
     pages = [
         '<div class="a x b">one<div>two<div>three</div></div>four</div><div>no</div>',
@@ -153,10 +157,12 @@ def test_markup_selection_agrees_with_a_full_parser(spark):
         '<div class="x"/>after<div class="x">cut off',
         '<div class="x">' + "<div>" * 300 + "deep" + "</div>" * 300 + "end</div>after",
     ]
+    chance, pieces = random.Random(1), ['<div class="x">', "<div>", "</div>", "<li>", "</li>", "<br>", "a", "&amp;"]
+    pages += ["".join(chance.choices(pieces, k=25)) for _ in range(300)]
     expected = [plain_pages.texts(plain_pages.parse(page), "div.x") for page in pages]
-    assert apply(spark, lambda html: markup.all_texts(html, "div.x"), pages) == expected
+    assert apply(spark, picking(markup.all_texts("div.x")), pages) == expected
 
 
 def test_scripts_are_neither_markup_nor_text(spark):
     page = """<script>x = '<div class="x">no</div>'</script><div class="x">a<style>p {}</style>b</div>"""
-    assert apply(spark, lambda html: markup.first_text(html, "div.x"), [page, "", None]) == ["ab", None, None]
+    assert apply(spark, picking(markup.first_text("div.x")), [page, "", None]) == ["ab", None, None]

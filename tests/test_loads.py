@@ -76,6 +76,11 @@ def test_reviews_load_from_the_latest_documents(spark, feeds):
     assert_numbered_from_one(table)
 
 
+def test_a_very_long_review_list_loads_whole(spark, tmp_path):
+    folder = land(tmp_path, review_docs=[review_doc("hit", 1, [review("again", likes=n) for n in range(20_001)])])
+    assert rows_of(loads.load_reviews(spark, folder).select("likes")) == [(n,) for n in range(20_001)]
+
+
 def test_staging_then_copying_equals_loading_directly(spark, awkward_feeds, out):
     staging.stage_music_files(spark, awkward_feeds, out)
     staging.stage_page_files(spark, awkward_feeds, out)

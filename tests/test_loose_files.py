@@ -4,15 +4,17 @@ import json
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from musicmart import schemas
 from musicmart.plans import loads, quality, raw_store, staging
 from musicmart.sources.feeds import Feeds
+from musicmart.sources.files import CHART_HEADERS
 from musicmart.sources.tables import Tables
 from musicmart.streaming.charts import stream_chart_ingest
 from tests.builders import chart_file, day, land, review, track
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 HEADER = "rank,uri,track_name,peak_rank,previous_rank,days_on_chart,streams"
 
@@ -29,6 +31,21 @@ def write_chart(folder, region, text, suffix=".csv", on_day=2):
     write(folder, f"downloads/charts/{day(1)}/regional-{region}-daily-{day(1)}{suffix}", text, on_day)
 
 
+def test_the_sample_feeds_load_alike_when_unpacked(spark, small_feeds, tmp_path):
+    for feed in schemas.DOCUMENT_FOLDERS:
+        for row in pq.read_table(f"{small_feeds}/{feed}.parquet").to_pylist():
+            name = row["file_path"].rpartition("/")[2]
+            if name and row["body"]:
+                on_day = (row["run_date"] - day(0)).days
+                write(tmp_path, f"{schemas.DOCUMENT_FOLDERS[feed]}/{row['run_date']}/{name}", row["body"], on_day)
+    for path, lines in pq.read_table(f"{small_feeds}/chart_rows.parquet").to_pandas().groupby("file_path"):
+        write(tmp_path, path[path.index("downloads/") :], lines.rename(columns=CHART_HEADERS).to_csv(index=False))
+
+    tables = Tables(spark, tmp_path)
+    for spec in schemas.ALL_TABLES:
+        assert_matches_sql(tables.rows(spec), spec.name, small_feeds)
+
+
 def test_each_chart_file_is_read_by_its_own_header(spark, tmp_path):
     write_chart(tmp_path, "kr", f'\ufeff{HEADER}\r\n1,m:t:a,"x, ""y""\r\nz",1,-1,3,50\r\n2,m:t:b,,2,1,4,many\r\n')
     reordered = "streams,extra,days_on_chart,previous_rank,peak_rank,uri,rank"

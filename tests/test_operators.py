@@ -75,7 +75,7 @@ def test_frames_side_by_side_and_apart(spark):
     left = small_table(spark, [(1, "a"), (2, None)], "key int, x string")
     right = small_table(spark, [(2, 5), (3, 6)], "key int, y int")
     assert rows_of(side_by_side(["key"], left, right)) == [(1, "a", None), (2, None, 5), (3, None, 6)]
-    assert rows_of(without(left, left.where("key = 2"))) == [(1, "a")]
+    assert rows_of(without(left, left.where("key = 2"), nullable=["x"])) == [(1, "a")]
 
 
 def test_components_of_a_long_chain_a_large_hub_and_a_loner(spark):

@@ -35,6 +35,27 @@ def test_a_table_that_was_never_written_is_empty(place):
     assert table.read().dtypes == [("id", "bigint"), ("key", "string"), ("value", "int")]
 
 
+def test_a_folder_of_somebody_else_is_left_alone(spark, place):
+    theirs = Path(place.uri) / "notes.txt"
+    theirs.parent.mkdir()
+    theirs.write_text("keep")
+    table, rows = Table(place, SCHEMA), small_table(spark, [("a", 1)], SCHEMA)
+    for write in (table.replace, table.append, table.replace_partitions):
+        with pytest.raises(FileExistsError):
+            write(rows)
+    assert list(theirs.parent.iterdir()) == [theirs]
+
+
+def test_a_half_replaced_table_counts_as_missing(spark, place):
+    table, rows = Table(place, SCHEMA), small_table(spark, [("a", 1)], SCHEMA)
+    table.replace(rows)
+    with stopped_at(Table, "_write"):
+        table.replace(rows)
+    assert not table.exists()
+    table.append(rows)
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_any_text_survives_csv(spark, place):
     chance, pieces = random.Random(1), ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "🔥", "#", "\x00", "\ufeff"]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randint(0, 5))) or None for _ in "abc") for _ in range(2000)]
