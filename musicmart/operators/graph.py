@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from musicmart.operators.skew import ROWS_PER_SALT, every_salt, one_salt, salt_count, salted_join
 from musicmart.storage.scratch import ScratchTables, checkpoint
 
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def connected_components(members: DataFrame) -> DataFrame:

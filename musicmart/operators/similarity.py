@@ -1,23 +1,52 @@
-"""An exact join of sets by Jaccard similarity."""
+"""An exact join of sets by Jaccard similarity. Sets are rows of ``set_id`` and ``item`` and are never gathered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musicmart.operators.frames import spread_evenly
 from musicmart.operators.numbering import rank_within
+from musicmart.operators.pairs import MEMBERS_PER_BLOCK, member_pairs
 from musicmart.operators.skew import salted_join
+from musicmart.storage.scratch import checkpoint
 
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of sets whose Jaccard similarity reaches ``threshold``, from distinct ``set_id`` and ``item`` rows.
+    """The pairs of sets whose similarity reaches ``threshold``: ``lesser``, ``greater``, ``shared``, ``similarity``.
 
-    With every set's items ordered from rare to common, two similar sets must have their first common item early in
-    both. Only such items are joined on, so one that nearly every set holds pairs up nothing (Xiao, Wang, Lin and Yu,
-    "Efficient similarity joins for near duplicate detection", 2008). No set is ever gathered into one row.
-
-    The result has ``lesser``, ``greater``, the number of ``shared`` items and the ``similarity``.
+    Of equal sets only one is compared with the others. Its copies come back in when the pairs are known.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
+    members = checkpoint(members.distinct())
+    copies = checkpoint(_find_copies(members))
+    originals = members.join(copies.where("set_id = original"), "set_id", "left_semi")
+    pairs = checkpoint(_compare_by_rare_items(originals, threshold))
+    for side in ("small", "large"):
+        copies_of_side = copies.selectExpr(f"original AS {side}", f"set_id AS {side}_copy")
+        pairs = spread_evenly(pairs, *pairs.columns)
+        pairs = salted_join(pairs, copies_of_side, [side], rows_per_salt=MEMBERS_PER_BLOCK)
+    similar = pairs.selectExpr(
+        "least(small_copy, large_copy) AS lesser", "greatest(small_copy, large_copy) AS greater", "shared", "similarity"
+    )
+    equal = member_pairs(copies, "original", "set_id")
+    return similar.unionByName(equal.selectExpr("lesser", "greater", "size AS shared", "1D AS similarity"))
+
+
+def _find_copies(members: DataFrame) -> DataFrame:
+    """Each set's ``size`` and its ``original``, the least set with the same size and 128-bit fingerprint."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2))
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
+    originals = sets.groupBy("size", "fingerprint").agg(F.min("set_id").alias("original"))
+    return salted_join(sets, originals, ["size", "fingerprint"]).drop("fingerprint")
+
+
+def _compare_by_rare_items(members: DataFrame, threshold: float) -> DataFrame:
+    """The similar pairs, as ``small`` and ``large`` set.
+
+    With every set's items ordered from rare to common, two similar sets must have their first common item early in
+    both. Only such items are joined on, so one that nearly every set holds pairs up nothing (Xiao, Wang, Lin and Yu,
+    "Efficient similarity joins for near duplicate detection", 2008).
+    """
     counted = salted_join(members, members.groupBy("item").agg(F.count("*").alias("sets")), ["item"])
     # An item that only one set holds still takes up a place, but cannot be shared.
     ordered = rank_within(counted, ["set_id"], ["sets", "item"], "place").where("sets > 1")
@@ -44,11 +73,6 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .join(side("large"), ["large", "item"], "left_semi")
         .groupBy("small", "large", "both_sizes")
         .agg(F.count("*").alias("shared"))
-        .selectExpr(
-            "least(small, large) AS lesser",
-            "greatest(small, large) AS greater",
-            "shared",
-            "shared / (both_sizes - shared) AS similarity",
-        )
+        .selectExpr("small", "large", "shared", "shared / (both_sizes - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )

@@ -7,7 +7,7 @@ written last. After a stop at any point, the next run takes up the same dates ag
 import operator
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from musicmart.session import run_together
 from musicmart.sources.feeds import Feeds, run_date_of
 from musicmart.storage.location import Location
 from musicmart.storage.run_log import record_counts
-from musicmart.storage.scratch import checkpoint, output_folder
+from musicmart.storage.scratch import output_folder
 from musicmart.storage.stage import stage_set
 from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
@@ -81,44 +81,57 @@ def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(run_together(spark, summary, schemas.ALL_TABLES))
 
 
+class _Staged(NamedTuple):
+    """A table's staged records. For reviews, also the tracks whose earlier rows they replace."""
+
+    records: DataFrame
+    replaced_tracks: DataFrame | None = None
+
+
 def _run_pass(feeds: Feeds, root: Location, dates: Sequence[date]) -> None:
-    """Stage and load the music tables, then the page tables, and set aside what could not be loaded."""
-    rejects = []
-    for specs in (schemas.MUSIC_TABLES, schemas.PAGE_TABLES):
-        steps = [partial(_stage_and_load, feeds, root, spec, dates) for spec in specs]
-        steps += [partial(_rejected_input, feeds, feed, dates) for feed in {spec.feed for spec in specs}]
-        rejects += run_together(feeds.spark, operator.call, steps)
-    quarantine = Table(root / "quarantine" / JOB, QUARANTINE_SCHEMA, partition_by="run_date")
-    quarantine.replace_partitions(union_all(rows for rows in rejects if rows is not None))
+    """Stage the dates; load the music tables, then the page tables; meanwhile set aside what cannot be loaded."""
+    spark, specs = feeds.spark, schemas.ALL_TABLES
+    staged = dict(zip(specs, run_together(spark, lambda spec: _stage(feeds, root, spec, dates), specs)))
 
+    def load_tables() -> None:
+        for group in (schemas.MUSIC_TABLES, schemas.PAGE_TABLES):
+            run_together(spark, lambda spec: _load(root, spec, staged[spec], dates), group)
 
-def _stage_and_load(feeds: Feeds, root: Location, spec: TableSpec, dates: Sequence[date]) -> DataFrame | None:
-    """Load one table's records of the dates by way of the stage.
+    run_together(spark, operator.call, [load_tables, lambda: _quarantine(feeds, root, staged, dates)])
 
-    A good document may still list bad credits or reviews. For these two tables, the records skipped are returned.
-    """
-    warehouse = Warehouse(root)
+
+def _stage(feeds: Feeds, root: Location, spec: TableSpec, dates: Sequence[date]) -> _Staged:
     if spec is schemas.REVIEWS:
         tracks = stage_reviews(feeds, root, dates)
-        records = stage_set(root, spec).lookup(tracks)
-        loaded = warehouse.table(spec).with_new_ids(accepted_rows(records, spec).distinct())
-        warehouse.table(spec).replace_keys(tracks, loaded)
+        return _Staged(stage_set(root, spec).lookup(tracks), tracks)
+    stage_dates(feeds, root, spec, dates)
+    return _Staged(stage_set(root, spec).read(dates))
+
+
+def _load(root: Location, spec: TableSpec, staged: _Staged, dates: Sequence[date]) -> None:
+    warehouse, rows = Warehouse(root), accepted_rows(staged.records, spec)
+    if staged.replaced_tracks is None:
+        loaded = warehouse.add_unseen(spec, rows, dates)
     else:
-        stage_dates(feeds, root, spec, dates)
-        records = stage_set(root, spec).read(dates)
-        loaded = warehouse.add_unseen(spec, accepted_rows(records, spec), dates)
-    record_counts(root, JOB, spec.name, {"records_staged": records.count(), "rows_loaded": loaded.count()})
-    if spec not in (schemas.TRACK_ARTIST, schemas.REVIEWS):
-        return None
-    return checkpoint(rejected_records(records, spec, ["run_date"]).withColumn("source", F.lit(spec.name)))
-
-
-def _rejected_input(feeds: Feeds, feed: str, dates: Sequence[date]) -> DataFrame:
-    """The chart lines or whole documents of the dates that are of no use."""
-    raw = feeds.read(feed, dates)
-    rejected = rejected_chart_lines(raw) if feed == "chart_rows" else rejected_documents(raw, feed)
-    described = {"source": F.lit(feed), "record": F.to_json(F.struct(*raw.columns)), "run_date": run_date_of(feed)}
-    return checkpoint(rejected.withColumns(described).select("reason", *described))
+        loaded = warehouse.table(spec).with_new_ids(rows.distinct())
+        warehouse.table(spec).replace_keys(staged.replaced_tracks, loaded)
+    record_counts(root, JOB, spec.name, {"records_staged": staged.records.count(), "rows_loaded": loaded.count()})
+
+
+def _quarantine(feeds: Feeds, root: Location, staged: dict[TableSpec, _Staged], dates: Sequence[date]) -> None:
+    """Keep the dates' bad chart lines and documents, and the bad credits and reviews within good documents."""
+    rejects = {
+        spec.name: rejected_records(staged[spec].records, spec, ["run_date"])
+        for spec in (schemas.TRACK_ARTIST, schemas.REVIEWS)
+    }
+    for feed in ("chart_rows", *schemas.DOCUMENT_FOLDERS):
+        raw = feeds.read(feed, dates)
+        rejected = rejected_chart_lines(raw) if feed == "chart_rows" else rejected_documents(raw, feed)
+        record = F.to_json(F.struct(*raw.columns))
+        rejects[feed] = rejected.select(run_date_of(feed).alias("run_date"), record.alias("record"), "reason")
+    quarantine = Table(root / "quarantine" / JOB, QUARANTINE_SCHEMA, partition_by="run_date")
+    quarantine.replace_partitions(union_all(rows.withColumn("source", F.lit(name)) for name, rows in rejects.items()))
+    record_counts(root, JOB, "quarantine", dict(quarantine.read(dates).groupBy("source").count().collect()))
 
 
 def _create_missing_tables(root: Location, warehouse: Warehouse) -> None:

@@ -13,7 +13,7 @@ from musicmart.storage.scratch import checkpoint
 
 def similar_regions(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """All pairs of regions for which at least ``threshold`` of the tracks that charted in either charted in both."""
-    members = Tables(spark, folder).chart_with_repeats.selectExpr("region AS set_id", "track_id AS item").distinct()
+    members = Tables(spark, folder).chart_with_repeats.selectExpr("region AS set_id", "track_id AS item")
     return similar_sets(members, threshold).toDF("region_a", "region_b", "shared_tracks", "similarity")
 
 

@@ -119,6 +119,7 @@ def test_similar_sets_are_exactly_those_of_comparing_all(spark, threshold):
     chance = random.Random(2)
     sets = {f"s{n:02}": {0, *chance.sample(range(14), chance.randint(0, 8))} for n in range(70)}
     sets |= {"rare": {0, 100, 101}, "own": {200}, "twin1": {300, 301}, "twin2": {300, 301}}
+    sets |= {f"copy{n}": {0, 1, 2, 3 + n % 2} for n in range(40)}
     members = small_table(spark, [(name, x) for name, items in sets.items() for x in items], "set_id string, item int")
     compared = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sorted(sets.items()), 2)]
     assert_same_rows(similar_sets(members, threshold), [pair for pair in compared if pair[3] >= threshold])
