@@ -1,7 +1,8 @@
 """The batch jobs and reports.
 
 A job takes ``(spark, input_dir, output_dir=None)``, writes under ``output_dir`` and returns what it did. Without an
-``output_dir`` it works in a new folder under ``spark.checkpoint.dir``, which suits a trial run.
+``output_dir`` it works in a new folder under ``spark.checkpoint.dir``, which suits a trial run. By default
+it covers the whole history; ``run_dates`` or ``fetched_since`` confine it to recent input.
 
 A report takes ``(spark, folder)`` and returns a DataFrame. The folder may hold a loaded warehouse or only raw feeds.
 """

@@ -1,5 +1,7 @@
 """Working out what to fetch next. The fetching itself is left to whichever client reads these plans."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,12 +70,13 @@ def plan_album_artist_requests(
     output_dir: str | None = None,
     workers: int = WORKERS,
     ids_per_request: int = IDS_PER_REQUEST,
+    fetched_since: date | None = None,
 ) -> DataFrame:
     """Pack the unknown albums and artists that newly fetched tracks name into catalogue requests.
 
     Run it before those tracks are stored, since they stop being new then.
     """
-    feeds, root = Feeds(spark, input_dir), output_folder(spark, output_dir)
+    feeds, root = Feeds(spark, input_dir, fetched_since), output_folder(spark, output_dir)
     tracks = responses.as_documents(new_entries(feeds, ["tracks"]), "tracks")
     album = F.struct(F.lit("albums").alias("kind"), documents.document_fields(TRACK)["album_id"].alias("entity_id"))
     artists = F.transform(

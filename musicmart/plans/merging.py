@@ -1,5 +1,7 @@
 """Tables that hold only the current state and are kept so by merging, where the warehouse keeps every version."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +21,15 @@ CHART = ["region", "chart_date"]
 DELIVERY = ["landed_at", "file_path"]
 
 
-def merge_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_catalog(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, fetched_since: date | None = None
+) -> DataFrame:
     """Merge fetched tracks, albums and artists by id into ``current/TABLE``, and say what happened to each id.
 
     A missing table starts from the latest stored document of every id. An updated row keeps its surrogate id, and
     nothing is deleted.
     """
-    feeds, root = Feeds(spark, input_dir), output_folder(spark, output_dir)
+    feeds, root = Feeds(spark, input_dir, fetched_since), output_folder(spark, output_dir)
     return union_all(run_together(spark, lambda kind: _merge_kind(feeds, root, kind), CATALOG_KINDS))
 
 

@@ -1,6 +1,7 @@
 """Filling the raw document store from catalogue responses, and listing what it holds."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +20,20 @@ from musicmart.storage.table import Table
 ENTITY = ["kind", "entity_id"]
 
 
-def store_api_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_api_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, fetched_since: date | None = None
+) -> DataFrame:
     """Split catalogue responses into one document per track, album or artist; store and return the new ones.
 
     Stored documents are never changed, so a second run adds and returns nothing. Responses that hold no list are kept
     under ``quarantine/api_responses``, to be requested again.
     """
-    feeds, root = Feeds(spark, input_dir), output_folder(spark, output_dir)
+    feeds, root = Feeds(spark, input_dir, fetched_since), output_folder(spark, output_dir)
     failed = responses.with_entry_lists(feeds.read("api_responses")).where(F.isnull("entries"))
     Table(root / "quarantine/api_responses", FEED_SCHEMAS["api_responses"]).replace(failed)
 
     entries = new_entries(feeds, CATALOG_KINDS)
-    if root != feeds.root:
+    if not root.is_same_as(feeds.root):
         entries = entries.join(stored_entities(Feeds(spark, root.uri), CATALOG_KINDS), ENTITY, "left_anti")
     object_key = F.coalesce(
         *(

@@ -1,5 +1,7 @@
 """Turning fetched web pages into information documents, review documents and new reviews."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +15,18 @@ from musicmart.sources import documents, pages
 from musicmart.sources.feeds import Feeds
 from musicmart.storage.document_store import document_store
 from musicmart.storage.scratch import checkpoint, output_folder
+from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
 
 
-def extract_track_information(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_track_information(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, fetched_since: date | None = None
+) -> DataFrame:
     """Extract listeners, length, tags and introduction from each track's latest pages, and store them as a document.
 
     The document replaces the track's stored one, unless that comes from a later fetch.
     """
-    halves = pages.page_halves(Feeds(spark, input_dir).read("fetched_pages"))
+    halves = pages.page_halves(Feeds(spark, input_dir, fetched_since).read("fetched_pages"))
     information = pages.track_information(pages.pair_latest_pages(halves))
     body = F.to_json(F.struct(*pages.INFORMATION_COLUMNS[1:]), {"ignoreNullFields": "false"})
     files = checkpoint(information.withColumns(_document_file("info_docs", body)))
@@ -34,20 +39,60 @@ def extract_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_reviews(Feeds(spark, folder).read("fetched_pages")).drop("fetched_at")
 
 
-def merge_review_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_review_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, fetched_since: date | None = None
+) -> DataFrame:
     """Merge freshly scraped review lists into the document store, and say what happened to each track.
 
-    A fresh list replaces the track's whole stored list. A track whose pages show no review keeps its document.
+    A fresh list replaces the track's whole stored list. A track whose pages show no review keeps its document, which is
+    copied over if the store is written to another folder.
+    """
+    feeds, root = Feeds(spark, input_dir, fetched_since), output_folder(spark, output_dir)
+    stored = documents.latest_review_lists(feeds.read("review_docs"), carry=["body"])
+    merged = checkpoint(_prefer_fresh(stored, _review_documents(pages.page_reviews(feeds.read("fetched_pages")))))
+    store = document_store(root, "review_docs")
+    changes = merged.where("action != 'kept'")
+    if not root.is_same_as(feeds.root):
+        not_copied = merged.where("action = 'kept'").join(store.read(), ["entity_id", *documents.VERSION], "left_anti")
+        changes = changes.unionByName(not_copied)
+    store.replace_keys(changes, changes.select(*store.columns))
+    return merged.selectExpr("entity_id AS track_id", "action", "review_count", "first_review")
+
+
+def new_reviews_since_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, fetched_since: date | None = None
+) -> DataFrame:
+    """Append and return the scraped reviews that are newer than their track's newest loaded review.
+
+    A missing reviews table is first loaded from the stored documents.
     """
-    feeds = Feeds(spark, input_dir)
-    stored = documents.latest_review_lists(feeds.read("review_docs"), carry=["body"]).withColumns(
+    feeds, root = Feeds(spark, input_dir, fetched_since), output_folder(spark, output_dir)
+    warehouse = Warehouse(root)
+    table = warehouse.table(REVIEWS)
+    if not table.exists():
+        load_reviews(spark, input_dir, root.uri)
+    # Half an append could move a mark past reviews that never arrived, so the rows wait here until all are in.
+    waiting = Table(root / "control/reviews_to_append", REVIEWS.schema)
+    if not waiting.read().isEmpty():
+        warehouse.add_unseen(REVIEWS, waiting.read())
+
+    scraped = pages.page_reviews(feeds.read("fetched_pages")).where("review != ''").select(*REVIEWS.columns).distinct()
+    marked = salted_join(scraped, review_marks(table.read()), ["track_id"], "left")
+    waiting.replace(marked.where("mark IS NULL OR review_date > mark"))
+    appended = table.append(waiting.read())
+    waiting.replace(appended.limit(0))
+    return appended.select(*REVIEWS.columns)
+
+
+def _prefer_fresh(stored_lists: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each track's fresh document or else its stored one, with the ``action`` that this amounts to."""
+    stored = stored_lists.withColumns(
         {
             "review_count": F.size("reviews").cast("bigint"),
             "first_review": F.try_variant_get(F.get("reviews", 0), "$.review", "string"),
         }
     )
-    fresh = _review_documents(pages.page_reviews(feeds.read("fetched_pages")))
-    merged = checkpoint(
+    return (
         stored.alias("stored")
         .join(fresh.alias("fresh"), "track_id", "full")
         .selectExpr(
@@ -62,26 +107,6 @@ def merge_review_documents(spark: SparkSession, input_dir: str, output_dir: str
             ),
         )
     )
-    store = document_store(output_folder(spark, output_dir), "review_docs")
-    in_place = store.read().select("entity_id", *documents.VERSION, F.lit("kept").alias("action"))
-    changes = merged.join(in_place, in_place.columns, "left_anti").select(*store.columns)
-    store.replace_keys(changes, changes)
-    return merged.selectExpr("entity_id AS track_id", "action", "review_count", "first_review")
-
-
-def new_reviews_since_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append and return the scraped reviews that are newer than their track's newest loaded review.
-
-    A missing reviews table is first loaded from the stored documents.
-    """
-    root = output_folder(spark, output_dir)
-    table = Warehouse(root).table(REVIEWS)
-    if not table.exists():
-        load_reviews(spark, input_dir, root.uri)
-    scraped = extract_reviews(spark, input_dir).where("review != ''").select(*REVIEWS.columns).distinct()
-    marked = salted_join(scraped, review_marks(table.read()), ["track_id"], "left")
-    newer = marked.where("mark IS NULL OR review_date > mark")
-    return table.append(newer.drop("mark")).select(*REVIEWS.columns)
 
 
 def _document_file(feed: str, body: Column) -> dict[str, Column]:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from musicmart.functions import paths, values
 from musicmart.functions.dates import is_one_of
-from musicmart.operators.frames import small_table, union_all
+from musicmart.operators.frames import broadcast_if_small, small_table, union_all
 from musicmart.schemas import CHART_FOLDER, DOCUMENT_FOLDERS, FEED_SCHEMAS, STAGE_FOLDER
 from musicmart.sources import charts, files
 from musicmart.storage.document_store import STORE_FOLDER, document_store
@@ -41,11 +41,15 @@ class Feeds:
     * ``FEED.parquet``: many small files packed into one table, the layout for a long history;
     * ``downloads/`` and ``transform/``: loose chart, document and staged files, as other tools leave them;
     * ``store/FEED``: the documents that this library's own jobs have stored.
+
+    With ``fetched_since``, only responses from that date on are read, and only the pages of tracks that were fetched
+    from then on. Such a track's earlier pages are included, because its document is made from all of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fetched_since: date | None = None):
         self.spark = spark
-        self.root = Location(spark, str(folder))
+        self.root = Location(spark, folder)
+        self.fetched_since = fetched_since
         if not self.root.exists():
             raise FileNotFoundError(f"The input folder {folder} does not exist.")
 
@@ -62,6 +66,8 @@ class Feeds:
         if (self.root / STORE_FOLDER / feed).exists():
             parts.append(document_store(self.root, feed).read().select("file_path", "run_date", "body"))
         rows = union_all(parts) if parts else small_table(self.spark, [], FEED_SCHEMAS[feed])
+        if self.fetched_since is not None and "fetched_at" in rows.columns:
+            rows = self._recently_fetched(rows)
         if run_dates is None:
             return rows
         if feed == "chart_rows":
@@ -111,6 +117,12 @@ class Feeds:
             return F.lit(False)
         return F.col("file_path").between(min(row.first for row in folders), max(row.last for row in folders))
 
+    def _recently_fetched(self, fetches: DataFrame) -> DataFrame:
+        recent = fetches.where(F.col("fetched_at") >= F.lit(self.fetched_since).cast("timestamp_ntz"))
+        if "track_id" not in fetches.columns:
+            return recent
+        return fetches.join(broadcast_if_small(recent.select("track_id").distinct()), "track_id", "left_semi")
+
     def _loose_files(self, feed: str, reader: DataFrameReader | DataStreamReader) -> list[DataFrame]:
         folder, to_rows = _LOOSE_FILES.get(feed, (None, None))
         if folder is None or not (self.root / folder).exists():

@@ -2,20 +2,24 @@
 
 import json
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class Location:
     """A file or folder. Data goes through Spark; only small control files are read and written from here."""
 
-    spark: SparkSession
-    uri: str
+    def __init__(self, spark: SparkSession, uri: str):
+        self.spark = spark
+        self.uri = str(uri)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{str(self.uri).rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def is_same_as(self, other: "Location") -> bool:
+        file_system, path = self._resolve()
+        other_system, other_path = other._resolve()
+        return file_system.makeQualified(path).equals(other_system.makeQualified(other_path))
 
     def exists(self) -> bool:
         file_system, path = self._resolve()
@@ -59,7 +63,7 @@ class Location:
 
     def _resolve(self):
         context = self.spark.sparkContext
-        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(self.uri))
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 

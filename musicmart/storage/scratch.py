@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Location:
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """Where a job writes: the folder it was given, or else a new one in the shared folder."""
     if output_dir is not None:
-        return Location(spark, str(output_dir))
+        return Location(spark, output_dir)
     return OwnFolder(shared_folder(spark), "musicmart-output").location
 
 

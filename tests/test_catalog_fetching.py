@@ -2,7 +2,7 @@ import json
 
 from musicmart.plans import fetch_planning, loads, raw_store, staging
 from musicmart.storage.run_log import read_run_log
-from tests.builders import album, artist, chart_file, land, response, track, track_doc
+from tests.builders import album, artist, chart_file, day, land, response, track, track_doc
 from tests.comparing import rows_of, sql_result
 
 
@@ -22,6 +22,11 @@ def test_failed_responses_are_kept_for_a_retry(spark, awkward_feeds, out):
     assert rows_of(failed.select("response_id")) == [(7,), (8,), (9,), (10,), (11,)]
 
 
+def test_earlier_responses_can_be_left_out(spark, tmp_path):
+    folder = land(tmp_path, api_responses=[response(n, "artists", [artist(f"a{n}")], on_day=n) for n in (1, 2)])
+    assert rows_of(raw_store.store_api_documents(spark, folder, fetched_since=day(2)).select("entity_id")) == [("a2",)]
+
+
 def test_from_a_new_chart_entry_to_its_page_address(spark, tmp_path):
     folder = land(tmp_path, chart_rows=chart_file("kr", 1, {"known": 9, "new": "bad"}), track_docs=[track_doc("known")])
     staging.chart_snapshot(spark, folder, folder)

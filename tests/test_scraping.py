@@ -5,10 +5,12 @@ from musicmart.plans import fetch_planning, loads, scraping
 from musicmart.schemas import REVIEWS
 from musicmart.storage.document_store import document_store
 from musicmart.storage.location import Location
+from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
 from tests import plain_pages
-from tests.builders import fetch, land, review, review_doc, review_page, shout, track_page, wiki_page
+from tests.builders import day, fetch, land, review, review_doc, review_page, shout, track_page, wiki_page
 from tests.comparing import assert_numbered_from_one, assert_same_rows, rows_of, sql_result
+from tests.stopping import stopped_at
 
 
 def stored_bodies(spark, folder, feed):
@@ -68,6 +70,28 @@ def test_only_reviews_after_the_mark_are_appended_and_only_once(spark, feeds, ou
     assert_same_rows(table.where(table.id > len(loaded)).drop("id"), expected)
 
 
+def test_reviews_of_a_half_finished_append_are_not_lost(spark, tmp_path, out):
+    page = review_page(shout("newest", "3 Mar 2024, 5:07pm"), shout("earlier", "2 Mar 2024, 5:07pm"))
+    folder = land(tmp_path / "in", review_docs=[], fetched_pages=[fetch(1, "t1", "reviews", page)])
+    with stopped_at(Table, "append"):
+        scraping.new_reviews_since_load(spark, folder, out)
+    # As if only the file with the newest review had been moved into place.
+    table = Warehouse(Location(spark, out)).table(REVIEWS)
+    table.append(scraping.extract_reviews(spark, folder).where("review = 'newest'"))
+    scraping.new_reviews_since_load(spark, folder, out)
+    assert rows_of(table.read().select("review")) == [("earlier",), ("newest",)]
+
+
+def test_a_recent_fetch_brings_in_the_earlier_pages_of_its_track_only(spark, tmp_path):
+    fetches = [
+        fetch(1, "old", "track", track_page(), on_day=91),
+        fetch(2, "recent", "wiki", wiki_page("from before"), on_day=91),
+        fetch(3, "recent", "track", track_page(), on_day=92),
+    ]
+    result = scraping.extract_track_information(spark, land(tmp_path, fetched_pages=fetches), fetched_since=day(92))
+    assert rows_of(result.select("track_id", "introduction")) == [("recent", "from before")]
+
+
 def test_an_older_fetch_does_not_replace_a_stored_document(spark, tmp_path, out):
     for on_day, listeners, expected in ((92, "1", 1), (94, "2", 2), (93, "3", 2)):
         folder = land(tmp_path / listeners, fetched_pages=[fetch(1, "t1", "track", track_page(listeners), on_day)])
