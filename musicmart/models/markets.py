@@ -63,7 +63,8 @@ def _assign_clusters(shares: DataFrame, markets: int, seed: int) -> DataFrame:
         .select("region", _sparse_vector(F.col("cells"), dimensions).alias("features"))
         .sortWithinPartitions("region")
     )
-    model = KMeans(k=markets, seed=seed, maxIter=50, tol=1e-6, predictionCol="cluster_no").fit(profiles)
+    # The block solver, which Spark would pick for dense profiles, fails when there are fewer of them than clusters.
+    model = KMeans(k=markets, seed=seed, maxIter=50, tol=1e-6, solver="row", predictionCol="cluster_no").fit(profiles)
     return model.transform(profiles).select("region", "cluster_no")
 
 

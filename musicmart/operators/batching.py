@@ -1,4 +1,4 @@
-"""Packing ids into requests, and expanding counts into rows."""
+"""Packing ids into requests, and expanding counts and lists into rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from musicmart.operators.frames import spread_evenly
 from musicmart.operators.numbering import rank_within
 
 NUMBERS_PER_TASK = 100_000
+ELEMENTS_PER_SLICE = 500
 
 
 def pack_ids(ids: DataFrame, id_column: str, slices: int, batch_size: int, group: Sequence[str] = ()) -> DataFrame:
@@ -40,3 +41,16 @@ def count_up(rows: DataFrame, last: str, name: str, numbers_per_task: int = NUMB
     pieces = spread_evenly(rows.where(F.col(last) >= 1).withColumn("_start", start), *rows.columns, "_start")
     stop = F.col("_start") + F.least(F.col(last) - F.col("_start"), F.lit(numbers_per_task - 1))
     return pieces.select(*rows.columns, F.explode(F.sequence("_start", stop)).alias(name))
+
+
+def explode_evenly(rows: DataFrame, key: str, array: str, name: str, skip: int = 0) -> DataFrame:
+    """One row per element of ``array`` after the first ``skip``, with the elements of a long array in many tasks.
+
+    ``key`` tells the rows apart. The arrays are shuffled in slices, which is much cheaper than element by element.
+    """
+    starts = F.sequence(F.lit(skip + 1), F.greatest(F.size(array), F.lit(skip + 1)), F.lit(ELEMENTS_PER_SLICE))
+    others = [column for column in rows.columns if column != array]
+    slices = rows.withColumn("_start", F.explode(starts)).select(
+        *others, "_start", F.slice(array, "_start", ELEMENTS_PER_SLICE).alias("_slice")
+    )
+    return spread_evenly(slices, key, "_start").select(*others, F.explode("_slice").alias(name))

@@ -19,13 +19,13 @@ from musicmart.functions.json_values import (
     string_value,
     text_value,
 )
-from musicmart.operators.frames import select_once, spread_evenly
+from musicmart.operators.batching import explode_evenly
+from musicmart.operators.frames import select_once
 from musicmart.operators.selection import latest_per_key
 from musicmart.schemas import ALBUM, ARTIST, INFORMATION, REVIEWS, TRACK, TableSpec
 
 # Later documents of an entity sort after earlier ones by these columns.
 VERSION = ("run_date", "file_path")
-REVIEWS_PER_SLICE = 500
 
 
 def _object_of(*keys: str) -> str:
@@ -131,13 +131,8 @@ def latest_review_lists(files: DataFrame, carry: Sequence[str] = ()) -> DataFram
 
 
 def review_records(lists: DataFrame) -> DataFrame:
-    """One record per object in the lists that :func:`latest_review_lists` gives, repeats included.
-
-    The lists are cut into slices first, so that the reviews of a hit are read by many tasks.
-    """
-    start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("reviews"), F.lit(1)), F.lit(REVIEWS_PER_SLICE)))
-    slices = lists.withColumn("start", start).withColumn("reviews", F.slice("reviews", "start", REVIEWS_PER_SLICE))
-    listed = spread_evenly(slices, "track_id", "start").withColumn("element", F.explode("reviews"))
+    """One record per object in the lists that :func:`latest_review_lists` gives, repeats included."""
+    listed = explode_evenly(lists, "track_id", "reviews", "element")
     item = as_object(F.col("element"), _object_of("review", "date", "likes"))
     return (
         select_once(listed, [*VERSION, "track_id"], {"item": item})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musicmart.functions import csv_text
+from musicmart.operators.batching import explode_evenly
 from musicmart.schemas import STAGE_FOLDER, TableSpec
 from musicmart.sources.feeds import Feeds
 from musicmart.sources.files import read_files
@@ -15,9 +16,9 @@ def staged_records(feeds: Feeds, spec: TableSpec) -> DataFrame:
 
     Headers are skipped unread. Extra fields are ignored, and missing or empty ones are null.
     """
-    line = F.posexplode(csv_text.split_records(F.col("body")))
-    lines = _uploaded_files(feeds, spec).select(line.alias("line", "text"))
-    split = lines.where("line > 0").select(csv_text.split_fields(F.col("text")).alias("fields"))
+    files = _uploaded_files(feeds, spec).select("file_path", csv_text.split_records(F.col("body")).alias("lines"))
+    lines = explode_evenly(files, "file_path", "lines", "line", skip=1)
+    split = lines.select(csv_text.split_fields(F.col("line")).alias("fields"))
     records = split.select(*(csv_text.field_at(F.col("fields"), n).alias(name) for n, name in enumerate(spec.columns)))
     own = stage_set(feeds.root, spec)
     return records.unionByName(own.read().select(*spec.columns)) if own.exists() else records
@@ -25,13 +26,13 @@ def staged_records(feeds: Feeds, spec: TableSpec) -> DataFrame:
 
 def staged_paths(feeds: Feeds, spec: TableSpec) -> DataFrame:
     """The ``file_path`` of every file behind :func:`staged_records`."""
-    uploaded = _uploaded_files(feeds, spec, for_parsing=False).select("file_path")
+    uploaded = _uploaded_files(feeds, spec).select("file_path")
     own = stage_set(feeds.root, spec)
     if not own.exists():
         return uploaded
     return uploaded.unionByName(read_files(feeds.spark.read, own.location.uri).select("file_path"))
 
 
-def _uploaded_files(feeds: Feeds, spec: TableSpec, for_parsing: bool = True) -> DataFrame:
-    files = feeds.read("stage_files", for_parsing=for_parsing)
+def _uploaded_files(feeds: Feeds, spec: TableSpec) -> DataFrame:
+    files = feeds.read("stage_files", for_parsing=False)
     return files.where(F.startswith("file_path", F.lit(f"{STAGE_FOLDER}/{spec.name}/")))

@@ -78,6 +78,13 @@ def test_predictions_do_not_see_the_future(spark, tmp_path, model, last_unaffect
     assert predictions("changed", 1.05) == pytest.approx(unchanged)
 
 
+@pytest.mark.parametrize("days", [2, 16, 20])
+def test_a_short_or_flat_history_gives_sane_forecasts(spark, tmp_path, days):
+    folder = land(tmp_path, chart_rows=[line for n in range(days) for line in chart_file("kr", n, {"a": 50})])
+    assert all(row[-1] == pytest.approx(50) for row in rows_of(forecast_next_day_streams(spark, folder)))
+    assert all(0 <= row[-1] <= 0.5 for row in rows_of(predict_chart_exit(spark, folder)))
+
+
 def test_markets_are_tight_and_distances_exact(spark, medium_feeds):
     tagged = frame(sql_result("track_chart", medium_feeds)).merge(frame(sql_result("tags", medium_feeds)))
     streams = tagged.pivot_table("stream_count", "region", "tag", "sum", fill_value=0)
@@ -93,6 +100,14 @@ def test_markets_are_tight_and_distances_exact(spark, medium_feeds):
     assert found.distance.sum() <= 0.85 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_fewer_tastes_than_markets(spark, tmp_path):
+    lines = chart_file("kr", 1, {"a": 5}) + chart_file("us", 1, {"a": 9}) + chart_file("de", 1, {"a": 1, "b": 3})
+    folder = land(tmp_path, chart_rows=lines, info_docs=[info_doc("a"), info_doc("b", genres=["rock"])])
+    de, kr, us = rows_of(cluster_regions_by_taste(spark, folder))
+    assert de[2] != kr[2] == us[2]
+    assert [de[3], kr[3], us[3]] == pytest.approx([0, 0, 0])
+
+
 def known_and_hidden(folder):
     first = frame(sql_result("track_chart", folder)).groupby(["region", "track_id"], as_index=False).chart_date.min()
     in_order = first.sort_values(["chart_date", "track_id"]).groupby("region").track_id.agg(list)

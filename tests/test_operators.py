@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from musicmart.operators.batching import count_up, pack_ids
+from musicmart.operators.batching import count_up, explode_evenly, pack_ids
 from musicmart.operators.frames import side_by_side, small_table, without
 from musicmart.operators.graph import connected_components, page_rank
 from musicmart.operators.numbering import number_rows, rank_within
@@ -64,6 +64,14 @@ def test_counting_up_in_pieces(spark):
     assert rows_of(count_up(rows, "last", "n", 4)) == [(last, n) for last in (1, 4, 9) for n in range(1, last + 1)]
 
 
+def test_a_long_array_is_exploded_whole_by_many_tasks(spark):
+    arrays = {"long": list(range(20_000)), "one": [0], "empty": [], "absent": None}
+    rows = small_table(spark, arrays.items(), "key string, xs array<int>")
+    exploded = rows_of(explode_evenly(rows, "key", "xs", "x", skip=1).withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in exploded] == [("long", x) for x in range(1, 20_000)]
+    assert max(Counter(row[2] for row in exploded).values()) < 0.5 * len(exploded)
+
+
 def test_every_pair_meets_once_when_groups_are_cut_into_blocks(spark):
     groups = {"large": range(40), "small": [1, 2], "single": [3]}
     members = small_table(spark, [(name, x) for name, group in groups.items() for x in group], "name string, x int")
