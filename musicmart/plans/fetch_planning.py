@@ -1,5 +1,6 @@
 """Working out what to fetch next. The fetching itself is left to whichever client reads these plans."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,7 @@ def plan_track_requests(
     output_dir: str | None = None,
     workers: int = WORKERS,
     ids_per_request: int = IDS_PER_REQUEST,
+    run_dates: Collection[date] | None = None,
 ) -> DataFrame:
     """Pack the charted tracks that have no stored document into catalogue requests, and save their ids.
 
@@ -56,7 +58,7 @@ def plan_track_requests(
     """
     feeds, root = Feeds(spark, input_dir), output_folder(spark, output_dir)
     written = snapshot_table(root)
-    snapshot = written.read() if written.exists() else snapshot_rows(feeds.read("chart_rows"))
+    snapshot = written.read(run_dates) if written.exists() else snapshot_rows(feeds.read("chart_rows", run_dates))
     candidates = snapshot.select("track_id").dropna().distinct()
     new_tracks_table(root).replace(candidates.join(feeds.stored_ids("track_docs", "track_id"), "track_id", "left_anti"))
     new_tracks = new_tracks_table(root).read()

@@ -1,5 +1,6 @@
 """Tables that hold only the current state and are kept so by merging, where the warehouse keeps every version."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,15 +34,18 @@ def merge_catalog(
     return union_all(run_together(spark, lambda kind: _merge_kind(feeds, root, kind), CATALOG_KINDS))
 
 
-def replace_chart_partitions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def replace_chart_partitions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_dates: Collection[date] | None = None
+) -> DataFrame:
     """Keep ``current/track_chart`` at the newest delivered file of every region and date, and return it.
 
     The first delivery of each chart is published before corrections are applied, which then rewrite only their dates.
     Rows remember their file, so files may come in any order, over several runs, or twice.
     """
     table = current_chart_table(output_folder(spark, output_dir))
+    raw = Feeds(spark, input_dir).read("chart_rows", run_dates)
     with ScratchTables(spark) as scratch:
-        lines = scratch.save(charts.accepted_lines(Feeds(spark, input_dir).read("chart_rows"), carry=DELIVERY))
+        lines = scratch.save(charts.accepted_lines(raw, carry=DELIVERY))
         files = scratch.save(_delivered_files(lines))
         first = files.groupBy(*CHART).agg(F.min(F.struct(*DELIVERY)).alias("first")).select(*CHART, "first.*")
         for chosen in (first, latest_per_key(files, CHART, DELIVERY)):

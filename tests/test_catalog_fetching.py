@@ -27,6 +27,11 @@ def test_earlier_responses_can_be_left_out(spark, tmp_path):
     assert rows_of(raw_store.store_api_documents(spark, folder, fetched_since=day(2)).select("entity_id")) == [("a2",)]
 
 
+def test_requests_can_be_planned_for_one_date(spark, tmp_path):
+    folder = land(tmp_path, chart_rows=chart_file("kr", 1, {"a": 1}) + chart_file("kr", 2, {"b": 1}))
+    assert rows_of(fetch_planning.plan_track_requests(spark, folder, run_dates=[day(2)])) == [(0, 0, "b", 1)]
+
+
 def test_from_a_new_chart_entry_to_its_page_address(spark, tmp_path):
     folder = land(tmp_path, chart_rows=chart_file("kr", 1, {"known": 9, "new": "bad"}), track_docs=[track_doc("known")])
     staging.chart_snapshot(spark, folder, folder)

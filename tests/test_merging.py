@@ -27,6 +27,15 @@ def test_a_catalogue_merge_keeps_ids_and_survives_a_stop(spark, tmp_path, out):
     assert spark.read.parquet(f"{out}/current/track").count() == 4
 
 
+def test_corrections_can_be_confined_to_some_dates(spark, tmp_path, out):
+    folder = land(tmp_path / "in", chart_rows=chart_file("kr", 1, {"a": 1}) + chart_file("kr", 2, {"a": 2}))
+    merging.replace_chart_partitions(spark, folder, out)
+    for on_day in (1, 2):
+        land(folder, chart_rows=chart_file("kr", on_day, {"a": 10 * on_day}, landed=9, suffix=" (1).csv"))
+    table = merging.replace_chart_partitions(spark, folder, out, [day(2)])
+    assert rows_of(table.select("stream_count")) == [(1,), (20,)]
+
+
 def test_chart_files_may_be_applied_in_any_order(spark, tmp_path, out):
     deliveries = {
         "correction": chart_file("kr", 1, {"a": 3}, landed=9, suffix=" (1).csv") + chart_file("kr", 2, {"a": 4}),
