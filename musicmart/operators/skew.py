@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 1_000_000
-# Bounds the broadcast list of hot keys. A key left off it holds under 1/10,000 of the rows and is joined unsalted.
-MAX_HOT_KEYS = 10_000
+# Parts grow once the hot rows would fill more than this many, so the broadcast list of split keys is never longer.
+_PARTS_OF_HOT_ROWS = 100_000
 
 
-def salt_count(rows: Column, rows_per_salt: int = ROWS_PER_SALT) -> Column:
+def salt_count(rows: Column, rows_per_salt: Column | int = ROWS_PER_SALT) -> Column:
     """Into how many parts a key with that many rows is split."""
     return F.ceil(rows / rows_per_salt).cast("int")
 
@@ -25,29 +25,34 @@ def every_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
+def salts_of_hot_keys(sizes: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """For broadcast: the keys whose ``count`` exceeds one part, with their number of ``_salts``."""
+    large = sizes.where(F.col("count") > rows_per_salt)
+    part = F.greatest(F.lit(rows_per_salt), large.agg(F.sum("count") / _PARTS_OF_HOT_ROWS).scalar())
+    return F.broadcast(large.select(*key, salt_count(F.col("count"), part).alias("_salts")).where("_salts > 1"))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the ``facts`` of a hot key are split over many tasks.
 
     Only the lookup rows of hot keys are copied. Spark's own skew handling does not apply when the lookup side is an
     aggregate on the join key, which is the usual case here. Equal fact rows stay together, so aggregate them first.
+    ``sizes`` gives the ``count`` of facts per key, if the caller has it already.
     """
     key = list(key)
     # Floating-point sums may differ in their last digits when a task runs again, so they have no say in the salt.
     row_hash = F.xxhash64(*(name for name, kind in facts.dtypes if "double" not in kind and "float" not in kind))
-    # Counting by way of the hash reads the same columns as the join does, which lets both share the work before them.
-    hot_keys = F.broadcast(
-        facts.groupBy(*key)
-        .agg(salt_count(F.count_if(row_hash != 0), rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *key)
-        .limit(MAX_HOT_KEYS)
-    )
+    if sizes is None:
+        # Counting by way of the hash reads the same columns as the join, which lets both share the work before them.
+        sizes = facts.groupBy(*key).agg(F.count_if(row_hash != 0).alias("count"))
+    hot_keys = salts_of_hot_keys(sizes, key, rows_per_salt)
     salts = F.coalesce("_salts", F.lit(1))
     spread = facts.join(hot_keys, key, "left").select(*facts.columns, one_salt(salts, row_hash).alias("_salt"))
     copied = lookup.join(hot_keys, key, "left").select(*lookup.columns, every_salt(salts).alias("_salt"))

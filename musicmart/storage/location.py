@@ -35,17 +35,18 @@ class Location:
         status = file_system.getFileStatus(path)
         return status.getLen() if status.isFile() else None
 
-    def read_json(self) -> dict | None:
-        """The content of a control file, or None if there is none."""
+    def read_bytes(self) -> bytes:
         file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return None
         stream = file_system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> dict | None:
+        """The content of a control file, or None if there is none."""
+        return json.loads(self.read_bytes()) if self.exists() else None
+
     def write_json(self, content: dict) -> None:
         """Write a control file under a hidden name and rename it, so that no reader sees half of it."""
         file_system, path = self._resolve()
