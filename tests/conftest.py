@@ -106,3 +106,17 @@ def as_on_a_cluster(configure):
             "spark.sql.shuffle.partitions": "12",
         }
     )
+
+
+@pytest.fixture
+def plan_of(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explain(result, run=False):
+        if run:
+            result.collect()
+        capsys.readouterr()
+        result.explain()
+        return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
+
+    return explain

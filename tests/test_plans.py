@@ -21,20 +21,6 @@ REPORTS = [
 ]
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def explain(result, run=False):
-        if run:
-            result.collect()
-        capsys.readouterr()
-        result.explain()
-        return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
-
-    return explain
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_product_of_tables_and_no_python_but_for_pages(spark, small_feeds, as_on_a_cluster, plan_of, name):
     plan = plan_of(JOBS[name](spark, small_feeds))
