@@ -29,11 +29,9 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes of a single file, or None for a folder."""
-        file_system, path = self._resolve()
-        status = file_system.getFileStatus(path)
-        return status.getLen() if status.isFile() else None
+    def glob(self, pattern: str) -> list["Location"]:
+        file_system, path = (self / pattern)._resolve()
+        return [Location(self.spark, status.getPath().toString()) for status in file_system.globStatus(path) or []]
 
     def read_bytes(self) -> bytes:
         file_system, path = self._resolve()

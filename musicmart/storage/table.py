@@ -1,8 +1,8 @@
 """Folders of plain Parquet or CSV files that can be written again and again with the same outcome.
 
 A table has one writer at a time. Beside its folder lies ``NAME.table.json``, which holds its schema, its last surrogate
-id and its number of buckets, and says whether it was written to the end. A folder without that file is somebody else's,
-and is never written to.
+id and its numbers of buckets and batches, and says whether it was written to the end. A folder without that file is
+somebody else's, and is never written to.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -20,7 +20,9 @@ from musicmart.storage.scratch import checkpoint
 
 ID = "id"
 BUCKET = "bucket"
+PROPERTIES_SUFFIX = ".table.json"
 _PENDING = "_pending"
+_CHANGES = "_log/changes"
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ class Table:
         self.sort_by = sort_by
         self.numbered = numbered
         self.file_format = file_format
-        self._properties_file = Location(location.spark, f"{location.uri}.table.json")
+        self._properties_file = Location(location.spark, location.uri + PROPERTIES_SUFFIX)
 
     def exists(self) -> bool:
         return self._properties() is not None
@@ -87,8 +89,7 @@ class Table:
         properties = self._properties()
         if properties is None:
             return small_table(self.location.spark, [], self.schema)
-        reader = self.location.spark.read.schema(self.stored_schema).options(**self.file_format.options)
-        rows = reader.load(self.location.uri, self.file_format.name)
+        rows = self._load()
         if pending := properties.get("pending"):
             rows = rows.where(~self._in_partitions(pending["partitions"])).unionByName(self._pending_rows(pending))
         if partitions is not None:
@@ -99,6 +100,10 @@ class Table:
         """The partitions that ``rows`` fall into: at most one value per calendar day, or per bucket."""
         return [row[0] for row in self._with_partition(rows).select(self.partition_by).distinct().collect()]
 
+    def written_partitions(self, partitions: Collection) -> list:
+        """Those of ``partitions`` that have a folder already."""
+        return [value for value in partitions if self._folder_of(value).exists()] if self.exists() else []
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` must not be read from it."""
         if self.location.exists() and not self._properties_file.exists():
@@ -111,25 +116,25 @@ class Table:
         self._write(rows, "overwrite")
         self._properties_file.write_json(properties)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and keep the others. ``rows`` must not be read from them."""
+    def replace_partitions(self, rows: DataFrame, also: Collection = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and ``also`` those named. ``rows`` must be from elsewhere."""
         self._prepare_write()
-        self._write(self._numbered(self._clustered(rows)), "overwrite", "dynamic")
+        self._overwrite(self._numbered(self._clustered(rows)), also)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, which may depend on what the table holds, and return them as they were written."""
         self._prepare_write()
         rows = self._clustered(rows)
         rows = self.with_new_ids(rows) if self._needs_ids(rows) else checkpoint(rows)
-        self._write(rows, "append")
+        self._add(rows)
         return rows.select(*self.columns)
 
-    def rewrite_partitions(self, partitions: Collection, rows: DataFrame) -> None:
+    def rewrite_partitions(self, partitions: Collection, rows: DataFrame, **properties) -> None:
         """Make ``rows``, which may be read from this table, the whole content of ``partitions``.
 
         Spark swaps partitions by deleting and renaming, and a stop between the two would lose rows that exist nowhere
         else. So the new content is saved first. Readers use that copy until the swap is through, and after a stop the
-        next write completes the swap.
+        next write completes the swap. Any ``properties`` change at the same moment as the content.
         """
         if not self.exists():
             self.replace(rows)
@@ -138,7 +143,7 @@ class Table:
         if partitions:
             copy = OwnFolder(self.location / _PENDING, "rows")
             self._stored_columns(self._clustered(rows)).write.parquet(copy.location.uri)
-            self._set_properties(pending={"partitions": [str(value) for value in partitions], "rows": copy.name})
+            self._set_properties(pending={"partitions": list(map(str, partitions)), "rows": copy.name}, **properties)
             self._finish_rewrite()
             copy.remove()
 
@@ -155,16 +160,26 @@ class Table:
         self._finish_rewrite()
 
     def _finish_rewrite(self) -> None:
-        pending = self._properties().get("pending")
-        if not pending:
-            return
-        rows = self._pending_rows(pending)
+        if pending := self._properties().get("pending"):
+            self._overwrite(self._pending_rows(pending), pending["partitions"])
+            self._set_properties(pending=None)
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection) -> None:
         self._write(rows, "overwrite", "dynamic")
-        for emptied in set(pending["partitions"]) - {str(value) for value in self.partitions_of(rows)}:
-            folder = self.location / f"{self.partition_by}={emptied}"
-            nothing = rows.drop(self.partition_by).limit(0)
-            nothing.write.save(folder.uri, self.file_format.name, "overwrite", **self.file_format.options)
-        self._set_properties(pending=None)
+        filled = self.partitions_of(rows) if partitions else []
+        for emptied in set(map(str, partitions)) - set(map(str, filled)):
+            nothing = rows.drop(self.partition_by).limit(0).write.options(**self.file_format.options)
+            nothing.save(self._folder_of(emptied).uri, self.file_format.name, "overwrite")
+
+    def _add(self, rows: DataFrame) -> None:
+        self._write(rows, "append")
+
+    def _folder_of(self, partition) -> Location:
+        return self.location / f"{self.partition_by}={partition}"
+
+    def _load(self) -> DataFrame:
+        reader = self.location.spark.read.schema(self.stored_schema).options(**self.file_format.options)
+        return reader.load(self.location.uri, self.file_format.name)
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         writer = self._stored_columns(rows).write.options(partitionOverwriteMode=overwrite_mode)
@@ -173,7 +188,7 @@ class Table:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Spark splits large partitions again, so files get an even size."""
         if self.sort_by:
-            return rows.orderBy(*self.sort_by)
+            return self._with_partition(rows).orderBy(*self.sort_by)
         if self.partition_by is None:
             return rows
         return self._with_partition(rows).hint("rebalance", self.partition_by)
@@ -212,40 +227,73 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table partitioned by a hash of its key, so that a change reads and rewrites only the buckets of its keys.
+    """A table whose rows are replaced by key, at a cost that grows with the change and not with the table.
+
+    Each change is written as a batch of its own: the new rows, and a marker for each key that it replaces. Readers fold
+    the batches into the rest, until :meth:`compact` does so for good. Other tools see the table as last compacted.
 
-    The number of buckets is fixed when the table is first written and defaults to the session's parallelism.
+    The rest is partitioned by a hash of the key. The number of buckets is fixed when the table is first written and
+    defaults to the session's parallelism. A table with ``sort_by`` has one bucket, which its files divide by range.
     """
 
-    def __init__(
-        self,
-        location: Location,
-        schema: str,
-        key: Sequence[str],
-        *,
-        buckets: int | None = None,
-        numbered: bool = False,
-        file_format: FileFormat = PARQUET,
-    ):
-        super().__init__(location, schema, partition_by=BUCKET, numbered=numbered, file_format=file_format)
+    def __init__(self, location: Location, schema: str, key: Sequence[str], *, buckets: int | None = None, **options):
+        super().__init__(location, schema, partition_by=BUCKET, **options)
         self.stored_schema = f"{self.schema}, {BUCKET} int"
         self.key = list(key)
         stored = self._properties() or {}
-        self.buckets = stored.get("buckets") or buckets or parallelism(location.spark)
+        self.buckets = 1 if self.sort_by else stored.get("buckets") or buckets or parallelism(location.spark)
+
+    @staticmethod
+    def open(location: Location) -> "KeyedTable | None":
+        """The keyed table at a location, as its properties describe it."""
+        stored = Location(location.spark, location.uri + PROPERTIES_SUFFIX).read_json() or {}
+        if "key" not in stored:
+            return None
+        file_format = CSV if stored["format"] == CSV.name else PARQUET
+        return KeyedTable(location, stored["schema"], stored["key"], sort_by=stored["sort_by"], file_format=file_format)
+
+    @property
+    def batches(self) -> int:
+        """The number of changes since the last compaction. A batch counts only once this number includes it."""
+        return (self._properties() or {}).get("batches", 0)
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        rows = super().read(partitions)
+        if not self.batches:
+            return rows
+        changes = self._changes() if partitions is None else self._changes().where(self._in_partitions(partitions))
+        replaced = changes.where("_marker").groupBy(*self.key).agg(F.max("batch").alias("_replaced_in"))
+        return (
+            rows.withColumn("batch", F.lit(0))
+            .unionByName(changes.where("_marker IS NULL").select(*self.columns, "batch"))
+            .join(broadcast_if_small(replaced), self.key, "left")
+            .where("batch >= coalesce(_replaced_in, 0)")
+            .select(*self.columns)
+        )
+
+    def compact(self) -> None:
+        """Fold the batches into the buckets that they touch."""
+        if self.batches:
+            touched = self.partitions_of(self._changes())
+            self.rewrite_partitions(touched, self.read(touched), batches=0)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the given keys."""
         keys = keys.select(*self.key)
-        return self.read(self.partitions_of(keys)).join(broadcast_if_small(keys), self.key, "left_semi")
+        rows = self.read(self.partitions_of(keys) if self.buckets > 1 else None)
+        return rows.join(broadcast_if_small(keys), self.key, "left_semi")
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of ``keys`` by ``rows``. A key that has none among them is deleted."""
         if not self.exists():
             self.replace(rows)
             return
-        touched = self.partitions_of(keys)
-        kept = self.read(touched).join(broadcast_if_small(keys.select(*self.key)), self.key, "left_anti")
-        self.rewrite_partitions(touched, kept.unionByName(self._numbered(rows).select(*self.columns)))
+        self._finish_rewrite()
+        if self.batches or self._load().inputFiles():
+            markers = keys.select(*self.key, F.lit(True).alias("_marker"))
+            self._log(self._numbered(rows).select(*self.columns).unionByName(markers, allowMissingColumns=True))
+        else:
+            self.append(rows)
 
     def replace_unless_newer(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Write ``rows``, one per key, except where the table holds a greater ``version``, and return those written.
@@ -270,8 +318,29 @@ class KeyedTable(Table):
         changes = checkpoint(changes)
         self.replace_keys(changes, combine(self.lookup(changes).unionByName(changes)))
 
+    def _add(self, rows: DataFrame) -> None:
+        if self.batches:
+            self._log(rows.withColumn("_marker", F.lit(None)))
+        else:
+            super()._add(rows)
+
+    def _log(self, changes: DataFrame) -> None:
+        number = self.batches + 1
+        batch = self._log_table(f"{_CHANGES}/batch={number}", "_marker boolean")
+        batch._write(self._with_partition(changes).hint("rebalance"), "overwrite")
+        if not batch._load().isEmpty():
+            self._set_properties(batches=number)
+
+    def _changes(self) -> DataFrame:
+        return self._log_table(_CHANGES, "_marker boolean, batch int")._load().where(F.col("batch") <= self.batches)
+
+    def _log_table(self, folder: str, more_columns: str) -> Table:
+        return Table(self.location / folder, f"{self.stored_schema}, {more_columns}", file_format=self.file_format)
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
+        return rows.withColumn(BUCKET, bucket.cast("int"))
 
     def _new_properties(self) -> dict:
-        return {**super()._new_properties(), "buckets": self.buckets}
+        layout = {"key": self.key, "sort_by": list(self.sort_by), "format": self.file_format.name}
+        return {**super()._new_properties(), **layout, "buckets": self.buckets, "batches": 0}

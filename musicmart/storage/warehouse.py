@@ -47,12 +47,17 @@ class Warehouse:
         return table.append(without(rows.distinct(), known, optional))
 
     def register(self, database: str) -> None:
-        """Declare the tables in the session's catalog, for SQL users and dashboards. Call it again after a load."""
+        """Declare the tables in the session's catalog, for SQL users and dashboards. Call it again after a load.
+
+        The catalog reads plain files, so tables with logged changes are compacted first.
+        """
         spark = self.location.spark
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for spec in ALL_TABLES:
             table, name = self.table(spec), f"{database}.{spec.name}"
             table.create_if_missing()
+            if isinstance(table, KeyedTable):
+                table.compact()
             partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.stored_schema}) "

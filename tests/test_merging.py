@@ -2,6 +2,7 @@ from pathlib import Path
 
 from musicmart.plans import merging
 from musicmart.schemas import TRACK
+from musicmart.storage.compaction import compact_tables
 from musicmart.storage.location import Location
 from musicmart.storage.table import Table
 from tests.builders import chart_file, day, land, response, track, track_doc
@@ -24,6 +25,7 @@ def test_a_catalogue_merge_keeps_ids_and_survives_a_stop(spark, tmp_path, out):
         actions = merging.merge_catalog(spark, folder, out).select("action").distinct()
         assert current() == before | {"longer": [before["longer"][0], 9], "new": [4, 200_000]}
     assert rows_of(actions) == [("kept",), ("unchanged",)]
+    compact_tables(spark, out)
     assert spark.read.parquet(f"{out}/current/track").count() == 4
 
 

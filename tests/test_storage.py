@@ -3,10 +3,12 @@ import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from musicmart.operators.frames import small_table
 from musicmart.operators.selection import latest_per_key
+from musicmart.storage.compaction import compact_tables
 from musicmart.storage.location import Location
 from musicmart.storage.scratch import ScratchTables, shared_folder
 from musicmart.storage.table import CSV, KeyedTable, Table
@@ -82,21 +84,65 @@ def test_ids_go_on_after_the_last_and_start_again_on_replacing(spark, place):
     assert rows_of(table.read()) == [(1, "d", 1)]
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, place):
+def test_compaction_rewrites_only_the_buckets_of_changed_keys(spark, place):
     KeyedTable(place, SCHEMA, ["key"], buckets=6).replace(small_table(spark, [(f"k{n}", 1) for n in range(60)], SCHEMA))
     before = data_files(place.uri)
     table = KeyedTable(place, SCHEMA, ["key"], buckets=99)
     changes = small_table(spark, [("k7", 3), ("k7", 2)], SCHEMA)
     table.upsert(changes, lambda rows: latest_per_key(rows, ["key"], ["value"]))
+    table.compact()
     assert rows_of(table.read()) == rows_of((f"k{n}", 3 if n == 7 else 1) for n in range(60))
     assert (len(before), len(before & data_files(place.uri))) == (6, 5)
 
 
+def test_an_upsert_into_all_buckets_writes_only_its_own_rows(spark, place):
+    table = KeyedTable(place, SCHEMA, ["key"], buckets=6)
+    table.replace(small_table(spark, [(f"k{n}", 1) for n in range(6_000)], SCHEMA))
+    before, changes = data_files(place.uri), small_table(spark, [(f"k{n}", 2) for n in range(60)], SCHEMA)
+    assert len(table.partitions_of(changes)) == 6
+    table.upsert(changes, lambda rows: latest_per_key(rows, ["key"], ["value"]))
+    assert rows_of(table.read()) == rows_of((f"k{n}", 2 if n < 60 else 1) for n in range(6_000))
+    assert data_files(place.uri) == before
+    added = set(Path(place.uri).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in added) == 2 * 60
+
+
+@pytest.mark.parametrize("options", [{}, {"file_format": CSV}, {"sort_by": ["key"]}], ids=["hashed", "csv", "sorted"])
+def test_changes_apply_in_their_order_before_and_after_compaction(spark, place, options):
+    def rows(*pairs):
+        return small_table(spark, pairs, SCHEMA)
+
+    table = KeyedTable(place / "live/example", SCHEMA, ["key"], **options)
+    table.replace(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1)))
+    table.replace_keys(rows(("a", 0), ("b", 0)), rows(("a", 3)))
+    table.append(rows(("a", 4), ("b", None), ("c", 4)))
+    table.replace_keys(rows(("a", 0)), rows(("a", 5), ("a", 5)))
+    table.replace_keys(rows(), rows())
+    expected = [("a", 5), ("a", 5), ("b", None), ("c", 1), ("c", 4)]
+    assert rows_of(table.read()) == expected
+    assert rows_of(compact_tables(spark, place.uri)) == [("live/example", 3)]
+    assert (rows_of(table.read()), table.batches) == (expected, 0)
+    table.replace_keys(rows(("c", 0)), rows())
+    assert rows_of(table.read()) == expected[:3]
+
+
+def test_a_batch_that_was_written_but_not_recorded_does_not_count(spark, place):
+    table = KeyedTable(place, SCHEMA, ["key"])
+    first, second, lost = (small_table(spark, [("a", value)], SCHEMA) for value in (1, 2, 3))
+    table.replace(first)
+    table.replace_keys(second, second)
+    with stopped_at(Location, "write_json"):
+        table.replace_keys(lost, lost)
+    assert rows_of(table.read()) == [("a", 2)]
+
+
 def test_deleting_the_last_key_empties_its_bucket(spark, place):
     table, rows = KeyedTable(place, SCHEMA, ["key"]), small_table(spark, [("a", 1), ("a", 2)], SCHEMA)
     table.replace(rows)
     table.replace_keys(rows, rows.limit(0))
     assert rows_of(table.read()) == []
+    table.compact()
+    assert rows_of(table.read()) == []
 
 
 def test_older_versions_are_turned_away(spark, place):
@@ -112,12 +158,14 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, place):
     table = KeyedTable(place, SCHEMA, ["key"], buckets=1)
     table.replace(small_table(spark, [("a", 1), ("b", 1)], SCHEMA))
     change, later = small_table(spark, [("b", 2)], SCHEMA), small_table(spark, [("c", 3)], SCHEMA)
+    table.replace_keys(change, change)
     with stopped_at(Table, "_write"):
-        table.replace_keys(change, change)
+        table.compact()
     # As if Spark had deleted the old bucket and not yet moved the new one in.
     shutil.rmtree(Path(place.uri) / "bucket=0")
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
     table.replace_keys(later, later)
+    table.compact()
     assert rows_of(spark.read.parquet(place.uri).drop("bucket")) == [("a", 1), ("b", 2), ("c", 3)]
 
 
