@@ -27,6 +27,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _RARE_BITS = 27
 # The rarest of this many consecutive n-grams is a seed in any case, so no part of an item is without one.
 _SEED_SPACING = 6
+# Fewer equal words than this may be chance, unless they are a whole item.
+_FEWEST_TELLING_WORDS = 7
 _CELLS_PER_STEP = 1 << 19
 _LEAK_SCHEMA = "doc_id long, version long, item_id long, score long, similarity double, start long, end long"
 
@@ -46,9 +48,9 @@ def find_leaks(
     item. ``start`` and ``end`` are positions among the document's words, and ``version`` is the hash of its text. The
     corpus is read twice for each ``block_bytes`` of items: to count their words, and to align.
 
-    Texts that are null or have fewer than ``ngram`` words match nothing. Of equally good alignments the first is given.
-    Repeated documents are each reported, repeated items once; ids may be null. An empty table on either side gives no
-    rows.
+    A short item needs the score of seven words, or all its words. Texts that are null or have fewer than ``ngram``
+    words match nothing. Of equally good alignments the first is given. Repeated documents are each reported, repeated
+    items once; ids may be null. An empty table on either side gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     found = []
@@ -181,7 +183,8 @@ def _padded(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, filler:
 
 def _leaks(shared: Callable[[], _SeedIndex], min_similarity: float, min_score: int, docs: pa.RecordBatch):
     index, words = shared(), _plain_words(docs["text"])
-    needed = np.minimum(min_similarity * MATCH * index.lengths, min_score)
+    telling = np.maximum(min_similarity * index.lengths, np.minimum(index.lengths, _FEWEST_TELLING_WORDS))
+    needed = np.minimum(MATCH * telling, min_score)
     aligned = (rows for passages in index.passages(words) for rows in index.align(words, passages))
     leaks = np.concatenate([np.empty((0, 5), np.int64), *(rows[rows[:, 2] >= needed[rows[:, 1]]] for rows in aligned)])
     text, item, score, start, _ = leaks.T

@@ -52,7 +52,7 @@ def test_the_report_equals_aligning_every_document_with_every_item(spark, corpus
 
 @pytest.mark.parametrize("block_bytes", [8 << 20, 3_000])
 def test_edited_copies_are_found_with_their_best_alignment(spark, block_bytes):
-    chance, tests, texts = random.Random(1), [prose(seed, 10 + 3 * seed) for seed in range(25)], []
+    chance, tests, texts = random.Random(1), [prose(seed, 14 + 3 * seed) for seed in range(25)], []
     for number in range(200):
         edits = ([[word], [word], [word], [word], [word], [word], [], ["other"], [word, "more"]] for word in tests[number % 25])
         copy = [word for choices in edits for word in chance.choice(choices)]
@@ -75,6 +75,11 @@ def test_an_item_in_most_documents_is_still_found_and_a_short_quote_is_not(spark
     assert rows_of(found.select("doc_id", "similarity")) == [(number, 1.0) for number in range(2, 302)]
 
 
+def test_a_short_item_must_be_there_whole(spark):
+    docs = documents(spark, ["so what is the answer", "Say, what is the capital city?"])
+    assert rows_of(find_leaks(docs, items(spark, ["What is the capital city"])).select("doc_id")) == [(1,)]
+
+
 def test_odd_rows_on_both_sides(spark):
     item, long = " ".join(prose(1, 30)), " ".join(prose(2, 300_000))
     clean = [*enumerate(ODD_TEXTS[:6]), (None, "clean"), (20, long), (21, "twice"), (21, "twice")]
