@@ -10,8 +10,6 @@ from musicmart.sources.tables import Tables
 from musicmart.storage.scratch import checkpoint
 
 TEST_DAYS = 14
-# No forecast moves a day's streams by more than a factor of e to this power.
-_LARGEST_LOG_CHANGE = 3.0
 _PAST_CHANGES = (1, 2, 3)
 _WEEKDAYS = [f"weekday(chart_date) = {day}" for day in range(1, 7)]
 
@@ -41,14 +39,13 @@ def forecast_next_day_streams(spark: SparkSession, folder: str, test_days: int =
     ]
     estimator = LinearRegression(solver="normal", regParam=1e-4)
     change = fit_linear(estimator, examples.where("NOT is_test"), features, "change")
-    bounded = F.greatest(F.least(change, F.lit(_LARGEST_LOG_CHANGE)), F.lit(-_LARGEST_LOG_CHANGE))
     return examples.where("is_test").select(
         "region",
         "track_id",
         "chart_date",
         "previous_streams",
         F.col("streams").alias("actual_streams"),
-        F.greatest(F.expm1(F.col("previous_level") + bounded), F.lit(0.0)).alias("predicted_streams"),
+        F.greatest(F.expm1(F.col("previous_level") + change), F.lit(0.0)).alias("predicted_streams"),
     )
 
 

@@ -1,80 +1,24 @@
 """Grouping regions into markets of like taste."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from musicmart.operators.numbering import number_rows
+from musicmart.models.kmeans import k_means
 from musicmart.operators.skew import salted_join
 from musicmart.plans import measures
 from musicmart.sources.tables import Tables
 from musicmart.storage.scratch import checkpoint
 
-MAX_DIMENSIONS = 4096
-
 
 def cluster_regions_by_taste(spark: SparkSession, folder: str, markets: int = 6, seed: int = 1) -> DataFrame:
-    """Cluster regions by k-means on their tags' shares of streams.
+    """Cluster regions by k-means on their tags' shares of streams, with a dimension for every tag.
 
-    ``distance`` is the squared distance from a region's shares to the mean of its cluster, over all tags.
+    ``distance`` is the squared distance from a region's shares to the mean of its cluster.
     """
     tables = Tables(spark, folder)
-    streams = measures.streams_through(tables.track_chart, tables.tags, "tag", "region")
-    totals = streams.groupBy("region").agg(F.sum("streams").alias("total")).where("total > 0")
-    shares = checkpoint(salted_join(streams, totals, ["region"]).withColumn("share", F.expr("streams / total")))
-    assigned = checkpoint(_assign_clusters(shares, markets, seed))
-
-    members = shares.join(assigned, "region")
-    # Both broadcasts hold one row per cluster.
-    sizes = F.broadcast(assigned.groupBy("cluster_no").agg(F.count("*").alias("regions")))
-    means = members.join(sizes, "cluster_no").groupBy("cluster_no", "tag").agg(F.expr("sum(share / regions) AS mean"))
-    lengths = F.broadcast(means.groupBy("cluster_no").agg(F.expr("sum(mean * mean) AS mean_squared")))
-    return (
-        salted_join(members, means, ["cluster_no", "tag"])
-        .groupBy("region", "cluster_no")
-        .agg(
-            F.min_by("tag", F.struct(-F.col("streams"), "tag")).alias("top_tag"),
-            F.expr("sum(share * (share - 2 * mean)) AS own_terms"),
-        )
-        .join(lengths, "cluster_no")
-        .selectExpr("region", "top_tag", "cluster_no", "greatest(own_terms + mean_squared, 0D) AS distance")
-    )
-
-
-def _assign_clusters(shares: DataFrame, markets: int, seed: int) -> DataFrame:
-    """Each region's ``cluster_no``.
-
-    Every leading tag has a dimension of its own. Past ``MAX_DIMENSIONS`` the faint ones share, which keeps vectors
-    and centres bounded however many tags there are.
-    """
-    by_weight = shares.groupBy("tag").agg(F.max(F.abs("share")).alias("weight")).orderBy(F.desc("weight"), "tag")
-    tags, tag_count = number_rows(by_weight, "place")
-    if not tag_count:
-        return shares.select("region", F.lit(0).alias("cluster_no"))
-    dimensions = min(tag_count, MAX_DIMENSIONS)
-    profiles = checkpoint(
-        shares.join(tags, "tag")
-        .groupBy("region", (F.col("place") % dimensions).alias("index"))
-        .agg(F.sum("share").alias("value"))
-        .groupBy("region")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("cells"))
-        .select("region", _sparse_vector(F.col("cells"), dimensions).alias("features"))
-        .sortWithinPartitions("region")
-    )
-    # The block solver, which Spark would pick for dense profiles, fails when there are fewer of them than clusters.
-    model = KMeans(k=markets, seed=seed, maxIter=50, tol=1e-6, solver="row", predictionCol="cluster_no").fit(profiles)
-    return model.transform(profiles).select("region", "cluster_no")
-
-
-def _sparse_vector(cells: Column, size: int) -> Column:
-    """An ML vector from ordered ``index`` and ``value`` pairs. JSON is the one way to make it without a Python UDF."""
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        cells["index"].alias("indices"),
-        cells["value"].alias("values"),
-    )
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema)["vector"]
+    streams = checkpoint(measures.streams_through(tables.track_chart, tables.tags, "tag", "region"))
+    top_tag = F.min_by("tag", F.struct(-F.col("streams"), "tag"))
+    regions = streams.groupBy("region").agg(F.sum("streams").alias("total"), top_tag.alias("top_tag")).where("total > 0")
+    shares = salted_join(streams, regions.drop("top_tag"), ["region"])
+    clustered = k_means(shares.selectExpr("region AS point", "tag AS feature", "streams / total AS value"), markets, seed)
+    return regions.drop("total").join(clustered.withColumnRenamed("point", "region"), "region")

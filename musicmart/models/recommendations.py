@@ -1,37 +1,42 @@
 """Which tracks are likely to enter a region's chart next.
 
-Regions that have charted the same rare tracks form neighbourhoods, found by weighted MinHash and so without comparing
-any two regions (Das, Datar, Garg and Rajaram, "Google news personalization", 2007). What has lately entered the charts
-of a region's neighbourhoods is what it is likely to take up.
+Regions that have charted the same rare tracks fall into the same groups, found by weighted MinHash over all their
+tracks and so without comparing any two regions (Das, Datar, Garg and Rajaram, "Google news personalization", 2007).
+Each group ranks all tracks of its regions by how lately they entered, and a region's groups vote for what it lacks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musicmart.models.kmeans import exponential_lot
 from musicmart.operators.batching import count_up
 from musicmart.operators.frames import overall
-from musicmart.operators.numbering import number_rows
+from musicmart.operators.numbering import number_rows, rank_within
 from musicmart.operators.selection import top_per_group
+from musicmart.operators.skew import salted_join
 from musicmart.plans.measures import first_entries
 from musicmart.sources.tables import Tables
 from musicmart.storage.scratch import checkpoint
 
-NEIGHBOURHOODS_PER_REGION = 16
-TRENDING_PER_NEIGHBOURHOOD = 50
 HALF_LIFE_DAYS = 14
-# Added to a neighbourhood's size, so that two regions that agree count for less than twenty.
+# Added to a group's size, so that two regions that agree count for less than twenty.
 SHRINKAGE = 2
 FEWEST_TRACKS_TO_HOLD_OUT = 5
 
 PAIR = ["region", "track_id"]
 
 
-def recommend_tracks_for_regions(spark: SparkSession, folder: str, size: int = 10, hold_out: bool = True) -> DataFrame:
+def recommend_tracks_for_regions(
+    spark: SparkSession, folder: str, size: int = 10, hold_out: bool = True, groupings: int = 16
+) -> DataFrame:
     """Each region's best-scoring tracks among those that charted elsewhere but not there.
 
-    A track that trends in the region's neighbourhoods scores above 0. All others score below 0, in the order of their
-    trend everywhere, so every region gets a full list. With ``hold_out``, each region's newest track is hidden from the
-    model, to see whether it gets recommended; turn it off to use the result.
+    The regions are grouped ``groupings`` times over, by independent draws. A region that knows ``n`` tracks reads each
+    of its groups' rankings to place ``n + size``, so each offers it its best ``size`` unknown tracks. These score above
+    0. All others score below 0, in the order of their trend everywhere, so every region gets a full list.
+
+    With ``hold_out``, each region's newest track is hidden from the model, to see whether it gets recommended; turn it
+    off to use the result.
     """
     pairs = checkpoint(first_entries(Tables(spark, folder)))
     if hold_out:
@@ -41,9 +46,11 @@ def recommend_tracks_for_regions(spark: SparkSession, folder: str, size: int = 1
     by_trend = known.groupBy("track_id").agg(F.count("*").alias("regions"), F.sum("recency").alias("trend"))
     tracks, _ = number_rows(by_trend.orderBy(F.desc("trend"), "track_id"), "trend_rank")
 
+    depths = known.groupBy("region").agg((F.count("*") + size).alias("depth"))
+    leading = salted_join(count_up(depths, "depth", "trend_rank"), tracks, ["trend_rank"])
     scores = (
-        _neighbourhood_scores(known, tracks)
-        .unionByName(_worldwide_scores(known, tracks, size))
+        _votes(known, _groups(known, tracks, groupings), depths)
+        .unionByName(leading.selectExpr(*PAIR, "double(-trend_rank) AS score"))
         .groupBy(*PAIR)
         .agg(F.max("score").alias("score"))
         .join(known, PAIR, "left_anti")
@@ -62,23 +69,18 @@ def newest_tracks(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _neighbourhood_scores(known: DataFrame, tracks: DataFrame) -> DataFrame:
-    """A neighbourhood is named after a track that its regions all drew; rarer tracks are likelier to be drawn."""
-    uniform = (F.pmod(F.xxhash64("track_id"), 1 << 40) + 0.5) / (1 << 40)
+def _groups(known: DataFrame, tracks: DataFrame, groupings: int) -> DataFrame:
+    """A ``group`` is named after a track that its regions drew from their shared ones; rarer tracks are likelier."""
     rarity = F.log((overall(known, F.count_distinct("region")) + 1) / F.col("regions"))
-    lots = tracks.where("regions > 1").select("track_id", (-F.log(uniform) / rarity).alias("lot"))
-    drawn = top_per_group(known.join(lots, "track_id"), ["region"], ["lot", "track_id"], NEIGHBOURHOODS_PER_REGION)
-    members = checkpoint(drawn.selectExpr("region", "track_id AS neighbourhood"))
-
-    sizes = members.groupBy("neighbourhood").agg((F.count("*") + SHRINKAGE).alias("size"))
-    trends = known.join(members, "region").groupBy("neighbourhood", "track_id").agg(F.sum("recency").alias("trend"))
-    trending = top_per_group(trends, ["neighbourhood"], [F.desc("trend"), "track_id"], TRENDING_PER_NEIGHBOURHOOD)
-    lists = checkpoint(trending.join(sizes, "neighbourhood").withColumn("vote", F.expr("trend / size")))
-    return members.join(lists, "neighbourhood").groupBy(*PAIR).agg(F.sum("vote").alias("score"))
-
-
-def _worldwide_scores(known: DataFrame, tracks: DataFrame, size: int) -> DataFrame:
-    """A region that knows ``n`` tracks finds its best ``size`` unknown ones among the world's first ``n + size``."""
-    depths = known.groupBy("region").agg((F.count("*") + size).alias("depth"))
-    leading = count_up(depths, "depth", "trend_rank").join(tracks, "trend_rank")
-    return leading.selectExpr(*PAIR, "double(-trend_rank) AS score")
+    shared = salted_join(known, tracks.where("regions > 1").select("track_id", rarity.alias("rarity")), ["track_id"])
+    draws = (F.min_by("track_id", exponential_lot(F.lit(n), "track_id") / F.col("rarity")) for n in range(groupings))
+    drawn = shared.groupBy("region").agg(F.array_distinct(F.array(*draws)).alias("groups"))
+    return checkpoint(drawn.select("region", F.explode("groups").alias("group")))
+
+
+def _votes(known: DataFrame, members: DataFrame, depths: DataFrame) -> DataFrame:
+    trends = salted_join(known, members, ["region"]).groupBy("group", "track_id").agg(F.sum("recency").alias("trend"))
+    rankings = rank_within(trends, ["group"], [F.desc("trend"), "track_id"], "place")
+    sizes = members.groupBy("group").agg((F.count("*") + SHRINKAGE).alias("size"))
+    readings = count_up(checkpoint(salted_join(members, sizes, ["group"]).join(depths, "region")), "depth", "place")
+    return salted_join(readings, rankings, ["group", "place"]).groupBy(*PAIR).agg(F.expr("sum(trend / size) AS score"))

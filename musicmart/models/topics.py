@@ -2,10 +2,12 @@
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musicmart.functions.dates import month_text
 from musicmart.functions.text import words
@@ -17,22 +19,22 @@ from musicmart.storage.scratch import checkpoint
 TOPICS_SCHEMA = (
     "tag string, review_month string, topic_no int, top_words array<string>, weight double, review_count bigint"
 )
-VOCABULARY_SIZE = 20_000
 WORDS_PER_TOPIC = 8
-# Stop words, in whatever language: those in over a fifth of all reviews, and the commonest hundredth of the rest.
-STOP_WORD_REVIEW_SHARE = 0.2
-STOP_WORD_VOCABULARY_SHARE = 0.01
 REVIEWS_PER_POOL = 30
-# Online LDA goes through the pools in this many batches. Few pools are gone through more than once.
-TRAINING_STEPS = 20
-SMALLEST_BATCH = 1_000
+# Just above 1, the least that the fit allows: a pool is about few themes.
+_POOL_CONCENTRATION = 1.05
 
 
-def review_topics(spark: SparkSession, folder: str, topics: int = 10, seed: int = 1) -> DataFrame:
+def review_topics(
+    spark: SparkSession, folder: str, topics: int = 10, seed: int = 1, iterations: int = 25, features: int = 1 << 17
+) -> DataFrame:
     """Find themes in the reviews by LDA, and give each theme's mean weight per genre tag and month.
 
+    Every word of every review takes part in each of the ``iterations``. Words are hashed into ``features``, and weighed
+    by their rarity in place of a list of stop words, so the model knows no language.
+
     The weights of a tag and month add up to 1. ``tag`` is null for reviews of untagged tracks, and ``review_month`` for
-    undated reviews. A review without any word of the vocabulary counts evenly for all themes.
+    undated reviews. A review without any word counts evenly for all themes.
     """
     tables = Tables(spark, folder)
     reviews = checkpoint(
@@ -42,45 +44,68 @@ def review_topics(spark: SparkSession, folder: str, topics: int = 10, seed: int
             F.array_distinct(words(F.col("review"))).alias("words"),
         )
     )
-    vocabulary = _vocabulary(reviews)
-    if not vocabulary:
+    pools = checkpoint(_pools(reviews.where("size(words) > 0"), features))
+    if pools.isEmpty():
         return small_table(spark, [], TOPICS_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    pools = checkpoint(counter.transform(_pools(reviews)).select("features"))
-    batch_share = min(1.0, max(1 / TRAINING_STEPS, SMALLEST_BATCH / pools.count()))
-    model = LDA(k=topics, seed=seed, maxIter=TRAINING_STEPS, subsamplingRate=batch_share, learningOffset=1.0).fit(pools)
+    # One empty pool more keeps every weight above 0, also where there is a single pool.
+    blank = pools.limit(1).select(_vector(F.array(), F.array(), features).alias("counts"))
+    rarity = IDF(inputCol="counts", outputCol="features").fit(pools.unionByName(blank))
+    lda = LDA(optimizer="em", k=topics, seed=seed, maxIter=iterations, topicConcentration=1 + 1 / features)
+    model = lda.setDocConcentration([_POOL_CONCENTRATION]).fit(rarity.transform(pools)).toLocal()
 
-    mixes = model.transform(counter.transform(reviews)).withColumn("mix", vector_to_array("topicDistribution"))
+    slots = F.sort_array(F.array_distinct(F.transform("words", lambda word: _slot(word, features))))
+    counts = _vector(F.col("slots"), F.array_repeat(F.lit(1), F.size("slots")), features)
+    mixes = model.transform(rarity.transform(reviews.withColumn("slots", slots).withColumn("counts", counts)))
     return (
-        _mean_weights(mixes, tables.tags, topics)
-        .withColumn("top_words", F.get(F.lit(_telling_words(model, vocabulary)), "topic_no"))
+        _mean_weights(mixes.withColumn("mix", vector_to_array("topicDistribution")), tables.tags, topics)
+        .withColumn("top_words", F.get(F.lit(_telling_words(model, reviews)), "topic_no"))
         .select("tag", "review_month", "topic_no", "top_words", "weight", "review_count")
     )
 
 
-def _vocabulary(reviews: DataFrame) -> list[str]:
-    """The commonest words that are in at least two reviews and are no stop words."""
-    frequencies = reviews.select(F.explode("words").alias("word")).groupBy("word").count()
-    useful = frequencies.where(F.col("count").between(2, max(2, STOP_WORD_REVIEW_SHARE * reviews.count())))
-    commonest = [row.word for row in useful.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
-    return commonest[int(STOP_WORD_VOCABULARY_SHARE * len(commonest)) :]
+def _slot(word: Column, features: int) -> Column:
+    return one_salt(F.lit(features), word)
+
+
+def _vector(slots: Column, values: Column, size: int) -> Column:
+    """A sparse ML vector from ascending slots. JSON is the one way to make it without a Python UDF."""
+    stored_form = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), slots.alias("indices"), values.alias("values")
+    )
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), schema)["vector"]
 
 
-def _pools(reviews: DataFrame) -> DataFrame:
+def _pools(reviews: DataFrame, features: int) -> DataFrame:
     """One review is too short to show which words go together, so the model learns from a track's reviews in lots."""
-    texts = reviews.select("track_id", "words").distinct()
-    sizes = texts.groupBy("track_id").agg(salt_count(F.count("*"), REVIEWS_PER_POOL).alias("pools"))
-    pooled = salted_join(texts, sizes, ["track_id"]).withColumn("pool", one_salt(F.col("pools"), "words"))
-    key = ["track_id", "pool"]
-    return spread_evenly(pooled, *key).groupBy(*key).agg(F.flatten(F.collect_list("words")).alias("words"))
+    sizes = reviews.groupBy("track_id").agg(salt_count(F.count("*"), REVIEWS_PER_POOL).alias("pools"))
+    pooled = salted_join(reviews, sizes, ["track_id"]).withColumn("pool", one_salt(F.col("pools"), "words"))
+    return (
+        pooled.withColumn("word", F.explode("words"))
+        .groupBy("track_id", "pool", _slot(F.col("word"), features).alias("slot"))
+        .count()
+        .groupBy("track_id", "pool")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("cells"))
+        .sortWithinPartitions("track_id", "pool")
+        .select(_vector(F.col("cells.slot"), F.col("cells.count"), features).alias("counts"))
+    )
 
 
-def _telling_words(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
-    """For each topic, the words that are both frequent in it and rare in the others."""
+def _telling_words(model: LDAModel, reviews: DataFrame) -> list[list[str]]:
+    """For each topic, the features that are frequent in it and rare in the others, each as its commonest word."""
     weights = model.topicsMatrix().toArray()
-    telling = weights * weights / weights.sum(axis=1, keepdims=True)
-    return [[vocabulary[index] for index in np.argsort(-topic)[:WORDS_PER_TOPIC]] for topic in telling.T]
+    telling = weights * weights / np.maximum(weights.sum(axis=1, keepdims=True), 1e-12)
+    leading = np.argsort(-telling, axis=0)[:WORDS_PER_TOPIC].T
+    spellings = dict(
+        reviews.select(F.explode("words").alias("word"))
+        .withColumn("slot", _slot(F.col("word"), len(weights)))
+        .where(F.col("slot").isin(leading.ravel().tolist()))
+        .groupBy("slot")
+        .agg(F.mode("word", deterministic=True))
+        .collect()
+    )
+    return [[spellings[slot] for slot in topic if slot in spellings] for topic in leading.tolist()]
 
 
 def _mean_weights(mixes: DataFrame, tags: DataFrame, topics: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,10 @@ def test_forecasts_beat_repeating_yesterday(spark, medium_feeds):
     assert error(found.predicted_streams) <= 0.9 * error(found.previous_streams)
 
 
-def test_exits_are_ranked_above_stays(spark, medium_feeds):
-    rows, test_start = entries(medium_feeds)
+@pytest.mark.parametrize("sample", ["medium_feeds", "odd_feeds"])
+def test_exits_are_ranked_above_stays(spark, request, sample):
+    folder = request.getfixturevalue(sample)
+    rows, test_start = entries(folder)
     listed = set(records(rows[ENTRY]))
     charts = {(region, date) for region, _, date in listed}
     expected = [
@@ -54,11 +57,15 @@ def test_exits_are_ranked_above_stays(spark, medium_feeds):
         for region, track, date in listed
         if date >= test_start and (region, date + ONE_DAY) in charts
     ]
-    found = frame(predict_chart_exit(spark, medium_feeds).toArrow())
+    found = frame(predict_chart_exit(spark, folder).toArrow())
     assert records(found.drop(columns="exit_probability")) == sorted(expected)
     assert found.exit_probability.between(0, 1).all()
+    # A track whose next line was only spoiled has not really left, and nothing could have foretold it.
+    printed = set(records(frame(sql_result("chart_snapshot", folder))[ENTRY].dropna()))
+    spoiled = [row.dropped and (row.region, row.track_id, row.chart_date + ONE_DAY) in printed for row in found.itertuples()]
+    found = found[~np.array(spoiled)]
     exits, stays = found.dropped.sum(), (~found.dropped).sum()
-    assert (found.exit_probability.rank()[found.dropped].sum() - exits * (exits + 1) / 2) / (exits * stays) >= 0.75
+    assert (found.exit_probability.rank()[found.dropped].sum() - exits * (exits + 1) / 2) / (exits * stays) >= 0.8
 
 
 @pytest.mark.parametrize("model, last_unaffected_day", [(forecast_next_day_streams, 17), (predict_chart_exit, 16)])
@@ -108,6 +115,13 @@ def test_fewer_tastes_than_markets(spark, tmp_path):
     assert [de[3], kr[3], us[3]] == pytest.approx([0, 0, 0])
 
 
+def test_markets_that_differ_only_in_thousands_of_faint_tags(spark, tmp_path):
+    tagged = [info_doc(track, genres=[f"{track}{n}" for n in range(4_096)]) for track in "ab"]
+    lines = [line for n in range(6) for line in chart_file(f"r{n}", 1, {"ab"[n % 2]: 50 + n, "ba"[n % 2]: 1})]
+    found = rows_of(cluster_regions_by_taste(spark, land(tmp_path, chart_rows=lines, info_docs=tagged), markets=2))
+    assert [row[2] for row in found] in ([0, 1] * 3, [1, 0] * 3)
+
+
 def known_and_hidden(folder):
     first = frame(sql_result("track_chart", folder)).groupby(["region", "track_id"], as_index=False).chart_date.min()
     in_order = first.sort_values(["chart_date", "track_id"]).groupby("region").track_id.agg(list)
@@ -143,6 +157,14 @@ def test_every_region_gets_a_full_list_even_without_neighbours(spark, awkward_fe
     recommended(spark, awkward_feeds, known_and_hidden(awkward_feeds)[0])
 
 
+def test_a_region_that_knows_all_leading_tracks_of_its_group_still_learns_from_it(spark, tmp_path):
+    local = {f"local{n}": 1 for n in range(80)}
+    lines = chart_file("kr", 9, local) + chart_file("jp", 9, local) + chart_file("jp", 1, {"deep cut": 1})
+    lines += [line for region in ("us", "de", "fr") for line in chart_file(region, 9, {"world hit": 1})]
+    found = recommend_tracks_for_regions(spark, land(tmp_path, chart_rows=lines), hold_out=False)
+    assert [row[1:3] for row in rows_of(found) if row[0] == "kr"] == [(1, "deep cut"), (2, "world hit")]
+
+
 def predicted_tags(spark, folder):
     """Predictions, true tags and labels, after checking that just the right tracks got one of the labels."""
     true_tags = frame(sql_result("tags", folder)).groupby("track_id").tag.agg(set).to_dict()
@@ -184,3 +206,21 @@ def test_topics_recover_planted_themes(spark, tmp_path):
         leading = found[(found.tag == tag) & (found.review_month == "2024-01")].nlargest(1, "weight").iloc[0]
         assert (leading.review_count, leading.weight > 0.8) == (150, True)
         assert set(leading.top_words) <= set(words)
+
+
+def test_a_theme_made_only_of_words_rarer_than_twenty_thousand_others(spark, tmp_path):
+    chance = random.Random(1)
+    common = ["".join(letters) for letters in product("abcdefghijkl", repeat=4)] * 4
+    chance.shuffle(common)
+    texts = {f"pop{n}": [" ".join(common[n::100])] for n in range(100)}
+    rare = ["".join(letters) for letters in product("αβγδεζηθικ", repeat=4)]
+    texts |= {f"folk{n}": [" ".join(rare)] for n in range(3)}
+    folder = land(
+        tmp_path,
+        review_docs=[review_doc(track, 1, list(map(review, own))) for track, own in texts.items()],
+        info_docs=[info_doc(track, genres=[track.rstrip("0123456789")]) for track in texts],
+    )
+    found = frame(review_topics(spark, folder, topics=4, iterations=15).toArrow())
+    leading = found[found.tag == "folk"].nlargest(1, "weight").iloc[0]
+    assert leading.weight > 0.5
+    assert found[(found.tag == "pop") & (found.topic_no == leading.topic_no)].weight.item() < 0.25
