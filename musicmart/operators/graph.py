@@ -6,6 +6,7 @@ The measures pass through the hubs, so a hub of ``n`` nodes costs ``n`` rows and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musicmart.operators.pairs import join_in_blocks
 from musicmart.operators.skew import ROWS_PER_SALT, every_salt, one_salt, salt_count, salted_join
 from musicmart.storage.scratch import ScratchTables, checkpoint
 
@@ -48,6 +49,7 @@ def page_rank(members: DataFrame, iterations: int, damping: float, rows_per_salt
                 F.count("*").alias("hubs"),
                 F.sum(F.col("hub_size") - 1).alias("total_weight"),
                 F.max(F.struct("hub_size", "hub")).alias("largest"),
+                F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "hub")) for seed in (1, 2))).alias("twins"),
                 salt_count(F.count("*"), rows_per_salt).alias("node_salts"),
             )
         )
@@ -112,15 +114,20 @@ def _send(values: DataFrame, routes: DataFrame, source: str, target: str) -> Dat
 
 
 def _count_neighbours(linked: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The members of a node's largest hub are counted by its size; only those of its other hubs are looked at."""
+    """The members of a node's largest hub are counted by its size; only those of its other hubs are looked at.
+
+    Nodes with the same hubs, known by a 128-bit hash of them, are ``twins`` and stand in the join as one.
+    """
+    groups = nodes.groupBy("twins", "largest").agg(F.min("node").alias("node"), F.count("*").alias("size"))
+    members = checkpoint(linked.join(groups, "node"))
+    others = members.selectExpr("hub", "node AS other", "size AS neighbours")
     beyond = (
-        linked.join(nodes, "node")
-        .where("hub != largest.hub")
-        .join(linked.selectExpr("hub", "node AS other"), "hub")
-        .select("node", "largest.hub", "other")
+        join_in_blocks(members.where("hub != largest.hub").select("hub", "twins", "largest"), others, "hub")
+        .select("twins", "largest.hub", "other", "neighbours")
         .distinct()
-        .join(linked.selectExpr("hub", "node AS other"), ["hub", "other"], "left_anti")
-        .selectExpr("node", "1L AS neighbours")
+        .join(others, ["hub", "other"], "left_anti")
+        .select("twins", "neighbours")
     )
-    within = nodes.selectExpr("node", "largest.hub_size - 1 AS neighbours")
-    return within.unionByName(beyond).groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
+    within = groups.selectExpr("twins", "largest.hub_size - 1 AS neighbours")
+    counts = within.unionByName(beyond).groupBy("twins").agg(F.sum("neighbours").alias("neighbours"))
+    return salted_join(nodes.select("node", "twins"), counts, ["twins"]).drop("twins")

@@ -1,10 +1,11 @@
-"""Meeting the members of a group with each other, for the reports whose very result is made of such pairs."""
+"""Meeting the members of a group with each other, where the result cannot be had without such pairs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musicmart.operators.frames import spread_evenly
+from musicmart.operators.frames import broadcast_if_small, side_by_side, spread_evenly
 from musicmart.operators.skew import every_salt, one_salt, salt_count
+from musicmart.storage.scratch import checkpoint
 
 MEMBERS_PER_BLOCK = 1_000
 
@@ -25,3 +26,22 @@ def member_pairs(members: DataFrame, group: str, member: str, block_size: int =
     lesser = spread_evenly(tiles.withColumnRenamed(member, "lesser"), *tile)
     greater = tiles.selectExpr(group, "_other AS _own", "_own AS _other", f"{member} AS greater")
     return lesser.join(greater, tile).where("lesser < greater").drop("_own", "_other")
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str, block_size: int = MEMBERS_PER_BLOCK) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Each side of such a key is cut into blocks, and every two blocks meet under a join key of their own. Spark would
+    not split it by itself, since it goes by the size of the input and not by that of the result.
+    """
+    sides = {"_left": left, "_right": right}
+    counts = (rows.groupBy(key).agg(salt_count(F.count("*"), block_size).alias(name)) for name, rows in sides.items())
+    large = broadcast_if_small(checkpoint(side_by_side([key], *counts).where("_left > 1 OR _right > 1")))
+
+    def tiles(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        blocks = rows.join(large, key, "left").fillna(1, list(sides))
+        chosen = one_salt(F.col(own), *rows.columns).alias(own), every_salt(F.col(other)).alias(other)
+        return spread_evenly(blocks.select(*rows.columns, *chosen), key, *sides)
+
+    return tiles("_left", "_right").join(tiles("_right", "_left"), [key, *sides]).drop(*sides)

@@ -1,12 +1,12 @@
-"""An exact join of sets by Jaccard similarity. Sets are rows of ``set_id`` and ``item`` and are never gathered."""
+"""An exact join of sets by Jaccard similarity. Sets are rows of ``set_id`` and ``item`` and never gathered whole."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musicmart.operators.frames import spread_evenly
 from musicmart.operators.numbering import rank_within
-from musicmart.operators.pairs import MEMBERS_PER_BLOCK, member_pairs
-from musicmart.operators.skew import salted_join
+from musicmart.operators.pairs import MEMBERS_PER_BLOCK, join_in_blocks, member_pairs
+from musicmart.operators.skew import one_salt, salted_join
 from musicmart.storage.scratch import checkpoint
 
 
@@ -49,7 +49,7 @@ def _compare_by_rare_items(members: DataFrame, threshold: float) -> DataFrame:
     """
     counted = salted_join(members, members.groupBy("item").agg(F.count("*").alias("sets")), ["item"])
     # An item that only one set holds still takes up a place, but cannot be shared.
-    ordered = rank_within(counted, ["set_id"], ["sets", "item"], "place").where("sets > 1")
+    ordered = checkpoint(rank_within(counted, ["set_id"], ["sets", "item"], "place").where("sets > 1"))
 
     def side(name: str) -> DataFrame:
         return ordered.selectExpr(
@@ -59,20 +59,28 @@ def _compare_by_rare_items(members: DataFrame, threshold: float) -> DataFrame:
     # A hair below the threshold, so that floating-point error cannot cost a pair that meets it exactly.
     bound = threshold - 1e-9
     overlap_per_item = bound / (1 + bound)
-    candidates = (
-        side("small")
-        .where(F.col("small_left") >= 2 * overlap_per_item * F.col("small_size"))
-        .join(side("large").where(F.col("large_left") >= bound * F.col("large_size")), "item")
+    small = side("small").where(F.col("small_left") >= 2 * overlap_per_item * F.col("small_size"))
+    large = side("large").where(F.col("large_left") >= bound * F.col("large_size"))
+    candidates = checkpoint(
+        join_in_blocks(small, large, "item")
         .where("small_size < large_size OR small_size = large_size AND small < large")
         .where(F.least("small_left", "large_left") >= overlap_per_item * F.expr("small_size + large_size"))
         .selectExpr("small", "large", "small_size + large_size AS both_sizes")
         .distinct()
     )
+    pieces = _in_pieces(ordered)
+    met = join_in_blocks(candidates, pieces.toDF("small", "piece", "small_items"), "small")
     return (
-        candidates.join(side("small"), "small")
-        .join(side("large"), ["large", "item"], "left_semi")
+        salted_join(met, pieces.toDF("large", "piece", "large_items"), ["large", "piece"], "inner", MEMBERS_PER_BLOCK)
         .groupBy("small", "large", "both_sizes")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum(F.size(F.array_intersect("small_items", "large_items"))).alias("shared"))
         .selectExpr("small", "large", "shared", "shared / (both_sizes - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
+
+
+def _in_pieces(ordered: DataFrame) -> DataFrame:
+    """Each set as a few lists of bounded length. All are cut by the same hash, so only like pieces can share items."""
+    largest = ordered.agg(F.max("group_size")).first()[0] or 0
+    piece = one_salt(F.lit(largest // MEMBERS_PER_BLOCK + 1), "item")
+    return checkpoint(ordered.groupBy("set_id", piece).agg(F.collect_list("item")))

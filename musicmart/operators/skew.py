@@ -1,5 +1,6 @@
 """Joining on keys of which a few, such as a worldwide hit, hold much of the data."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 1_000_000
 # Parts grow once the hot rows would fill more than this many, so the broadcast list of split keys is never longer.
 _PARTS_OF_HOT_ROWS = 100_000
+# Floating-point sums may differ in their last digits when a task runs again; maps and variants cannot be hashed.
+_UNFIT_FOR_SALT = re.compile("double|float|map<|variant")
 
 
 def salt_count(rows: Column, rows_per_salt: Column | int = ROWS_PER_SALT) -> Column:
@@ -47,8 +50,7 @@ def salted_join(
     ``sizes`` gives the ``count`` of facts per key, if the caller has it already.
     """
     key = list(key)
-    # Floating-point sums may differ in their last digits when a task runs again, so they have no say in the salt.
-    row_hash = F.xxhash64(*(name for name, kind in facts.dtypes if "double" not in kind and "float" not in kind))
+    row_hash = F.xxhash64(*(name for name, kind in facts.dtypes if not _UNFIT_FOR_SALT.search(kind)))
     if sizes is None:
         # Counting by way of the hash reads the same columns as the join, which lets both share the work before them.
         sizes = facts.groupBy(*key).agg(F.count_if(row_hash != 0).alias("count"))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from musicmart.operators import similarity, skew
 from musicmart.operators.batching import count_up, explode_evenly, pack_ids
 from musicmart.operators.frames import side_by_side, small_table, without
 from musicmart.operators.graph import connected_components, page_rank
 from musicmart.operators.numbering import number_rows, rank_within
-from musicmart.operators.pairs import member_pairs
+from musicmart.operators.pairs import join_in_blocks, member_pairs
 from musicmart.operators.similarity import similar_sets
 from musicmart.operators.skew import salted_join
 from musicmart.plans.artists import artist_influence
@@ -131,3 +132,30 @@ def test_similar_sets_are_exactly_those_of_comparing_all(spark, threshold):
     members = small_table(spark, [(name, x) for name, items in sets.items() for x in items], "set_id string, item int")
     compared = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sorted(sets.items()), 2)]
     assert_same_rows(similar_sets(members, threshold), [pair for pair in compared if pair[3] >= threshold])
+
+
+def test_the_list_of_split_keys_bounds_itself_and_keeps_the_hottest(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_PARTS_OF_HOT_ROWS", 10)
+    sizes = spark.range(500).selectExpr("id AS key", "if(id = 7, 50100, 100) AS count")
+    assert rows_of(skew.salts_of_hot_keys(sizes, ["key"], rows_per_salt=5)) == [(7, 6)]
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_whole_by_many_tasks(spark):
+    left, right = skewed_rows(spark, 600).drop("score"), skewed_rows(spark, 300).selectExpr("key", "id AS other")
+    joined = rows_of(join_in_blocks(left, right, "key", block_size=20).withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in joined] == rows_of(left.join(right, "key"))
+    tasks = Counter(task for key, *_, task in joined if key == 0)
+    assert max(tasks.values()) < 0.5 * tasks.total()
+
+
+def test_neighbours_in_two_hubs_that_share_thousands_of_nodes(spark):
+    members = [("a", f"n{n}") for n in range(20_010)] + [("b", f"n{n}") for n in range(10, 20_015)]
+    ranks = page_rank(small_table(spark, members, "hub string, node string"), 1, 0.85)
+    assert rows_of(ranks.groupBy("neighbours").count()) == [(20_004, 5), (20_009, 10), (20_014, 20_000)]
+
+
+def test_many_nearly_equal_sets_cut_into_pieces(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MEMBERS_PER_BLOCK", 5)
+    members = [(f"s{n:03}", item) for n in range(150) for item in (*range(12), 100 + n // 2, 1_000 + n)]
+    pairs = similar_sets(small_table(spark, members, "set_id string, item int"), 0.5)
+    assert rows_of(pairs.groupBy("shared", "similarity").count()) == [(12, 12 / 16, 150 * 149 // 2 - 75), (13, 13 / 15, 75)]
