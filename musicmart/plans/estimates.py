@@ -15,8 +15,8 @@ from musicmart.storage.table import KeyedTable
 
 # 2 ** 14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size misses a quantile's rank by about 0.07% of the rows at most.
+KLL_SIZE = 4_096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -45,13 +45,13 @@ def approx_distinct_tracks(
 
 
 def approx_stream_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate for each day the streams of a typical, a strong and an outstanding chart entry."""
-    quantiles = F.percentile_approx("stream_count", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        Tables(spark, folder)
-        .track_chart.groupBy("chart_date")
-        .agg(F.count("*").alias("entry_count"), *(F.get(quantiles, n).alias(name) for n, name in enumerate(QUANTILES)))
-    )
+    """Estimate for each day the streams of a typical, a strong and an outstanding chart entry.
+
+    The sketch keeps whole integers, so each estimate is a count that occurs on that day.
+    """
+    sketch = F.kll_sketch_agg_bigint("stream_count", KLL_SIZE)
+    quantiles = (F.kll_sketch_get_quantile_bigint(sketch, F.lit(rank)).alias(name) for name, rank in QUANTILES.items())
+    return Tables(spark, folder).track_chart.groupBy("chart_date").agg(F.count("*").alias("entry_count"), *quantiles)
 
 
 def approx_frequent_tracks(spark: SparkSession, folder: str, min_share: float = 0.001) -> DataFrame:

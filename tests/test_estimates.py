@@ -60,3 +60,8 @@ def test_frequent_tracks_stand_out_from_more_than_the_sketch_holds(spark, tmp_pa
     for track, estimate, total in found:
         assert total == len(lines)
         assert counts[track] >= 0.0005 * total >= abs(estimate - counts[track])
+
+
+def test_a_quantile_is_not_rounded_to_a_double(spark, tmp_path):
+    folder = land(tmp_path, chart_rows=chart_file("kr", 1, {"a": 2**53 + 1}))
+    assert rows_of(estimates.approx_stream_quantiles(spark, folder)) == [(day(1), 1, *[2**53 + 1] * 3)]
