@@ -10,11 +10,12 @@ from types import UnionType
 
 from musicmart.jobs import JOBS, SECTIONS, Job
 from musicmart.plans.credits import query_warehouse
+from musicmart.plans.daily import skipped_records
 from musicmart.session import build_session
 from musicmart.storage.compaction import compact_tables
 from musicmart.storage.run_log import read_run_log
 
-_TOOLS = [query_warehouse, read_run_log, compact_tables]
+_TOOLS = [query_warehouse, read_run_log, skipped_records, compact_tables]
 _COMMANDS = JOBS | {tool.__name__: tool for tool in _TOOLS}
 _CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 

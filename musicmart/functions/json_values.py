@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from musicmart.functions.values import blank_to_null
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_ANY_LENGTH = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+# A variant holds 128 MiB and takes less than four times its text, so no shorter text can be too large for it.
+_SURELY_FITTING_BYTES = 32 << 20
 _FIRST_KEY_OF_LIST = r'^[ \t\r\n]*+\{[ \t\r\n]*+("(?:[^"\\]++|\\.)*+")(?=\s*+:\s*+\[)'
 
 
@@ -17,17 +20,22 @@ def parse_object(text: Column, schema: str) -> Column:
     """``text`` as a struct or map of the given schema; null unless it is exactly one well-formed JSON object.
 
     Spark stops reading at the end of the first value and ignores what follows. The text is therefore parsed inside an
-    envelope, whose last field is only reached if nothing follows the object.
+    envelope, whose last field is only reached if nothing follows the object. A well-formed document with a value that
+    Spark cannot hold fails the job; it is never taken for bad data.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
         f"values array<{schema}>, closed boolean, corrupt string",
-        _STRICT,
+        _STRICT | _ANY_LENGTH,
     )
 
     def only_value(parsed: Column) -> Column:
         values = parsed["values"]
-        return F.when(parsed["closed"] & F.isnull(parsed["corrupt"]) & (F.size(values) == 1), F.get(values, 0))
+        is_read = F.isnull(parsed["corrupt"])
+        too_large = ~is_read & (F.octet_length(text) > _SURELY_FITTING_BYTES) & F.isnotnull(F.json_object_keys(text))
+        return F.when(is_read & parsed["closed"] & (F.size(values) == 1), F.get(values, 0)).when(
+            too_large, F.raise_error(F.concat(F.lit("This JSON document is too large: "), F.left(text, F.lit(200))))
+        )
 
     return F.get(F.transform(F.array(envelope), only_value), 0)
 

@@ -1,9 +1,11 @@
-"""Addresses of the charts and pages to fetch."""
+"""Addresses of the charts, catalogue entries and pages to fetch."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHART_SITE = "https://charts.example/charts/view/"
+CATALOG_SITE = "https://api.example/v1/"
+CATALOG_SUFFIX = "?market=US"
 PAGE_SITE = "https://pages.example/music/"
 
 # What the page site puts between artist and track, and after a track's address for its wiki and its reviews.
@@ -31,6 +33,10 @@ def chart_url(region: Column, chart_date: Column, site: str = CHART_SITE) -> Col
     return F.concat(F.lit(f"{site}regional-"), region, F.lit("-daily/"), chart_date.cast("string"))
 
 
+def catalog_url(kind: Column, entity_id: Column, site: str = CATALOG_SITE) -> Column:
+    return F.concat(F.lit(site), kind, F.lit("/"), entity_id, F.lit(CATALOG_SUFFIX))
+
+
 def track_page_url(artist: Column, track: Column, site: str = PAGE_SITE) -> Column:
     """The address of a track's page, from names that are already encoded."""
     return F.concat(F.lit(site), artist, F.lit(TRACK_SEPARATOR), track)

@@ -15,8 +15,10 @@ from musicmart.plans import (
     estimates,
     fetch_planning,
     genres,
+    ingestion,
     loads,
     merging,
+    publishing,
     quality,
     raw_store,
     regions,
@@ -32,6 +34,8 @@ Job = Callable[..., DataFrame]
 SECTIONS: dict[str, list[Job]] = {
     "Loading": [
         daily.daily_cycle,
+        ingestion.ingest_fetched_feeds,
+        ingestion.repair_catalog_documents,
         staging.chart_snapshot,
         staging.stage_music_files,
         staging.stage_page_files,
@@ -53,6 +57,7 @@ SECTIONS: dict[str, list[Job]] = {
         fetch_planning.plan_chart_downloads,
         fetch_planning.plan_track_requests,
         fetch_planning.plan_album_artist_requests,
+        fetch_planning.plan_album_artist_retries,
         fetch_planning.plan_refetch_requests,
         fetch_planning.plan_track_pages,
         fetch_planning.plan_review_pages,
@@ -91,6 +96,10 @@ SECTIONS: dict[str, list[Job]] = {
         quality.length_mismatches,
         quality.tracks_sharing_a_page,
     ],
+    "Publishing": [
+        publishing.profile_warehouse,
+        publishing.export_warehouse_csv,
+    ],
     "Dashboard": [
         dashboard.streams_by_region,
         dashboard.stream_share_by_tag,

@@ -71,6 +71,7 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 
 
 def without(rows: DataFrame, known: DataFrame, nullable: Collection[str] = ()) -> DataFrame:
-    """The ``rows`` that ``known`` does not hold, comparing all their columns. Nulls are equal in ``nullable`` ones."""
-    same = " AND ".join(f"fresh.{name} {'<=>' if name in nullable else '='} known.{name}" for name in rows.columns)
+    """The ``rows`` that ``known`` does not hold, by the columns of both. Nulls are equal in ``nullable`` ones."""
+    compared = (name for name in rows.columns if name in known.columns)
+    same = " AND ".join(f"fresh.{name} {'<=>' if name in nullable else '='} known.{name}" for name in compared)
     return rows.alias("fresh").join(known.alias("known"), F.expr(same), "left_anti")

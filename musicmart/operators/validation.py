@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from musicmart.functions import values
 from musicmart.operators.frames import select_once
-from musicmart.schemas import Field, TableSpec
+from musicmart.schemas import MISTYPED, Field, TableSpec
 
 
 @cache
@@ -53,6 +53,8 @@ def rejected_records(records: DataFrame, spec: TableSpec, carry: Sequence[str] =
 
 def _typed(records: DataFrame, spec: TableSpec, carry: Sequence[str]) -> DataFrame:
     typed = {field.name: typed_value(field) for field in spec.fields}
+    if MISTYPED in records.columns:
+        typed = {name: F.when(~F.equal_null(MISTYPED, F.lit(name)), value) for name, value in typed.items()}
     absent = {
         f"_no_{field.name}": F.isnull(values.blank_to_null(F.col(field.name)))
         for field in spec.fields

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from musicmart.functions import urls
 from musicmart.functions.dates import minute_text
 from musicmart.plans.measures import review_marks
-from musicmart.schemas import ARTIST, TRACK, TRACK_ARTIST
+from musicmart.schemas import ARTIST, REVIEWS, TRACK, TRACK_ARTIST
+from musicmart.sources import documents
 from musicmart.sources.tables import Tables
 
 CREDITS_QUERY = """
@@ -78,8 +79,8 @@ def review_refresh_targets(spark: SparkSession, folder: str, site: str = urls.PA
 
 def named_credits(tables: Tables) -> DataFrame:
     """``track_id``, ``track`` and ``artist`` of every credit, possibly more than once."""
-    artists = tables.artist.select("artist_id", F.col("name").alias("artist")).distinct()
-    tracks = tables.track.select("track_id", F.col("name").alias("track")).distinct()
+    artists = tables.with_repeats(ARTIST).select("artist_id", F.col("name").alias("artist")).distinct()
+    tracks = tables.with_repeats(TRACK).select("track_id", F.col("name").alias("track")).distinct()
     return tables.track_artist.join(artists, "artist_id").join(tracks, "track_id").select("track_id", "track", "artist")
 
 
@@ -89,7 +90,11 @@ def _credited_tracks(tables: Tables) -> DataFrame:
 
 
 def _newest_reviews(tables: Tables) -> DataFrame:
-    return review_marks(tables.reviews).select("track_id", minute_text(F.col("mark")).alias("max_review_date"))
+    if tables.is_loaded(REVIEWS):
+        marks = review_marks(tables.reviews)
+    else:
+        marks = documents.review_marks(tables.feeds.read(REVIEWS.feed))
+    return marks.select("track_id", minute_text(F.col("mark")).alias("max_review_date"))
 
 
 def _reviewed_credits(tables: Tables) -> DataFrame:

@@ -1,11 +1,12 @@
 """The daily cycle: from raw chart files and documents, through the stage, to the eight warehouse tables.
 
-Every step can be repeated, so the cycle needs to remember just one thing: which run dates are loaded. That record is
-written last. After a stop at any point, the next run takes up the same dates again.
+Every step can be repeated, so the cycle needs to remember just one thing: the fingerprint that each feed's
+run dates had when they were loaded. That record is written last. After a stop at any point, the next run takes up the
+same dates again.
 """
 
 import operator
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -13,23 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musicmart import schemas
-from musicmart.operators.frames import union_all
+from musicmart.operators.frames import broadcast_if_small, small_table, union_all, without
 from musicmart.operators.validation import accepted_rows, rejected_records
 from musicmart.plans.quality import rejected_chart_lines, rejected_documents
-from musicmart.plans.staging import stage_dates, stage_reviews
+from musicmart.plans.staging import read_once, stage_dates, stage_reviews
 from musicmart.schemas import TableSpec
 from musicmart.session import run_together
 from musicmart.sources.feeds import Feeds, run_date_of
 from musicmart.storage.location import Location
 from musicmart.storage.run_log import record_counts
 from musicmart.storage.scratch import output_folder
-from musicmart.storage.stage import stage_set
+from musicmart.storage.stage import stage_set, withdrawn_rows
 from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
 
 JOB = "daily_cycle"
 PROGRESS_FILE = "control/daily_cycle.json"
 QUARANTINE_SCHEMA = "source string, record string, reason string, run_date date"
+DATED_FEEDS = ("chart_rows", *schemas.DOCUMENT_FOLDERS)
+
+Progress = dict[str, dict[date, str]]
 
 
 def daily_cycle(
@@ -41,30 +45,49 @@ def daily_cycle(
 ) -> DataFrame:
     """Bring the warehouse up to date and return each table's number of rows and of tracks, albums or artists.
 
-    Without ``run_dates`` the cycle catches up every date after the stored run date, and every earlier date for which
-    more input has landed since it was loaded. All of them are handled in one pass; on a long backlog, set
-    ``dates_per_pass`` to save progress more often. Name a date in ``run_dates`` if its files were changed in place.
+    Without ``run_dates`` the cycle catches up every date after the stored run date, and every earlier date of a feed
+    whose files have changed since it was loaded; rows that only the old files gave are taken out. A date whose files
+    are all gone keeps its rows, so raw history may expire. All dates are handled in one pass; on a long backlog, set
+    ``dates_per_pass`` to save progress more often.
     """
-    feeds, root = Feeds(spark, input_dir), output_folder(spark, output_dir)
-    warehouse = Warehouse(root)
-    _create_missing_tables(root, warehouse)
-
-    landed, loaded = feeds.rows_by_run_date(), _read_progress(root)
-    if run_dates is None:
-        run_dates = [day for day, rows in landed.items() if loaded.get(day) != rows]
-    due = sorted(landed.keys() & set(run_dates))
-    step = dates_per_pass or max(len(due), 1)
-    for start in range(0, len(due), step):
-        dates = due[start : start + step]
+    root = output_folder(spark, output_dir)
+    catch_up(Feeds(spark, input_dir, store=root), root, DATED_FEEDS, run_dates, dates_per_pass)
+    return warehouse_summary(spark, root.uri)
+
+
+def catch_up(
+    feeds: Feeds,
+    root: Location,
+    names: Collection[str],
+    run_dates: Collection[date] | None = None,
+    dates_per_pass: int | None = None,
+) -> None:
+    """Run the cycle for the tables of the named feeds."""
+    _create_missing_tables(root, names)
+    landed, loaded = dict(zip(names, run_together(feeds.spark, feeds.fingerprints, names))), _read_progress(root)
+
+    def is_due(feed: str, day: date) -> bool:
+        return loaded[feed].get(day) != landed[feed][day] if run_dates is None else day in run_dates
+
+    due = {feed: {day for day in landed[feed] if is_due(feed, day)} for feed in names}
+    days = sorted(set().union(*due.values()))
+    step = dates_per_pass or max(len(days), 1)
+    for start in range(0, len(days), step):
+        dates = {feed: sorted(own) for feed in names if (own := due[feed].intersection(days[start : start + step]))}
         _run_pass(feeds, root, dates)
-        loaded.update({day: landed[day] for day in dates})
+        for feed in dates:
+            loaded[feed] |= {day: landed[feed][day] for day in dates[feed]}
         _save_progress(root, loaded)
-    return warehouse_summary(spark, root.uri)
 
 
 def stored_run_date(spark: SparkSession, output_dir: str) -> date | None:
     """The latest run date whose loads all succeeded."""
-    return max(_read_progress(Location(spark, output_dir)), default=None)
+    return max(set().union(*_read_progress(Location(spark, output_dir)).values()), default=None)
+
+
+def skipped_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What the daily cycle could not load: each ``record`` as JSON, with its source, reason and run date."""
+    return union_all(_quarantine_of(Location(spark, folder), feed).read() for feed in DATED_FEEDS)
 
 
 def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,29 +111,35 @@ class _Staged(NamedTuple):
     replaced_tracks: DataFrame | None = None
 
 
-def _run_pass(feeds: Feeds, root: Location, dates: Sequence[date]) -> None:
-    """Stage the dates; load the music tables, then the page tables; meanwhile set aside what cannot be loaded."""
-    spark, specs = feeds.spark, schemas.ALL_TABLES
-    staged = dict(zip(specs, run_together(spark, lambda spec: _stage(feeds, root, spec, dates), specs)))
+def _run_pass(feeds: Feeds, root: Location, dates: Mapping[str, Sequence[date]]) -> None:
+    """Stage each feed's dates; load the music tables, then the page tables; meanwhile set aside what is bad."""
+    spark, specs = feeds.spark, [spec for spec in schemas.ALL_TABLES if spec.feed in dates]
+    raw = dict(zip(dates, run_together(spark, lambda feed: read_once(feeds, feed, dates[feed]), dates)))
+    staged = run_together(spark, lambda spec: _stage(raw[spec.feed], root, spec, dates[spec.feed]), specs)
+    staged = dict(zip(specs, staged))
 
     def load_tables() -> None:
         for group in (schemas.MUSIC_TABLES, schemas.PAGE_TABLES):
-            run_together(spark, lambda spec: _load(root, spec, staged[spec], dates), group)
+            run_together(spark, lambda spec: _load(root, spec, staged[spec], dates[spec.feed]), staged.keys() & group)
 
-    run_together(spark, operator.call, [load_tables, lambda: _quarantine(feeds, root, staged, dates)])
+    def set_aside() -> None:
+        run_together(spark, lambda feed: _quarantine(raw[feed], root, feed, staged, dates[feed]), dates)
 
+    run_together(spark, operator.call, [load_tables, set_aside])
 
-def _stage(feeds: Feeds, root: Location, spec: TableSpec, dates: Sequence[date]) -> _Staged:
+
+def _stage(raw: DataFrame, root: Location, spec: TableSpec, dates: Sequence[date]) -> _Staged:
     if spec is schemas.REVIEWS:
-        tracks = stage_reviews(feeds, root, dates)
+        tracks = stage_reviews(raw, root)
         return _Staged(stage_set(root, spec).lookup(tracks), tracks)
-    stage_dates(feeds, root, spec, dates)
+    stage_dates(raw, root, spec, dates)
     return _Staged(stage_set(root, spec).read(dates))
 
 
 def _load(root: Location, spec: TableSpec, staged: _Staged, dates: Sequence[date]) -> None:
     warehouse, rows = Warehouse(root), accepted_rows(staged.records, spec)
     if staged.replaced_tracks is None:
+        _unload_withdrawn(root, spec)
         loaded = warehouse.add_unseen(spec, rows, dates)
     else:
         loaded = warehouse.table(spec).with_new_ids(rows.distinct())
@@ -118,35 +147,54 @@ def _load(root: Location, spec: TableSpec, staged: _Staged, dates: Sequence[date
     record_counts(root, JOB, spec.name, {"records_staged": staged.records.count(), "rows_loaded": loaded.count()})
 
 
-def _quarantine(feeds: Feeds, root: Location, staged: dict[TableSpec, _Staged], dates: Sequence[date]) -> None:
-    """Keep the dates' bad chart lines and documents, and the bad credits and reviews within good documents."""
-    rejects = {
-        spec.name: rejected_records(staged[spec].records, spec, ["run_date"])
-        for spec in (schemas.TRACK_ARTIST, schemas.REVIEWS)
-    }
-    for feed in ("chart_rows", *schemas.DOCUMENT_FOLDERS):
-        raw = feeds.read(feed, dates)
-        rejected = rejected_chart_lines(raw) if feed == "chart_rows" else rejected_documents(raw, feed)
-        record = F.to_json(F.struct(*raw.columns))
-        rejects[feed] = rejected.select(run_date_of(feed).alias("run_date"), record.alias("record"), "reason")
-    quarantine = Table(root / "quarantine" / JOB, QUARANTINE_SCHEMA, partition_by="run_date")
-    quarantine.replace_partitions(union_all(rows.withColumn("source", F.lit(name)) for name, rows in rejects.items()))
+def _unload_withdrawn(root: Location, spec: TableSpec) -> None:
+    """Remove the rows that a date lost when it was staged again, unless the stage still has them under some date."""
+    waiting, stage = withdrawn_rows(root, spec), stage_set(root, spec)
+    withdrawn = waiting.read()
+    if withdrawn.isEmpty():
+        return
+    if spec is schemas.TRACK_CHART:
+        others = stage.read(stage.partitions_of(withdrawn.selectExpr("chart_date AS run_date")))
+    else:
+        others = stage.read().join(broadcast_if_small(withdrawn.select(spec.entity_id)), spec.entity_id, "left_semi")
+    Warehouse(root).remove(spec, without(withdrawn, accepted_rows(others, spec), spec.optional_columns))
+    waiting.replace(small_table(root.spark, [], spec.schema))
+
+
+def _quarantine(
+    raw: DataFrame, root: Location, feed: str, staged: dict[TableSpec, _Staged], dates: Sequence[date]
+) -> None:
+    """Keep the dates' bad chart lines or documents, and the bad credits and reviews within good documents."""
+    rejected = rejected_chart_lines(raw) if feed == "chart_rows" else rejected_documents(raw)
+    record = F.to_json(F.struct(*rejected.drop("reason").columns))
+    rejects = {feed: rejected.select(run_date_of(feed).alias("run_date"), record.alias("record"), "reason")}
+    for spec in (schemas.TRACK_ARTIST, schemas.REVIEWS):
+        if spec.feed == feed:
+            rejects[spec.name] = rejected_records(staged[spec].records, spec, ["run_date"])
+    quarantine = _quarantine_of(root, feed)
+    rows = union_all(rows.withColumn("source", F.lit(name)) for name, rows in rejects.items())
+    quarantine.replace_partitions(rows, also=quarantine.written_partitions(dates))
     record_counts(root, JOB, "quarantine", dict(quarantine.read(dates).groupBy("source").count().collect()))
 
 
-def _create_missing_tables(root: Location, warehouse: Warehouse) -> None:
-    """Create what is missing. A new table holds no date yet, so all dates become due again."""
-    missing = [table for table in map(warehouse.table, schemas.ALL_TABLES) if not table.exists()]
+def _quarantine_of(root: Location, feed: str) -> Table:
+    return Table(root / "quarantine" / JOB / feed, QUARANTINE_SCHEMA, partition_by="run_date")
+
+
+def _create_missing_tables(root: Location, names: Collection[str]) -> None:
+    """Create what is missing. A new table holds no date yet, so all dates of its feed become due again."""
+    warehouse = Warehouse(root)
+    missing = [spec for spec in schemas.ALL_TABLES if spec.feed in names and not warehouse.table(spec).exists()]
     if missing:
-        _save_progress(root, {})
-        run_together(root.spark, Table.create_if_missing, missing)
+        _save_progress(root, _read_progress(root) | {spec.feed: {} for spec in missing})
+        run_together(root.spark, Table.create_if_missing, map(warehouse.table, missing))
 
 
-def _read_progress(root: Location) -> dict[date, int]:
-    progress = (root / PROGRESS_FILE).read_json() or {"input_rows": {}}
-    return {date.fromisoformat(day): rows for day, rows in progress["input_rows"].items()}
+def _read_progress(root: Location) -> Progress:
+    saved = (root / PROGRESS_FILE).read_json() or {}
+    return {feed: {date.fromisoformat(day): mark for day, mark in saved.get(feed, {}).items()} for feed in DATED_FEEDS}
 
 
-def _save_progress(root: Location, loaded: dict[date, int]) -> None:
-    input_rows = {day.isoformat(): rows for day, rows in sorted(loaded.items())}
-    (root / PROGRESS_FILE).write_json({"run_date": max(input_rows, default=None), "input_rows": input_rows})
+def _save_progress(root: Location, loaded: Progress) -> None:
+    saved = {feed: {day.isoformat(): mark for day, mark in sorted(marks.items())} for feed, marks in loaded.items()}
+    (root / PROGRESS_FILE).write_json({"run_date": max(set().union(*saved.values()), default=None), **saved})

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musicmart.functions import urls
-from musicmart.functions.json_values import string_value
 from musicmart.operators.batching import count_up, pack_ids
 from musicmart.operators.frames import overall, union_all
 from musicmart.plans.credits import named_credits
@@ -80,25 +79,38 @@ def plan_album_artist_requests(
     """
     feeds, root = Feeds(spark, input_dir, fetched_since), output_folder(spark, output_dir)
     tracks = responses.as_documents(new_entries(feeds, ["tracks"]), "tracks")
-    album = F.struct(F.lit("albums").alias("kind"), documents.document_fields(TRACK)["album_id"].alias("entity_id"))
-    artists = F.transform(
-        F.coalesce(documents.credited_artists(), F.array()),
-        lambda artist: F.struct(F.lit("artists").alias("kind"), string_value(artist["id"]).alias("entity_id")),
-    )
-    named = tracks.select(F.inline(F.array_append(artists, album))).dropna().distinct()
+    named = documents.named_entities(tracks).select(*ENTITY).distinct()
     wanted = checkpoint(named.join(stored_entities(feeds, ["albums", "artists"]), ENTITY, "left_anti"))
     counts = wanted.agg(*(F.count_if(F.col("kind") == kind).alias(f"new_{kind}") for kind in ("albums", "artists")))
     record_counts(root, "plan_album_artist_requests", "plan", counts.first().asDict())
     return pack_ids(wanted, "entity_id", workers, ids_per_request, group=["kind"])
 
 
+def plan_album_artist_retries(spark: SparkSession, folder: str, site: str = urls.CATALOG_SITE) -> DataFrame:
+    """Ask again, one by one, for the albums and artists that tracks name but whose answer was an error or never came.
+
+    An error entry has no id, so a failure shows as a missing document. ``track_count`` says how many tracks wait for
+    it. Responses count whether or not they are stored yet, and an id stays listed until its own document comes.
+    """
+    feeds, kinds = Feeds(spark, folder), ["albums", "artists"]
+    fresh = checkpoint(new_entries(feeds, CATALOG_KINDS))
+    tracks = [documents.parsed_documents(feeds.read(TRACK.feed), TRACK.feed), responses.as_documents(fresh, "tracks")]
+    return (
+        union_all(map(documents.named_entities, tracks))
+        .groupBy(*ENTITY)
+        .agg(F.count_distinct("track_id").alias("track_count"))
+        .join(stored_entities(feeds, kinds).unionByName(fresh.select(*ENTITY)), ENTITY, "left_anti")
+        .select(*ENTITY, urls.catalog_url(F.col("kind"), F.col("entity_id"), site).alias("url"), "track_count")
+    )
+
+
 def plan_refetch_requests(
     spark: SparkSession, folder: str, workers: int = WORKERS, ids_per_request: int = IDS_PER_REQUEST
 ) -> DataFrame:
     """Pack into catalogue requests the tracks, albums and artists that have a stored file but no usable document.
 
-    The other plans take any file for a finished fetch and would never ask for these again. The answers reach the
-    current tables through :func:`musicmart.plans.merging.merge_catalog`.
+    The other plans take any file for a finished fetch and would never ask for these again. The answers are stored and
+    loaded by :func:`musicmart.plans.ingestion.repair_catalog_documents`, which takes their ids off this plan.
     """
     tables = Tables(spark, folder)
     loaded = union_all(
@@ -126,7 +138,7 @@ def plan_track_pages(
     scraped = union_all(
         [
             tables.feeds.stored_ids("info_docs", "track_id"),
-            tables.feeds.read("fetched_pages", for_parsing=False).select("track_id").distinct(),
+            tables.feeds.read("fetched_pages").select("track_id").distinct(),
         ]
     )
     tracks = checkpoint(
@@ -146,7 +158,7 @@ def plan_track_pages(
 
 def plan_review_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The review pages that each track's first page announces and that are not fetched yet, to resume a crawl."""
-    fetches = Feeds(spark, folder).read("fetched_pages", for_parsing=False)
+    fetches = Feeds(spark, folder).read("fetched_pages")
     done = pages.fetched(fetches, "reviews").select("track_id", "page_no").distinct()
     return (
         count_up(pages.review_page_counts(fetches), "page_count", "page_no")

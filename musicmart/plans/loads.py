@@ -4,6 +4,8 @@ A rebuild skips bad records and goes on, keeps each distinct row once and number
 start a warehouse or to repair one table; day-to-day loading is :func:`musicmart.plans.daily.daily_cycle`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from musicmart import schemas
@@ -15,7 +17,7 @@ from musicmart.sources.feeds import Feeds
 from musicmart.sources.staged import staged_paths, staged_records
 from musicmart.sources.tables import valid_rows
 from musicmart.storage.location import Location
-from musicmart.storage.scratch import output_folder
+from musicmart.storage.scratch import ScratchTables, output_folder
 from musicmart.storage.stage import stage_set
 from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
@@ -30,8 +32,14 @@ def load_table(spark: SparkSession, spec: TableSpec, input_dir: str, output_dir:
     feeds = Feeds(spark, input_dir)
     if not feeds.holds(spec.feed):
         raise FileNotFoundError(f"{input_dir} holds no {spec.feed} feed, so rebuilding would empty the table.")
-    rows = valid_rows(feeds.read(spec.feed), spec).distinct()
-    return Warehouse(output_folder(spark, output_dir)).rebuild(spec, rows)
+    return Warehouse(output_folder(spark, output_dir)).rebuild(spec, valid_rows(feeds.read(spec.feed), spec))
+
+
+def load_missing_tables(feeds: Feeds, root: Location, specs: Sequence[TableSpec] = schemas.ALL_TABLES) -> None:
+    """Build from the feeds those of the tables that the warehouse does not have yet."""
+    warehouse = Warehouse(root)
+    missing = [spec for spec in specs if not warehouse.table(spec).exists()]
+    run_together(feeds.spark, lambda spec: warehouse.rebuild(spec, valid_rows(feeds.read(spec.feed), spec)), missing)
 
 
 def load_track(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,19 +114,19 @@ def rebuild_warehouse_from_stage(spark: SparkSession, input_dir: str, output_dir
     feeds, root = _staged_feeds(spark, input_dir), output_folder(spark, output_dir)
 
     def rebuild(spec: TableSpec) -> tuple:
-        records = staged_records(feeds, spec)
+        records = scratch.save(staged_records(feeds, spec))
         loaded = _copy_records(records, spec, root)
         quarantine = Table(root / "quarantine/staged" / spec.name, "record string, reason string")
         quarantine.replace(rejected_records(records, spec))
         counted = (staged_paths(feeds, spec), records, quarantine.read(), loaded)
         return spec.name, *(rows.count() for rows in counted)
 
-    return small_table(spark, run_together(spark, rebuild, schemas.ALL_TABLES), LOAD_REPORT_SCHEMA)
+    with ScratchTables(spark) as scratch:
+        return small_table(spark, run_together(spark, rebuild, schemas.ALL_TABLES), LOAD_REPORT_SCHEMA)
 
 
 def _copy_records(records: DataFrame, spec: TableSpec, root: Location) -> DataFrame:
-    rows = accepted_rows(records, spec)
-    return Warehouse(root).rebuild(spec, rows if spec is schemas.REVIEWS else rows.distinct())
+    return Warehouse(root).rebuild(spec, accepted_rows(records, spec), keep_repeats=spec is schemas.REVIEWS)
 
 
 def _staged_feeds(spark: SparkSession, input_dir: str) -> Feeds:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musicmart.functions.dates import month_text, week_start
+from musicmart.schemas import ARTIST, INFORMATION, TRACK
 from musicmart.sources.tables import Tables
 
 
@@ -38,17 +39,17 @@ def first_entries(tables: Tables) -> DataFrame:
 
 def track_names(tables: Tables) -> DataFrame:
     """One ``track_name`` per track: the least, if it was renamed."""
-    return tables.track.groupBy("track_id").agg(F.min("name").alias("track_name"))
+    return tables.with_repeats(TRACK).groupBy("track_id").agg(F.min("name").alias("track_name"))
 
 
 def artist_names(tables: Tables) -> DataFrame:
     """One ``artist_name`` per artist: the least, if the artist was renamed."""
-    return tables.artist.groupBy("artist_id").agg(F.min("name").alias("artist_name"))
+    return tables.with_repeats(ARTIST).groupBy("artist_id").agg(F.min("name").alias("artist_name"))
 
 
 def track_listeners(tables: Tables) -> DataFrame:
     """The most ``listeners`` that any scrape found for each track."""
-    return tables.information.groupBy("track_id").agg(F.max("listeners").alias("listeners"))
+    return tables.with_repeats(INFORMATION).groupBy("track_id").agg(F.max("listeners").alias("listeners"))
 
 
 def review_marks(reviews: DataFrame) -> DataFrame:

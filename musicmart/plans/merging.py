@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musicmart.operators.frames import select_once, union_all
+from musicmart.operators.frames import union_all
 from musicmart.operators.selection import latest_per_key
 from musicmart.operators.validation import accepted_rows
 from musicmart.schemas import CATALOG_KINDS, TRACK, TRACK_CHART, TableSpec
@@ -111,9 +111,8 @@ def _merge_kind(feeds: Feeds, root: Location, kind: str) -> DataFrame:
         stored = latest_per_key(accepted_documents(feeds.read(spec.feed), spec), [key], documents.VERSION)
         table.replace(stored.select(*spec.columns))
 
-    entries = responses.as_documents(responses.response_entries(feeds.read("api_responses")), kind)
-    records = select_once(entries, responses.VERSION, documents.document_fields(spec))
-    source = latest_per_key(accepted_rows(records, spec, carry=responses.VERSION), [key], responses.VERSION)
+    entries = responses.response_entries(feeds.read("api_responses"))
+    source = latest_per_key(responses.accepted_entries(entries, kind, responses.VERSION), [key], responses.VERSION)
     target = table.read().select(key, ID, F.struct(*spec.columns).alias("before"))
     action = (
         F.when(F.isnull(ID), "inserted")

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musicmart.functions import paths
-from musicmart.operators.frames import union_all
+from musicmart.operators.frames import union_all, without
 from musicmart.operators.selection import latest_per_key
 from musicmart.schemas import CATALOG_KINDS, DOCUMENT_FOLDERS, FEED_SCHEMAS
 from musicmart.session import run_together
 from musicmart.sources import responses
 from musicmart.sources.feeds import Feeds
-from musicmart.storage.document_store import document_store
+from musicmart.storage.document_store import DocumentStore, with_checksum
+from musicmart.storage.location import Location
 from musicmart.storage.scratch import checkpoint, output_folder
 from musicmart.storage.table import Table
 
@@ -25,48 +26,52 @@ def store_api_documents(
 ) -> DataFrame:
     """Split catalogue responses into one document per track, album or artist; store and return the new ones.
 
-    Stored documents are never changed, so a second run adds and returns nothing. Responses that hold no list are kept
-    under ``quarantine/api_responses``, to be requested again.
+    Stored documents are never changed, so a second run adds and returns nothing. Responses that hold no list join
+    those of earlier runs under ``quarantine/api_responses``, to be requested again.
     """
-    feeds, root = Feeds(spark, input_dir, fetched_since), output_folder(spark, output_dir)
-    failed = responses.with_entry_lists(feeds.read("api_responses")).where(F.isnull("entries"))
-    Table(root / "quarantine/api_responses", FEED_SCHEMAS["api_responses"]).replace(failed)
-
-    entries = new_entries(feeds, CATALOG_KINDS)
-    if not root.is_same_as(feeds.root):
-        entries = entries.join(stored_entities(Feeds(spark, root.uri), CATALOG_KINDS), ENTITY, "left_anti")
-    object_key = F.coalesce(
-        *(
-            F.when(F.col("kind") == kind, paths.document_key(DOCUMENT_FOLDERS[spec.feed], F.col("entity_id")))
-            for kind, spec in CATALOG_KINDS.items()
-        )
-    )
-    new = checkpoint(
-        entries.select(
-            *ENTITY,
-            object_key.alias("object_key"),
-            "response_id",
-            F.try_variant_get("entry", "$.name", "string").alias("name"),
-            F.to_json("entry").alias("document"),
-            "fetched_at",
-        )
+    root = output_folder(spark, output_dir)
+    return store_responses(Feeds(spark, input_dir, fetched_since, store=root), root)
+
+
+def store_responses(feeds: Feeds, root: Location) -> DataFrame:
+    quarantine = Table(root / "quarantine/api_responses", FEED_SCHEMAS["api_responses"])
+    failed = responses.with_entry_lists(feeds.read("api_responses")).where(F.isnull("entries")).drop("entries")
+    quarantine.append(without(failed, quarantine.read().drop("body")))
+
+    new = checkpoint(as_files(new_entries(feeds, CATALOG_KINDS)))
+    store_files(new, root)
+    return new.selectExpr(*ENTITY, "file_path AS object_key", "response_id", "name", "body AS document")
+
+
+def as_files(entries: DataFrame) -> DataFrame:
+    """Give response entries their ``name`` and the columns of a stored document, dated by their fetch."""
+    object_keys = (
+        F.when(F.col("kind") == kind, paths.document_key(DOCUMENT_FOLDERS[spec.feed], F.col("entity_id")))
+        for kind, spec in CATALOG_KINDS.items()
     )
+    columns = {
+        "name": F.try_variant_get("entry", "$.name", "string"),
+        "file_path": F.coalesce(*object_keys),
+        "run_date": F.col("fetched_at").cast("date"),
+        "body": F.to_json("entry"),
+    }
+    return with_checksum(entries.withColumns(columns).drop("entry"))
+
+
+def store_files(files: DataFrame, root: Location) -> None:
+    """Add the result of :func:`as_files` to the stores of its kinds."""
 
     def store(kind: str) -> None:
-        files = new.where(F.col("kind") == kind).selectExpr(
-            "entity_id", "fetched_at", "object_key AS file_path", "date(fetched_at) AS run_date", "document AS body"
-        )
-        document_store(root, CATALOG_KINDS[kind].feed).append(files)
+        DocumentStore(root, CATALOG_KINDS[kind].feed).append(files.where(F.col("kind") == kind))
 
-    run_together(spark, store, CATALOG_KINDS)
-    return new.drop("fetched_at")
+    run_together(root.spark, store, CATALOG_KINDS)
 
 
 def stored_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Index the raw store: which ids have a document, under which object key, and in which runs it was written."""
     feeds = Feeds(spark, folder)
     files = union_all(
-        feeds.read(feed, for_parsing=False).select(F.lit(feed).alias("feed"), "file_path", "run_date")
+        feeds.read(feed).select(F.lit(feed).alias("feed"), "file_path", "run_date")
         for feed in DOCUMENT_FOLDERS
     )
     return (

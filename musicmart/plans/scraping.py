@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from musicmart.functions import paths
 from musicmart.functions.dates import minute_text
+from musicmart.operators.frames import without
+from musicmart.operators.selection import latest_per_key
 from musicmart.operators.skew import salted_join
 from musicmart.plans.loads import load_reviews
 from musicmart.plans.measures import review_marks
 from musicmart.schemas import DOCUMENT_FOLDERS, REVIEWS
 from musicmart.sources import documents, pages
 from musicmart.sources.feeds import Feeds
-from musicmart.storage.document_store import document_store
+from musicmart.storage.document_store import DocumentStore, with_checksum
+from musicmart.storage.location import Location
 from musicmart.storage.scratch import checkpoint, output_folder
 from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
@@ -26,11 +29,14 @@ def extract_track_information(
 
     The document replaces the track's stored one, unless that comes from a later fetch.
     """
-    halves = pages.page_halves(Feeds(spark, input_dir, fetched_since).read("fetched_pages"))
-    information = pages.track_information(pages.pair_latest_pages(halves))
+    return store_information(Feeds(spark, input_dir, fetched_since), output_folder(spark, output_dir))
+
+
+def store_information(feeds: Feeds, root: Location) -> DataFrame:
+    information = pages.track_information(pages.pair_latest_pages(pages.page_halves(feeds.read("fetched_pages"))))
     body = F.to_json(F.struct(*pages.INFORMATION_COLUMNS[1:]), {"ignoreNullFields": "false"})
-    files = checkpoint(information.withColumns(_document_file("info_docs", body)))
-    document_store(output_folder(spark, output_dir), "info_docs").replace_unless_newer(files, ["fetched_at"])
+    files = checkpoint(with_checksum(information.withColumns(_document_file("info_docs", body))))
+    DocumentStore(root, "info_docs").replace_unless_newer(files, ["fetched_at"])
     return files.select(*pages.INFORMATION_COLUMNS)
 
 
@@ -48,13 +54,25 @@ def merge_review_documents(
     copied over if the store is written to another folder.
     """
     feeds, root = Feeds(spark, input_dir, fetched_since), output_folder(spark, output_dir)
-    stored = documents.latest_review_lists(feeds.read("review_docs"), carry=["body"])
-    merged = checkpoint(_prefer_fresh(stored, _review_documents(pages.page_reviews(feeds.read("fetched_pages")))))
-    store = document_store(root, "review_docs")
-    changes = merged.where("action != 'kept'")
-    if not root.is_same_as(feeds.root):
-        not_copied = merged.where("action = 'kept'").join(store.read(), ["entity_id", *documents.VERSION], "left_anti")
-        changes = changes.unionByName(not_copied)
+    return store_review_lists(feeds, root, copy_kept=not root.is_same_as(feeds.root))
+
+
+def store_review_lists(feeds: Feeds, root: Location, copy_kept: bool = False) -> DataFrame:
+    """Stored documents are summed up where they are parsed; their bodies move only if they are to be copied."""
+    summaries = documents.review_lists(feeds.read("review_docs"), carry=["body"]).select(
+        "track_id",
+        *documents.VERSION,
+        F.when(F.lit(copy_kept), F.col("body")).alias("body"),
+        F.size("reviews").cast("bigint").alias("review_count"),
+        F.try_variant_get(F.get("reviews", 0), "$.review", "string").alias("first_review"),
+    )
+    stored = latest_per_key(summaries, ["track_id"], documents.VERSION)
+    fresh = _review_documents(pages.page_reviews(feeds.read("fetched_pages")))
+    merged, store = checkpoint(with_checksum(_prefer_fresh(stored, fresh))), DocumentStore(root, "review_docs")
+    changes = merged.where("body IS NOT NULL")
+    if store.exists():
+        held = store.lookup(changes).select("entity_id", *documents.VERSION, "checksum")
+        changes = checkpoint(without(changes, held))
     store.replace_keys(changes, changes.select(*store.columns))
     return merged.selectExpr("entity_id AS track_id", "action", "review_count", "first_review")
 
@@ -84,23 +102,17 @@ def new_reviews_since_load(
     return appended.select(*REVIEWS.columns)
 
 
-def _prefer_fresh(stored_lists: DataFrame, fresh: DataFrame) -> DataFrame:
+def _prefer_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Each track's fresh document or else its stored one, with the ``action`` that this amounts to."""
-    stored = stored_lists.withColumns(
-        {
-            "review_count": F.size("reviews").cast("bigint"),
-            "first_review": F.try_variant_get(F.get("reviews", 0), "$.review", "string"),
-        }
-    )
     return (
         stored.alias("stored")
         .join(fresh.alias("fresh"), "track_id", "full")
         .selectExpr(
             "track_id AS entity_id",
-            "if(fresh.body IS NULL, 'kept', if(stored.body IS NULL, 'inserted', 'replaced')) AS action",
+            "if(fresh.body IS NULL, 'kept', if(stored.run_date IS NULL, 'inserted', 'replaced')) AS action",
             "fresh.fetched_at",
             # The fresh list must be the one that loads pick, even if the stored one claims a later run.
-            "greatest(fresh.run_date, stored.run_date) AS run_date",
+            "greatest(fresh.run_date, stored.run_date + if(stored.file_path > fresh.file_path, 1, 0)) AS run_date",
             *(
                 f"if(fresh.body IS NULL, stored.{name}, fresh.{name}) AS {name}"
                 for name in ("file_path", "body", "review_count", "first_review")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from musicmart import schemas
 from musicmart.functions import values
 from musicmart.functions.dates import is_one_of
-from musicmart.operators.frames import union_all
-from musicmart.operators.validation import typed_value
+from musicmart.operators.frames import union_all, without
+from musicmart.operators.validation import accepted_rows, typed_value
+from musicmart.plans.quality import judged_documents
 from musicmart.schemas import TableSpec
 from musicmart.session import run_together
 from musicmart.sources import charts, documents
@@ -18,8 +19,8 @@ from musicmart.sources.feeds import Feeds
 from musicmart.sources.tables import flatten
 from musicmart.storage.location import Location
 from musicmart.storage.run_log import record_counts
-from musicmart.storage.scratch import output_folder
-from musicmart.storage.stage import review_versions, stage_set
+from musicmart.storage.scratch import checkpoint, output_folder
+from musicmart.storage.stage import review_versions, stage_set, withdrawn_rows
 from musicmart.storage.table import CSV, Table
 
 SNAPSHOT_SCHEMA = (
@@ -38,7 +39,7 @@ def chart_snapshot(
     feeds, root = Feeds(spark, input_dir), output_folder(spark, output_dir)
     snapshot_table(root).replace_partitions(snapshot_rows(feeds.read("chart_rows", run_dates)))
     written = snapshot_table(root).read(run_dates)
-    read = feeds.read("chart_rows", run_dates, for_parsing=False)
+    read = feeds.read("chart_rows", run_dates)
     record_counts(root, "chart_snapshot", "write", {"rows_read": read.count(), "rows_written": written.count()})
     return written
 
@@ -61,7 +62,7 @@ def stage_page_files(
 def stage_listing(spark: SparkSession, folder: str) -> DataFrame:
     """List the uploaded CSV files with their table, run date, size and upload time, to look over before a load."""
     pieces = F.split("file_path", "/")
-    return Feeds(spark, folder).read("stage_files", for_parsing=False).select(
+    return Feeds(spark, folder).read("stage_files").select(
         "file_path",
         F.get(pieces, 1).alias("table_name"),
         values.to_date(F.get(pieces, 2)).alias("run_date"),
@@ -81,18 +82,32 @@ def snapshot_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_dates(feeds: Feeds, root: Location, spec: TableSpec, run_dates: Collection[date] | None) -> None:
-    """Replace a set's folders of the given run dates, or of all.
+def read_once(feeds: Feeds, feed: str, run_dates: Collection[date] | None) -> DataFrame:
+    """A feed's rows for staging: chart lines as they are, documents parsed and judged once for all their tables."""
+    raw = feeds.read(feed, run_dates)
+    return raw if feed == "chart_rows" else checkpoint(judged_documents(raw, feed))
 
-    Nothing is validated here: a bad value is staged as it is, so that the load can say what was wrong with it.
-    """
-    raw = feeds.read(spec.feed, run_dates)
-    stage_set(root, spec).replace_partitions(flatten(raw if spec is schemas.TRACK_CHART else raw.distinct(), spec))
 
+def stage_dates(raw: DataFrame, root: Location, spec: TableSpec, run_dates: Collection[date] | None) -> None:
+    """Replace a set's folders of the given run dates, or of all in ``raw``, and note the rows that they lose.
 
-def stage_reviews(feeds: Feeds, root: Location, run_dates: Collection[date] | None) -> DataFrame:
-    """Replace the staged reviews of the tracks whose newest document lies in the run dates, and return those tracks."""
-    lists = documents.latest_review_lists(feeds.read(schemas.REVIEWS.feed, run_dates))
+    Nothing is validated here: a bad value is staged as it is, so that the load can say what was wrong with it.
+    """
+    stage, records = stage_set(root, spec), flatten(raw, spec)
+    if spec is not schemas.TRACK_CHART:
+        records = records.distinct()
+    if schemas.MISTYPED not in records.columns:
+        records = records.withColumn(schemas.MISTYPED, F.lit(None).cast("string"))
+    again = stage.written_partitions(stage.partitions_of(records) if run_dates is None and stage.exists() else run_dates)
+    if again:
+        before, after = accepted_rows(stage.read(again), spec).distinct(), accepted_rows(records, spec)
+        withdrawn_rows(root, spec).append(without(before, after, spec.optional_columns))
+    stage.replace_partitions(records, also=again)
+
+
+def stage_reviews(raw: DataFrame, root: Location) -> DataFrame:
+    """Replace the staged reviews of the tracks whose newest document is in ``raw``, and return those tracks."""
+    lists = documents.latest_review_lists(raw)
     newest = review_versions(root).replace_unless_newer(lists, documents.VERSION)
     stage_set(root, schemas.REVIEWS).replace_keys(newest, documents.review_records(newest).drop("file_path").distinct())
     return newest.select("track_id")
@@ -106,12 +121,14 @@ def _stage_and_count(
     run_dates: Collection[date] | None,
 ) -> DataFrame:
     feeds, root = Feeds(spark, input_dir), output_folder(spark, output_dir)
+    names = sorted({spec.feed for spec in specs})
+    raw = dict(zip(names, run_together(spark, lambda feed: read_once(feeds, feed, run_dates), names)))
 
     def stage(spec: TableSpec) -> DataFrame:
         if spec is schemas.REVIEWS:
-            stage_reviews(feeds, root, run_dates)
+            stage_reviews(raw[spec.feed], root)
         else:
-            stage_dates(feeds, root, spec, run_dates)
+            stage_dates(raw[spec.feed], root, spec, run_dates)
         written = stage_set(root, spec).read()
         return written.withColumns({"table_name": F.lit(spec.name), "entity_id": F.col(spec.entity_id)}).select(
             "table_name", "run_date", "entity_id"

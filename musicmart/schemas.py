@@ -24,6 +24,9 @@ FEED_SCHEMAS = {
     "stage_files": "file_path string, uploaded_at timestamp_ntz, body string",
 }
 
+# Beside a record's fields: the first of them that has to be a JSON string and was written as something else.
+MISTYPED = "mistyped"
+
 CHART_FOLDER = "downloads/charts"
 STAGE_FOLDER = "transform"
 DOCUMENT_FOLDERS = {
@@ -63,6 +66,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def optional_columns(self) -> list[str]:
+        return [field.name for field in self.fields if not field.required]
+
     @property
     def entity_id(self) -> str:
         """The column naming the track, album or artist that a row is about."""

@@ -1,7 +1,8 @@
 """From stored JSON documents to the text records of the warehouse tables.
 
 Every function takes rows of ``file_path``, ``run_date`` and ``body`` and keeps the first two beside its fields.
-A value that must be a string and is not becomes null; all other checks are left to the load.
+Values are kept as text and all checks are left to the load. Since text cannot show that a value should have been a
+JSON string, ``MISTYPED`` names such a field.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,8 @@ from musicmart.functions.json_values import (
 from musicmart.operators.batching import explode_evenly
 from musicmart.operators.frames import select_once
 from musicmart.operators.selection import latest_per_key
-from musicmart.schemas import ALBUM, ARTIST, INFORMATION, REVIEWS, TRACK, TableSpec
+from musicmart.operators.validation import checked_rows
+from musicmart.schemas import ALBUM, ARTIST, INFORMATION, MISTYPED, REVIEWS, TRACK, TableSpec
 
 # Later documents of an entity sort after earlier ones by these columns.
 VERSION = ("run_date", "file_path")
@@ -44,7 +46,12 @@ DOCUMENT_SCHEMAS = {
 
 
 def parse_bodies(files: DataFrame, feed: str) -> DataFrame:
-    """Add ``doc``, the body parsed by the feed's schema; null unless the body is a well-formed JSON object."""
+    """Add ``doc``, the body parsed by the feed's schema; null unless the body is a well-formed JSON object.
+
+    Files that have it already stay as they are, so a job that needs a feed several times can parse it once.
+    """
+    if "doc" in files.columns:
+        return files
     body = F.col("body")
     if feed == REVIEWS.feed:
         body = label_first_list(body, "_first_key", "_first_list")
@@ -54,41 +61,39 @@ def parse_bodies(files: DataFrame, feed: str) -> DataFrame:
 def document_fields(spec: TableSpec) -> dict[str, Column]:
     """The record that a parsed ``doc`` gives to the track, album, artist or information table."""
 
-    def string(key: str) -> Column:
-        return string_value(F.col(f"doc.{key}"))
-
-    def text(key: str) -> Column:
-        return text_value(F.col(f"doc.{key}"))
+    def values(*keys: str) -> dict[str, Column]:
+        return {key: F.col(f"doc.{key}") for key in keys}
 
+    own_id = {spec.entity_id: string_value(F.col("doc.id"))}
     if spec is TRACK:
-        return {
-            "track_id": string("id"),
-            "album_id": string_value(member(F.col("doc.album"), "id")),
-            "name": string("name"),
-            "duration_ms": text("duration_ms"),
-        }
+        return own_id | _record({"album_id": named_album(), **values("name")}, values("duration_ms"))
     if spec is ALBUM:
-        return {
-            "album_id": string("id"),
-            "name": string("name"),
-            "total_tracks": text("total_tracks"),
-            "album_type": string("album_type"),
-            "release_date": text("release_date"),
-            "release_date_precision": string("release_date_precision"),
-        }
+        strings = values("name", "album_type", "release_date_precision")
+        return own_id | _record(strings, values("total_tracks", "release_date"))
     if spec is ARTIST:
-        return {"artist_id": string("id"), "name": string("name"), "type": string("type")}
+        return own_id | _record(values("name", "type"), {})
     if spec is INFORMATION:
-        return {
-            "track_id": paths.document_id(F.col("file_path")),
-            "listeners": text("listeners"),
-            "length": text("length"),
-            "page_url": string("page_url"),
-            "introduction": text("introduction"),
-        }
+        scraped = _record(values("page_url"), values("listeners", "length", "introduction"))
+        return {"track_id": paths.document_id(F.col("file_path"))} | scraped
     raise ValueError(f"A document does not map to one row of {spec.name}.")
 
 
+def named_album() -> Column:
+    """The JSON value by which a parsed track ``doc`` names its album."""
+    return member(F.col("doc.album"), "id")
+
+
+def named_entities(tracks: DataFrame) -> DataFrame:
+    """The ``kind`` and ``entity_id`` of each album and artist that a parsed track names, with its ``track_id``."""
+
+    def entity(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), string_value(value).alias("entity_id"))
+
+    artists = F.transform(F.coalesce(credited_artists(), F.array()), lambda artist: entity("artists", artist["id"]))
+    named = F.inline(F.array_append(artists, entity("albums", named_album())))
+    return tracks.select(string_value(F.col("doc.id")).alias("track_id"), named).dropna()
+
+
 def credited_artists() -> Column:
     """The objects in a parsed track ``doc``'s list of artists."""
     return F.array_compact(elements(F.col("doc.artists"), _object_of("id")))
@@ -96,22 +101,23 @@ def credited_artists() -> Column:
 
 def entity_records(files: DataFrame, spec: TableSpec) -> DataFrame:
     """One track, album, artist or information record per document that says which entity it describes."""
-    records = select_once(_documents(files, spec.feed), VERSION, document_fields(spec))
+    records = select_once(parsed_documents(files, spec.feed), VERSION, document_fields(spec))
     return records.where(F.isnotnull(spec.entity_id))
 
 
 def credit_records(files: DataFrame) -> DataFrame:
-    """One record per artist that a track document lists."""
-    tracks = _documents(files, TRACK.feed).withColumn("track_id", string_value(F.col("doc.id")))
-    credits = tracks.where(F.isnotnull("track_id")).select(*VERSION, "track_id", F.inline(credited_artists()))
-    return credits.select(*VERSION, "track_id", string_value(F.col("id")).alias("artist_id"))
+    """One record per artist that a track document lists, with its ``place`` in the list."""
+    tracks = parsed_documents(files, TRACK.feed).withColumn("track_id", string_value(F.col("doc.id")))
+    listed = F.posexplode(credited_artists()).alias("place", "artist")
+    credits = tracks.where(F.isnotnull("track_id")).select(*VERSION, "track_id", listed)
+    return select_once(credits, [*VERSION, "track_id", "place"], _record({"artist_id": F.col("artist.id")}, {}))
 
 
 def tag_records(files: DataFrame) -> DataFrame:
     """One record per information document and distinct tag. A lone string counts as a list of one."""
     genres = F.col("doc.genres")
     tags = F.array_distinct(F.array_compact(F.transform(F.coalesce(elements(genres), F.array(genres)), string_value)))
-    tracks = _documents(files, INFORMATION.feed).withColumn("track_id", paths.document_id(F.col("file_path")))
+    tracks = parsed_documents(files, INFORMATION.feed).withColumn("track_id", paths.document_id(F.col("file_path")))
     return tracks.where(F.isnotnull("track_id")).select(*VERSION, "track_id", F.explode(tags).alias("tag"))
 
 
@@ -120,32 +126,47 @@ def has_review_list() -> Column:
     return F.coalesce(F.col("doc._first_key") != "", F.lit(False))
 
 
-def latest_review_lists(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def review_lists(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The ``track_id`` and the list of ``reviews`` of every review document."""
+    lists = parsed_documents(files, REVIEWS.feed).where(has_review_list())
+    return lists.selectExpr("doc._first_key AS track_id", *VERSION, *carry, "doc._first_list AS reviews")
+
+
+def latest_review_lists(files: DataFrame) -> DataFrame:
     """Per ``track_id``, the list of ``reviews`` in its latest review document, even if that list is empty."""
-    lists = (
-        _documents(files, REVIEWS.feed)
-        .where(has_review_list())
-        .select(F.col("doc._first_key").alias("track_id"), *VERSION, *carry, F.col("doc._first_list").alias("reviews"))
-    )
-    return latest_per_key(lists, ["track_id"], VERSION)
+    return latest_per_key(review_lists(files), ["track_id"], VERSION)
 
 
 def review_records(lists: DataFrame) -> DataFrame:
     """One record per object in the lists that :func:`latest_review_lists` gives, repeats included."""
-    listed = explode_evenly(lists, "track_id", "reviews", "element")
-    item = as_object(F.col("element"), _object_of("review", "date", "likes"))
-    return (
-        select_once(listed, [*VERSION, "track_id"], {"item": item})
-        .where(F.isnotnull("item"))
-        .select(
-            *VERSION,
-            "track_id",
-            string_value(F.col("item.review")).alias("review"),
-            text_value(F.col("item.date")).alias("review_date"),
-            text_value(F.col("item.likes")).alias("likes"),
-        )
-    )
-
-
-def _documents(files: DataFrame, feed: str) -> DataFrame:
+    return _review_fields(_review_items(explode_evenly(lists, "track_id", "reviews", "element")).dropna(subset="item"))
+
+
+def review_marks(files: DataFrame) -> DataFrame:
+    """Per track whose latest document has a valid review, the time of the newest as ``mark``. No text is shuffled."""
+    listed = review_lists(files).withColumn("element", F.explode_outer("reviews"))
+    checked = checked_rows(_review_fields(_review_items(listed)), REVIEWS, VERSION)
+    newest = F.max(F.struct(*VERSION, F.isnull("bad_field").alias("is_valid"), F.col("review_date").alias("mark")))
+    marks = checked.groupBy("track_id").agg(newest.alias("newest"))
+    return marks.where("newest.is_valid").select("track_id", "newest.mark")
+
+
+def parsed_documents(files: DataFrame, feed: str) -> DataFrame:
+    """The finished files whose body is a JSON object, with that object as ``doc``."""
     return parse_bodies(files.where(F.endswith("file_path", F.lit(".json"))), feed).where(F.isnotnull("doc"))
+
+
+def _review_items(listed: DataFrame) -> DataFrame:
+    item = as_object(F.col("element"), _object_of("review", "date", "likes"))
+    return select_once(listed, [*VERSION, "track_id"], {"item": item})
+
+
+def _review_fields(items: DataFrame) -> DataFrame:
+    others = {"review_date": F.col("item.date"), "likes": F.col("item.likes")}
+    return select_once(items, [*VERSION, "track_id"], _record({"review": F.col("item.review")}, others))
+
+
+def _record(strings: dict[str, Column], others: dict[str, Column]) -> dict[str, Column]:
+    """The texts of some JSON values, of which the ``strings`` have to be written as such."""
+    faults = (F.when(~F.schema_of_variant(value).isin("STRING", "VOID"), name) for name, value in strings.items())
+    return {name: text_value(value) for name, value in (strings | others).items()} | {MISTYPED: F.coalesce(*faults)}

@@ -1,6 +1,5 @@
 """The raw feeds of an input folder, whichever way they are laid out."""
 
-from collections import Counter
 from collections.abc import Collection
 from datetime import date
 from functools import cached_property
@@ -14,7 +13,7 @@ from musicmart.functions.dates import is_one_of
 from musicmart.operators.frames import broadcast_if_small, small_table, union_all
 from musicmart.schemas import CHART_FOLDER, DOCUMENT_FOLDERS, FEED_SCHEMAS, STAGE_FOLDER
 from musicmart.sources import charts, files
-from musicmart.storage.document_store import STORE_FOLDER, document_store
+from musicmart.storage.document_store import STORE_FOLDER, DocumentStore
 from musicmart.storage.location import Location
 
 _LOOSE_FILES = {
@@ -23,9 +22,8 @@ _LOOSE_FILES = {
     **{feed: (folder, files.document_rows) for feed, folder in DOCUMENT_FOLDERS.items()},
 }
 
-# Spark gives a task at least 4 MiB of a file. Packed text is so dense that 128 KiB are already worth a core.
-_SMALLEST_SPLIT = 4 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
+# A nested JSON object that repeats a key is well-formed, which Spark accepts only with this setting.
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 # By default a stream ignores files whose time stamp is a week behind the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -40,31 +38,34 @@ class Feeds:
 
     * ``FEED.parquet``: many small files packed into one table, the layout for a long history;
     * ``downloads/`` and ``transform/``: loose chart, document and staged files, as other tools leave them;
-    * ``store/FEED``: the documents that this library's own jobs have stored.
+    * ``store/FEED``: the documents that this library's own jobs have stored, here or in a separate ``store``.
 
     With ``fetched_since``, only responses from that date on are read, and only the pages of tracks that were fetched
     from then on. Such a track's earlier pages are included, because its document is made from all of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fetched_since: date | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, fetched_since: date | None = None, store: Location | None = None
+    ):
         self.spark = spark
         self.root = Location(spark, folder)
         self.fetched_since = fetched_since
         if not self.root.exists():
             raise FileNotFoundError(f"The input folder {folder} does not exist.")
+        self._store_roots = [self.root] if store is None or store.is_same_as(self.root) else [self.root, store]
+        spark.conf.set(_REPEATED_KEYS_SETTING, "true")
 
     def holds(self, feed: str) -> bool:
-        places = [f"{feed}.parquet", f"{STORE_FOLDER}/{feed}", *_LOOSE_FILES.get(feed, ())[:1]]
-        return any((self.root / place).exists() for place in places)
-
-    def read(self, feed: str, run_dates: Collection[date] | None = None, *, for_parsing: bool = True) -> DataFrame:
-        """The rows of a feed, or of some of its run dates. Pass ``for_parsing=False`` if little is done per row."""
-        parts = self._loose_files(feed, self.spark.read)
-        if (packed := self.root / f"{feed}.parquet").exists():
-            rows = self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(packed.uri)
-            parts.append(self._spread_small_file(rows, packed) if for_parsing else rows)
-        if (self.root / STORE_FOLDER / feed).exists():
-            parts.append(document_store(self.root, feed).read().select("file_path", "run_date", "body"))
+        places = [f"{feed}.parquet", *_LOOSE_FILES.get(feed, ())[:1]]
+        return any((self.root / place).exists() for place in places) or bool(self._stores(feed))
+
+    def read(self, feed: str, run_dates: Collection[date] | None = None) -> DataFrame:
+        """The rows of a feed, or of some of its run dates."""
+        parts = [
+            *self._loose_files(feed, self.spark.read),
+            *self._packed_files(feed),
+            *(store.read_all_runs().select("file_path", "run_date", "body") for store in self._stores(feed)),
+        ]
         rows = union_all(parts) if parts else small_table(self.spark, [], FEED_SCHEMAS[feed])
         if self.fetched_since is not None and "fetched_at" in rows.columns:
             rows = self._recently_fetched(rows)
@@ -74,11 +75,27 @@ class Feeds:
             rows = rows.where(self._in_path_range(run_dates))
         return rows.where(is_one_of(run_date_of(feed), run_dates))
 
-    def rows_by_run_date(self) -> dict[date, int]:
-        """How many chart lines and documents each run date has."""
-        documents = union_all(self.read(feed, for_parsing=False).select("run_date") for feed in DOCUMENT_FOLDERS)
-        counts = Counter(dict(documents.groupBy("run_date").count().collect()))
-        return dict(counts + Counter({day: folder.lines for day, folder in self._chart_folders.items()}))
+    @property
+    def chart_dates(self) -> list[date]:
+        return sorted(self._chart_folders)
+
+    def fingerprints(self, feed: str) -> dict[date, str]:
+        """For each run date of the charts or a document feed, a value that changes if a file comes, goes or changes.
+
+        It is made from paths, and from modification times or the store's checksums. No body is read.
+        """
+        written = F.xxhash64("_metadata.file_modification_time", "_metadata.file_size")
+        parts = [rows.withColumn("checksum", written) for rows in self._packed_files(feed)]
+        parts += [store.read_all_runs() for store in self._stores(feed)]
+        if (folder := self.root / _LOOSE_FILES[feed][0]).exists():
+            listed = {"run_date": F.col("written_at").cast("date"), "checksum": F.xxhash64("written_at", "size")}
+            parts.append(files.read_files(self.spark.read, folder.uri).withColumns(listed))
+        if not parts:
+            return {}
+        identity = ["file_path", "checksum", *(["run_date"] if feed in DOCUMENT_FOLDERS else [])]
+        total = F.bit_xor(F.xxhash64("file_path", "checksum")).cast("string")
+        distinct = union_all(part.select(*identity) for part in parts).distinct()
+        return dict(distinct.groupBy(run_date_of(feed).alias("day")).agg(total).where("day IS NOT NULL").collect())
 
     def stream(self, feed: str, max_bytes_per_batch: int) -> DataFrame:
         """The feed's packed and loose files as they land. The document store changes in place and is left out."""
@@ -87,26 +104,25 @@ class Feeds:
             return self.spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_ANY_FILE_AGE)
 
         parts = self._loose_files(feed, reader())
-        if (packed := self.root / f"{feed}.parquet").exists():
+        if (self.root / f"{feed}.parquet").exists():
             # As a pattern the name may match one file or a folder; as a plain path it would have to be a folder.
-            rows = reader().schema(FEED_SCHEMAS[feed]).parquet((self.root / f"{{{feed}.parquet}}").uri)
-            parts.append(self._spread_small_file(rows, packed))
+            parts.append(reader().schema(FEED_SCHEMAS[feed]).parquet((self.root / f"{{{feed}.parquet}}").uri))
         if not parts:
             raise FileNotFoundError(f"{self.root.uri} holds no {feed} feed to watch.")
         return union_all(parts)
 
     def stored_ids(self, feed: str, name: str = "entity_id") -> DataFrame:
         """The distinct ids that have a document file, whatever is in it. Only the paths are read."""
-        ids = self.read(feed, for_parsing=False).select(paths.document_id(F.col("file_path")).alias(name))
+        ids = self.read(feed).select(paths.document_id(F.col("file_path")).alias(name))
         return ids.dropna().distinct()
 
     @cached_property
     def _chart_folders(self) -> dict[date, Row]:
-        """The number of lines and the first and last path of each date: one row per calendar day, from paths alone."""
+        """The first and last path of each date: one row per calendar day, from paths alone."""
         folders = (
-            self.read("chart_rows", for_parsing=False)
+            self.read("chart_rows")
             .groupBy(paths.folder_name(F.col("file_path")).alias("name"))
-            .agg(F.count("*").alias("lines"), F.min("file_path").alias("first"), F.max("file_path").alias("last"))
+            .agg(F.min("file_path").alias("first"), F.max("file_path").alias("last"))
         )
         return {row.day: row for row in folders.withColumn("day", values.to_date(F.col("name"))).dropna().collect()}
 
@@ -129,9 +145,9 @@ class Feeds:
             return []
         return [to_rows(files.read_files(reader, (self.root / folder).uri))]
 
-    def _spread_small_file(self, rows: DataFrame, packed: Location) -> DataFrame:
-        """Share out a single file that Spark would parse on very few cores. Larger inputs are not shuffled."""
-        size = packed.file_size() or 0
-        tasks = min(size // _BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
-        splits = size // _SMALLEST_SPLIT + 1
-        return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * splits else rows
+    def _packed_files(self, feed: str) -> list[DataFrame]:
+        packed = self.root / f"{feed}.parquet"
+        return [self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(packed.uri)] if packed.exists() else []
+
+    def _stores(self, feed: str) -> list[DocumentStore]:
+        return [DocumentStore(root, feed) for root in self._store_roots if (root / STORE_FOLDER / feed).exists()]

@@ -33,6 +33,7 @@ def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return files.select(
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        F.col("_metadata.file_size").alias("size"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 

@@ -1,12 +1,15 @@
 """From batched catalogue responses to single track, album and artist entries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musicmart.functions.json_values import as_object, elements, member, parse_object, string_value
 from musicmart.operators.frames import select_once
+from musicmart.operators.validation import accepted_rows
 from musicmart.schemas import CATALOG_KINDS
-from musicmart.sources.documents import DOCUMENT_SCHEMAS
+from musicmart.sources.documents import DOCUMENT_SCHEMAS, document_fields
 
 # Later entries of an entity sort after earlier ones by these columns.
 VERSION = ("fetched_at", "response_id", "position")
@@ -32,4 +35,11 @@ def response_entries(responses: DataFrame) -> DataFrame:
 def as_documents(entries: DataFrame, kind: str) -> DataFrame:
     """The entries of one kind with a ``doc`` column, as if each had been parsed from a stored document."""
     schema = DOCUMENT_SCHEMAS[CATALOG_KINDS[kind].feed]
-    return select_once(entries.where(F.col("kind") == kind), VERSION, {"doc": as_object(F.col("entry"), schema)})
+    own = entries.where(F.col("kind") == kind)
+    return select_once(own, own.columns, {"doc": as_object(F.col("entry"), schema)})
+
+
+def accepted_entries(entries: DataFrame, kind: str, carry: Sequence[str]) -> DataFrame:
+    """The typed rows of the entries of one kind that a load would accept."""
+    spec = CATALOG_KINDS[kind]
+    return accepted_rows(select_once(as_documents(entries, kind), carry, document_fields(spec)), spec, carry)

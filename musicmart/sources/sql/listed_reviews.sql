@@ -1,6 +1,7 @@
 -- The unchecked objects in each track's latest review list.
 SELECT track_id, run_date,
        CASE WHEN json_type(item, '$.review') = 'VARCHAR' THEN nullif(item ->> '$.review', '') END AS review,
+       nullif(item ->> '$.review', '') AS review_text,
        nullif(item ->> '$.date', '') AS date_text,
        nullif(item ->> '$.likes', '') AS likes_text
 FROM (

@@ -21,7 +21,7 @@ def staged_records(feeds: Feeds, spec: TableSpec) -> DataFrame:
     split = lines.select(csv_text.split_fields(F.col("line")).alias("fields"))
     records = split.select(*(csv_text.field_at(F.col("fields"), n).alias(name) for n, name in enumerate(spec.columns)))
     own = stage_set(feeds.root, spec)
-    return records.unionByName(own.read().select(*spec.columns)) if own.exists() else records
+    return records.unionByName(own.read().drop("run_date"), allowMissingColumns=True) if own.exists() else records
 
 
 def staged_paths(feeds: Feeds, spec: TableSpec) -> DataFrame:
@@ -34,5 +34,5 @@ def staged_paths(feeds: Feeds, spec: TableSpec) -> DataFrame:
 
 
 def _uploaded_files(feeds: Feeds, spec: TableSpec) -> DataFrame:
-    files = feeds.read("stage_files", for_parsing=False)
+    files = feeds.read("stage_files")
     return files.where(F.startswith("file_path", F.lit(f"{STAGE_FOLDER}/{spec.name}/")))

@@ -55,35 +55,40 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.feeds = Feeds(spark, folder)
+        self._warehouse = Warehouse(self.feeds.root)
         self._opened: dict[TableSpec, DataFrame] = {}
 
     def rows(self, spec: TableSpec) -> DataFrame:
         if spec not in self._opened:
-            self._opened[spec] = self._open(spec, distinct=True)
+            rows = self.with_repeats(spec)
+            self._opened[spec] = rows if self.is_loaded(spec) else shared_distinct(rows)
         return self._opened[spec]
 
+    def with_repeats(self, spec: TableSpec) -> DataFrame:
+        """A table's rows, some perhaps more than once. Saves a shuffle where repeats cannot change the result."""
+        if self.is_loaded(spec):
+            return self._warehouse.table(spec).read().select(*spec.columns)
+        return valid_rows(self.feeds.read(spec.feed), spec)
+
+    def is_loaded(self, spec: TableSpec) -> bool:
+        return self._warehouse.table(spec).exists()
+
     @property
     def chart_with_repeats(self) -> DataFrame:
-        """The chart rows, some perhaps more than once. Saves a shuffle where repeats cannot change the result."""
-        return self._open(schemas.TRACK_CHART, distinct=False)
+        return self.with_repeats(schemas.TRACK_CHART)
 
     def chart_between(self, first_date: date | None, last_date: date | None) -> DataFrame:
-        """The chart rows of a period, both ends included and each optional. A loaded table reads only those dates."""
-        chart = self.track_chart
-        if first_date is not None:
-            chart = chart.where(F.col("chart_date") >= first_date)
-        if last_date is not None:
-            chart = chart.where(F.col("chart_date") <= last_date)
-        return chart
+        """The chart rows of a period, both ends included and each optional. Files of other dates are skipped."""
+        if first_date is None and last_date is None:
+            return self.track_chart
+        first_date, last_date = first_date or date.min, last_date or date.max
+        if self.is_loaded(schemas.TRACK_CHART):
+            return self.track_chart.where(F.col("chart_date").between(first_date, last_date))
+        dates = [day for day in self.feeds.chart_dates if first_date <= day <= last_date]
+        return shared_distinct(charts.accepted_lines(self.feeds.read("chart_rows", dates)))
 
     def create_views(self, specs: Iterable[TableSpec] = schemas.ALL_TABLES) -> None:
-        """Let the session's SQL use the tables by name."""
+        """Let the session's SQL use the tables by name. A loaded table shows its surrogate ``id`` too."""
         for spec in specs:
-            self.rows(spec).createOrReplaceTempView(spec.name)
-
-    def _open(self, spec: TableSpec, distinct: bool) -> DataFrame:
-        loaded = Warehouse(self.feeds.root).table(spec)
-        if loaded.exists():
-            return loaded.read().select(*spec.columns)
-        rows = valid_rows(self.feeds.read(spec.feed), spec)
-        return shared_distinct(rows) if distinct else rows
+            rows = self._warehouse.table(spec).read() if self.is_loaded(spec) else self.rows(spec)
+            rows.createOrReplaceTempView(spec.name)

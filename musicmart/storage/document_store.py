@@ -1,16 +1,37 @@
 """The raw store for the JSON documents that the jobs produce."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from musicmart.schemas import DOCUMENT_FILE
 from musicmart.storage.location import Location
-from musicmart.storage.table import KeyedTable
+from musicmart.storage.table import KeyedTable, Table
 
 STORE_FOLDER = "store"
 
 
-def document_store(root: Location, feed: str) -> KeyedTable:
+class DocumentStore(KeyedTable):
     """The current document of every entity of a feed: one row each, since a file each would not scale.
 
-    ``fetched_at`` is when the newest response or page behind the document was fetched, if that is known.
+    ``fetched_at`` is when the newest response or page behind the document was fetched, if that is known. ``checksum``
+    shows a change without the body being read. A document that one of a later run date replaces stays part of the feed,
+    as the files of earlier runs do; one that is replaced within its run date is gone.
     """
-    schema = f"entity_id string, fetched_at timestamp_ntz, {DOCUMENT_FILE}"
-    return KeyedTable(root / STORE_FOLDER / feed, schema, ["entity_id"])
+
+    def __init__(self, root: Location, feed: str):
+        schema = f"entity_id string, fetched_at timestamp_ntz, {DOCUMENT_FILE}, checksum bigint"
+        super().__init__(root / STORE_FOLDER / feed, schema, ["entity_id"])
+        self._superseded = Table(root / STORE_FOLDER / "superseded" / feed, schema)
+
+    def read_all_runs(self) -> DataFrame:
+        return self.read().unionByName(self._superseded.read())
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        if self.exists():
+            successors = rows.selectExpr("entity_id", "run_date AS next_run")
+            self._superseded.append(self.lookup(keys).join(successors, "entity_id").where("run_date < next_run"))
+        super().replace_keys(keys, rows)
+
+
+def with_checksum(files: DataFrame) -> DataFrame:
+    return files.withColumn("checksum", F.xxhash64("body"))

@@ -63,7 +63,6 @@ class ScratchTables:
 
     def __init__(self, spark: SparkSession):
         self._folder = OwnFolder(shared_folder(spark), "musicmart-scratch")
-        self._tables = 0
 
     def __enter__(self) -> "ScratchTables":
         return self
@@ -72,7 +71,6 @@ class ScratchTables:
         self._folder.remove()
 
     def save(self, rows: DataFrame) -> DataFrame:
-        self._tables += 1
-        path = (self._folder.location / f"table-{self._tables}").uri
+        path = OwnFolder(self._folder.location, "table").location.uri
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

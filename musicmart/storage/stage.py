@@ -1,21 +1,26 @@
 """The CSV sets from which the warehouse loads."""
 
-from musicmart.schemas import REVIEWS, TableSpec
+from musicmart.schemas import MISTYPED, REVIEWS, TableSpec
 from musicmart.storage.location import Location
 from musicmart.storage.table import CSV, KeyedTable, Table
 
 
 def stage_set(root: Location, spec: TableSpec) -> Table:
-    """The staged text records of a table, in one folder per run date.
+    """The staged text records of a table, followed by ``MISTYPED``, in one folder per run date.
 
     Reviews are replaced by track and not by date, so they are bucketed by track, with the run date as a last field.
     """
-    location, schema = root / "stage" / spec.name, f"{spec.text_schema}, run_date date"
+    location, schema = root / "stage" / spec.name, f"{spec.text_schema}, {MISTYPED} string, run_date date"
     if spec is REVIEWS:
         return KeyedTable(location, schema, ["track_id"], file_format=CSV)
     return Table(location, schema, partition_by="run_date", file_format=CSV)
 
 
+def withdrawn_rows(root: Location, spec: TableSpec) -> Table:
+    """The rows that a date lost when it was staged again. They wait here for the daily cycle to unload them."""
+    return Table(root / "control/withdrawn" / spec.name, spec.schema)
+
+
 def review_versions(root: Location) -> KeyedTable:
     """Which review document of each track is the newest seen so far.
 

@@ -1,35 +1,54 @@
 """The eight warehouse tables of a folder."""
 
+import math
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from musicmart.operators.frames import broadcast_if_small, without
+from musicmart.operators.frames import without
+from musicmart.operators.skew import one_salt
 from musicmart.schemas import ALL_TABLES, REVIEWS, TRACK_CHART, TableSpec
+from musicmart.session import parallelism
 from musicmart.storage.location import Location
+from musicmart.storage.scratch import checkpoint
 from musicmart.storage.table import KeyedTable, Table
 
+# A date's rows are shared by this fraction of the session's tasks, each of which writes one file of it.
+_TASKS_PER_DATE = 1 / 8
+
+
+class ChartTable(Table):
+    """The chart, by date. One shuffle both drops the repeats among the rows it is given and lays out their files."""
+
+    def __init__(self, location: Location):
+        super().__init__(location, TRACK_CHART.schema, partition_by="chart_date", numbered=True)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        tasks = parallelism(self.location.spark)
+        part = one_salt(F.lit(math.ceil(tasks * _TASKS_PER_DATE)), *TRACK_CHART.columns)
+        shuffled = rows.withColumn("_part", part).repartition(tasks, "chart_date", "_part")
+        return shuffled.distinct().drop("_part").sortWithinPartitions("chart_date", "region", "now_rank")
+
 
 class Warehouse:
-    """Parquet tables under ``warehouse/``. Charts are partitioned by date, and reviews are bucketed by track."""
+    """Parquet tables under ``warehouse/``. Charts are partitioned by date; all others are keyed by their entity."""
 
     def __init__(self, root: Location):
         self.location = root / "warehouse"
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> ChartTable | KeyedTable:
         location = self.location / spec.name
-        if spec is REVIEWS:
-            return KeyedTable(location, spec.schema, ["track_id"], numbered=True)
         if spec is TRACK_CHART:
-            order = list(dict.fromkeys(["chart_date", "region", *spec.columns]))
-            return Table(location, spec.schema, partition_by="chart_date", sort_by=order, numbered=True)
-        return Table(location, spec.schema, sort_by=spec.columns, numbered=spec.numbered)
+            return ChartTable(location)
+        order = () if spec is REVIEWS else spec.columns
+        return KeyedTable(location, spec.schema, [spec.entity_id], sort_by=order, numbered=spec.numbered)
 
-    def rebuild(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, numbering its rows from 1, and return what was written."""
+    def rebuild(self, spec: TableSpec, rows: DataFrame, keep_repeats: bool = False) -> DataFrame:
+        """Create or replace a table from the distinct ``rows``, numbered from 1, and return what was written."""
         table = self.table(spec)
-        table.replace(rows)
+        table.replace(rows if keep_repeats or spec is TRACK_CHART else rows.distinct())
         return table.read()
 
     def add_unseen(self, spec: TableSpec, rows: DataFrame, chart_dates: Collection[date] | None = None) -> DataFrame:
@@ -40,11 +59,22 @@ class Warehouse:
         """
         table = self.table(spec)
         known = table.read(chart_dates if spec is TRACK_CHART else None)
-        if spec is not TRACK_CHART and known.inputFiles():
-            entities = broadcast_if_small(rows.select(spec.entity_id).distinct())
-            known = known.join(entities, spec.entity_id, "left_semi")
-        optional = [field.name for field in spec.fields if not field.required]
-        return table.append(without(rows.distinct(), known, optional))
+        if spec is not TRACK_CHART:
+            rows = rows.distinct()
+        if not known.inputFiles():
+            return table.append(rows)
+        if spec is not TRACK_CHART:
+            known = table.lookup(rows.select(spec.entity_id).distinct())
+        return table.append(without(rows, known, spec.optional_columns))
+
+    def remove(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Take ``rows`` out of a table. Only their dates or their entities are written again, with the same ids."""
+        table, rows = self.table(spec), checkpoint(rows)
+        if spec is TRACK_CHART:
+            dates = table.partitions_of(rows)
+            table.rewrite_partitions(dates, without(table.read(dates), rows))
+        else:
+            table.replace_keys(rows, without(table.lookup(rows), rows, spec.optional_columns))
 
     def register(self, database: str) -> None:
         """Declare the tables in the session's catalog, for SQL users and dashboards. Call it again after a load.
@@ -58,12 +88,10 @@ class Warehouse:
             table.create_if_missing()
             if isinstance(table, KeyedTable):
                 table.compact()
-            partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.stored_schema}) "
-                f"USING parquet {partitioning} LOCATION :path",
+                f"USING parquet PARTITIONED BY ({table.partition_by}) LOCATION :path",
                 {"name": name, "path": table.location.uri},
             )
-            if table.partition_by:
-                spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+            spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
             spark.catalog.refreshTable(name)

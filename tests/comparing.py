@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from musicmart.crosscheck import duckdb_sql
-from musicmart.schemas import FEED_SCHEMAS
+from musicmart.schemas import ALL_TABLES, FEED_SCHEMAS, TableSpec
+from musicmart.sources.feeds import Feeds
+from musicmart.sources.tables import valid_rows
+from musicmart.storage.location import Location
+from musicmart.storage.warehouse import Warehouse
 
 
 def _connection(folder: str):
@@ -56,6 +60,17 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, folder: str) ->
     assert_same_rows(actual, expected)
 
 
+def loaded_rows(spark, folder: str, spec: TableSpec, *columns: str) -> list[tuple]:
+    return rows_of(Warehouse(Location(spark, folder)).table(spec).read().select(*columns or spec.columns))
+
+
+def assert_tables_equal_loads(spark, folder: str) -> None:
+    """The folder's warehouse holds what rebuilding it from the folder's feeds would give."""
+    for spec in ALL_TABLES:
+        rebuilt = set(rows_of(valid_rows(Feeds(spark, folder).read(spec.feed), spec)))
+        assert loaded_rows(spark, folder, spec) == rows_of(rebuilt), spec.name
+
+
 def assert_numbered_from_one(table: DataFrame) -> None:
     ids = sorted(row.id for row in table.select("id").collect())
     assert ids == list(range(1, len(ids) + 1)), f"The ids have gaps or repeats: {ids[:20]}"

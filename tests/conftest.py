@@ -49,6 +49,13 @@ def large_feeds(data_dir):
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_feeds(data_dir):
+    if not (data_dir / "odd").exists():
+        pytest.skip("The sample feeds come without their copy that has nulls and repeats.")
+    return str(data_dir / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward_feeds(tmp_path_factory):
     return write_awkward_feeds(tmp_path_factory.mktemp("awkward"))
@@ -71,10 +78,10 @@ def start_jobs(request, spark):
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(4)
 
-    def run(name, folder):
-        return JOBS[name](spark, folder).toArrow()
+    def run(name, session, folder):
+        return JOBS[name](session, folder).toArrow()
 
-    yield lambda folder: {name: pool.submit(run, name, folder) for name in names}
+    yield lambda folder, session=spark: {name: pool.submit(run, name, session, folder) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

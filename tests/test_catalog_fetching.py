@@ -52,3 +52,11 @@ def test_from_a_new_chart_entry_to_its_page_address(spark, tmp_path):
     logged = dict(rows_of(read_run_log(spark, folder).where("job LIKE 'plan%'").select("measure", "value")))
     assert logged == {"new_tracks": 1, "new_albums": 1, "new_artists": 2, "rows_before": 2, "rows_after": 1}
     assert fetch_planning.plan_track_requests(spark, folder, folder).count() == 0
+
+
+def test_earlier_failures_survive_a_run_on_later_responses(spark, tmp_path):
+    for on_day in (1, 2):
+        folder = land(tmp_path, api_responses=[response(on_day, "tracks", None, on_day)])
+        for _ in range(2):
+            raw_store.store_api_documents(spark, folder, folder, fetched_since=day(on_day))
+    assert rows_of(spark.read.parquet(f"{folder}/quarantine/api_responses").select("response_id")) == [(1,), (2,)]

@@ -18,4 +18,9 @@ def jobs(start_jobs, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_no_input(jobs, name):
     expected = [(spec.name, *[0] * COUNTS_PER_TABLE[name]) for spec in ALL_TABLES if name in COUNTS_PER_TABLE]
+    if name == "profile_warehouse":
+        columns = ((spec.name, column) for spec in ALL_TABLES for column in ["id"] * spec.numbered + spec.columns)
+        expected = [(*column, 0, 0, 0, None, None) for column in columns]
+    if name == "export_warehouse_csv":
+        expected = [(spec.name, ",".join(spec.columns), spec.name != "track_chart", 0, 0) for spec in ALL_TABLES]
     assert rows_of(jobs[name].result()) == rows_of(expected)

@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from musicmart import schemas
+from musicmart.functions.json_values import parse_object
 from musicmart.plans import credits, dashboard, loads, staging
+from musicmart.storage import warehouse
 from musicmart.storage.location import Location
 from musicmart.storage.run_log import read_run_log
+from musicmart.storage.stage import stage_set
 from musicmart.storage.warehouse import Warehouse
-from tests.builders import chart_file, day, land, review, review_doc, track_doc
+from tests.builders import chart_file, day, document, info_doc, land, review, review_doc, track_doc
 from tests.comparing import assert_matches_sql, assert_numbered_from_one, assert_same_rows, rows_of
 
 
@@ -76,6 +79,41 @@ def test_reviews_load_from_the_latest_documents(spark, feeds):
     assert_numbered_from_one(table)
 
 
+def test_the_chart_loads_its_distinct_valid_lines(spark, feeds, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(warehouse, "_TASKS_PER_DATE", 1 / 2)
+    table = loads.load_track_chart(spark, feeds)
+    assert_matches_sql(table.drop("id"), "track_chart", feeds)
+    assert_numbered_from_one(table)
+
+
+def test_a_document_with_a_very_long_string_loads_whole(spark, tmp_path):
+    folder = land(tmp_path, info_docs=[info_doc("t1", introduction="x" * 25_000_000)])
+    assert rows_of(loads.load_information(spark, folder).selectExpr("length(introduction)")) == [(25_000_000,)]
+
+
+def test_a_document_too_large_for_spark_fails_and_is_not_skipped(spark):
+    body = spark.range(1).selectExpr("""concat('{"a": "', repeat('x', int(id) + 135000000), '"}') AS body""")
+    with pytest.raises(Exception, match="too large"):
+        body.select(parse_object(body.body, "struct<a: variant>").isNull()).collect()
+
+
+def test_a_repeated_nested_key_loads_whatever_the_session_was_set_to(spark, tmp_path, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    body = '{"id": "t1", "name": "n", "duration_ms": 1, "album": {"id": "b1", "x": 1, "x": 2}}'
+    folder = land(tmp_path, track_docs=[document("track_docs", "t1", 1, body)])
+    assert rows_of(loads.load_track(spark, folder)) == [(1, "t1", "b1", "n", 1)]
+
+
+def test_values_of_the_wrong_kind_are_staged_as_written_and_not_loaded(spark, tmp_path, out):
+    reviews = review_doc("t1", 1, [review(1), review(2), review(""), review(None), review("3")])
+    folder = land(tmp_path / "in", track_docs=[track_doc("t1", name=1999)], review_docs=[reviews])
+    staging.stage_music_files(spark, folder, out)
+    assert rows_of(staging.stage_page_files(spark, folder, out)) == [("reviews", day(1), 4, 1)]
+    assert rows_of(stage_set(Location(spark, out), schemas.TRACK).read().select("name")) == [("1999",)]
+    assert rows_of(loads.copy_staged(spark, schemas.TRACK, out)) == []
+    assert rows_of(loads.copy_staged_reviews(spark, out).select("review")) == [("3",)]
+
+
 def test_a_very_long_review_list_loads_whole(spark, tmp_path):
     folder = land(tmp_path, review_docs=[review_doc("hit", 1, [review("again", likes=n) for n in range(20_001)])])
     assert rows_of(loads.load_reviews(spark, folder).select("likes")) == [(n,) for n in range(20_001)]
@@ -127,6 +165,7 @@ def test_reports_and_sql_run_on_a_loaded_warehouse(spark, tmp_path, out):
     assert rows_of(dashboard.streams_by_region(spark, out, day(2), day(2))) == [("kr", 100)]
     query = "SELECT sum(stream_count) FROM track_chart WHERE chart_date > :after"
     assert rows_of(credits.query_warehouse(spark, out, query, {"after": day(1)})) == [(1100,)]
+    assert rows_of(credits.query_warehouse(spark, out, "SELECT id FROM track_chart")) == [(1,), (2,), (3,)]
 
     Warehouse(Location(spark, out)).register("music")
     assert rows_of(spark.sql("SELECT count(*), max(id) FROM music.track_chart")) == [(3, 3)]

@@ -3,14 +3,18 @@
 import inspect
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from musicmart.jobs import JOBS, SECTIONS
 from musicmart.operators import frames
-from musicmart.plans import chart_trends, dashboard, loads, measures, quality, raw_store, scraping
+from musicmart.plans import chart_trends, credits, dashboard, loads, measures, quality, raw_store, scraping
+from musicmart.schemas import TRACK_CHART
 from musicmart.sources.feeds import Feeds
 from musicmart.sources.tables import Tables
+from musicmart.storage.location import Location
+from musicmart.storage.warehouse import Warehouse
 from tests.builders import chart_file, day, land
 from tests.comparing import rows_of
 
@@ -45,8 +49,8 @@ def test_a_document_is_parsed_once(spark, small_feeds, plan_of):
         assert plan_of(table).count("from_json") == 1
 
 
-def test_markup_is_not_shuffled(spark, small_feeds, plan_of):
-    plan = plan_of(scraping.extract_reviews(spark, small_feeds))
+def test_markup_is_not_shuffled(spark, large_feeds, plan_of):
+    plan = plan_of(scraping.extract_reviews(spark, large_feeds))
     assert "Exchange" not in plan[plan.index("ArrowEvalPython") :]
 
 
@@ -77,7 +81,24 @@ def test_run_dates_reach_the_scan(spark, tmp_path, plan_of):
     assert rows_of(feeds.read("chart_rows", [day(1), day(3), day(9)]).select("streams")) == [("1",), ("3",)]
 
 
-def test_spark_can_split_the_join_of_a_hit_with_its_tags(spark, as_on_a_cluster, configure, plan_of):
+def test_a_period_reaches_the_scan_of_raw_charts(spark, small_feeds, plan_of):
+    plan = plan_of(dashboard.streams_by_region(spark, small_feeds, day(3), day(4)))
+    assert re.search(rf"GreaterThanOrEqual\(file_path,\S*{day(3)}.*LessThanOrEqual\(file_path,\S*{day(4)}", plan)
+
+
+def test_the_newest_review_takes_one_shuffle_without_any_text(spark, small_feeds, plan_of):
+    plan = plan_of(credits.latest_review_per_track(spark, small_feeds))
+    (shuffled,) = re.findall("Exchange.*\n(.*)", plan)
+    assert "partial_max" in shuffled and not re.search(r"\b(review|reviews|body|doc)#", shuffled)
+
+
+def test_the_chart_is_deduplicated_and_laid_out_by_one_shuffle(spark, small_feeds, out, plan_of):
+    table = Warehouse(Location(spark, out)).table(TRACK_CHART)
+    assert plan_of(table._clustered(Tables(spark, small_feeds).chart_with_repeats)).count("Exchange") == 1
+
+
+@pytest.fixture
+def small_skew_counts(as_on_a_cluster, configure):
     configure(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -86,6 +107,18 @@ def test_spark_can_split_the_join_of_a_hit_with_its_tags(spark, as_on_a_cluster,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+def test_spark_can_split_the_credits_of_a_hot_artist(spark, small_skew_counts, plan_of):
+    ids = spark.range(30_000).repartition(4)
+    tables = SimpleNamespace(
+        track_artist=ids.selectExpr("id AS track_id", "if(id % 3 = 0, 0, id) AS artist_id"),
+        with_repeats=lambda spec: ids.selectExpr(f"id AS {spec.entity_id}", "string(hash(id)) AS name"),
+    )
+    assert re.search(r"skew=true\) \[artist_id", plan_of(credits.named_credits(tables), run=True))
+
+
+def test_spark_can_split_the_join_of_a_hit_with_its_tags(spark, small_skew_counts, plan_of):
     chart = spark.range(30_000).selectExpr("id AS region", "if(id % 3 = 0, 0, id) AS track_id", "1 AS stream_count")
     tags = spark.range(30_000).selectExpr("id AS track_id", "id % 5 AS tag").distinct()
     assert "skew=true" in plan_of(measures.streams_through(chart.repartition(4), tags, "tag", "region"), run=True)

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from musicmart.plans import fetch_planning, loads, scraping
 from musicmart.schemas import REVIEWS
-from musicmart.storage.document_store import document_store
+from musicmart.storage.document_store import DocumentStore
 from musicmart.storage.location import Location
 from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
@@ -14,7 +14,7 @@ from tests.stopping import stopped_at
 
 
 def stored_bodies(spark, folder, feed):
-    rows = rows_of(document_store(Location(spark, folder), feed).read().select("entity_id", "body"))
+    rows = rows_of(DocumentStore(Location(spark, folder), feed).read().select("entity_id", "body"))
     assert len(dict(rows)) == len(rows)
     return {track_id: json.loads(body) for track_id, body in rows}
 
