@@ -1,15 +1,17 @@
 """Conversations as training examples: one text, its tokens, and a mask on the tokens that the model should learn."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from musicmart.llm.arrays import lists, offsets_of, ranges, records
+from musicmart.llm.arrays import lists, offsets_of, records
 from musicmart.llm.batches import per_text, share, whole_text
 from musicmart.llm.vocabularies import BYTE_PAIR_FILE, read_vocabulary
 from musicmart.operators.frames import broadcast_if_small, spread_evenly
@@ -41,7 +43,7 @@ def trained_texts(tokenizer: Tokenizer, token_ids: np.ndarray, loss_mask: np.nda
     return [unescape(tokenizer.decode(token_ids[start:end].tolist(), skip_special_tokens=False)) for start, end in runs]
 
 
-def chat_tokenizer(spark, tokenizer_path: str | None = None) -> Tokenizer:
+def chat_tokenizer(spark: SparkSession, tokenizer_path: str | None = None) -> Tokenizer:
     """The tokenizer with the three markers as special tokens; those it lacks get the next free ids."""
     tokenizer = Tokenizer.from_buffer(read_vocabulary(spark, tokenizer_path, BYTE_PAIR_FILE))
     tokenizer.no_truncation()
@@ -82,8 +84,8 @@ def format_chats(
         return F.array(*(F.struct(text.alias("text"), flag.alias("trained")) for text, flag in spans))
 
     rendered = (
-        spread_evenly(rows, "chat", "part")
-        .groupBy("chat", "part", "n_parts")
+        spread_evenly(rows.select(F.struct("chat.conv_id", "part", "n_parts").alias("example"), "turn"), "example")
+        .groupBy("example")
         .agg(
             F.count("*").alias("n_turns"),
             F.flatten(F.transform(F.sort_array(F.collect_list("turn")), render)).alias("spans"),
@@ -97,7 +99,7 @@ def format_chats(
         F.transform("spans.text", lambda text: F.length(text)),
         F.col("spans.trained"),
     )
-    return rendered.withColumn("tokens", tokens).select("chat.conv_id", "part", "n_parts", "n_turns", "text", "tokens.*")
+    return rendered.withColumn("tokens", tokens).select("example.*", "n_turns", "text", "tokens.*")
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
@@ -120,12 +122,11 @@ def _encode(tokenizer: Tokenizer, chats: Iterable[tuple[str, list[int], list[boo
     token_ids, masks = [], []
     for text, lengths, trained in chats:
         encoding = tokenizer.encode(text, add_special_tokens=False)
-        token_starts, token_ends = np.array(list(zip(*encoding.offsets)))
-        edges = offsets_of(lengths)
-        first = np.searchsorted(token_ends, edges[:-1][trained], "right")
-        after = np.searchsorted(token_starts, edges[1:][trained], "left")
+        tokens, span_of = range(len(encoding)), encoding.token_to_chars
         mask = np.zeros(len(encoding), bool)
-        mask[ranges(first, after - first)] = True
+        for start, end in compress(pairwise(accumulate(lengths, initial=0)), trained):
+            first = bisect_right(tokens, start, key=lambda token: span_of(token)[1])
+            mask[first : bisect_left(tokens, end, first, key=lambda token: span_of(token)[0])] = True
         token_ids.append(np.array(encoding.ids, np.int32))
         masks.append(mask)
     offsets = offsets_of([len(mask) for mask in masks])
