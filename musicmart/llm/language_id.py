@@ -17,13 +17,14 @@ from musicmart.llm.batches import per_text, share, whole_text
 from musicmart.llm.chain_crf import Posterior
 from musicmart.llm.columns import with_fields
 from musicmart.llm.words import Words, WordSpans
-from musicmart.operators.frames import small_table
 from musicmart.operators.selection import top_per_group
+from musicmart.storage.scratch import checkpoint
 
 UNDETERMINED = "und"
 _LETTERS = r"\pL"
 _LONGEST_GRAM, _LONGEST_AFFIX, _FEATURE_BITS = 3, 4, 18
 _MOST_LANGUAGES = 500
+_LOTS = 1 << 62
 _LONGEST_PHRASE, _PHRASES_PER_SEQUENCE, _PHRASES_PER_STEP = 24, 8, 400
 _LEARNING_RATE, _LEAST_STEPS = 0.1, 60
 _RESULT = "struct<lang_pred: string, score: double, lang_spans: array<struct<start: long, end: long, lang: string>>>"
@@ -111,17 +112,22 @@ def fit_language_model(
 
 
 def _sample(labelled: DataFrame, sample_size: int, sample_chars: int, seed: int) -> list[tuple[str, str]]:
-    """Each language's texts with the least hashes. They are chosen by hash alone, and only those are read in full."""
-    rows = labelled.select("lang", whole_text().alias("text"), F.xxhash64(F.lit(seed), "text").alias("lot"))
+    """Each language's texts with the least hashes. Only about twice as many as are wanted leave the scan."""
+    rows = labelled.select("lang", whole_text().alias("text"), F.pmod(F.xxhash64(F.lit(seed), "text"), _LOTS).alias("lot"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS))
-    languages = labelled.agg(F.count_distinct("lang")).first()[0]
+    sizes = checkpoint(rows.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts")))
+    languages = sizes.count()
     if languages > min(_MOST_LANGUAGES, sample_size):
         raise ValueError(f"{languages} languages are more than one model, or a sample of {sample_size}, can hold.")
-    lots = top_per_group(rows.select("lang", "lot").distinct(), ["lang"], ["lot"], sample_size // max(languages, 1))
-    chosen = small_table(labelled.sparkSession, lots.select("lang", "lot").collect(), "lang string, lot long")
+    quota = sample_size // max(languages, 1)
     start = F.pmod("lot", F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1).cast("int") + 1
-    stretches = rows.join(F.broadcast(chosen), ["lang", "lot"]).select("lang", F.substring("text", start, sample_chars))
-    return sorted(map(tuple, stretches.distinct().collect()))
+    likely = (
+        rows.join(F.broadcast(sizes), "lang")
+        .where(F.col("lot") / _LOTS * F.col("texts") <= 2 * quota + 20)
+        .select("lang", "lot", F.substring("text", start, sample_chars).alias("stretch"))
+        .distinct()
+    )
+    return sorted((row.lang, row.stretch) for row in top_per_group(likely, ["lang"], ["lot"], quota).collect())
 
 
 def _train(model: LanguageModel, phrases: pa.Array, labels: np.ndarray, epochs: int, random: np.random.Generator):
