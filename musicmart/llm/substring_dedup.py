@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musicmart.llm.arrays import (
@@ -28,7 +28,7 @@ from musicmart.llm.arrays import (
     run_starts,
     sliding_argmin,
 )
-from musicmart.llm.batches import map_texts, per_text
+from musicmart.llm.batches import SLICE_BYTES, map_texts, per_text
 from musicmart.llm.columns import computed_once, packed, unpacked
 from musicmart.llm.words import Words, WordSpans
 from musicmart.operators.frames import spread_evenly
@@ -38,19 +38,20 @@ from musicmart.storage.scratch import ScratchTables, checkpoint, shuffles_releas
 
 # Different texts under one id are told apart by their hash.
 _DOCUMENT = ["doc_id", "version"]
+_GROUPS_PER_TASK = 4
 _PLACE = "doc_id long, version int, start long"
 _CLEANED = "struct<text: string, n_words: long, n_removed: long, removed: array<struct<start: long, end: long>>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, anchor: int = 8, seeds_per_group: int = 10_000
+    docs: DataFrame, window: int = 20, anchor: int = 8, group_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Take out of ``text`` each word that lies in ``window`` consecutive words which also start at an earlier place.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Words are compared unchanged,
     on the input. Adds ``n_words``, ``n_removed``, and ``removed``: the maximal repeats as half-open spans of word
-    positions. The rest of the text keeps its white space. ``anchor``, the words in a seed, and ``seeds_per_group``
-    change only the cost.
+    positions. The rest of the text keeps its white space. ``anchor``, the words in a seed, and ``group_bytes``, the text
+    that is extended at a time, change only the cost.
 
     A null text stays null and has no words. Rows with the same id and text are one document and each get its result;
     different texts under one id follow each other in the order of their hashes. Rows without an id are neither changed
@@ -73,7 +74,7 @@ def remove_repeated_passages(
             )
             excerpts = map_texts(texts.join(seeds, "doc_id"), search.excerpts, f"{_PLACE}, text binary, source long")
             found = scratch.save(
-                spread_evenly(_with_their_source(excerpts, sources, seeds_per_group), "group")
+                spread_evenly(_with_their_source(scratch.save(excerpts), group_bytes), "group")
                 .groupBy("group")
                 .applyInArrow(lambda group: search.extend(group), f"{_PLACE}, end long, head long, tail long")
             )
@@ -95,22 +96,27 @@ def remove_repeated_passages(
     )
 
 
-def _first_of_repeated(rows: DataFrame, key: list[str], place) -> DataFrame:
+def _first_of_repeated(rows: DataFrame, key: list[str], place: Column) -> DataFrame:
     return rows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("count")).where("count > 1")
 
 
-def _with_their_source(excerpts: DataFrame, sources: DataFrame, seeds_per_group: int) -> DataFrame:
+def _with_their_source(excerpts: DataFrame, group_bytes: int) -> DataFrame:
     """Give each excerpt a ``group`` that also holds its source's own excerpts.
 
-    Small sources share a group. A source with many seeds is split over several, and its own excerpts go to them all.
+    Small sources share a group. A much-copied source is split over several, and its own excerpts go to them all. No
+    part is smaller than those, so the copying at most doubles the bytes.
     """
-    sizes = sources.groupBy(F.col("first").alias("source")).agg(F.sum("count").alias("count"))
-    groups = max((sources.agg(F.sum("count")).first()[0] or 0) // seeds_per_group, 4 * parallelism(sizes.sparkSession))
+    own, size = F.col("doc_id") == F.col("source"), F.octet_length("text")
+    sizes = checkpoint(
+        excerpts.groupBy("source").agg(F.sum(F.when(own, size)).alias("own"), F.sum(size).alias("total"))
+    )
+    total = sizes.agg(F.sum("total")).first()[0] or 0
+    groups = max(total // group_bytes, _GROUPS_PER_TASK * parallelism(excerpts.sparkSession))
+    parts = sizes.withColumn("count", F.expr("total - own") / F.greatest("own", F.lit(total / groups)))
     salts = F.coalesce("_salts", F.lit(1))
-    own = F.col("doc_id") == F.col("source")
     chosen = F.when(own, F.sequence(F.lit(0), salts - 1)).otherwise(F.array(one_salt(salts, "doc_id", "start")))
     return (
-        excerpts.join(salts_of_hot_keys(sizes, ["source"], seeds_per_group), "source", "left")
+        excerpts.join(salts_of_hot_keys(parts, ["source"], rows_per_salt=1), "source", "left")
         .withColumn("salt", F.explode(chosen))
         .select(*_DOCUMENT, "start", "text", one_salt(F.lit(groups), "source", "salt").alias("group"))
     )

@@ -33,7 +33,7 @@ def test_the_report_equals_that_of_sql(spark, corpus):
 @pytest.mark.parametrize("window, anchor, vocabulary", [(20, 8, 2), (7, 3, 4), (5, 5, 6), (4, 1, 10)])
 def test_texts_in_which_every_anchor_repeats(spark, as_on_a_cluster, window, anchor, vocabulary):
     texts = [" ".join(prose(seed, seed % 150, vocabulary)) for seed in range(200)]
-    assert_equals_looking_at_every_window(spark, texts, window, anchor=anchor, seeds_per_group=40)
+    assert_equals_looking_at_every_window(spark, texts, window, anchor=anchor, group_bytes=500)
 
 
 def test_pieces_of_a_passage_that_most_documents_share(spark, as_on_a_cluster):
@@ -41,7 +41,7 @@ def test_pieces_of_a_passage_that_most_documents_share(spark, as_on_a_cluster):
     for seed in range(300):
         start = chance.randrange(60)
         texts.append(" ".join(prose(seed, seed % 7) + passage[start : start + 15 + seed // 10] + prose(-seed, seed % 5)))
-    assert_equals_looking_at_every_window(spark, texts, seeds_per_group=25)
+    assert_equals_looking_at_every_window(spark, texts, group_bytes=300)
 
 
 def test_odd_periodic_and_long_texts(spark):
