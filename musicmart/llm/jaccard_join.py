@@ -133,15 +133,15 @@ def _meetings(sets: DataFrame, texts: DataFrame, block_size: int, scratch: Scrat
         .groupBy("band", "block")
         .agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
     )
-    visits = (
+    visits = scratch.save(
         salted_join(present, present.selectExpr("band", "block AS other"), ["band"], rows_per_salt=_BLOCKS_PER_SALT)
         .groupBy("block", "other")
         .agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
         .select("other", F.explode("ids").alias("doc_id"))
+        .join(placed.select("doc_id", "version", "block", "count"), "doc_id")
     )
     return (
-        texts.join(broadcast_if_small(placed.select("doc_id")), "doc_id", "left_semi")
-        .join(placed.join(visits, "doc_id"), ["doc_id", "version"])
+        texts.join(broadcast_if_small(visits), ["doc_id", "version"])
         .select(F.sort_array(F.array("block", "other")).alias("tile"), "block", "other", "doc_id", "count", "text")
         .withColumn("text", whole_text())
     )
