@@ -5,6 +5,7 @@ position and the piece falls below the dropout rate, so a segmentation does not
 """
 
 import heapq
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +25,7 @@ _SPACE_MARK = "▁"
 _NONE = -1
 _AGENDA_WIDTHS = (1, 4, 8, 12, 24, 64)
 _SLOT_BITS = 6
-_SLICE_BYTES = 1 << 19
+_SLICE_SIZE = 1 << 19
 # Shows whether a model normalizes text or segments it by other rules than merges.
 _PROBE = "  The quick\tbrown ﬁne  foxes, unsurprisingly, jumped over 1234 cafés \U0001f9a9\n"
 
@@ -49,7 +50,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, dropout: float
 
     result_type = "struct<token_ids: array<int>, n_tokens: long, lossless: boolean>"
     key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
-    return with_fields(docs, per_text(encode, result_type, "text", key, slice_bytes=_SLICE_BYTES))
+    return with_fields(docs, per_text(encode, result_type, "text", key, slice_bytes=_SLICE_SIZE))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -86,10 +87,11 @@ class PieceModel:
         self.ranks = np.append(np.unique(-np.array(library.get_score(numbers)), return_inverse=True)[1], self.never)
 
         # Two characters that are neighbours in some piece are listed even if they are no piece themselves.
+        self.neighbours = {left + right for piece in pieces for left, right in pairwise(piece)}
         splits = {(piece[:cut], piece[cut:]) for piece in pieces for cut in range(1, len(piece))}
         self.merges = {
             self.pair(pieces[left], pieces[right]): pieces.get(left + right, _NONE)
-            for left, right in splits.union(*map(pairwise, pieces))
+            for left, right in (*splits, *self.neighbours)
             if left in pieces and right in pieces
         }
         self.pairs, self.merged = pd.Index(list(self.merges)), np.array([*self.merges.values(), _NONE])
@@ -107,7 +109,33 @@ class PieceModel:
         return left * self.never + right
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
+        """The ids of each text. Its key plus a character's position decides which merges are skipped there."""
         marked = [text and f" {text}" for text in texts.to_pylist()]
+        if len(marked) > 1 or len(marked[0]) <= _SLICE_SIZE:
+            return self._encode_marked(marked, keys, dropout)
+        stretches = (self._encode_marked([part], keys + start, dropout) for start, part in self._stretches(marked[0]))
+        token_ids = pa.concat_arrays([stretch.values for stretch in stretches])
+        return lists(token_ids, offsets_of([len(token_ids)]))
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The UTF-8 bytes of each list of ids, without the space that encoding puts first."""
+        ids = token_ids.flatten()
+        ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.surfaces))), ids, self.unknown)
+        offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(lists(self.surfaces.take(ids).fill_null(b""), offsets), b"")
+        texts = pc.replace_substring_regex(joined, "^ ", "")
+        return pc.if_else(token_ids.is_valid(), texts, None)
+
+    def _stretches(self, text: str) -> Iterator[tuple[int, str]]:
+        """Cut a long text where no merge can cross, which bounds the memory and changes no id."""
+        stop = 0
+        while (start := stop) < len(text):
+            stop += _SLICE_SIZE
+            while stop < len(text) and text[stop - 1 : stop + 1] in self.neighbours:
+                stop += 1
+            yield start, text[start:stop]
+
+    def _encode_marked(self, marked: list[str], keys: np.ndarray, dropout: float) -> pa.Array:
         lengths = np.array([len(text) for text in marked], np.int64)
         points = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
         symbols = _Merging(self, self.character_ids[points], lengths, keys, dropout).run()
@@ -120,15 +148,6 @@ class PieceModel:
         token_ids[token_ids == self.unknown] = self.byte_ids[spelled]
         return lists(token_ids, offsets_of(sizes)[offsets_of(lengths)])
 
-    def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The UTF-8 bytes of each list of ids, without the space that encoding puts first."""
-        ids = token_ids.flatten()
-        ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.surfaces))), ids, self.unknown)
-        offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(lists(self.surfaces.take(ids).fill_null(b""), offsets), b"")
-        texts = pc.replace_substring_regex(joined, "^ ", "")
-        return pc.if_else(token_ids.is_valid(), texts, None)
-
 
 class _Merging:
     """The characters of some texts as linked lists, one for each segment, and the merge that each has on offer.

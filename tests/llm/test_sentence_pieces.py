@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from musicmart.llm import sentence_pieces
 from musicmart.llm.arrays import GOLDEN_RATIO, mix
 from musicmart.llm.queries import piece_encodings
 from musicmart.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
@@ -74,6 +77,13 @@ def test_any_text_decodes_to_itself(model, texts, dropout):
     assert model.decode(token_ids).to_pylist() == [text.encode() for text in texts]
 
 
+@given(text=tricky_texts | unbroken_texts)
+def test_cutting_a_long_text_into_stretches_changes_no_id(model, text):
+    whole = model.encode(pa.array([text]), np.array([7]), 0.2)
+    with patch.object(sentence_pieces, "_SLICE_SIZE", 20):
+        assert model.encode(pa.array([text]), np.array([7]), 0.2) == whole
+
+
 def test_the_library_decodes_the_corpus_although_it_is_segmented_otherwise(spark, corpus, library):
     texts = [text for _, text in sorted((row["doc_id"], row["text"]) for row in table_rows(corpus, "documents"))]
     _, token_ids, counts, lossless = zip(*rows_of(piece_encodings(spark, corpus)))
