@@ -24,7 +24,7 @@ _TURN = re.compile("(.*?)".join(map(re.escape, (START, SEPARATOR, END))), re.DOT
 
 
 def escape(text: Column) -> Column:
-    r"""Put a backslash after each ``<`` that comes before ``|`` or ``\``, so that no text can spell a control string."""
+    r"""Put a backslash after each ``<`` that comes before ``|`` or ``\``, so that no text spells a control string."""
     return F.regexp_replace(text, r"<(?=[|\\])", r"<\\")
 
 

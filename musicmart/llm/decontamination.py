@@ -54,7 +54,7 @@ def find_leaks(
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     found = []
-    for block in _blocks(items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct(), block_bytes):
+    for block in _blocks(items, block_bytes):
         index = share(docs.sparkSession, _SeedIndex(block, ngram, partial(_word_frequencies, texts)))
         found.append(map_texts(texts, partial(_leaks, index, min_similarity, min_score), _LEAK_SCHEMA))
     return union_all(found)
@@ -88,9 +88,14 @@ def smith_waterman(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray,
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    count = math.ceil((items.agg(F.sum(stored_size())).first()[0] or 1) / block_bytes)
-    sharded = assign_shards(items, count, stored_size(), ["item_id"]) if count > 1 else items.withColumn("shard", F.lit(0))
-    return (sharded.where(F.col("shard") == number).toArrow() for number in range(count))
+    """The distinct items, measured first and then fetched one block of about ``block_bytes`` at a time."""
+    items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    count = math.ceil((items.agg(F.sum(stored_size())).first()[0] or 0) / block_bytes)
+    if count <= 1:
+        yield items.toArrow()
+    else:
+        sharded = assign_shards(items, count, stored_size(), ["item_id"])
+        yield from (sharded.where(F.col("shard") == number).toArrow() for number in range(count))
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -181,7 +186,9 @@ def _padded(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, filler:
     return np.where(columns < lengths[:, None], values.take(starts[:, None] + columns, mode="clip"), filler)
 
 
-def _leaks(shared: Callable[[], _SeedIndex], min_similarity: float, min_score: int, docs: pa.RecordBatch):
+def _leaks(
+    shared: Callable[[], _SeedIndex], min_similarity: float, min_score: int, docs: pa.RecordBatch
+) -> pa.RecordBatch:
     index, words = shared(), _plain_words(docs["text"])
     telling = np.maximum(min_similarity * index.lengths, np.minimum(index.lengths, _FEWEST_TELLING_WORDS))
     needed = np.minimum(MATCH * telling, min_score)

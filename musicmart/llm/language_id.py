@@ -58,9 +58,8 @@ class LanguageModel:
             end=spans.ends[lettered[np.roll(runs, -1) - 1]] - origins,
             lang=names.take(labels[runs]),
         )
-        return records(
-            lang_pred=names.take(choices), score=scores, lang_spans=lists(lang_spans, np.searchsorted(runs, words.offsets))
-        )
+        per_text_spans = lists(lang_spans, np.searchsorted(runs, words.offsets))
+        return records(lang_pred=names.take(choices), score=scores, lang_spans=per_text_spans)
 
     def posterior(self, words: Words, features: tuple[np.ndarray, np.ndarray], starts: np.ndarray) -> Posterior:
         holders, slots = features
@@ -113,7 +112,8 @@ def fit_language_model(
 
 def _sample(labelled: DataFrame, sample_size: int, sample_chars: int, seed: int) -> list[tuple[str, str]]:
     """Each language's texts with the least hashes. Only about twice as many as are wanted leave the scan."""
-    rows = labelled.select("lang", whole_text().alias("text"), F.pmod(F.xxhash64(F.lit(seed), "text"), _LOTS).alias("lot"))
+    lot = F.pmod(F.xxhash64(F.lit(seed), "text"), _LOTS)
+    rows = labelled.select("lang", whole_text().alias("text"), lot.alias("lot"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS))
     sizes = checkpoint(rows.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts")))
     languages = sizes.count()
@@ -130,7 +130,9 @@ def _sample(labelled: DataFrame, sample_size: int, sample_chars: int, seed: int)
     return sorted((row.lang, row.stretch) for row in top_per_group(likely, ["lang"], ["lot"], quota).collect())
 
 
-def _train(model: LanguageModel, phrases: pa.Array, labels: np.ndarray, epochs: int, random: np.random.Generator):
+def _train(
+    model: LanguageModel, phrases: pa.Array, labels: np.ndarray, epochs: int, random: np.random.Generator
+) -> None:
     """Raise the conditional likelihood by AdaGrad: each gradient is an observed count less an expected one."""
     size = len(model.languages)
     squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]

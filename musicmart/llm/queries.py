@@ -17,7 +17,8 @@ _WORDS_SQL = r"SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09
 NEAR_DUPLICATE_CLASSES_SQL = f"""
 WITH RECURSIVE texts AS ({_WORDS_SQL}),
 grams AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS gram
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS gram
     FROM texts WHERE len(words) > 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM grams),
@@ -70,7 +71,9 @@ def shard_plan(spark: SparkSession, folder: str, shard_count: int = 8) -> DataFr
     )
 
 
-def token_count_report(spark: SparkSession, folder: str, limit: int = 1024, tokenizer_path: str | None = None):
+def token_count_report(
+    spark: SparkSession, folder: str, limit: int = 1024, tokenizer_path: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of ``limit`` tokens."""
     return count_tokens(read_table(spark, folder, "documents"), tokenizer_path).select(
         "doc_id", (stored_size() - 1).alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")

@@ -68,9 +68,11 @@ def count_up_to(ascending: Sequence[int], value: Column) -> Column:
     """How many of the ``ascending`` numbers are at most ``value``, by binary search. None are for null."""
     numbers = _numbers(ascending)
     steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length() + 1))])
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: found + F.when(F.get(numbers, found + step - 1) <= value, step).otherwise(0)
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, found + step - 1) <= value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _numbers(values: Sequence[int]) -> Column:

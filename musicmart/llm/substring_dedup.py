@@ -50,8 +50,8 @@ def remove_repeated_passages(
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Words are compared unchanged,
     on the input. Adds ``n_words``, ``n_removed``, and ``removed``: the maximal repeats as half-open spans of word
-    positions. The rest of the text keeps its white space. ``anchor``, the words in a seed, and ``group_bytes``, the text
-    that is extended at a time, change only the cost.
+    positions. The rest of the text keeps its white space. ``anchor``, the words in a seed, and ``group_bytes``, the
+    text that is extended at a time, change only the cost.
 
     A null text stays null and has no words. Rows with the same id and text are one document and each get its result;
     different texts under one id follow each other in the order of their hashes. Rows without an id are neither changed
@@ -154,19 +154,18 @@ class _Search:
         )
         numbers, owners = np.divmod(pairs, len(docs))
         texts = (spans.data[start:end].tobytes() for start, end in zip(spans.starts[starts], spans.ends[ends - 1]))
-        return pa.record_batch(
-            {name: docs[name].take(owners) for name in _DOCUMENT}
-            | {"start": starts - words.offsets[owners], "text": pa.array(texts, pa.binary()), "source": sources[numbers]}
-        )
+        place = {name: docs[name].take(owners) for name in _DOCUMENT} | {"start": starts - words.offsets[owners]}
+        return pa.record_batch(place | {"text": pa.array(texts, pa.binary()), "source": sources[numbers]})
 
     def extend(self, excerpts: pa.Table) -> pa.Table:
         """The repeats among some excerpts, and the leftover windows with the hashes of their ``head`` and ``tail``."""
         words = Words.of(excerpts["text"].combine_chunks())
         shifts = excerpts["start"].to_numpy() - words.offsets[:-1]
         places, hashes, windows, picks = self._winnow(words)
-        room = np.minimum([places - words.offsets[words.owners[places]], words.remaining[places] - self.anchor], self.reach)
-        where = [excerpts[name].to_numpy()[words.owners[places]] for name in _DOCUMENT]
-        later, first = _pair_with_first(hashes, [*where, places + shifts[words.owners[places]]], room.sum(axis=0))
+        holders = words.owners[places]
+        room = np.minimum([places - words.offsets[holders], words.remaining[places] - self.anchor], self.reach)
+        where = [*(excerpts[name].to_numpy()[holders] for name in _DOCUMENT), places + shifts[holders]]
+        later, first = _pair_with_first(hashes, where, room.sum(axis=0))
 
         here, there, (before, after) = places[later], places[first], np.minimum(room[:, later], room[:, first])
         starts = here - _common_words(words.codes, here - 1, there - 1, before, -1)

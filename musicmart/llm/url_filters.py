@@ -147,9 +147,8 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rules`` on each host or a domain above it, as structs of which the greatest takes precedence."""
     domain, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(domain, path)
-    usable = rules.where("host != '' AND verdict IN ('allow', 'block')").select(
-        domain.alias("domain"), F.struct(F.length(name), "verdict", name.alias("name"), path.alias("path")).alias("rule")
-    )
+    rule = F.struct(F.length(name), "verdict", name.alias("name"), path.alias("path")).alias("rule")
+    usable = rules.where("host != '' AND verdict IN ('allow', 'block')").select(domain.alias("domain"), rule)
     depths = hosts.select("host", F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\.")))).alias("depth"))
     domains = depths.selectExpr("host", "substring_index(host, '.', -depth) AS domain")
     return salted_join(domains, usable, ["domain"]).groupBy("host").agg(F.collect_set("rule").alias("rules"))

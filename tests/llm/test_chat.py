@@ -59,6 +59,6 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, as_on_a_clu
     turns = small_table(spark, [*rows, (1, 0, "user", "short")], TURNS)
     whole, _ = format_chats(turns).orderBy("conv_id").collect()
     *parts, short = format_chats(turns, turns_per_part=10).orderBy("conv_id", "part").collect()
-    assert [(row.part, row.n_parts, row.n_turns) for row in (*parts[-2:], short)] == [(8, 10, 10), (9, 10, 5), (0, 1, 1)]
+    assert [row[1:4] for row in (*parts[-2:], short)] == [(8, 10, 10), (9, 10, 5), (0, 1, 1)]
     for column in ("text", "token_ids", "loss_mask"):
         assert [item for part in parts for item in part[column]] == list(whole[column])

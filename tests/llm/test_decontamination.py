@@ -54,7 +54,7 @@ def test_the_report_equals_aligning_every_document_with_every_item(spark, corpus
 def test_edited_copies_are_found_with_their_best_alignment(spark, block_bytes):
     chance, tests, texts = random.Random(1), [prose(seed, 14 + 3 * seed) for seed in range(25)], []
     for number in range(200):
-        edits = ([[word], [word], [word], [word], [word], [word], [], ["other"], [word, "more"]] for word in tests[number % 25])
+        edits = ([[word]] * 6 + [[], ["other"], [word, "more"]] for word in tests[number % 25])
         copy = [word for choices in edits for word in chance.choice(choices)]
         texts.append(prose(f"a{number}", number % 90) + copy + prose(f"b{number}", number % 7))
     found = find_leaks(
@@ -64,8 +64,8 @@ def test_edited_copies_are_found_with_their_best_alignment(spark, block_bytes):
     expected = {number for number, score in scores.items() if score >= min(len(tests[number % 25]), 26)}
     assert {row.doc_id for row in found} <= expected and len(found) >= 0.98 * len(expected) > 150
     for row in found:
-        assert row.item_id == row.doc_id % 25
-        assert row.score == scores[row.doc_id] == plain_score(texts[row.doc_id][row.start : row.end], tests[row.item_id])
+        assert (row.item_id, row.score) == (row.doc_id % 25, scores[row.doc_id])
+        assert row.score == plain_score(texts[row.doc_id][row.start : row.end], tests[row.item_id])
 
 
 def test_an_item_in_most_documents_is_still_found_and_a_short_quote_is_not(spark):

@@ -6,7 +6,15 @@ import pytest
 from musicmart.llm.jaccard_join import choose_bands, drop_near_duplicates, jaccard_join
 from musicmart.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, assert_columns_survive, by_sql, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_columns_survive,
+    by_sql,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def by_comparing_all(texts):

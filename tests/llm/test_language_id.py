@@ -70,7 +70,7 @@ def test_the_words_of_code_switched_text_are_labelled(spark, model, unseen_words
         labelled += [(word, lang) for word in unseen_words[lang][start : start + chance.randint(3, 20)]]
     text = " ".join(word for word, _ in labelled)
     (row,) = identify_languages(documents(spark, [text]), model).collect()
-    found = [(word, span.lang) for span in row.lang_spans for word in text.encode()[span.start : span.end].decode().split()]
+    found = [(word, lang) for start, end, lang in row.lang_spans for word in text.encode()[start:end].decode().split()]
     assert np.mean([got == wanted for got, wanted in zip(found, labelled, strict=True)]) >= 0.95
     assert row.score < 0.5
     assert (np.diag(model.transitions) == model.transitions.max(axis=1)).all()

@@ -5,7 +5,15 @@ import pytest
 from musicmart.llm.queries import REPEATED_PASSAGE_REPORT_SQL, repeated_passage_report
 from musicmart.llm.substring_dedup import remove_repeated_passages
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, assert_columns_survive, by_sql, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_columns_survive,
+    by_sql,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def assert_equals_looking_at_every_window(spark, texts, window=20, **options):
@@ -39,14 +47,14 @@ def test_texts_in_which_every_anchor_repeats(spark, as_on_a_cluster, window, anc
 def test_pieces_of_a_passage_that_most_documents_share(spark, as_on_a_cluster):
     chance, passage, texts = random.Random(1), prose("shared", 90), []
     for seed in range(300):
-        start = chance.randrange(60)
-        texts.append(" ".join(prose(seed, seed % 7) + passage[start : start + 15 + seed // 10] + prose(-seed, seed % 5)))
+        piece = passage[chance.randrange(60) :][: 15 + seed // 10]
+        texts.append(" ".join(prose(seed, seed % 7) + piece + prose(f"end{seed}", seed % 5)))
     assert_equals_looking_at_every_window(spark, texts, group_bytes=300)
 
 
 def test_odd_periodic_and_long_texts(spark):
     long = prose(1, 200_000)
-    texts = [*ODD_TEXTS, "a " * 20, "a " * 500, "x y z " * 100, " ".join(long), " ".join(long[-19:]), "\t".join(long[-20:])]
+    texts = [*ODD_TEXTS, "a " * 20, "a " * 500, "x y z " * 100, *map("\t".join, (long, long[-19:], long[-20:]))]
     assert_equals_looking_at_every_window(spark, [*texts, " ".join(["new", *long[5_000:150_000], "é"])])
 
 

@@ -35,7 +35,8 @@ def machine():
 
 
 def test_the_report_equals_the_library(spark, corpus, by_library):
-    counted = [(row["doc_id"], len(row["text"].encode()), by_library(row["text"])) for row in table_rows(corpus, "documents")]
+    rows = table_rows(corpus, "documents")
+    counted = [(row["doc_id"], len(row["text"].encode()), by_library(row["text"])) for row in rows]
     assert rows_of(token_count_report(spark, corpus)) == rows_of((*row, row[2] > 1024) for row in counted)
 
 
@@ -67,7 +68,8 @@ def test_odd_rows(spark, by_library):
 
 def test_bytes_that_are_not_utf8_count_as_a_replacement_character(spark, by_library):
     # Corrupted on purpose for this test.
-    assert count_tokens(spark.sql("SELECT string(x'61FF62') AS text")).select("n_tokens").first()[0] == by_library("a�b")
+    corrupted = spark.sql("SELECT string(x'61FF62') AS text")
+    assert count_tokens(corrupted).select("n_tokens").first()[0] == by_library("a�b")
 
 
 def test_other_kinds_of_tokenizer_are_refused():
