@@ -38,8 +38,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and wordless texts lose nothing and stay.
     """
-    others = F.col("row").withField("text", F.lit(""))
-    cleaned = remove_repeated_passages(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")).withColumn("row", others))
+    rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    # Blanking the packed text keeps it from being shuffled twice.
+    cleaned = remove_repeated_passages(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return unpacked(cleaned.where("n_removed = 0 OR n_removed < n_words").withColumn("row", row))
