@@ -23,7 +23,7 @@ from musicmart.session import run_together
 from musicmart.sources.feeds import Feeds, run_date_of
 from musicmart.storage.location import Location
 from musicmart.storage.run_log import record_counts
-from musicmart.storage.scratch import output_folder
+from musicmart.storage.scratch import checkpoint, output_folder
 from musicmart.storage.stage import stage_set, withdrawn_rows
 from musicmart.storage.table import Table
 from musicmart.storage.warehouse import Warehouse
@@ -142,7 +142,7 @@ def _load(root: Location, spec: TableSpec, staged: _Staged, dates: Sequence[date
         _unload_withdrawn(root, spec)
         loaded = warehouse.add_unseen(spec, rows, dates)
     else:
-        loaded = warehouse.table(spec).with_new_ids(rows.distinct())
+        loaded = checkpoint(rows.distinct())
         warehouse.table(spec).replace_keys(staged.replaced_tracks, loaded)
     record_counts(root, JOB, spec.name, {"records_staged": staged.records.count(), "rows_loaded": loaded.count()})
 

@@ -121,8 +121,7 @@ def _merge_kind(feeds: Feeds, root: Location, kind: str) -> DataFrame:
     )
     outcome = checkpoint(source.join(target, key, "left").select(ID, *spec.columns, action.alias("action")))
 
-    inserted = table.with_new_ids(outcome.where("action = 'inserted'").drop(ID))
-    changed = outcome.where("action = 'updated'").unionByName(inserted)
+    changed = outcome.where("action != 'unchanged'")
     table.replace_keys(changed, changed)
     return (
         table.read()

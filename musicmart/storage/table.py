@@ -125,7 +125,7 @@ class Table:
         """Add ``rows``, which may depend on what the table holds, and return them as they were written."""
         self._prepare_write()
         rows = self._clustered(rows)
-        rows = self.with_new_ids(rows) if self._needs_ids(rows) else checkpoint(rows)
+        rows = self._with_new_ids(rows) if self._needs_ids(rows) else checkpoint(rows)
         self._add(rows)
         return rows.select(*self.columns)
 
@@ -147,7 +147,7 @@ class Table:
             self._finish_rewrite()
             copy.remove()
 
-    def with_new_ids(self, rows: DataFrame) -> DataFrame:
+    def _with_new_ids(self, rows: DataFrame) -> DataFrame:
         """Reserve the next surrogate ids for ``rows``. A stop may leave a gap, but never gives an id out twice."""
         self.create_if_missing()
         last_id = self._properties()["last_id"]
@@ -209,7 +209,7 @@ class Table:
         return self.numbered and ID not in rows.columns
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
-        return self.with_new_ids(rows) if self._needs_ids(rows) else rows
+        return self._with_new_ids(rows) if self._needs_ids(rows) else rows
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -284,16 +284,21 @@ class KeyedTable(Table):
         return rows.join(broadcast_if_small(keys), self.key, "left_semi")
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows of ``keys`` by ``rows``. A key that has none among them is deleted."""
-        if not self.exists():
-            self.replace(rows)
+        """Replace all rows of ``keys`` by ``rows``. A key that has none among them is deleted.
+
+        In a numbered table, rows without an id get the next ones. These count as given out only with their batch.
+        """
+        if not (self.exists() and self._holds_files()):
+            self.replace(rows.drop(ID) if self.numbered else rows)
             return
         self._finish_rewrite()
-        if self.batches or self._load().inputFiles():
-            markers = keys.select(*self.key, F.lit(True).alias("_marker"))
-            self._log(self._numbered(rows).select(*self.columns).unionByName(markers, allowMissingColumns=True))
-        else:
-            self.append(rows)
+        last_id = self._properties()["last_id"]
+        if self.numbered:
+            rows = rows.withColumn(ID, F.lit(None)) if self._needs_ids(rows) else rows
+            new, count = number_rows(rows.where(F.isnull(ID)), ID, after=last_id)
+            rows, last_id = rows.where(F.isnotnull(ID)).unionByName(new), last_id + count
+        markers = keys.select(*self.key, F.lit(True).alias("_marker"))
+        self._log(rows.select(*self.columns).unionByName(markers, allowMissingColumns=True), last_id=last_id)
 
     def replace_unless_newer(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Write ``rows``, one per key, except where the table holds a greater ``version``, and return those written.
@@ -324,12 +329,15 @@ class KeyedTable(Table):
         else:
             super()._add(rows)
 
-    def _log(self, changes: DataFrame) -> None:
+    def _log(self, changes: DataFrame, **properties) -> None:
         number = self.batches + 1
         batch = self._log_table(f"{_CHANGES}/batch={number}", "_marker boolean")
         batch._write(self._with_partition(changes).hint("rebalance"), "overwrite")
         if not batch._load().isEmpty():
-            self._set_properties(batches=number)
+            self._set_properties(batches=number, **properties)
+
+    def _holds_files(self) -> bool:
+        return bool(self.batches or self._properties().get("pending") or self._load().inputFiles())
 
     def _changes(self) -> DataFrame:
         return self._log_table(_CHANGES, "_marker boolean, batch int")._load().where(F.col("batch") <= self.batches)
