@@ -14,17 +14,17 @@ def exponential_lot(*keys: Column | str) -> Column:
 
 
 def k_means(cells: DataFrame, clusters: int, seed: int, max_iterations: int = 50) -> DataFrame:
-    """From rows of ``point``, ``feature`` and ``value``: each point's ``cluster_no`` and squared ``distance`` to its mean.
+    """From rows of ``point``, ``feature`` and ``value``: each point's ``cluster_no`` and ``distance``.
 
     The first means are drawn far apart (Arthur and Vassilvitskii, "k-means++", 2007). Then points move to their nearest
-    mean until none does.
+    mean until none does. A distance is the squared one to the mean of the point's own cluster.
     """
     with ScratchTables(cells.sparkSession) as scratch:
         space = _Space(cells, scratch)
         starts, measured = [], space.sizes["point"].select("point", F.array(F.lit(1.0)).alias("distances"))
         while len(starts) < clusters:
-            far = measured.where("array_min(distances) > 1e-12")
-            drawn = far.orderBy(exponential_lot(F.lit(seed), F.lit(len(starts)), "point") / F.array_min("distances")).first()
+            lot = exponential_lot(F.lit(seed), F.lit(len(starts)), "point") / F.array_min("distances")
+            drawn = measured.where("array_min(distances) > 1e-12").orderBy(lot).first()
             if drawn is None:
                 break
             starts.append((drawn.point, len(starts)))

@@ -17,8 +17,9 @@ def cluster_regions_by_taste(spark: SparkSession, folder: str, markets: int = 6,
     """
     tables = Tables(spark, folder)
     streams = checkpoint(measures.streams_through(tables.track_chart, tables.tags, "tag", "region"))
-    top_tag = F.min_by("tag", F.struct(-F.col("streams"), "tag"))
-    regions = streams.groupBy("region").agg(F.sum("streams").alias("total"), top_tag.alias("top_tag")).where("total > 0")
-    shares = salted_join(streams, regions.drop("top_tag"), ["region"])
-    clustered = k_means(shares.selectExpr("region AS point", "tag AS feature", "streams / total AS value"), markets, seed)
-    return regions.drop("total").join(clustered.withColumnRenamed("point", "region"), "region")
+    top_tag = F.min_by("tag", F.struct(-F.col("streams"), "tag")).alias("top_tag")
+    regions = streams.groupBy("region").agg(F.sum("streams").alias("total"), top_tag).where("total > 0")
+    shares = salted_join(streams, regions.drop("top_tag"), ["region"]).selectExpr(
+        "region AS point", "tag AS feature", "streams / total AS value"
+    )
+    return regions.drop("total").join(k_means(shares, markets, seed).withColumnRenamed("point", "region"), "region")

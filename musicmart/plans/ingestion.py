@@ -90,7 +90,8 @@ def _broken_with_answers(stored: DataFrame, entries: DataFrame, kind: str) -> Da
     """The ids of one kind none of whose files is accepted, each with its ``status`` and its answer as a file."""
     named = paths.document_id(F.col("file_path")).alias("entity_id")
     usable = accepted_documents(stored, CATALOG_KINDS[kind]).select(named).distinct()
-    broken = stored.groupBy(named).agg(F.max("run_date").alias("last_run")).dropna().join(usable, "entity_id", "left_anti")
+    last_runs = stored.groupBy(named).agg(F.max("run_date").alias("last_run")).dropna()
+    broken = last_runs.join(usable, "entity_id", "left_anti")
     accepted = responses.accepted_entries(entries, kind, entries.columns).select(*entries.columns)
     answers = as_files(latest_per_key(accepted, ENTITY, responses.VERSION))
     return broken.join(answers, "entity_id", "left").withColumns(

@@ -98,7 +98,9 @@ def stage_dates(raw: DataFrame, root: Location, spec: TableSpec, run_dates: Coll
         records = records.distinct()
     if schemas.MISTYPED not in records.columns:
         records = records.withColumn(schemas.MISTYPED, F.lit(None).cast("string"))
-    again = stage.written_partitions(stage.partitions_of(records) if run_dates is None and stage.exists() else run_dates)
+    if run_dates is None:
+        run_dates = stage.partitions_of(records) if stage.exists() else []
+    again = stage.written_partitions(run_dates)
     if again:
         before, after = accepted_rows(stage.read(again), spec).distinct(), accepted_rows(records, spec)
         withdrawn_rows(root, spec).append(without(before, after, spec.optional_columns))

@@ -81,7 +81,10 @@ def test_a_broken_track_and_a_failed_album_are_planned_answered_and_loaded(spark
         track_docs=[document("track_docs", "t1", 50, '{"id": "t1"'), track_doc("t2", name="")],
         album_docs=[album_doc("b1")],
         artist_docs=[artist_doc("a1")],
-        api_responses=[response(1, "tracks", [track("t3", album={"id": "b2"})]), response(2, "albums", [{"error": {}}])],
+        api_responses=[
+            response(1, "tracks", [track("t3", album={"id": "b2"})]),
+            response(2, "albums", [{"error": {"status": 502}}]),
+        ],
     )
     ingest_fetched_feeds(spark, folder, folder)
     assert rows_of(plan_refetch_requests(spark, folder, workers=1)) == [("tracks", 0, 0, "t1,t2", 2)]

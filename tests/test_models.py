@@ -62,8 +62,8 @@ def test_exits_are_ranked_above_stays(spark, request, sample):
     assert found.exit_probability.between(0, 1).all()
     # A track whose next line was only spoiled has not really left, and nothing could have foretold it.
     printed = set(records(frame(sql_result("chart_snapshot", folder))[ENTRY].dropna()))
-    spoiled = [row.dropped and (row.region, row.track_id, row.chart_date + ONE_DAY) in printed for row in found.itertuples()]
-    found = found[~np.array(spoiled)]
+    next_days = zip(found.region, found.track_id, found.chart_date + ONE_DAY)
+    found = found[~(found.dropped & np.array([entry in printed for entry in next_days]))]
     exits, stays = found.dropped.sum(), (~found.dropped).sum()
     assert (found.exit_probability.rank()[found.dropped].sum() - exits * (exits + 1) / 2) / (exits * stays) >= 0.8
 

@@ -158,4 +158,5 @@ def test_many_nearly_equal_sets_cut_into_pieces(spark, monkeypatch):
     monkeypatch.setattr(similarity, "MEMBERS_PER_BLOCK", 5)
     members = [(f"s{n:03}", item) for n in range(150) for item in (*range(12), 100 + n // 2, 1_000 + n)]
     pairs = similar_sets(small_table(spark, members, "set_id string, item int"), 0.5)
-    assert rows_of(pairs.groupBy("shared", "similarity").count()) == [(12, 12 / 16, 150 * 149 // 2 - 75), (13, 13 / 15, 75)]
+    counts = rows_of(pairs.groupBy("shared", "similarity").count())
+    assert counts == [(12, 12 / 16, 150 * 149 // 2 - 75), (13, 13 / 15, 75)]

@@ -13,4 +13,5 @@ def test_trendsetters_count_only_tracks_that_began_within_the_history_and_spread
         ("de", 2, ["old"]),
     ]
     lines = [line for region, on_day, tracks in charts for line in chart_file(region, on_day, dict.fromkeys(tracks, 1))]
-    assert rows_of(trendsetting_regions(spark, land(tmp_path, chart_rows=lines))) == [("kr", 2, 2, 0.0), ("us", 2, 1, 1.5)]
+    folder = land(tmp_path, chart_rows=lines)
+    assert rows_of(trendsetting_regions(spark, folder)) == [("kr", 2, 2, 0.0), ("us", 2, 1, 1.5)]
