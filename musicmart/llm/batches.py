@@ -14,6 +14,7 @@ Value = TypeVar("Value")
 
 SLICE_BYTES = 1 << 20
 _BYTES_PER_ROW = 128
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -34,6 +35,12 @@ def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
     return own_copy
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few slices at a time. Both sides hold copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose ``sizes`` add up to at most ``limit``. A larger item is a run of its own."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -48,11 +55,12 @@ def per_text(
     work: Callable[..., pa.Array], result_type: str, text: Column | str, *more: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """The column that ``work(texts, *more)`` computes, one slice of whole texts at a time."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _text_slices(batch.field(0), slice_bytes):
+            for part in text_slices(batch.field(0), slice_bytes):
                 yield work(*batch[part].flatten())
 
     inputs = (column.alias(f"input_{number}") for number, column in enumerate([whole_text(text), *more]))
@@ -61,12 +69,13 @@ def per_text(
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """The rows, any number of them, that ``work`` makes of each slice of ``rows``, which have a ``text``."""
+    use_small_batches(rows.sparkSession)
     return rows.withColumn("text", whole_text()).mapInArrow(lambda batches: map(work, resliced(batches)), schema)
 
 
 def resliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in _text_slices(batch["text"], SLICE_BYTES))
+    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
-def _text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, slice_bytes)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musicmart.llm.arrays import gram_hashes, ranges, run_starts, sliding_argmin
-from musicmart.llm.batches import map_texts, resliced, share, slices, whole_text
+from musicmart.llm.batches import map_texts, resliced, share, slices, use_small_batches, whole_text
 from musicmart.llm.columns import packed, unpacked
 from musicmart.llm.sharding import assign_shards, stored_size
 from musicmart.llm.words import Words
@@ -114,6 +114,7 @@ def _word_frequencies(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
             np.add.at(counts, places, np.bincount(words.codes, minlength=len(places)))
         yield pa.record_batch({"word": np.flatnonzero(counts), "count": counts[counts > 0]})
 
+    use_small_batches(texts.sparkSession)
     counted = texts.select(whole_text().alias("text")).mapInArrow(count, "word long, count long")
     totals = counted.groupBy("word").agg(F.sum("count").alias("count")).toArrow()
     # The last place counts all other words.
