@@ -149,10 +149,15 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.concat(domain, path)
     rule = F.struct(F.length(name), "verdict", name.alias("name"), path.alias("path")).alias("rule")
     usable = rules.where("host != '' AND verdict IN ('allow', 'block')").select(domain.alias("domain"), rule)
-    depths = hosts.select("host", F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\.")))).alias("depth"))
+    deepest = usable.agg(F.max(_depth("domain"))).first()[0] or 1
+    depths = hosts.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(_depth("host"), F.lit(deepest)))))
     domains = depths.selectExpr("host", "substring_index(host, '.', -depth) AS domain")
     return salted_join(domains, usable, ["domain"]).groupBy("host").agg(F.collect_set("rule").alias("rules"))
 
 
+def _depth(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
 def _lower(host: Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
