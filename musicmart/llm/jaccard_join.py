@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from musicmart.llm.arrays import GOLDEN_RATIO, gram_hashes, lists, mix, offsets_of, owners_of, records, run_starts
-from musicmart.llm.batches import per_text, whole_text
+from musicmart.llm.batches import per_text, text_slices, whole_text
 from musicmart.llm.columns import packed, unpacked
 from musicmart.llm.words import Words
 from musicmart.operators.frames import broadcast_if_small, spread_evenly
 from musicmart.operators.graph import connected_components
 from musicmart.operators.skew import one_salt, salt_count, salted_join
+from musicmart.session import parallelism
 from musicmart.storage.scratch import ScratchTables, checkpoint, shuffles_released
 
-_GRAMS_PER_BLOCK = 300_000
+_SMALLEST_BLOCK = 128
+_GRAMS_PER_BLOCK = 1_000_000
 _BLOCKS_PER_SALT = 100
 _GRAMS_PER_PRODUCT = 2_048
 
@@ -47,13 +49,13 @@ def jaccard_join(
     ngram: int = 5,
     recall: float = 0.9999,
     max_hashes: int = 128,
-    block_size: int = 512,
+    block_size: int = 2_048,
 ) -> DataFrame:
     """One row per ``doc_id``, with its ``n_links`` and, as ``class_id``, the least id that chains of links reach.
 
     Two documents are linked if the Jaccard similarity of their sets of ``ngram`` consecutive words is ``threshold`` or
     more. No link is false, and each is found with at least the probability ``recall``. Copies cost one row each. A
-    group of ``n`` different texts that are all alike costs ``(n / block_size) ** 2 / 2`` small matrix products.
+    group of ``n`` different texts that are all alike costs ``(n / block_size) ** 2 / 2`` matrix products.
 
     A text of fewer words is one n-gram. A null or wordless text has no links. Rows that share an id are one document,
     for which the text with the least hash stands. Rows without an id are left out, and an empty table gives no rows.
@@ -75,7 +77,7 @@ def jaccard_join(
                 .agg(F.min(F.struct("doc_id", "version", "size", "bands")).alias("first"), F.count("*").alias("count"))
                 .select("content", "first.*", "count")
             )
-            meetings = _meetings(sets, texts, block_size, scratch)
+            meetings = _meetings(_in_blocks(_candidates(sets, scratch), block_size, scratch), texts, scratch)
             verified = scratch.save(
                 spread_evenly(meetings, "tile")
                 .groupBy("tile")
@@ -106,12 +108,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return unpacked(packed(docs, doc_id=F.col("doc_id")).join(broadcast_if_small(later), "doc_id", "left_anti"))
 
 
-def _meetings(sets: DataFrame, texts: DataFrame, block_size: int, scratch: ScratchTables) -> DataFrame:
-    """A candidate's text for each ``tile``, a pair of blocks, in which it shares a band with the other block.
-
-    Blocks are cut from the sets that have the same least partner, so a group of near copies usually makes one tile.
-    Two sets have one tile however many bands they share, so no link is counted twice.
-    """
+def _candidates(sets: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """The sets that share ``bands`` with others. Going thrice to the least partner leads near copies to one ``home``."""
     entries = sets.select("doc_id", F.explode("bands").alias("band"))
     buckets = scratch.save(
         entries.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("count")).where("count > 1")
@@ -122,12 +120,28 @@ def _meetings(sets: DataFrame, texts: DataFrame, block_size: int, scratch: Scrat
         .agg(F.min("least").alias("home"), F.collect_list("band").alias("bands"))
         .join(sets.drop("content", "bands"), "doc_id")
     )
-    blocks = F.greatest(salt_count(F.count("*"), block_size), salt_count(F.sum("size"), _GRAMS_PER_BLOCK))
-    placed = scratch.save(
-        salted_join(candidates, candidates.groupBy("home").agg(blocks.alias("blocks")), ["home"]).withColumn(
-            "block", F.xxhash64("home", one_salt(F.col("blocks"), "doc_id"))
-        )
-    )
+    steps = candidates.selectExpr("doc_id AS partner", "home")
+    for _ in range(2):
+        candidates = salted_join(candidates.withColumnRenamed("home", "partner"), steps, ["partner"])
+        candidates = scratch.save(candidates.drop("partner"))
+    return candidates
+
+
+def _in_blocks(candidates: DataFrame, block_size: int, scratch: ScratchTables) -> DataFrame:
+    """Cut each home into ``block``s. Larger ones mean fewer copies of a text, so they just leave every task a tile."""
+    homes = scratch.save(candidates.groupBy("home").agg(F.count("*").alias("count"), F.sum("size").alias("grams")))
+    pairs = homes.agg(F.sum(F.pow("count", 2)) / 2).first()[0] or 0
+    size = min(block_size, max(_SMALLEST_BLOCK, math.isqrt(int(pairs) // parallelism(candidates.sparkSession))))
+    blocks = F.greatest(salt_count(F.col("count"), size), salt_count(F.col("grams"), _GRAMS_PER_BLOCK))
+    counted = salted_join(candidates, homes.select("home", blocks.alias("blocks")), ["home"], sizes=homes)
+    return scratch.save(counted.withColumn("block", F.xxhash64("home", one_salt(F.col("blocks"), "doc_id"))))
+
+
+def _meetings(placed: DataFrame, texts: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """A candidate's text for each ``tile``, a pair of blocks, in which it shares a band with the other block.
+
+    Two sets have one tile however many bands they share, so no link is counted twice.
+    """
     present = (
         placed.select("block", "doc_id", F.explode("bands").alias("band"))
         .groupBy("band", "block")
@@ -182,30 +196,35 @@ def _verify(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     """For each linked set of a tile: how many documents it is linked with, and the least id it is chained to here."""
     ids, distinct = np.unique(tile["doc_id"].to_numpy().astype(np.int64), return_index=True)
     block, other, copies = (tile[name].to_numpy()[distinct] for name in ("block", "other", "count"))
-    sets = _gram_sets(tile["text"].combine_chunks().take(distinct), ngram)
+    texts = tile["text"].combine_chunks().take(distinct)
+    sets = [grams for part in text_slices(texts) for grams in _gram_sets(texts[part], ngram)]
     sizes = np.array([len(grams) for grams in sets])
-    common = _intersection_sizes(np.concatenate(sets), sizes)
-    linked = (common / (sizes[:, None] + sizes - common) >= threshold) & (other[:, None] == block)
-    np.fill_diagonal(linked, False)
-
-    labels = np.arange(len(ids))
-    while ((lower := np.where(linked, labels, labels[:, None]).min(axis=1)) != labels).any():
-        labels = lower[lower]
-    found = linked.any(axis=1)
-    return pa.table({"doc_id": ids[found], "links": (linked @ copies)[found], "label": ids[labels[found]]})
-
-
-def _intersection_sizes(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The incidence matrix times its transpose, over only the n-grams that two sets share, a slab at a time."""
+    # Where a block meets itself, both sides are the same.
+    left, right = np.flatnonzero(block == block[0]), np.flatnonzero(other == block[0])
+    common = _intersection_sizes(np.concatenate(sets), sizes, left, right)
+    linked = (common / (sizes[left, None] + sizes[right] - common) >= threshold) & (left[:, None] != right)
+
+    links, labels, earlier = np.zeros_like(ids), np.arange(len(ids), dtype=np.int32), None
+    links[left], links[right] = linked @ copies[right].astype(float), copies[left].astype(float) @ linked
+    while not np.array_equal(labels, earlier):
+        earlier = labels.copy()
+        labels[left] = np.minimum(labels[left], np.where(linked, labels[right], len(ids)).min(axis=1))
+        labels[right] = np.minimum(labels[right], np.where(linked, labels[left, None], len(ids)).min(axis=0))
+        labels = labels[labels]
+    return pa.table({"doc_id": ids, "links": links, "label": ids[labels]}).filter(links > 0)
+
+
+def _intersection_sizes(grams: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The product of the two sides' incidence matrices, over only the n-grams that sets share, a slab at a time."""
     order = np.argsort(grams)
     holders = np.diff(run_starts(grams[order]), append=len(grams))
     rows = owners_of(sizes)[order[np.repeat(holders > 1, holders)]]
     holders = holders[holders > 1]
     offsets = offsets_of(holders)
-    common = np.zeros((len(sizes), len(sizes)))
+    common = np.zeros((len(left), len(right)))
     for first in range(0, len(holders), _GRAMS_PER_PRODUCT):
         columns = owners_of(holders[first : first + _GRAMS_PER_PRODUCT])
         incidence = np.zeros((len(sizes), columns[-1] + 1), np.float32)
         incidence[rows[offsets[first] :][: len(columns)], columns] = 1
-        common += incidence @ incidence.T
+        common += incidence[left] @ incidence[right].T
     return common
