@@ -83,13 +83,19 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
+def _hub_counts(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("node", "hubs AS count")
+
+
 def _routes(linked: DataFrame, nodes: DataFrame, rows_per_salt: int) -> DataFrame:
     """The factors by which rank flows ``to_hub`` and back ``to_node``, salted at both ends.
 
     A hub hands its whole sum to every member, which includes the member's own part. Each node therefore has a private
     hub that takes those parts away again.
     """
-    shared = linked.join(nodes, "node").withColumns({"hub": F.concat(F.lit("shared:"), "hub"), "to_node": F.lit(1)})
+    shared = salted_join(linked, nodes, ["node"], sizes=_hub_counts(nodes)).withColumns(
+        {"hub": F.concat(F.lit("shared:"), "hub"), "to_node": F.lit(1)}
+    )
     private = nodes.selectExpr("*", "concat('own:', node) AS hub", "-hubs AS to_node", "1 AS hub_size")
     hub_salts = salt_count(F.col("hub_size"), rows_per_salt)
     return shared.unionByName(private).select(
@@ -119,7 +125,7 @@ def _count_neighbours(linked: DataFrame, nodes: DataFrame) -> DataFrame:
     Nodes with the same hubs, known by a 128-bit hash of them, are ``twins`` and stand in the join as one.
     """
     groups = nodes.groupBy("twins", "largest").agg(F.min("node").alias("node"), F.count("*").alias("size"))
-    members = checkpoint(linked.join(groups, "node"))
+    members = checkpoint(salted_join(linked, groups, ["node"], sizes=_hub_counts(nodes)))
     others = members.selectExpr("hub", "node AS other", "size AS neighbours")
     beyond = (
         join_in_blocks(members.where("hub != largest.hub").select("hub", "twins", "largest"), others, "hub")
