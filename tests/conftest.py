@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # The tests run thousands of tiny tasks on a local disk.
             "spark.buffer.pageSize": "1m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,10 +1,15 @@
+from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from musicmart import schemas
 from musicmart.plans.fetch_planning import plan_album_artist_retries, plan_refetch_requests
-from musicmart.plans.ingestion import ingest_fetched_feeds, repair_catalog_documents
+from musicmart.plans.ingestion import DOCUMENT_TABLES, ingest_fetched_feeds, repair_catalog_documents
 from musicmart.plans.raw_store import stored_keys
+from musicmart.sources.pages import INFORMATION_COLUMNS
 from musicmart.storage.table import Table
+from tests import plain_pages
 from tests.builders import (
     album,
     album_doc,
@@ -24,7 +29,7 @@ from tests.builders import (
     track_page,
     wiki_page,
 )
-from tests.comparing import assert_tables_equal_loads, loaded_rows, rows_of
+from tests.comparing import assert_tables_equal_loads, loaded_rows, rows_of, sql_result
 from tests.stopping import stopped_at
 
 
@@ -105,3 +110,26 @@ def test_a_broken_track_and_a_failed_album_are_planned_answered_and_loaded(spark
     assert loaded_rows(spark, folder, schemas.TRACK, "track_id") == [("t1",), ("t2",), ("t3",)]
     assert loaded_rows(spark, folder, schemas.ALBUM, "album_id") == [("b1",), ("b2",)]
     assert plan_refetch_requests(spark, folder).count() == plan_album_artist_retries(spark, folder).count() == 0
+
+
+def test_the_sample_feeds_change_the_tables_as_sql_over_plainly_made_documents_says(spark, small_feeds, tmp_path, out):
+    stored = {feed: pq.read_table(f"{small_feeds}/{feed}.parquet").to_pylist() for feed in schemas.DOCUMENT_FOLDERS}
+    fresh, lists = [], defaultdict(list)
+    for kind, entity_id, *_, body in rows_of(sql_result("new_catalog_documents", small_feeds)):
+        fresh.append((schemas.CATALOG_KINDS[kind].feed, entity_id, body))
+    for track_id, *values in plain_pages.information(small_feeds):
+        fresh.append(("info_docs", track_id, dict(zip(INFORMATION_COLUMNS[1:], values))))
+    for track_id, _, _, text, written, likes in plain_pages.reviews(small_feeds):
+        lists[track_id].append(review(text, f"{written:%Y-%m-%d %H:%M}", likes))
+    fresh += [("review_docs", track_id, {track_id: reviews}) for track_id, reviews in lists.items()]
+    for feed, entity_id, body in fresh:
+        stored[feed].append(document(feed, entity_id, 200, body))
+    together, expected = land(tmp_path / "together", **stored), []
+
+    report = rows_of(ingest_fetched_feeds(spark, small_feeds, out))
+    for spec in DOCUMENT_TABLES:
+        before, after = (set(rows_of(sql_result(spec.name, folder))) for folder in (small_feeds, together))
+        assert loaded_rows(spark, out, spec) == rows_of(after)
+        added, removed, held = (Counter(row[0] for row in rows) for rows in (after - before, before - after, after))
+        expected += [(spec.name, entity, added[entity], removed[entity], held[entity]) for entity in added + removed]
+    assert report == sorted(expected) != []

@@ -126,6 +126,13 @@ def test_changes_apply_in_their_order_before_and_after_compaction(spark, place,
     assert rows_of(table.read()) == expected[:3]
 
 
+def test_the_first_rows_of_an_empty_table_go_straight_into_its_buckets(spark, place):
+    table = KeyedTable(place, SCHEMA, ["key"])
+    for changes in ([], [("a", 1)]):
+        table.upsert(small_table(spark, changes, SCHEMA), lambda rows: latest_per_key(rows, ["key"], ["value"]))
+    assert (rows_of(table.read()), table.batches) == ([("a", 1)], 0)
+
+
 def test_a_batch_that_was_written_but_not_recorded_does_not_count(spark, place):
     table = KeyedTable(place, SCHEMA, ["key"])
     first, second, lost = (small_table(spark, [("a", value)], SCHEMA) for value in (1, 2, 3))
