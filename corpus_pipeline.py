@@ -1,6 +1,8 @@
 """From raw documents to token ids for training, in five stages that each work on all that the one before kept.
 
 A stage takes the session, the documents and the corpus folder. All but the last return the columns they were given.
+Extra columns pass through every stage, whatever their names, unless the last has a result of that name. Long texts are
+handled whole, repeated rows share one fate, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
