@@ -3,6 +3,9 @@
 Copies are reduced to one before anything is compared, and pairs never become rows. Documents that share a band are put
 into blocks of bounded size; each two blocks with a band in common meet in a task of their own, which passes on only a
 count and a label per document.
+
+A large group is first compared with its most central member alone. Jaccard distance is a metric, so those within half
+the allowed distance of it are all linked with each other: they form a clique, inside which nothing is compared.
 """
 
 import math
@@ -54,11 +57,12 @@ def jaccard_join(
     """One row per ``doc_id``, with its ``n_links`` and, as ``class_id``, the least id that chains of links reach.
 
     Two documents are linked if the Jaccard similarity of their sets of ``ngram`` consecutive words is ``threshold`` or
-    more. No link is false, and each is found with at least the probability ``recall``. Copies cost one row each. A
-    group of ``n`` different texts that are all alike costs ``(n / block_size) ** 2 / 2`` matrix products.
+    more. No link is false, and each is found with at least the probability ``recall``. Copies and cliques cost work in
+    proportion to their size. Other texts that share a band are compared ``block_size`` by ``block_size`` at most.
 
     A text of fewer words is one n-gram. A null or wordless text has no links. Rows that share an id are one document,
     for which the text with the least hash stands. Rows without an id are left out, and an empty table gives no rows.
+    Long texts are compared whole, a similarity of exactly ``threshold`` is a link, and other columns are ignored.
     """
     sign = partial(_signatures, ngram, *choose_bands(threshold, recall, max_hashes))
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("version"), "text")
@@ -77,12 +81,7 @@ def jaccard_join(
                 .agg(F.min(F.struct("doc_id", "version", "size", "bands")).alias("first"), F.count("*").alias("count"))
                 .select("content", "first.*", "count")
             )
-            meetings = _meetings(_in_blocks(_candidates(sets, scratch), block_size, scratch), texts, scratch)
-            verified = scratch.save(
-                spread_evenly(meetings, "tile")
-                .groupBy("tile")
-                .applyInArrow(lambda tile: _verify(tile, ngram, threshold), "doc_id long, links long, label long")
-            )
+            verified = _links(_candidates(sets, scratch), texts, ngram, threshold, block_size, scratch)
         classes = connected_components(verified.selectExpr("doc_id AS hub", "label AS node"))
         linked = verified.groupBy("doc_id").agg(F.sum("links").alias("links"), F.min("label").alias("node"))
         shared = scratch.save(
@@ -103,21 +102,21 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows whose id is the least of its class in :func:`jaccard_join`, and those without an id."""
+    """The rows whose id is the least of its class in :func:`jaccard_join`, and those without an id, unchanged."""
     later = jaccard_join(docs, **options).where("doc_id != class_id").select("doc_id")
     return unpacked(packed(docs, doc_id=F.col("doc_id")).join(broadcast_if_small(later), "doc_id", "left_anti"))
 
 
 def _candidates(sets: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """The sets that share ``bands`` with others. Going thrice to the least partner leads near copies to one ``home``."""
+    """The sets that share ``bands`` with others. Three steps to the least partner lead a group to one ``home``."""
     entries = sets.select("doc_id", F.explode("bands").alias("band"))
     buckets = scratch.save(
         entries.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("count")).where("count > 1")
     )
     candidates = scratch.save(
-        salted_join(entries, buckets.drop("count"), ["band"], sizes=buckets)
+        salted_join(entries, buckets, ["band"], sizes=buckets)
         .groupBy("doc_id")
-        .agg(F.min("least").alias("home"), F.collect_list("band").alias("bands"))
+        .agg(F.min("least").alias("home"), F.collect_list("band").alias("bands"), F.sum("count").alias("partners"))
         .join(sets.drop("content", "bands"), "doc_id")
     )
     steps = candidates.selectExpr("doc_id AS partner", "home")
@@ -127,37 +126,80 @@ def _candidates(sets: DataFrame, scratch: ScratchTables) -> DataFrame:
     return candidates
 
 
+def _links(
+    candidates: DataFrame, texts: DataFrame, ngram: int, threshold: float, block_size: int, scratch: ScratchTables
+) -> DataFrame:
+    """Rows of a ``doc_id``, a part of its ``links``, and as ``label`` the least id that this part chains it to."""
+    wanted = broadcast_if_small(candidates.select("doc_id", "version"))
+    texts = scratch.save(texts.join(wanted, wanted.columns, "left_semi").select("doc_id", whole_text().alias("text")))
+
+    def verify(visits: DataFrame, similarity: float) -> DataFrame:
+        meetings = visits.join(texts, "doc_id").withColumn("tile", F.sort_array(F.array("block", "other")))
+        return scratch.save(
+            spread_evenly(meetings, "tile")
+            .groupBy("tile")
+            .applyInArrow(lambda tile: _verify(tile, ngram, similarity), "doc_id long, links long, label long")
+        )
+
+    placed = _in_blocks(candidates.withColumn("in_clique", F.lit(False)), block_size, scratch)
+    crowded = placed.where("blocks > 1")
+    if not crowded.isEmpty():
+        close = verify(_visits_to_centres(crowded), (1 + threshold) / 2).selectExpr("doc_id", "true AS in_clique")
+        placed = _in_blocks(candidates.join(close.distinct(), "doc_id", "left").fillna(False), block_size, scratch)
+    implied = placed.where("in_clique").selectExpr("doc_id", "documents - count AS links", "least AS label")
+    return verify(_visits(placed), threshold).unionByName(implied)
+
+
 def _in_blocks(candidates: DataFrame, block_size: int, scratch: ScratchTables) -> DataFrame:
-    """Cut each home into ``block``s. Larger ones mean fewer copies of a text, so they just leave every task a tile."""
-    homes = scratch.save(candidates.groupBy("home").agg(F.count("*").alias("count"), F.sum("size").alias("grams")))
-    pairs = homes.agg(F.sum(F.pow("count", 2)) / 2).first()[0] or 0
+    """Cut each home's clique, and its rest, into ``block``s, and tell each set the figures of its group.
+
+    Larger blocks mean fewer copies of each text, so they are made as large as still leaves a tile for every task.
+    """
+    key = ["home", "in_clique"]
+    groups = scratch.save(
+        candidates.groupBy(*key).agg(
+            F.count("*").alias("count"),
+            F.sum("size").alias("grams"),
+            F.sum("count").alias("documents"),
+            F.min("doc_id").alias("least"),
+            F.max(F.struct("partners", "count", "doc_id"))["doc_id"].alias("centre"),
+        )
+    )
+    pairs = groups.where("NOT in_clique").agg(F.sum(F.pow("count", 2)) / 2).first()[0] or 0
     size = min(block_size, max(_SMALLEST_BLOCK, math.isqrt(int(pairs) // parallelism(candidates.sparkSession))))
     blocks = F.greatest(salt_count(F.col("count"), size), salt_count(F.col("grams"), _GRAMS_PER_BLOCK))
-    counted = salted_join(candidates, homes.select("home", blocks.alias("blocks")), ["home"], sizes=homes)
-    return scratch.save(counted.withColumn("block", F.xxhash64("home", one_salt(F.col("blocks"), "doc_id"))))
+    counted = salted_join(candidates, groups.withColumn("blocks", blocks).drop("count"), key, sizes=groups)
+    return scratch.save(counted.withColumn("block", F.xxhash64(*key, one_salt(F.col("blocks"), "doc_id"))))
+
 
+def _visits_to_centres(placed: DataFrame) -> DataFrame:
+    """Let every block meet the centre of its group, which stands as block 0."""
+    others = placed.where("doc_id != centre")
+    centres = others.selectExpr("centre AS doc_id", "1L AS count", "0L AS block", "block AS other").distinct()
+    return others.selectExpr("doc_id", "count", "block", "0L AS other").unionByName(centres)
 
-def _meetings(placed: DataFrame, texts: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """A candidate's text for each ``tile``, a pair of blocks, in which it shares a band with the other block.
 
-    Two sets have one tile however many bands they share, so no link is counted twice.
+def _visits(placed: DataFrame) -> DataFrame:
+    """For each set, the ``other`` blocks that it shares a band with, unless they are of its own clique.
+
+    Two sets meet in one tile however many bands they share, so no link is counted twice.
     """
-    present = (
-        placed.select("block", "doc_id", F.explode("bands").alias("band"))
-        .groupBy("band", "block")
+    party = F.when(F.col("in_clique"), F.xxhash64("home")).otherwise(F.col("block")).alias("party")
+    present = checkpoint(
+        placed.select("in_clique", party, "block", "doc_id", F.explode("bands").alias("band"))
+        .groupBy("band", "in_clique", "party", "block")
         .agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
     )
-    visits = scratch.save(
-        salted_join(present, present.selectExpr("band", "block AS other"), ["band"], rows_per_salt=_BLOCKS_PER_SALT)
+    hosts = present.selectExpr("band", "party AS host", "block AS other")
+    join = partial(salted_join, rows_per_salt=_BLOCKS_PER_SALT)
+    # A clique is one party, so its blocks are never paired with each other, not even to be filtered out.
+    invited = join(present, hosts.drop("other").distinct(), ["band"]).where("party != host OR NOT in_clique")
+    return (
+        join(checkpoint(invited), hosts, ["band", "host"])
         .groupBy("block", "other")
         .agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
         .select("other", F.explode("ids").alias("doc_id"))
-        .join(placed.select("doc_id", "version", "block", "count"), "doc_id")
-    )
-    return (
-        texts.join(broadcast_if_small(visits), ["doc_id", "version"])
-        .select(F.sort_array(F.array("block", "other")).alias("tile"), "block", "other", "doc_id", "count", "text")
-        .withColumn("text", whole_text())
+        .join(placed.select("doc_id", "count", "block"), "doc_id")
     )
 
 

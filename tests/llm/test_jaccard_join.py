@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from musicmart.llm import jaccard_join as module
 from musicmart.llm.jaccard_join import choose_bands, drop_near_duplicates, jaccard_join
 from musicmart.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 from tests.comparing import assert_same_rows, rows_of
@@ -48,7 +49,20 @@ def test_a_large_group_cut_into_blocks_keeps_every_link(spark, as_on_a_cluster):
     assert_same_rows(jaccard_join(documents(spark, texts), block_size=16), by_comparing_all(texts))
 
 
-def test_chains_the_exact_threshold_and_odd_texts(spark):
+def test_thousands_of_close_variants_are_all_linked_without_being_compared_in_pairs(spark, monkeypatch):
+    def counted_visits(placed):
+        visits.append(find_visits(placed).count())
+        return find_visits(placed)
+
+    visits, find_visits, template = [], module._visits, " ".join(prose(1, 100))
+    monkeypatch.setattr(module, "_visits", counted_visits)
+    docs = documents(spark, [f"{template} serial{number // 2}" for number in range(6_000)])
+    assert rows_of(jaccard_join(docs, block_size=32)) == [(number, 0, 5_999) for number in range(6_000)]
+    assert visits == [0]
+
+
+def test_chains_the_exact_threshold_odd_texts_and_texts_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(module, "_GRAMS_PER_BLOCK", 1_000)
     drifting, long = prose(1, 300), prose(2, 60_000)
     texts = [edited(drifting, *range(0, 20 * step, 5)) for step in (7, 2, 9, 0, 4, 1, 8, 3, 6, 5)]
     texts += [" ".join(prose(3, length)) for length in (104, 84, 67)]
