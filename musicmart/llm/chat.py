@@ -71,6 +71,7 @@ def format_chats(
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows are each
     a turn. Rows without a ``conv_id`` form one conversation. Other columns are ignored; an empty table gives no rows.
+    No text is truncated, however long it is.
     """
     tokenizer = share(turns.sparkSession, chat_tokenizer(turns.sparkSession, tokenizer_path))
     turn = F.struct(F.isnull("turn"), "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))

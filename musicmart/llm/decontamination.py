@@ -50,7 +50,8 @@ def find_leaks(
 
     A short item needs the score of seven words, or all its words. Texts that are null or have fewer than ``ngram``
     words match nothing. Of equally good alignments the first is given. Repeated documents are each reported, repeated
-    items once; ids may be null. An empty table on either side gives no rows.
+    items once; ids may be null. An empty table on either side gives no rows. Long texts are searched whole, and other
+    columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     found = []
@@ -61,7 +62,7 @@ def find_leaks(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows in whose text :func:`find_leaks` finds no item."""
+    """The rows in whose text :func:`find_leaks` finds no item, with all their columns unchanged."""
     leaks = find_leaks(docs, items, **options).select(F.struct("doc_id", "version").alias("key"))
     rows = packed(docs, key=F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")))
     return unpacked(rows.join(broadcast_if_small(checkpoint(leaks.distinct())), "key", "left_anti"))

@@ -31,7 +31,11 @@ def fingerprint(text: Column | str, samples: int = 64, term_words: int = 1, seed
 
 
 def add_fingerprints(docs: DataFrame, **options) -> DataFrame:
-    """Add the :func:`fingerprint` of each whole ``text``, without a shuffle. All rows stay, repeated ones too."""
+    """Add the :func:`fingerprint` of each whole ``text``, however long, without a shuffle.
+
+    Null and empty texts get all zeros, repeated rows each get their fingerprint, and an empty table stays empty. Other
+    columns pass through; one named ``fingerprint`` is replaced.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", **options))
 
 

@@ -76,7 +76,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     goes to the language that sorts first. A span is a run of words in one language, by its UTF-8 offsets.
 
     A text that is null or has no letter is ``und`` with score 0. Repeated rows are each labelled, and an empty table
-    stays empty. No other column is looked at, and nothing is shuffled.
+    stays empty. Long texts are labelled whole, and nothing is shuffled. Other columns are not looked at and pass
+    through, whatever their names; one with the name of a result is replaced.
     """
     shared = share(docs.sparkSession, model)
     return with_fields(docs, per_text(lambda texts: shared().label(texts), _RESULT, "text"))

@@ -37,7 +37,8 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, dropout: float
     library, except that its space mark U+2581 within a text is written as bytes, so that it does not decode as a space.
 
     Null and empty texts have no tokens. Rows with the same id, or none, get the same ids for the same text. An empty
-    table stays empty. Nothing is shuffled.
+    table stays empty. Long texts are encoded whole, and nothing is shuffled. Other columns pass through, whatever their
+    names; one with the name of a result is replaced.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout rate must be between 0 and 1.")

@@ -24,7 +24,8 @@ def assign_shards(rows: DataFrame, shard_count: int, size: Column, order: Sequen
     the bytes before it, and each partition sums up its own rows. Pass only the columns you need: they are shuffled.
 
     Nulls in ``order`` come first, ties are broken by size, and repeated rows each get a slot. A size that is null or
-    below 1 counts as 1. A row larger than a share may leave shards empty, and an empty table stays empty.
+    below 1 counts as 1. A row larger than a share may leave shards empty, and an empty table stays empty. Other columns
+    pass through, whatever their names; one named ``shard`` or ``slot`` is replaced.
     """
     if shard_count < 1:
         raise ValueError("There must be at least one shard.")

@@ -53,9 +53,10 @@ def remove_repeated_passages(
     positions. The rest of the text keeps its white space. ``anchor``, the words in a seed, and ``group_bytes``, the
     text that is extended at a time, change only the cost.
 
-    A null text stays null and has no words. Rows with the same id and text are one document and each get its result;
+    Null and empty texts stay as they are. Rows with the same id and text are one document and each get its result;
     different texts under one id follow each other in the order of their hashes. Rows without an id are neither changed
-    nor a source. An empty table stays empty.
+    nor a source. Long texts are searched whole, and an empty table stays empty. Other columns pass through, whatever
+    their names; one with the name of a result is replaced.
     """
     if not 0 < anchor <= window:
         raise ValueError("An anchor must have at least one word and fit into a window.")

@@ -25,7 +25,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
     The file is a byte-level BPE tokenizer in that library's JSON format. No tokens are added at the ends, and the
     string of a special token within a text counts as that token. Null and empty texts have 0 tokens, repeated rows are
-    each counted, and an empty table stays empty. Nothing is shuffled.
+    each counted, and an empty table stays empty. A text of any length is counted whole, and nothing is shuffled. Other
+    columns pass through; one named ``n_tokens`` is replaced.
     """
     spark = docs.sparkSession
     machine = share(spark, Transducer(read_vocabulary(spark, tokenizer_path, BYTE_PAIR_FILE)))

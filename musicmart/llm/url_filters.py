@@ -59,6 +59,8 @@ def filter_urls(
 
     An address that is null or has no ``://`` has an empty host and path, and is allowed. Repeated rows are each judged,
     and an empty table stays empty. A rule without a host or a known verdict is ignored; a null path fits every path.
+    Long addresses and pages are read whole, and a null page has no links. Other columns pass through, whatever their
+    names; one with the name of a result is replaced.
     """
     addresses = packed(pages, host=url_host(F.col("url")), path=url_path(F.col("url")))
     fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
