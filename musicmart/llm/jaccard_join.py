@@ -69,33 +69,13 @@ def jaccard_join(
     signature = per_text(sign, "struct<content: binary, size: long, bands: array<long>>", "text")
     with ScratchTables(docs.sparkSession) as scratch:
         with shuffles_released(docs.sparkSession):
-            members = scratch.save(
-                texts.select("doc_id", F.struct("version", signature.alias("set")).alias("text"))
-                .groupBy("doc_id")
-                .agg(F.min("text").alias("text"))
-                .select("doc_id", "text.version", "text.set.*")
-            )
-            sets = scratch.save(
-                members.where("size > 0")
-                .groupBy("content")
-                .agg(F.min(F.struct("doc_id", "version", "size", "bands")).alias("first"), F.count("*").alias("count"))
-                .select("content", "first.*", "count")
-            )
-            verified = _links(_candidates(sets, scratch), texts, ngram, threshold, block_size, scratch)
-        classes = connected_components(verified.selectExpr("doc_id AS hub", "label AS node"))
-        linked = verified.groupBy("doc_id").agg(F.sum("links").alias("links"), F.min("label").alias("node"))
-        shared = scratch.save(
-            sets.join(salted_join(linked, classes.drop("size"), ["node"]), "doc_id", "left")
-            .select(
-                "content",
-                "count",
-                F.coalesce("component", "doc_id").alias("class_id"),
-                (F.col("count") - 1 + F.zeroifnull("links")).alias("n_links"),
-            )
-            .where("n_links > 0")
-        )
+            signed = texts.withColumn("set", signature).select("doc_id", "version", "set.*")
+            members = scratch.save(_least_per(signed, "doc_id").drop("count"))
+            sets = scratch.save(_least_per(members.where("size > 0"), "content"))
+            links = _links(_candidates(sets, scratch), texts, ngram, threshold, block_size, scratch)
+        classes = scratch.save(_classes(sets, links))
         return checkpoint(
-            salted_join(members.select("doc_id", "content"), shared, ["content"], "left", sizes=shared).select(
+            salted_join(members.select("doc_id", "content"), classes, ["content"], "left", sizes=classes).select(
                 "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
             )
         )
@@ -107,6 +87,12 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return unpacked(packed(docs, doc_id=F.col("doc_id")).join(broadcast_if_small(later), "doc_id", "left_anti"))
 
 
+def _least_per(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's least row, with the ``count`` of its rows."""
+    least = F.min(F.struct(*rows.drop(key).columns)).alias("least")
+    return rows.groupBy(key).agg(least, F.count("*").alias("count")).select(key, "least.*", "count")
+
+
 def _candidates(sets: DataFrame, scratch: ScratchTables) -> DataFrame:
     """The sets that share ``bands`` with others. Three steps to the least partner lead a group to one ``home``."""
     entries = sets.select("doc_id", F.explode("bands").alias("band"))
@@ -150,6 +136,18 @@ def _links(
     return verify(_visits(placed), threshold).unionByName(implied)
 
 
+def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``class_id`` and ``n_links`` of each ``content`` that has copies or links. Only labels need connecting."""
+    components = connected_components(links.selectExpr("doc_id AS hub", "label AS node")).drop("size")
+    linked = links.groupBy("doc_id").agg(F.sum("links").alias("links"), F.min("label").alias("node"))
+    return (
+        sets.join(salted_join(linked, components, ["node"]), "doc_id", "left")
+        .withColumn("n_links", F.col("count") - 1 + F.zeroifnull("links"))
+        .select("content", "count", F.coalesce("component", "doc_id").alias("class_id"), "n_links")
+        .where("n_links > 0")
+    )
+
+
 def _in_blocks(candidates: DataFrame, block_size: int, scratch: ScratchTables) -> DataFrame:
     """Cut each home's clique, and its rest, into ``block``s, and tell each set the figures of its group.
 
