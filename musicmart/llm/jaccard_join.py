@@ -120,9 +120,9 @@ def _links(
     texts = scratch.save(texts.join(wanted, wanted.columns, "left_semi").select("doc_id", whole_text().alias("text")))
 
     def verify(visits: DataFrame, similarity: float) -> DataFrame:
-        meetings = visits.join(texts, "doc_id").withColumn("tile", F.sort_array(F.array("block", "other")))
+        tiles = scratch.save(visits.withColumn("tile", F.sort_array(F.array("block", "other"))))
         return scratch.save(
-            spread_evenly(meetings, "tile")
+            spread_evenly(texts.join(broadcast_if_small(tiles), "doc_id"), "tile")
             .groupBy("tile")
             .applyInArrow(lambda tile: _verify(tile, ngram, similarity), "doc_id long, links long, label long")
         )
