@@ -106,7 +106,7 @@ def fit_language_model(
             phrases.append(" ".join(words[:length]))
             labels.append(languages.index(lang))
             words = words[length:]
-    if size > 1:
+    if size > 1 and phrases:
         _train(model, pa.array(phrases), np.array(labels), epochs, random)
     return model
 

@@ -99,3 +99,8 @@ def test_learning_from_no_language_or_one(spark, lang, expected):
     docs = documents(spark, ["some words", "123", None]).withColumn("lang", F.lit(lang).cast("string"))
     found = identify_languages(docs, fit_language_model(docs)).select("doc_id", "lang_pred")
     assert rows_of(found) == [(0, expected), (1, "und"), (2, "und")]
+
+
+def test_learning_from_stretches_that_hold_no_word(spark):
+    docs = documents(spark, ["a" + " " * 100_000] * 2).withColumn("lang", F.col("doc_id").cast("string"))
+    assert rows_of(identify_languages(docs, fit_language_model(docs)).select("lang_pred", "score")) == [("0", 0.5)] * 2
