@@ -24,7 +24,8 @@ def connected_components(members: DataFrame) -> DataFrame:
         stars = scratch.save(salted_join(members, centres, ["hub"]).select("node", "other").distinct())
         edges, merges = stars.where("node != other"), []
         while not edges.isEmpty():
-            merges.append(scratch.save(_choose_leaders(edges, seed=len(merges))))
+            # Each draw serves twice: by then a star's centre has joined its least leaf, and takes in all the others.
+            merges.append(scratch.save(_choose_leaders(edges, seed=len(merges) // 2)))
             edges = scratch.save(_contract(edges, merges[-1]))
 
         # From the smallest graph back to the largest, so that the joins together cost little more than the last one.
