@@ -19,13 +19,13 @@ def connected_components(members: DataFrame) -> DataFrame:
     The graph is contracted at random until no edge is left, which takes a number of steps logarithmic in its size even
     for one long chain (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    with ScratchTables(members.sparkSession) as scratch:
+    with ScratchTables(members.sparkSession, narrow=True) as scratch:
         centres = members.groupBy("hub").agg(F.min("node").alias("other"))
         stars = scratch.save(salted_join(members, centres, ["hub"]).select("node", "other").distinct())
         edges, merges = stars.where("node != other"), []
         while not edges.isEmpty():
             # Each draw serves twice: by then a star's centre has joined its least leaf, and takes in all the others.
-            merges.append(scratch.save(_choose_leaders(edges, seed=len(merges) // 2)))
+            merges.append(scratch.save(_choose_leaders(edges, scratch, seed=len(merges) // 2)))
             edges = scratch.save(_contract(edges, merges[-1]))
 
         # From the smallest graph back to the largest, so that the joins together cost little more than the last one.
@@ -65,11 +65,11 @@ def page_rank(members: DataFrame, iterations: int, damping: float, rows_per_salt
         return checkpoint(_count_neighbours(linked, nodes).join(ranks.selectExpr("node", "value AS rank"), "node"))
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, scratch: ScratchTables, seed: int) -> DataFrame:
     """Each node picks the one with the least hash among itself and its neighbours, and follows that one's pick on."""
     node, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in edges.columns)
     ends = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(node, other).alias("choice"))
-    picks = checkpoint(ends.groupBy("node").agg(F.min("choice")["id"].alias("leader")))
+    picks = scratch.save(ends.groupBy("node").agg(F.min("choice")["id"].alias("leader")))
     return _follow(_follow(picks, "leader", picks), "leader", picks)
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musicmart.session import is_one_machine
+from musicmart.session import is_one_machine, parallelism
 from musicmart.storage.location import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -65,9 +65,13 @@ class ScratchTables:
 
     A checkpoint inherits the size estimate of the plan behind it, and over repeated joins that estimate grows without
     bound. A table is planned by its real size, so joins get cheaper as the data shrinks.
+
+    With ``narrow``, for tables far smaller than the job's input, one more shuffle leaves a file per core where there
+    would be a tiny one per shuffle partition.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, narrow: bool = False):
+        self._narrow = narrow
         self._folder = OwnFolder(shared_folder(spark), "musicmart-scratch")
 
     def __enter__(self) -> "ScratchTables":
@@ -78,5 +82,8 @@ class ScratchTables:
 
     def save(self, rows: DataFrame) -> DataFrame:
         path = OwnFolder(self._folder.location, "table").location.uri
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if self._narrow and parallelism(rows.sparkSession) > cores:
+            rows = rows.repartition(cores)
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
