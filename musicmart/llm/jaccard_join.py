@@ -67,7 +67,7 @@ def jaccard_join(
     sign = partial(_signatures, ngram, *choose_bands(threshold, recall, max_hashes))
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("version"), "text")
     signature = per_text(sign, "struct<content: binary, size: long, bands: array<long>>", "text")
-    with ScratchTables(docs.sparkSession) as scratch:
+    with ScratchTables(docs.sparkSession, narrow=True) as scratch:
         with shuffles_released(docs.sparkSession):
             signed = texts.withColumn("set", signature).select("doc_id", "version", "set.*")
             members = scratch.save(_least_per(signed, "doc_id").drop("count"))
