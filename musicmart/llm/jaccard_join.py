@@ -99,10 +99,11 @@ def _candidates(sets: DataFrame, scratch: ScratchTables) -> DataFrame:
     buckets = scratch.save(
         entries.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("count")).where("count > 1")
     )
+    bands = F.sort_array(F.collect_list("band")).alias("bands")
     candidates = scratch.save(
         salted_join(entries, buckets, ["band"], sizes=buckets)
         .groupBy("doc_id")
-        .agg(F.min("least").alias("home"), F.collect_list("band").alias("bands"), F.sum("count").alias("partners"))
+        .agg(F.min("least").alias("home"), bands, F.sum("count").alias("partners"))
         .join(sets.drop("content", "bands"), "doc_id")
     )
     steps = candidates.selectExpr("doc_id AS partner", "home")
