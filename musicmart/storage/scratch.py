@@ -13,6 +13,7 @@ from musicmart.storage.location import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS_PER_NARROW_FILE = 32
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -39,6 +40,17 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return OwnFolder(shared_folder(spark), "musicmart-output").location
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a table far smaller than the job's input, of which each shuffle partition would write a tiny file.
+
+    There is a file per core at least, and more as the shuffles grow. Rows are dealt out by their bytes, so a task that
+    runs again must make the very same ones: sort any list that an aggregate has collected.
+    """
+    tasks = parallelism(rows.sparkSession)
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, tasks // _PARTITIONS_PER_NARROW_FILE)
+    return rows.repartition(files) if files < tasks else rows
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and fix their partitions and order, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
@@ -66,8 +78,7 @@ class ScratchTables:
     A checkpoint inherits the size estimate of the plan behind it, and over repeated joins that estimate grows without
     bound. A table is planned by its real size, so joins get cheaper as the data shrinks.
 
-    With ``narrow``, for tables far smaller than the job's input, one more shuffle leaves a file per core where there
-    would be a tiny one per shuffle partition.
+    With ``narrow``, each table is written :func:`in_few_files`.
     """
 
     def __init__(self, spark: SparkSession, narrow: bool = False):
@@ -82,8 +93,5 @@ class ScratchTables:
 
     def save(self, rows: DataFrame) -> DataFrame:
         path = OwnFolder(self._folder.location, "table").location.uri
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self._narrow and parallelism(rows.sparkSession) > cores:
-            rows = rows.repartition(cores)
-        rows.write.parquet(path)
+        (in_few_files(rows) if self._narrow else rows).write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
