@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from musicmart.jobs import JOBS, SECTIONS
-from musicmart.operators import frames
+from musicmart.operators import frames, graph
 from musicmart.plans import chart_trends, credits, dashboard, loads, measures, quality, raw_store, scraping
 from musicmart.schemas import TRACK_CHART
 from musicmart.sources.feeds import Feeds
@@ -124,6 +124,13 @@ def test_spark_can_split_the_join_of_a_hit_with_its_tags(spark, small_skew_count
     assert "skew=true" in plan_of(measures.streams_through(chart.repartition(4), tags, "tag", "region"), run=True)
 
 
+def test_spark_can_split_the_edges_of_a_node_with_very_many(spark, small_skew_counts, plan_of):
+    ids = spark.range(30_000).repartition(4)
+    edges = ids.selectExpr("if(id % 3 = 0, 0, id) AS node", "id AS other")
+    leaders = ids.selectExpr("id AS node", "id div 2 AS leader")
+    assert re.search(r"skew=true\) \[node", plan_of(graph._contract(edges, leaders), run=True))
+
+
 def test_keys_are_broadcast_only_while_they_fit(spark, as_on_a_cluster, plan_of, monkeypatch):
     monkeypatch.setattr(frames, "LARGEST_BROADCAST_BYTES", 1_000)
     for keys, is_broadcast in ((10, True), (1_000, False)):

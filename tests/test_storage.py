@@ -8,9 +8,10 @@ import pytest
 
 from musicmart.operators.frames import small_table
 from musicmart.operators.selection import latest_per_key
+from musicmart.storage import scratch as scratch_module
 from musicmart.storage.compaction import compact_tables
 from musicmart.storage.location import Location
-from musicmart.storage.scratch import ScratchTables, shared_folder
+from musicmart.storage.scratch import ScratchTables, in_few_files, shared_folder
 from musicmart.storage.table import CSV, KeyedTable, Table
 from tests.builders import day
 from tests.comparing import rows_of
@@ -190,3 +191,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+@pytest.mark.parametrize("tasks_per_core, files_per_core", [(1, 3), (10, 1), (64, 2)])
+def test_the_files_of_a_narrow_table_grow_with_the_shuffles(spark, monkeypatch, tasks_per_core, files_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(scratch_module, "parallelism", lambda _: tasks_per_core * cores)
+    rows = spark.range(1_000, numPartitions=3 * cores)
+    gathered = rows_of(in_few_files(rows).selectExpr("id", "spark_partition_id()"))
+    assert [number for number, _ in gathered] == list(range(1_000))
+    assert len({file for _, file in gathered}) == files_per_core * cores
