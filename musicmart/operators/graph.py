@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from musicmart.operators.pairs import join_in_blocks
 from musicmart.operators.skew import ROWS_PER_SALT, every_salt, one_salt, salt_count, salted_join
-from musicmart.storage.scratch import ScratchTables, checkpoint
+from musicmart.storage.scratch import ScratchTables, checkpoint, in_few_files
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -32,9 +32,11 @@ def connected_components(members: DataFrame) -> DataFrame:
         labels = None
         for step in reversed([stars.selectExpr("node", "node AS leader").distinct(), *merges]):
             labels = step if labels is None else _follow(step, "leader", labels)
-        labels = checkpoint(labels)
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return salted_join(labels, components, ["leader"]).drop("leader")
+        labels = checkpoint(in_few_files(labels))
+    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("count"))
+    components = checkpoint(in_few_files(components))
+    labelled = salted_join(labels, components, ["leader"], sizes=components)
+    return labelled.selectExpr("node", "component", "count AS size")
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
