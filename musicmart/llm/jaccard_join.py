@@ -25,7 +25,7 @@ from musicmart.operators.frames import broadcast_if_small, spread_evenly
 from musicmart.operators.graph import connected_components
 from musicmart.operators.skew import one_salt, salt_count, salted_join
 from musicmart.session import parallelism
-from musicmart.storage.scratch import ScratchTables, checkpoint, shuffles_released
+from musicmart.storage.scratch import ScratchTables, checkpoint, in_few_files, shuffles_released
 
 _SMALLEST_BLOCK = 128
 _GRAMS_PER_BLOCK = 1_000_000
@@ -65,20 +65,22 @@ def jaccard_join(
     Long texts are compared whole, a similarity of exactly ``threshold`` is a link, and other columns are ignored.
     """
     sign = partial(_signatures, ngram, *choose_bands(threshold, recall, max_hashes))
+    closeness = (1 + threshold) / 2
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("version"), "text")
     signature = per_text(sign, "struct<content: binary, size: long, bands: array<long>>", "text")
     with ScratchTables(docs.sparkSession, narrow=True) as scratch:
-        with shuffles_released(docs.sparkSession):
+        with shuffles_released(docs.sparkSession), ScratchTables(docs.sparkSession) as wide:
             signed = texts.withColumn("set", signature).select("doc_id", "version", "set.*")
             members = scratch.save(_least_per(signed, "doc_id").drop("count"))
             sets = scratch.save(_least_per(members.where("size > 0"), "content"))
-            links = _links(_candidates(sets, scratch), texts, ngram, threshold, block_size, scratch)
-        classes = scratch.save(_classes(sets, links))
-        return checkpoint(
-            salted_join(members.select("doc_id", "content"), classes, ["content"], "left", sizes=classes).select(
-                "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
-            )
+            candidates = _candidates(sets, scratch)
+            compared = wide.save(_texts_of(candidates, texts))
+            links = _links(candidates, compared, ngram, threshold, closeness, block_size, scratch)
+        classes = scratch.save(_classes(sets, links, scratch))
+        result = salted_join(members.select("doc_id", "content"), classes, ["content"], "left", sizes=classes).select(
+            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
         )
+        return checkpoint(in_few_files(result))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -93,6 +95,11 @@ def _least_per(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(least, F.count("*").alias("count")).select(key, "least.*", "count")
 
 
+def _counted_join(facts: DataFrame, lookup: DataFrame, key: list[str], scratch: ScratchTables, **options) -> DataFrame:
+    """A salted join of saved ``facts``. Its branches read the sizes of the keys, where each would count them anew."""
+    return salted_join(facts, lookup, key, sizes=scratch.save(facts.groupBy(*key).count()), **options)
+
+
 def _candidates(sets: DataFrame, scratch: ScratchTables) -> DataFrame:
     """The sets that share ``bands`` with others. Three steps to the least partner lead a group to one ``home``."""
     entries = sets.select("doc_id", F.explode("bands").alias("band"))
@@ -103,22 +110,35 @@ def _candidates(sets: DataFrame, scratch: ScratchTables) -> DataFrame:
     candidates = scratch.save(
         salted_join(entries, buckets, ["band"], sizes=buckets)
         .groupBy("doc_id")
-        .agg(F.min("least").alias("home"), bands, F.sum("count").alias("partners"))
+        .agg(F.min("least").alias("partner"), bands, F.sum("count").alias("partners"))
         .join(sets.drop("content", "bands"), "doc_id")
     )
-    steps = candidates.selectExpr("doc_id AS partner", "home")
+    steps = candidates.selectExpr("doc_id AS home", "partner AS next")
+    sizes = scratch.save(candidates.groupBy("partner").count())
+    homes = sizes.selectExpr("partner", "partner AS home")
     for _ in range(2):
-        candidates = salted_join(candidates.withColumnRenamed("home", "partner"), steps, ["partner"])
-        candidates = scratch.save(candidates.drop("partner"))
-    return candidates
+        homes = homes.join(steps, "home").selectExpr("partner", "next AS home")
+    return scratch.save(salted_join(candidates, homes, ["partner"], sizes=sizes).drop("partner"))
+
+
+def _texts_of(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(candidates.select("doc_id", "version"))
+    return texts.join(wanted, wanted.columns, "left_semi").select("doc_id", whole_text().alias("text"))
 
 
 def _links(
-    candidates: DataFrame, texts: DataFrame, ngram: int, threshold: float, block_size: int, scratch: ScratchTables
+    candidates: DataFrame,
+    texts: DataFrame,
+    ngram: int,
+    threshold: float,
+    closeness: float,
+    block_size: int,
+    scratch: ScratchTables,
 ) -> DataFrame:
-    """Rows of a ``doc_id``, a part of its ``links``, and as ``label`` the least id that this part chains it to."""
-    wanted = broadcast_if_small(candidates.select("doc_id", "version"))
-    texts = scratch.save(texts.join(wanted, wanted.columns, "left_semi").select("doc_id", whole_text().alias("text")))
+    """Rows of a ``doc_id``, a part of its ``links``, and as ``label`` the least id that this part chains it to.
+
+    The sets whose similarity to their group's centre reaches ``closeness`` are taken as linked with each other.
+    """
 
     def verify(visits: DataFrame, similarity: float) -> DataFrame:
         tiles = scratch.save(visits.withColumn("tile", F.sort_array(F.array("block", "other"))))
@@ -131,18 +151,19 @@ def _links(
     placed = _in_blocks(candidates.withColumn("in_clique", F.lit(False)), block_size, scratch)
     crowded = placed.where("blocks > 1")
     if not crowded.isEmpty():
-        close = verify(_visits_to_centres(crowded), (1 + threshold) / 2).selectExpr("doc_id", "true AS in_clique")
-        placed = _in_blocks(candidates.join(close.distinct(), "doc_id", "left").fillna(False), block_size, scratch)
+        close = verify(_visits_to_centres(crowded), closeness).selectExpr("doc_id", "true AS in_clique")
+        marked = scratch.save(candidates.join(close.distinct(), "doc_id", "left").fillna(False))
+        placed = _in_blocks(marked, block_size, scratch)
     implied = placed.where("in_clique").selectExpr("doc_id", "documents - count AS links", "least AS label")
-    return verify(_visits(placed), threshold).unionByName(implied)
+    return verify(_visits(placed, scratch), threshold).unionByName(implied)
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(sets: DataFrame, links: DataFrame, scratch: ScratchTables) -> DataFrame:
     """The ``class_id`` and ``n_links`` of each ``content`` that has copies or links. Only labels need connecting."""
     components = connected_components(links.selectExpr("doc_id AS hub", "label AS node")).drop("size")
     linked = links.groupBy("doc_id").agg(F.sum("links").alias("links"), F.min("label").alias("node"))
     return (
-        sets.join(salted_join(linked, components, ["node"]), "doc_id", "left")
+        sets.join(_counted_join(scratch.save(linked), components, ["node"], scratch), "doc_id", "left")
         .withColumn("n_links", F.col("count") - 1 + F.zeroifnull("links"))
         .select("content", "count", F.coalesce("component", "doc_id").alias("class_id"), "n_links")
         .where("n_links > 0")
@@ -178,23 +199,23 @@ def _visits_to_centres(placed: DataFrame) -> DataFrame:
     return others.selectExpr("doc_id", "count", "block", "0L AS other").unionByName(centres)
 
 
-def _visits(placed: DataFrame) -> DataFrame:
+def _visits(placed: DataFrame, scratch: ScratchTables) -> DataFrame:
     """For each set, the ``other`` blocks that it shares a band with, unless they are of its own clique.
 
     Two sets meet in one tile however many bands they share, so no link is counted twice.
     """
     party = F.when(F.col("in_clique"), F.xxhash64("home")).otherwise(F.col("block")).alias("party")
-    present = checkpoint(
+    present = scratch.save(
         placed.select("in_clique", party, "block", "doc_id", F.explode("bands").alias("band"))
         .groupBy("band", "in_clique", "party", "block")
         .agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
     )
     hosts = present.selectExpr("band", "party AS host", "block AS other")
-    join = partial(salted_join, rows_per_salt=_BLOCKS_PER_SALT)
+    join = partial(_counted_join, scratch=scratch, rows_per_salt=_BLOCKS_PER_SALT)
     # A clique is one party, so its blocks are never paired with each other, not even to be filtered out.
     invited = join(present, hosts.drop("other").distinct(), ["band"]).where("party != host OR NOT in_clique")
     return (
-        join(checkpoint(invited), hosts, ["band", "host"])
+        join(scratch.save(invited), hosts, ["band", "host"])
         .groupBy("block", "other")
         .agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
         .select("other", F.explode("ids").alias("doc_id"))

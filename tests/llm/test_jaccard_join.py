@@ -50,9 +50,9 @@ def test_a_large_group_cut_into_blocks_keeps_every_link(spark, as_on_a_cluster):
 
 
 def test_thousands_of_close_variants_are_all_linked_without_being_compared_in_pairs(spark, monkeypatch):
-    def counted_visits(placed):
-        visits.append(find_visits(placed).count())
-        return find_visits(placed)
+    def counted_visits(*arguments):
+        visits.append(find_visits(*arguments).count())
+        return find_visits(*arguments)
 
     visits, find_visits, template = [], module._visits, " ".join(prose(1, 100))
     monkeypatch.setattr(module, "_visits", counted_visits)
