@@ -5,7 +5,8 @@ into blocks of bounded size; each two blocks with a band in common meet in a tas
 count and a label per document.
 
 A large group is first compared with its most central member alone. Jaccard distance is a metric, so those within half
-the allowed distance of it are all linked with each other: they form a clique, inside which nothing is compared.
+the allowed distance of it are all linked with each other: they form a clique, inside which nothing is compared. Where
+links are not counted, all that are linked with the centre pass for a clique, since they are of one class anyway.
 """
 
 import math
@@ -53,19 +54,22 @@ def jaccard_join(
     recall: float = 0.9999,
     max_hashes: int = 128,
     block_size: int = 2_048,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per ``doc_id``, with its ``n_links`` and, as ``class_id``, the least id that chains of links reach.
 
     Two documents are linked if the Jaccard similarity of their sets of ``ngram`` consecutive words is ``threshold`` or
     more. No link is false, and each is found with at least the probability ``recall``. Copies and cliques cost work in
     proportion to their size. Other texts that share a band are compared ``block_size`` by ``block_size`` at most.
+    Without ``count_links`` the classes are the same, there is no ``n_links``, and all near copies of one text cost work
+    in proportion to their number, however they differ from each other.
 
     A text of fewer words is one n-gram. A null or wordless text has no links. Rows that share an id are one document,
     for which the text with the least hash stands. Rows without an id are left out, and an empty table gives no rows.
     Long texts are compared whole, a similarity of exactly ``threshold`` is a link, and other columns are ignored.
     """
     sign = partial(_signatures, ngram, *choose_bands(threshold, recall, max_hashes))
-    closeness = (1 + threshold) / 2
+    closeness = (1 + threshold) / 2 if count_links else threshold
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("version"), "text")
     signature = per_text(sign, "struct<content: binary, size: long, bands: array<long>>", "text")
     with ScratchTables(docs.sparkSession, narrow=True) as scratch:
@@ -80,12 +84,12 @@ def jaccard_join(
         result = salted_join(members.select("doc_id", "content"), classes, ["content"], "left", sizes=classes).select(
             "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
         )
-        return checkpoint(in_few_files(result))
+        return checkpoint(in_few_files(result if count_links else result.drop("n_links")))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows whose id is the least of its class in :func:`jaccard_join`, and those without an id, unchanged."""
-    later = jaccard_join(docs, **options).where("doc_id != class_id").select("doc_id")
+    later = jaccard_join(docs, count_links=False, **options).where("doc_id != class_id").select("doc_id")
     return unpacked(packed(docs, doc_id=F.col("doc_id")).join(broadcast_if_small(later), "doc_id", "left_anti"))
 
 

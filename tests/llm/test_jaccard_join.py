@@ -35,32 +35,51 @@ def edited(words, *places):
     return " ".join(f"edit{place}" if place in places else word for place, word in enumerate(words))
 
 
+@pytest.fixture
+def visits(monkeypatch):
+    """For each join of a test, how often a text was sent to be compared with a block of others."""
+    counts, find_visits = [], module._visits
+
+    def counted(*arguments):
+        found = find_visits(*arguments)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(module, "_visits", counted)
+    return counts
+
+
 def test_the_classes_equal_those_of_sql(spark, corpus):
     expected = by_sql(NEAR_DUPLICATE_CLASSES_SQL, corpus)
     assert sum(doc_id != class_id for doc_id, class_id, _ in expected) > 50
     assert_same_rows(near_duplicate_classes(spark, corpus), expected)
 
 
-def test_a_large_group_cut_into_blocks_keeps_every_link(spark, as_on_a_cluster):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_large_group_cut_into_blocks_keeps_every_link(spark, as_on_a_cluster, count_links):
     chance, base = random.Random(1), prose(1, 200)
     texts = [edited(base, *chance.sample(range(200), chance.randint(0, 5))) for _ in range(250)]
     texts += [" ".join(base[:90] + prose(seed, 60)) for seed in range(2, 40)]
     chance.shuffle(texts)
-    assert_same_rows(jaccard_join(documents(spark, texts), block_size=16), by_comparing_all(texts))
-
+    expected = [row if count_links else row[:2] for row in by_comparing_all(texts)]
+    assert_same_rows(jaccard_join(documents(spark, texts), block_size=16, count_links=count_links), expected)
 
-def test_thousands_of_close_variants_are_all_linked_without_being_compared_in_pairs(spark, monkeypatch):
-    def counted_visits(*arguments):
-        visits.append(find_visits(*arguments).count())
-        return find_visits(*arguments)
 
-    visits, find_visits, template = [], module._visits, " ".join(prose(1, 100))
-    monkeypatch.setattr(module, "_visits", counted_visits)
+def test_thousands_of_close_variants_are_all_linked_without_being_compared_in_pairs(spark, visits):
+    template = " ".join(prose(1, 100))
     docs = documents(spark, [f"{template} serial{number // 2}" for number in range(6_000)])
     assert rows_of(jaccard_join(docs, block_size=32)) == [(number, 0, 5_999) for number in range(6_000)]
     assert visits == [0]
 
 
+def test_near_copies_that_are_unlike_each_other_are_dropped_without_being_compared_in_pairs(spark, visits):
+    chance, base = random.Random(1), prose(1, 200)
+    texts = [edited(base), *(edited(base, *chance.sample(range(200), 3)) for _ in range(3_000))]
+    assert [links for _, _, links in by_comparing_all(texts[:3])] == [2, 1, 1]
+    assert rows_of(drop_near_duplicates(documents(spark, texts), block_size=32)) == [(0, texts[0])]
+    assert visits == [0]
+
+
 def test_chains_the_exact_threshold_odd_texts_and_texts_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(module, "_GRAMS_PER_BLOCK", 1_000)
     drifting, long = prose(1, 300), prose(2, 60_000)
