@@ -34,7 +34,7 @@ from musicmart.llm.words import Words, WordSpans
 from musicmart.operators.frames import spread_evenly
 from musicmart.operators.skew import one_salt, salted_join, salts_of_hot_keys
 from musicmart.session import parallelism
-from musicmart.storage.scratch import ScratchTables, checkpoint, shuffles_released
+from musicmart.storage.scratch import ScratchTables, checkpoint, in_few_files, shuffles_released
 
 # Different texts under one id are told apart by their hash.
 _DOCUMENT = ["doc_id", "version"]
@@ -64,31 +64,32 @@ def remove_repeated_passages(
     rows = packed(docs, doc_id=F.col("doc_id").cast("long"), version=F.hash("text"))
     text = F.col("row")["text"]
     texts = rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, text.alias("text"))
-    with ScratchTables(docs.sparkSession) as scratch:
+    with ScratchTables(docs.sparkSession) as scratch, ScratchTables(docs.sparkSession, narrow=True) as narrow:
         with shuffles_released(docs.sparkSession):
             anchors = scratch.save(map_texts(texts.drop("version"), search.anchors, "doc_id long, anchor long"))
-            sources = scratch.save(_first_of_repeated(anchors, ["anchor"], F.col("doc_id")))
-            seeds = scratch.save(
+            sources = narrow.save(_first_of_repeated(anchors, ["anchor"], F.col("doc_id")))
+            seeds = narrow.save(
                 salted_join(anchors, sources, ["anchor"], sizes=sources)
                 .groupBy("doc_id")
-                .agg(F.collect_set(F.struct("anchor", "first")).alias("seeds"))
+                .agg(F.sort_array(F.collect_set(F.struct("anchor", "first"))).alias("seeds"))
             )
             excerpts = map_texts(texts.join(seeds, "doc_id"), search.excerpts, f"{_PLACE}, text binary, source long")
             found = scratch.save(
-                spread_evenly(_with_their_source(scratch.save(excerpts), group_bytes), "group")
+                spread_evenly(_with_their_source(scratch.save(excerpts), group_bytes, narrow), "group")
                 .groupBy("group")
                 .applyInArrow(lambda group: search.extend(group), f"{_PLACE}, end long, head long, tail long")
             )
             leftovers = found.where("head IS NOT NULL")
             place = F.struct(*_DOCUMENT, "start")
-            firsts = scratch.save(_first_of_repeated(leftovers, ["head", "tail"], place))
-        repeats = checkpoint(
+            firsts = narrow.save(_first_of_repeated(leftovers, ["head", "tail"], place))
+        repeats = (
             salted_join(leftovers, firsts, ["head", "tail"], sizes=firsts)
             .where(place != F.col("first"))
             .unionByName(found.where("head IS NULL"), allowMissingColumns=True)
             .groupBy(*_DOCUMENT)
-            .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         )
+        repeats = checkpoint(in_few_files(repeats))
     cut = per_text(_cut, _CLEANED, text, F.col("spans"))
     cleaned = rows.join(repeats, _DOCUMENT, "left").withColumn("new", computed_once(cut))
     return unpacked(
@@ -101,14 +102,14 @@ def _first_of_repeated(rows: DataFrame, key: list[str], place: Column) -> DataFr
     return rows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("count")).where("count > 1")
 
 
-def _with_their_source(excerpts: DataFrame, group_bytes: int) -> DataFrame:
+def _with_their_source(excerpts: DataFrame, group_bytes: int, scratch: ScratchTables) -> DataFrame:
     """Give each excerpt a ``group`` that also holds its source's own excerpts.
 
     Small sources share a group. A much-copied source is split over several, and its own excerpts go to them all. No
     part is smaller than those, so the copying at most doubles the bytes.
     """
     own, size = F.col("doc_id") == F.col("source"), F.octet_length("text")
-    sizes = checkpoint(
+    sizes = scratch.save(
         excerpts.groupBy("source").agg(F.sum(F.when(own, size)).alias("own"), F.sum(size).alias("total"))
     )
     total = sizes.agg(F.sum("total")).first()[0] or 0
