@@ -20,7 +20,7 @@ from musicmart.llm.columns import packed, unpacked
 from musicmart.llm.sharding import assign_shards, stored_size
 from musicmart.llm.words import Words
 from musicmart.operators.frames import broadcast_if_small, union_all
-from musicmart.storage.scratch import checkpoint
+from musicmart.storage.scratch import checkpoint, in_few_files
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 # An n-gram is rare if words drawn at their corpus frequencies would spell it once in 2 ** 27 places or less.
@@ -65,7 +65,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     """The rows in whose text :func:`find_leaks` finds no item, with all their columns unchanged."""
     leaks = find_leaks(docs, items, **options).select(F.struct("doc_id", "version").alias("key"))
     rows = packed(docs, key=F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")))
-    return unpacked(rows.join(broadcast_if_small(checkpoint(leaks.distinct())), "key", "left_anti"))
+    return unpacked(rows.join(broadcast_if_small(checkpoint(in_few_files(leaks.distinct()))), "key", "left_anti"))
 
 
 def smith_waterman(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
