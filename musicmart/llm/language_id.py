@@ -17,8 +17,8 @@ from musicmart.llm.batches import per_text, share, whole_text
 from musicmart.llm.chain_crf import Posterior
 from musicmart.llm.columns import with_fields
 from musicmart.llm.words import Words, WordSpans
+from musicmart.operators.frames import small_table
 from musicmart.operators.selection import top_per_group
-from musicmart.storage.scratch import checkpoint
 
 UNDETERMINED = "und"
 _LETTERS = r"\pL"
@@ -116,11 +116,12 @@ def _sample(labelled: DataFrame, sample_size: int, sample_chars: int, seed: int)
     lot = F.pmod(F.xxhash64(F.lit(seed), "text"), _LOTS)
     rows = labelled.select("lang", whole_text().alias("text"), lot.alias("lot"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS))
-    sizes = checkpoint(rows.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts")))
-    languages = sizes.count()
-    if languages > min(_MOST_LANGUAGES, sample_size):
-        raise ValueError(f"{languages} languages are more than one model, or a sample of {sample_size}, can hold.")
-    quota = sample_size // max(languages, 1)
+    most = min(_MOST_LANGUAGES, sample_size)
+    languages = rows.groupBy("lang").agg(F.approx_count_distinct("lot")).take(most + 1)
+    if len(languages) > most:
+        raise ValueError(f"Over {most} languages are more than one model, or a sample of {sample_size}, can hold.")
+    sizes = small_table(labelled.sparkSession, languages, "lang string, texts long")
+    quota = sample_size // max(len(languages), 1)
     start = F.pmod("lot", F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1).cast("int") + 1
     likely = (
         rows.join(F.broadcast(sizes), "lang")
