@@ -1,7 +1,7 @@
 """The themes of reviews."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from musicmart.functions.dates import month_text
 from musicmart.functions.text import words
+from musicmart.models.lda import fit_lda
 from musicmart.operators.frames import small_table, spread_evenly
 from musicmart.operators.skew import one_salt, salt_count, salted_join
 from musicmart.sources.tables import Tables
@@ -51,8 +52,8 @@ def review_topics(
     # One empty pool more keeps every weight above 0, also where there is a single pool.
     blank = pools.limit(1).select(_vector(F.array(), F.array(), features).alias("counts"))
     rarity = IDF(inputCol="counts", outputCol="features").fit(pools.unionByName(blank))
-    lda = LDA(optimizer="em", k=topics, seed=seed, maxIter=iterations, topicConcentration=1 + 1 / features)
-    model = lda.setDocConcentration([_POOL_CONCENTRATION]).fit(rarity.transform(pools)).toLocal()
+    in_use = np.array(rarity.docFreq) > 0
+    model = fit_lda(rarity.transform(pools), in_use, topics, seed, iterations, _POOL_CONCENTRATION, 1 + 1 / features)
 
     slots = F.sort_array(F.array_distinct(F.transform("words", lambda word: _slot(word, features))))
     counts = _vector(F.col("slots"), F.array_repeat(F.lit(1), F.size("slots")), features)
