@@ -1,16 +1,17 @@
 """Tables that hold only the current state and are kept so by merging, where the warehouse keeps every version."""
 
+import math
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musicmart.operators.frames import union_all
+from musicmart.operators.frames import broadcast_if_small, union_all
 from musicmart.operators.selection import latest_per_key
 from musicmart.operators.validation import accepted_rows
 from musicmart.schemas import CATALOG_KINDS, TRACK, TRACK_CHART, TableSpec
-from musicmart.session import run_together
+from musicmart.session import parallelism, run_together
 from musicmart.sources import charts, documents, responses
 from musicmart.sources.feeds import Feeds
 from musicmart.storage.location import Location
@@ -20,6 +21,8 @@ from musicmart.storage.table import ID, KeyedTable, Table
 CHART = ["region", "chart_date"]
 # Later deliveries of a chart sort after earlier ones by these columns.
 DELIVERY = ["landed_at", "file_path"]
+# About as many chart lines as one task holds in memory to join them and drop their repeats.
+LINES_PER_TASK = 300_000
 
 
 def merge_catalog(
@@ -99,9 +102,20 @@ def _not_outdated(table: Table, files: DataFrame) -> DataFrame:
 def _apply_files(table: Table, files: DataFrame, lines: DataFrame) -> None:
     """Let the lines of ``files``, one file per chart, replace their charts."""
     dates = table.partitions_of(files)
-    kept = table.read(dates).join(files, CHART, "left_anti")
-    delivered = lines.drop("landed_at").join(files.select(*DELIVERY), "file_path").distinct()
-    table.rewrite_partitions(dates, kept.unionByName(delivered))
+    kept = _join_files(table.read(dates), files.select(*CHART), CHART, "left_anti")
+    delivered = _join_files(lines.drop("landed_at"), files.select(*DELIVERY), ["file_path"], "inner")
+    table.rewrite_partitions(dates, kept.unionByName(delivered.repartition(_tasks_for(lines), "file_path").distinct()))
+
+
+def _join_files(lines: DataFrame, files: DataFrame, key: list[str], how: str) -> DataFrame:
+    if (few := broadcast_if_small(files)) is not files:
+        return lines.join(few, key, how)
+    return lines.repartition(_tasks_for(lines), *key).join(files.hint("shuffle_hash"), key, how)
+
+
+def _tasks_for(lines: DataFrame) -> int:
+    """Saved lines compress so well that tasks sized by their bytes would get millions each, so they are counted."""
+    return max(parallelism(lines.sparkSession), math.ceil(lines.count() / LINES_PER_TASK))
 
 
 def _merge_kind(feeds: Feeds, root: Location, kind: str) -> DataFrame:

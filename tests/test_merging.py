@@ -1,5 +1,8 @@
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from musicmart.operators import frames
 from musicmart.plans import merging
 from musicmart.schemas import TRACK
 from musicmart.storage.compaction import compact_tables
@@ -51,3 +54,22 @@ def test_chart_files_may_be_applied_in_any_order(spark, tmp_path, out):
         table = merging.replace_chart_partitions(spark, folders[name], out)
         assert rows_of(table.select("stream_count")) == [(3,), (4,), (5,)]
     assert other_date and all(path.exists() for path in other_date)
+
+
+def test_more_chart_lines_make_more_tasks_and_not_larger_ones(spark, tmp_path, out, monkeypatch, plan_of):
+    largest, writes, rewrite, write = [], [], Table.rewrite_partitions, Table._write
+
+    def measured_rewrite(table, dates, rows):
+        largest.append(max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()))
+        rewrite(table, dates, rows)
+
+    monkeypatch.setattr(merging, "LINES_PER_TASK", 40, raising=False)
+    monkeypatch.setattr(frames, "LARGEST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(Table, "rewrite_partitions", measured_rewrite)
+    monkeypatch.setattr(Table, "_write", lambda *given: writes.append(plan_of(given[1])) or write(*given))
+    first = [line for n in range(100) for line in chart_file(f"r{n}", 1, {"a": 1, "b": 2})]
+    later = [line for n in range(30) for line in chart_file(f"r{n}", 1, {"a": 3}, landed=9, suffix=" (1).csv")]
+    table = merging.replace_chart_partitions(spark, land(tmp_path / "in", chart_rows=first + later + later), out)
+    assert rows_of(table.groupBy("stream_count").count()) == [(1, 70), (2, 70), (3, 30)]
+    assert len(largest) == 2 and max(largest) <= 2 * 40
+    assert "REBALANCE" in writes[-1]
