@@ -1,12 +1,18 @@
 """K-means over sparse points, by joins. Points and means stay rows, so there may be any number of features."""
 
+import math
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musicmart.operators.frames import overall, small_table
-from musicmart.operators.skew import salted_join
+from musicmart.operators.skew import every_salt, one_salt, salts_of_hot_keys
 from musicmart.storage.scratch import ScratchTables, checkpoint
 
+CELLS_PER_TASK = 1_000_000
+_KEYS = ("point", "feature")
+
 
 def exponential_lot(*keys: Column | str) -> Column:
     """A draw from the exponential distribution, fixed by the keys. Over a weight, the least is a weighted choice."""
@@ -19,53 +25,82 @@ def k_means(cells: DataFrame, clusters: int, seed: int, max_iterations: int = 50
     The first means are drawn far apart (Arthur and Vassilvitskii, "k-means++", 2007). Then points move to their nearest
     mean until none does. A distance is the squared one to the mean of the point's own cluster.
     """
-    with ScratchTables(cells.sparkSession) as scratch:
-        space = _Space(cells, scratch)
-        starts, measured = [], space.sizes["point"].select("point", F.array(F.lit(1.0)).alias("distances"))
+    with ScratchTables(cells.sparkSession) as scratch, closing(_Space(cells, scratch)) as space:
+        starts, measured = [], space.points.withColumn("distances", F.array(F.lit(1.0)))
         while len(starts) < clusters:
             lot = exponential_lot(F.lit(seed), F.lit(len(starts)), "point") / F.array_min("distances")
             drawn = measured.where("array_min(distances) > 1e-12").orderBy(lot).first()
             if drawn is None:
                 break
-            starts.append((drawn.point, len(starts)))
-            members = small_table(cells.sparkSession, starts, "point string, cluster_no int")
-            measured = space.distances(members, len(starts))
+            starts.append((drawn.point, drawn.point_salts, len(starts)))
+            members = small_table(cells.sparkSession, starts, "point string, point_salts int, cluster_no int")
+            measured = space.distances(members, [1] * len(starts))
 
         nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+        measured = measured.withColumn("cluster_no", F.lit(None).cast("int"))
         for _ in range(max_iterations):
-            members = measured.select("point", nearest.alias("cluster_no"))
-            measured = scratch.save(space.distances(members, max(len(starts), 1)).join(members, "point"))
-            if measured.where(nearest != F.col("cluster_no")).isEmpty():
+            arrivals = F.count_if(~F.equal_null(nearest, "cluster_no")).alias("arrivals")
+            # One row per cluster.
+            tally = measured.groupBy(nearest.alias("nearest")).agg(F.count("*").alias("size"), arrivals).collect()
+            if not any(row.arrivals for row in tally):
                 break
+            sizes = {row.nearest: row.size for row in tally}
+            members = measured.select("point", "point_salts", nearest.alias("cluster_no"))
+            measured = space.distances(members, [sizes.get(number, 0) for number in range(len(starts))])
         return checkpoint(measured.selectExpr("point", "cluster_no", "greatest(distances[cluster_no], 0D) AS distance"))
 
 
 class _Space:
+    """The cells, laid out once by point and once by feature. An iteration sends members and means to where they lie.
+
+    A hot point or feature is split into parts. Their number goes with the key, as ``point_salts`` or ``feature_salts``.
+    """
+
     def __init__(self, cells: DataFrame, scratch: ScratchTables):
-        self.scratch, self.cells = scratch, scratch.save(cells)
-        self.sizes = {key: scratch.save(self.cells.groupBy(key).count()) for key in ("point", "feature")}
+        self.scratch = scratch
+        salted = cells = scratch.save(cells)
+        for key in _KEYS:
+            hot_keys = salts_of_hot_keys(scratch.save(cells.groupBy(key).count()), [key], CELLS_PER_TASK)
+            salted = salted.join(hot_keys, key, "left")
+            salted = salted.withColumn(f"{key}_salts", F.coalesce("_salts", F.lit(1))).drop("_salts")
+        tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / CELLS_PER_TASK))
+        self.cells_by = {}
+        for key in _KEYS:
+            spread = salted.withColumn("_salt", one_salt(F.col(f"{key}_salts"), *_KEYS))
+            # Spark knows how the rows of a filled cache are partitioned, but not those of a file or a checkpoint.
+            self.cells_by[key] = spread.repartition(tasks, key, "_salt").persist()
+            self.cells_by[key].count()
+        self.points = salted.select("point", "point_salts").distinct()
+
+    def close(self) -> None:
+        for cells in self.cells_by.values():
+            cells.unpersist()
+
+    def distances(self, members: DataFrame, sizes: list[int]) -> DataFrame:
+        """Every point's squared ``distances`` to the means of the clusters that ``members`` make up.
 
-    def distances(self, members: DataFrame, clusters: int) -> DataFrame:
-        """Every point's squared ``distances`` to the means of the clusters that ``members`` make up."""
+        ``sizes`` has each cluster's number of members. They keep their ``cluster_no``.
+        """
 
         def per_cluster(term: str) -> Column:
-            return F.array(*(F.expr(f"sum({term.format(n=number)})") for number in range(clusters)))
+            return F.array(*(F.expr(f"sum({term.format(n=number)})") for number in range(len(sizes))))
 
-        # One row per cluster.
-        counts = F.broadcast(members.groupBy("cluster_no").agg(F.count("*").alias("members")))
         means = self.scratch.save(
-            self._with(members.join(counts, "cluster_no"), "point", "inner")
-            .groupBy("feature")
+            self._with(members.withColumn("members", F.get(F.lit(sizes), "cluster_no")), "point", "inner")
+            .groupBy("feature", "feature_salts")
             .agg(per_cluster("if(cluster_no = {n}, value / members, 0D)").alias("means"))
         )
         lengths = overall(means, per_cluster("means[{n}] * means[{n}]"))
-        return (
+        distances = F.zip_with("own_terms", "lengths", lambda own, length: own + length)
+        return self.scratch.save(
             self._with(means, "feature", "left")
-            .groupBy("point")
+            .groupBy("point", "point_salts")
             .agg(per_cluster("value * (value - 2 * coalesce(means[{n}], 0D))").alias("own_terms"))
+            .join(members.hint("shuffle_hash"), ["point", "point_salts"], "left")
             .withColumn("lengths", lengths)
-            .select("point", F.zip_with("own_terms", "lengths", lambda own, length: own + length).alias("distances"))
+            .select("point", "point_salts", "cluster_no", distances.alias("distances"))
         )
 
     def _with(self, lookup: DataFrame, key: str, how: str) -> DataFrame:
-        return salted_join(self.cells, lookup, [key], how, sizes=self.sizes[key])
+        copied = lookup.withColumn("_salt", every_salt(F.col(f"{key}_salts"))).drop(f"{key}_salts")
+        return self.cells_by[key].join(copied.hint("shuffle_hash"), [key, "_salt"], how)
